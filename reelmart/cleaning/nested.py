@@ -13,7 +13,7 @@ SOURCE_ORDER = "source_order"
 # The crew jobs that the warehouse keeps. Look-alikes such as 'Executive Producer' do not count.
 DIRECTOR, PRODUCER = "Director", "Producer"
 
-_ENTITY = {"id": int, "name": str}
+ENTITY_FIELDS = {"id": int, "name": str}
 
 
 def _mentions(rows: DataFrame, column: str, fields: Fields, *outputs: str) -> DataFrame:
@@ -25,18 +25,18 @@ def _mentions(rows: DataFrame, column: str, fields: Fields, *outputs: str) -> Da
 
 def genre_mentions(movies: DataFrame) -> DataFrame:
     """(movie_id, genre_id, genre_name) for every listed genre."""
-    return _mentions(movies, "genres", _ENTITY, "record.id AS genre_id", "record.name AS genre_name")
+    return _mentions(movies, "genres", ENTITY_FIELDS, "record.id AS genre_id", "record.name AS genre_name")
 
 
 def company_mentions(movies: DataFrame) -> DataFrame:
     """(movie_id, company_id, company_name) for every listed studio."""
-    return _mentions(movies, "production_companies", _ENTITY, "record.id AS company_id", "record.name AS company_name")
+    return _mentions(movies, "production_companies", ENTITY_FIELDS, "record.id AS company_id", "record.name AS company_name")
 
 
 def collection_mentions(movies: DataFrame) -> DataFrame:
     """(movie_id, collection_id, collection_name) and the whole record, for rows with a franchise."""
     # Filtering on the decoded value would decode it twice; unfolding it and then filtering does not.
-    record = F.explode(F.array(decode_record("belongs_to_collection", _ENTITY))).alias("record")
+    record = F.explode(F.array(decode_record("belongs_to_collection", ENTITY_FIELDS))).alias("record")
     return (
         movies.select("row_no", "movie_id", "belongs_to_collection", record)
         .where("record IS NOT NULL")
@@ -60,7 +60,7 @@ def cast_mentions(credits: DataFrame) -> DataFrame:
     return _mentions(
         credits,
         "cast_members",
-        _ENTITY | {"character": str, "order": int},
+        ENTITY_FIELDS | {"character": str, "order": int},
         "record.id AS person_id",
         "record.name AS person_name",
         "record.character AS character_name",
@@ -71,7 +71,7 @@ def cast_mentions(credits: DataFrame) -> DataFrame:
 def crew_mentions(credits: DataFrame) -> DataFrame:
     """(movie_id, job, person_id, person_name) for every listed director and producer."""
     outputs = "record.job AS job", "record.id AS person_id", "record.name AS person_name"
-    crew = _mentions(credits, "crew_members", _ENTITY | {"job": str}, *outputs)
+    crew = _mentions(credits, "crew_members", ENTITY_FIELDS | {"job": str}, *outputs)
     return crew.where(f"job IN ('{DIRECTOR}', '{PRODUCER}')")
 
 

@@ -1,34 +1,21 @@
 """The cleaning steps as queries over a folder of raw inputs."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelmart.cleaning import nested
 from reelmart.cleaning.catalog import MATCH_KEY, PLATFORMS
 from reelmart.cleaning.clean_data import CleanData
 from reelmart.cleaning.extracts import EXTRACTS, write_extracts
-from reelmart.cleaning.movies import NUMERIC_COLUMNS, clean_ids, with_roi_cap
-from reelmart.functions.parsing import parse_integer
+from reelmart.cleaning.movies import NUMERIC_COLUMNS, clean_ids, report_id_cleaning, with_roi_cap
 from reelmart.sources.delimited import load_typed_csv
-from reelmart.sources.raw import RawData
+from reelmart.sources.raw import MOVIES, RawData
 from reelmart.sources.scratch import scratch_folder
 
-log = logging.getLogger(__name__)
-
-
-def report_id_cleaning(name: str, raw_rows: DataFrame) -> dict[str, int]:
-    """Log and return how many rows an input has before and after those without a numeric id are dropped."""
-    before, after = raw_rows.agg(F.count("*"), F.count(parse_integer("id"))).first()
-    log.info("%s: %d rows read, %d with a numeric id, %d dropped", name, before, after, before - after)
-    return {"read": before, "kept": after}
-
 
 def clean_movie_rows(spark: SparkSession, raw_location: str) -> DataFrame:
     """Every movie row with a numeric id; bad numbers and dates are null, and repeated ids stay."""
     clean = CleanData.at(spark, raw_location)
-    report_id_cleaning("movies", clean.raw.movies)
+    report_id_cleaning(MOVIES.name, clean.raw.movies)
     return clean.movie_rows.selectExpr(
         "row_no", "movie_id", "title", "release_date", "release_year", *NUMERIC_COLUMNS, "original_language"
     )

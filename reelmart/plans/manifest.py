@@ -1,0 +1,52 @@
+"""A small record beside a stage's output that says whether the output is whole and what it was made from."""
+
+import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+from reelmart.sources import files
+
+_LARGEST_RECORD_BYTES = 1 << 20
+
+
+class UnfinishedStageError(RuntimeError):
+    """A stage's output is missing, half written, or was replaced while it was being read."""
+
+
+class Manifest:
+    """A stage blanks its record before it writes anything and fills it in after everything is written."""
+
+    def __init__(self, spark: SparkSession, location: str, stage: str):
+        self.spark = spark
+        self.location = location
+        self.stage = stage
+        self._path = f"{location}/_{stage}.json"
+
+    def finished(self) -> dict | None:
+        """The record of the last run, if that run reached its end and its outputs are still there."""
+        if not files.exists(self.spark, self._path):
+            return None
+        try:
+            record = json.loads(files.read_start(self.spark, self._path, _LARGEST_RECORD_BYTES))
+        except ValueError:
+            return None
+        whole = record and set(record["outputs"]) <= set(files.child_names(self.spark, self.location))
+        return record if whole else None
+
+    def run_id(self) -> str:
+        """The id of the finished run, by which later stages notice that their input was made anew."""
+        record = self.finished()
+        if record is None:
+            raise UnfinishedStageError(f"{self.location} holds no finished output of {self.stage}")
+        return record["run_id"]
+
+    @contextmanager
+    def writing(self, inputs: list[str]) -> Iterator[dict]:
+        """Bracket a run. It adds its ``outputs`` and ``row_counts`` to the record that it is given."""
+        files.write_text(self.spark, self._path, "{}")
+        record = {"run_id": uuid.uuid4().hex, "inputs": inputs}
+        yield record
+        files.write_text(self.spark, self._path, json.dumps(record, indent=2))

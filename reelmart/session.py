@@ -42,3 +42,8 @@ def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Ite
         # Wrapped per item: each call needs its own copy of the caller's job properties.
         running = {item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items}
         return {item: future.result() for item, future in running.items()}
+
+
+def all_at_once(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps side by side and return their results in order."""
+    return list(side_by_side(spark, lambda number: steps[number](), range(len(steps))).values())

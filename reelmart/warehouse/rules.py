@@ -9,6 +9,8 @@ from reelmart.functions.arithmetic import round_to_type
 from reelmart.functions.text import blank_to_null
 from reelmart.warehouse.schema import DENIED_MOVIE_IDS, FACT_MOVIES, FACT_STREAMING, Table
 
+MATCH_STATUS = "if(movie_id IS NULL, 'unmatched', 'matched')"
+
 _FREE_TEXTS = ("title", "poster_path", "overview")
 _BUDGET_RATIOS = ("roi", "roi_clean", "roi_capped", "rating_per_million_budget")
 
@@ -23,11 +25,11 @@ def drop_denied_ids(rows: DataFrame, ids: Sequence[int] = DENIED_MOVIE_IDS) -> D
     return rows.where(f"NOT {is_denied(ids)}")
 
 
-def conform_schema(rows: DataFrame, table: Table) -> DataFrame:
+def conform_schema(rows: DataFrame, table: Table, carry: Sequence[str] = ()) -> DataFrame:
     """Keep those of the table's columns that ``rows`` has, in its order and with its types.
 
     Numbers are rounded to the column's scale. Empty text, and a value that the type cannot hold,
-    becomes null, or the column's default if it has one.
+    becomes null, or the column's default if it has one. The ``carry`` columns follow unchanged.
     """
     given = dict(rows.dtypes)
     columns = []
@@ -41,7 +43,7 @@ def conform_schema(rows: DataFrame, table: Table) -> DataFrame:
         if column in table.defaults:
             value = f"coalesce({value}, CAST({table.defaults[column]} AS {kind}))"
         columns.append(F.expr(f"{value} AS {column}"))
-    return rows.select(columns)
+    return rows.select(*columns, *carry)
 
 
 def null_unbudgeted_ratios(movies: DataFrame) -> DataFrame:
@@ -50,13 +52,12 @@ def null_unbudgeted_ratios(movies: DataFrame) -> DataFrame:
     return movies.withColumns({ratio: F.expr(f"CASE WHEN budget != 0 THEN {ratio} END") for ratio in ratios})
 
 
-def to_movie_facts(movies: DataFrame) -> DataFrame:
+def to_movie_facts(movies: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Type and repair clean movie rows."""
-    typed = conform_schema(movies, FACT_MOVIES)
+    typed = conform_schema(movies, FACT_MOVIES, carry)
     return null_unbudgeted_ratios(typed).withColumns({column: blank_to_null(column) for column in _FREE_TEXTS})
 
 
-def to_title_facts(titles: DataFrame) -> DataFrame:
+def to_title_facts(titles: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Type catalog rows whose ``movie_id`` is final, and state whether each is matched."""
-    status = F.expr("if(movie_id IS NULL, 'unmatched', 'matched')")
-    return conform_schema(titles.withColumn("match_status", status), FACT_STREAMING)
+    return conform_schema(titles.withColumn("match_status", F.expr(MATCH_STATUS)), FACT_STREAMING, carry)
