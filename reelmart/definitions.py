@@ -10,10 +10,15 @@ from pathlib import Path
 _SELECTED_FROM = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 
+def defined_names(*more_packages: Path) -> dict[str, Path]:
+    """The file of every definition in this package and in any further ones."""
+    packages = (Path(__file__).parent, *more_packages)
+    return {path.stem: path for package in packages for path in package.glob("*/sql/*.sql")}
+
+
 def definition(name: str, *more_packages: Path) -> str:
     """One self-contained statement for ``name``, preceded by the definitions that it builds on."""
-    packages = (Path(__file__).parent, *more_packages)
-    paths = {path.stem: path for package in packages for path in package.glob("*/sql/*.sql")}
+    paths = defined_names(*more_packages)
     needed: dict[str, str] = {}
 
     def include(part: str) -> None:
