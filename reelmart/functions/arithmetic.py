@@ -40,11 +40,10 @@ def round_to_type(column: str, sql_type: str) -> Column:
     """
     if sql_type not in _INTEGER_TYPES:
         return F.expr(f"try_cast({column} AS {sql_type})")
-    rounded = f"try_cast({column} AS DECIMAL(20, 0))"
+    # Halves are exact in binary, so whole numbers need no detour through decimal digits.
+    whole = f"try_cast({column} AS BIGINT)"
+    rounded = f"{whole} + bigint(({column} - {whole}) * 2)"
     if sql_type == "bigint":
-        # Past 2^53 some JVMs print more digits than identify the double, so look for the fewest.
-        exact = f"CAST(try_cast({column} AS BIGINT) AS DECIMAL(20, 0))"
-        shorter = [f"round({exact}, -{zeros})" for zeros in (4, 3, 2, 1)]
-        choices = " ".join(f"WHEN double({digits}) = {column} THEN {digits}" for digits in shorter)
-        rounded = f"CASE WHEN abs({column}) < {2**53} THEN {rounded} {choices} ELSE {exact} END"
+        # Past 2^53 a double stands for many integers, and its digits say which one was meant.
+        rounded = f"if(abs({column}) < {2**53}, {rounded}, try_cast(try_cast({column} AS DECIMAL(19, 0)) AS BIGINT))"
     return F.expr(f"try_cast({rounded} AS {sql_type})")

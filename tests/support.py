@@ -1,15 +1,20 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from reelmart.sources import raw
+from reelmart.sources.tables import literal_table
+from reelmart.warehouse.schema import Table
+from reelmart.warehouse.star import Warehouse
 
 SOURCES = {
     "movies": raw.MOVIES,
@@ -46,6 +51,18 @@ def write_raw(folder: Path, **records: list[dict]) -> str:
     return str(folder)
 
 
+class GivenWarehouse(Warehouse):
+    """A warehouse of the given records per table. Other tables are empty, and other cells null."""
+
+    def __init__(self, spark: SparkSession, **records: list[dict]):
+        super().__init__(spark)
+        self.records = records
+
+    def table(self, table: Table) -> DataFrame:
+        rows = [[record.get(column) for column in table.columns] for record in self.records.get(table.name, [])]
+        return literal_table(self.spark, rows, table.schema).coalesce(1)
+
+
 def at(day: int, hour: int = 0, second: int = 0) -> datetime:
     """An instant in January 2025."""
     return datetime(2025, 1, day, hour, 0, second, tzinfo=UTC)
@@ -70,6 +87,18 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(in_order(result, *columns), key=lambda row: [(value is not None, value) for value in row])
 
 
+def evaluate(spark: SparkSession, expression: Column, cells: Iterable, sql_type: str = "string") -> list:
+    """The value of an expression over the column ``cell`` for each of the given cells."""
+    rows = literal_table(spark, [[cell] for cell in cells], f"cell {sql_type}").coalesce(1)
+    return [value for (value,) in in_order(rows.select(expression.alias("value")))]
+
+
+def run_together(queries: dict[str, Callable], spark: SparkSession, location: str) -> dict[str, Future]:
+    """Run small queries side by side, each to an Arrow table or to its own error."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(lambda run=query: run(spark, location).toArrow()) for name, query in queries.items()}
+
+
 def run_sql(statement: str, location: str) -> pa.Table:
     """Run a statement in DuckDB over the raw tables of a folder."""
     with duckdb.connect() as database:
@@ -80,9 +109,9 @@ def run_sql(statement: str, location: str) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
-def assert_matches_sql(result: DataFrame, statement: str, location: str) -> int:
+def assert_matches_sql(actual: pa.Table, statement: str, location: str) -> int:
     """Check that a result has the columns, types and rows of a statement; return the number of rows."""
-    actual, expected = result.toArrow(), run_sql(statement, location)
+    expected = run_sql(statement, location)
     assert [(field.name, field.type) for field in actual.schema] == [
         (field.name, field.type) for field in expected.schema
     ]
