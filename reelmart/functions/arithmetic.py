@@ -44,6 +44,8 @@ def round_to_type(column: str, sql_type: str) -> Column:
     whole = f"try_cast({column} AS BIGINT)"
     rounded = f"{whole} + bigint(({column} - {whole}) * 2)"
     if sql_type == "bigint":
-        # Past 2^53 a double stands for many integers, and its digits say which one was meant.
-        rounded = f"if(abs({column}) < {2**53}, {rounded}, try_cast(try_cast({column} AS DECIMAL(19, 0)) AS BIGINT))"
+        # Past 2^53 a double stands for many integers, and is written as the one with the most trailing zeros.
+        shorter = (f"round(CAST({whole} AS DECIMAL(19, 0)), -{zeros})" for zeros in (4, 3, 2, 1))
+        choices = " ".join(f"WHEN double({digits}) = {column} THEN try_cast({digits} AS BIGINT)" for digits in shorter)
+        rounded = f"CASE WHEN abs({column}) < {2**53} THEN {rounded} {choices} ELSE {whole} END"
     return F.expr(f"try_cast({rounded} AS {sql_type})")

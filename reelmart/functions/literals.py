@@ -28,12 +28,12 @@ def decode_list(column: str, fields: Fields) -> Column:
     ``None`` elements are left out, and other elements that are no record give a struct of nulls.
     A field is null unless its value has the wanted type; quoted digits count as an integer.
     """
-    return F.from_json(_as_json(column, list, fields), _array_type(fields))
+    return _decode(column, list, fields)
 
 
 def decode_record(column: str, fields: Fields) -> Column:
     """A struct of ``fields``, read as in ``decode_list``; null unless the cell is one record."""
-    return F.get(F.from_json(_as_json(column, dict, fields), _array_type(fields)), 0)
+    return F.get(_decode(column, dict, fields), 0)
 
 
 def is_literal(column: str, kind: type) -> Column:
@@ -41,9 +41,10 @@ def is_literal(column: str, kind: type) -> Column:
     return _as_json(column, kind, {}) != _MALFORMED
 
 
-def _array_type(fields: Fields) -> str:
-    members = ", ".join(f"`{key}`: {'bigint' if kind is int else 'string'}" for key, kind in fields.items())
-    return f"array<struct<{members}>>"
+def _decode(column: str, kind: type, fields: Fields) -> Column:
+    members = ", ".join(f"`{key}`: {'bigint' if wanted is int else 'string'}" for key, wanted in fields.items())
+    options = {"allowSingleQuotes": "true", "allowUnquotedControlChars": "true"}
+    return F.from_json(_as_json(column, kind, fields), f"array<struct<{members}>>", options)
 
 
 def _as_json(column: str, kind: type, fields: Fields) -> Column:
@@ -60,21 +61,21 @@ def _regular_cell(kind: type, fields: Fields) -> str:
     """A pattern for the cells that the two replacements turn into JSON of the wanted types.
 
     Quoted text may hold neither ``: None`` nor an escaped backslash before an ``x``, since the
-    replacements would change those. Every repetition is possessive, so matching takes linear
-    time and no stack, however long the cell is.
+    replacements would change those. Repeated groups are possessive, so matching takes linear time
+    and no stack, however long the cell is. Runs of characters are not, as Java scans those faster.
     """
     escape = r"""\\(?:['"nrt]|\\(?!x)|x\p{XDigit}{2}|u\p{XDigit}{4})"""
 
-    def quoted(quote: str) -> str:
-        plain = rf"[^{quote}\\:\x00-\x1f]*+"
-        return f"{quote}{plain}(?:(?::(?! None)|{escape}){plain})*+{quote}"
-
     def unless_wanted_as(other: type) -> str:
-        return "".join(f"(?<!'{key}': )" for key, wanted in fields.items() if wanted is other)
+        """Looks back from a value's first character, to rule out the keys that need another type."""
+        return "".join(f"(?<!'{key}': .)" for key, wanted in fields.items() if wanted is other)
+
+    def quoted(quote: str) -> str:
+        plain = rf"[^{quote}\\:\n\r\x00]*"
+        return f"{quote}{unless_wanted_as(int)}{plain}(?:{quote}|(?:(?::(?! None)|{escape}){plain})++{quote})"
 
-    text = unless_wanted_as(int) + "(?:" + quoted("'") + "|" + quoted('"') + ")"
-    integer = unless_wanted_as(str) + r"(?:0|-?[1-9]\d{0,17}+)"
-    entry = rf"'\w{{1,99}}+': (?:None|{integer}|{text})"
+    integer = rf"\d{unless_wanted_as(str)}(?:(?<!0)\d{{1,17}})?"
+    entry = r"'\w+': (?:" + "|".join([quoted("'"), integer, "None", quoted('"')]) + ")"
     record = rf"\{{(?:{entry}(?:, {entry})*+)?+\}}"
     return rf"\A{record}\z" if kind is dict else rf"\A\[(?:{record}(?:, {record})*+)?+\]\z"
 

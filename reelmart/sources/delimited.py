@@ -21,8 +21,9 @@ MISSING_TOKENS = (
 )
 
 _VERBATIM = {"header": True, "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-CSV_FORMAT = {**_VERBATIM, "escape": '"', "multiLine": True}
-TSV_FORMAT = {**_VERBATIM, "sep": "\t", "quote": ""}
+CSV_FORMAT = {**_VERBATIM, "escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": True}
+# Quoting cannot be switched off, but no field holds a line feed.
+TSV_FORMAT = {**_VERBATIM, "sep": "\t", "quote": "\n"}
 # Spark checks a row's width only if it parses every column.
 _STRICT = {"enforceSchema": False, "mode": "FAILFAST", "columnPruning": False}
 

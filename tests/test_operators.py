@@ -48,7 +48,7 @@ def test_a_lookup_splits_a_hot_key_even_against_a_fresh_aggregate(spark, spark_s
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with spark_settings(small_cluster):
-        assert "skew=true" in plan_of(lookup(rows, names, ["key"], how).selectExpr("max(payload)"))
+        assert "skew=true" in plan_of(lookup(rows, names, ["key"], how).selectExpr("max(hash(*))"))
 
 
 @pytest.mark.parametrize("fraction", [0, 0.5, 0.95, 1])
@@ -64,8 +64,8 @@ def test_percentiles_stay_exact_over_several_narrowing_passes(spark, fraction):
     cells = [(name, value) for name, values in groups.items() for value in [*values, None]] + [("no values", None)]
     rows = literal_table(spark, cells, "name string, value double")
     actual = rows.groupBy("name").agg(exact_percentile(rows, "value", fraction, ["name"], max_values=10).alias("p"))
-    expected = {name: np.quantile(values, fraction) for name, values in groups.items()} | {"no values": None}
-    assert dict(rows_of(actual)) == pytest.approx(expected, rel=1e-12)
+    expected = {name: pytest.approx(np.quantile(values, fraction), rel=1e-12) for name, values in groups.items()}
+    assert dict(rows_of(actual)) == expected | {"no values": None}
 
 
 def test_percentiles_refuse_many_groups(spark):
