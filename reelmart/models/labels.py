@@ -33,8 +33,9 @@ def predict_age_ratings(warehouse: Warehouse) -> DataFrame:
 def predict_genres(warehouse: Warehouse) -> DataFrame:
     """Each movie with an overview, with its own genres in ``labels`` and one ``predicted`` from all its words."""
     genres = warehouse.named_links(GENRES).groupBy("movie_id").agg(F.expr("collect_set(genre_name) AS genres"))
-    # Going through upper case also unites the letters that have two lower-case forms.
-    words = r"array_distinct(regexp_extract_all(lower(upper(overview)), r'[\p{L}\p{M}\p{N}]+', 0))"
+    # Some letters have two forms in one case, so the text passes through both. Spark would drop
+    # the inner conversion if nothing stood between them.
+    words = r"array_distinct(regexp_extract_all(upper(trim(lower(overview))), r'[\p{L}\p{M}\p{N}]+', 0))"
     movies = warehouse.movies.where("overview IS NOT NULL").join(genres, "movie_id", "left")
     examples = movies.selectExpr("movie_id", "coalesce(genres, array()) AS labels", f"{words} AS tokens")
     return leave_one_out_predictions(examples, "movie_id").drop("tokens")

@@ -28,10 +28,10 @@ def movie_segments(warehouse: Warehouse, k: int = 5, starts: int = 3) -> DataFra
     movies = warehouse.table(FACT_MOVIES).where(_COMPLETE).selectExpr("movie_id", *columns)
     # K-means draws its first centres by position, so a fixed order makes runs repeatable.
     movies = checkpoint(movies.sortWithinPartitions("movie_id"))
-    size, *moments = movies.selectExpr(
-        "count(*)", *(f"struct(avg({name}), stddev_pop({name}), min({name}) < max({name}))" for name in FEATURES)
+    moments = movies.selectExpr(
+        *(f"struct(avg({name}), stddev_pop({name}), min({name}) < max({name}) AS varies)" for name in FEATURES)
     ).first()
-    if not size:
+    if not any(feature.varies for feature in moments):
         return movies.selectExpr("movie_id", "1 AS segment", "0D AS distance")
 
     scaled = (
@@ -43,9 +43,10 @@ def movie_segments(warehouse: Warehouse, k: int = 5, starts: int = 3) -> DataFra
     model = min(fits.values(), key=lambda fit: fit.summary.trainingCost)
 
     assigned = model.transform(points)
+    means = (F.expr(f"avg({name}) AS mean_{name}") for name in FEATURES)
     segments = (
         assigned.groupBy("prediction")
-        .agg(F.expr("count(*) AS size"), F.expr("min(movie_id) AS first_id"), *(F.avg(name).alias(f"mean_{name}") for name in FEATURES))
+        .agg(F.expr("count(*) AS size"), F.expr("min(movie_id) AS first_id"), *means)
         .selectExpr("*", "row_number() OVER (ORDER BY size DESC, first_id) AS segment")
     )
     squares = " + ".join(f"pow({name} - mean_{name}, 2)" for name in FEATURES)

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmart.models import acquisition, break_even, labels, returns, segments
+from reelmart.reports.platforms import matched_offers
 from reelmart.warehouse.derived import DerivedWarehouse
-from reelmart.warehouse.schema import COLLECTIONS, FACT_MOVIES, GENRES, OFFERS
+from reelmart.warehouse.schema import COLLECTIONS, FACT_MOVIES, GENRES
 from reelmart.warehouse.star import StoredWarehouse
 from tests.support import in_order, rows_of, write_raw
 
@@ -147,4 +148,4 @@ def test_suggestions_follow_each_platforms_taste(spark, tmp_path):
 def test_suggestions_leave_out_what_a_platform_has(sample_warehouse):
     suggested = rows_of(acquisition.platform_acquisition_suggestions(sample_warehouse), "platform_name", "movie_id")
     assert len(set(suggested)) == 100
-    assert not set(suggested) & set(rows_of(sample_warehouse.named_links(OFFERS), "platform_name", "movie_id"))
+    assert not set(suggested) & set(rows_of(matched_offers(sample_warehouse), "platform_name", "movie_id"))

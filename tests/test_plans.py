@@ -44,7 +44,9 @@ def run(spark, tmp_path_factory):
         loading.load_warehouse(spark, f"{out}/clean", f"{out}/warehouse", "odd_rows"),
         reporting.run_business_reports(spark, f"{out}/warehouse", f"{out}/reports"),
     ]
-    tables = write_raw(tmp_path_factory.mktemp("tables"), **ODD_INPUTS)
+    # The same rows as tables, for the definitions to read. In a CSV file an empty title is a missing one.
+    catalog = [record | {"title": record["title"] or None} for record in ODD_INPUTS["catalog"]]
+    tables = write_raw(tmp_path_factory.mktemp("tables"), **ODD_INPUTS | {"catalog": catalog})
     return SimpleNamespace(files=files, out=out, tables=tables, results=dict(zip(STAGES, results, strict=True)))
 
 
