@@ -9,7 +9,7 @@ from reelmart.changes.table import IS_DELETED, VERSION, ChangingTable, as_change
 from reelmart.cleaning.movies import clean_ids, clean_movies, with_metrics, with_roi_cap
 from reelmart.cleaning.nested import ENTITY_FIELDS
 from reelmart.functions.literals import decode_list
-from reelmart.operators.keys import first_per_key, lookup
+from reelmart.operators.keys import first_per_key, last_per_key, lookup
 from reelmart.sources import files
 from reelmart.sources.batch_log import BatchLog
 from reelmart.warehouse.derived import DerivedWarehouse
@@ -19,9 +19,10 @@ from reelmart.warehouse.star import Warehouse
 
 
 def fact_records(updates: DataFrame, roi_cap: float | None) -> DataFrame:
-    """Feed rows as movie facts, by the rules of the full load, with ``version`` and ``is_deleted``."""
+    """Each movie's last feed row as a fact, by the rules of the full load, with ``version`` and ``is_deleted``."""
     movies = with_roi_cap(with_metrics(drop_denied_ids(clean_movies(updates))), roi_cap)
-    return to_movie_facts(movies.selectExpr("*", VERSION), carry=["version", "is_deleted"])
+    latest = last_per_key(movies.selectExpr("*", VERSION), ["movie_id"], "version")
+    return to_movie_facts(latest, carry=["version", "is_deleted"])
 
 
 class MovieFacts:

@@ -50,12 +50,16 @@ class ChangingTable:
         revised = "struct(version.changed_at, version.update_id, coalesce(version.revision, 0) + 1 AS revision)"
         self.merge(as_changes(rows, self.key, self.initial.columns, f"{revised} AS version", "false"))
 
-    def read(self, keys: DataFrame | None = None, before: int | None = None) -> DataFrame:
-        """The current rows with their ``version``, which is null for untouched ones.
+    def read(self) -> DataFrame:
+        """The current rows with their ``version``, which is null for untouched ones."""
+        return self._state()
 
-        ``keys`` limits the result to some keys, and ``before`` to the state before that batch.
-        """
+    def before_and_after(self, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """The rows just before and just after a merged batch, for the keys that it may have changed."""
+        keys = self._log.run_ending_at(batch_id)
+        return self._state(keys, before=batch_id), self._state(keys, before=batch_id + 1)
 
+    def _state(self, keys: DataFrame | None = None, before: int | None = None) -> DataFrame:
         def wanted(rows: DataFrame) -> DataFrame:
             return rows if keys is None else lookup(rows, keys.select(self.key), [self.key], "left_semi")
 

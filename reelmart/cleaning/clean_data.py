@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +28,7 @@ class CleanData:
         self.raw = raw
         self.spark = raw.spark
         self._mentions: dict[str, DataFrame] = {}
+        self._decoding = {kind: Lock() for kind in NESTED_KINDS}
 
     @classmethod
     def at(cls, spark: SparkSession, raw_location: str) -> "CleanData":
@@ -69,16 +71,17 @@ class CleanData:
         """The movies that catalog titles can link to."""
         return catalog.match_candidates(self.first_movies)
 
-    def decode(self, kinds: Iterable[str]) -> None:
-        """Decode nested columns side by side. Each is decoded once, as a dimension and a bridge both read it."""
-        pending = {kind: self._decoder(kind) for kind in kinds if kind not in self._mentions}
-        self._mentions |= side_by_side(self.spark, lambda kind: checkpoint(pending[kind]), pending)
-
     def mentions(self, kind: str) -> DataFrame:
-        """The mentions of one of ``NESTED_KINDS``."""
-        self.decode([kind])
+        """The mentions of one of ``NESTED_KINDS``. They are decoded once, as a dimension and a bridge both read them."""
+        with self._decoding[kind]:
+            if kind not in self._mentions:
+                self._mentions[kind] = checkpoint(self._decoder(kind))
         return self._mentions[kind]
 
+    def decode(self, kinds: Iterable[str]) -> None:
+        """Decode several nested columns side by side."""
+        side_by_side(self.spark, self.mentions, (kind for kind in kinds if kind not in self._mentions))
+
     @cached_property
     def people(self) -> DataFrame:
         """All mentions of actors, directors and producers."""
@@ -88,4 +91,4 @@ class CleanData:
     def _decoder(self, kind: str) -> DataFrame:
         if kind in _FROM_CREDITS:
             return _FROM_CREDITS[kind](self.credit_rows)
-        return _FROM_MOVIES[kind](self.movie_rows)
+        return _FROM_MOVIES[kind](movies.clean_ids(self.raw.movies))

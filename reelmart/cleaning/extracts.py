@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reelmart.cleaning.catalog import dim_platforms, unpivot_platforms
 from reelmart.cleaning.clean_data import NESTED_KINDS, CleanData
 from reelmart.cleaning.nested import DIRECTOR, PRODUCER, SOURCE_ORDER, named_collections, with_job
-from reelmart.session import side_by_side
+from reelmart.session import all_at_once, side_by_side
 from reelmart.sources.delimited import export_csv, load_typed_csv
 
 
@@ -74,7 +74,7 @@ EXTRACTS = {
 
 def movie_extracts(clean: CleanData) -> dict[str, DataFrame]:
     """The 20 extracts of movies and credits. Keys are not enforced yet: one id may have two spellings."""
-    clean.decode(NESTED_KINDS)
+    movies, _ = all_at_once(clean.spark, lambda: clean.capped_movies, lambda: clean.decode(NESTED_KINDS))
     crew, collections = clean.mentions("crew"), clean.mentions("collections")
     projections = (
         (clean.mentions("cast"), "movie_cast", "dim_actors", "bridge_movie_cast"),
@@ -86,7 +86,7 @@ def movie_extracts(clean: CleanData) -> dict[str, DataFrame]:
         (named_collections(collections), "dim_collections"),
         (collections.where("collection_id IS NOT NULL"), "bridge_movie_collections"),
     )
-    extracts = {"movies_clean": clean.capped_movies, "movie_collections": collections}
+    extracts = {"movies_clean": movies, "movie_collections": collections}
     for mentions, *names in projections:
         for name in names:
             extracts[name] = mentions.groupBy(EXTRACTS[name].columns).agg(F.min(SOURCE_ORDER).alias(SOURCE_ORDER))

@@ -1,17 +1,21 @@
-"""Run a batch job from the command line and print its summary."""
+"""Run a job from the command line and print its summary."""
 
 import argparse
 import logging
 from collections.abc import Sequence
 
 from reelmart.plans import loading, preprocessing, refresh, reporting
+from reelmart.registry import all_queries, run_query
 from reelmart.session import build_session
+from reelmart.streaming.runner import STREAMS, run_stream
 
 _LOCATIONS = {
     "raw": "folder of the raw inputs, as <name>.parquet or <name>.csv",
     "clean": "folder of the clean extracts",
     "warehouse": "folder of the warehouse tables",
     "report": "folder of the saved reports",
+    "inbox": "folder in which Parquet files arrive",
+    "state": "folder of a stream's tables and progress",
 }
 _SHOWN_ROWS = 30
 
@@ -37,6 +41,13 @@ def _parser() -> argparse.ArgumentParser:
     everything.add_argument("--report", dest="report_location", help=_LOCATIONS["report"])
     for publishing in (load, everything):
         publishing.add_argument("--database", default=loading.DATABASE, help="database that lists the tables for SQL")
+
+    query = command("query", run_query, "raw")
+    query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
+    query.add_argument("--report", dest="report_location", help="folder in which to save the result")
+    stream = command("stream", run_stream, "raw", "inbox", "state")
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--interval", help="keep polling, such as every '1 minute', rather than stop when caught up")
     return parser
 
 

@@ -1,9 +1,13 @@
 """Means, shares and roundings that do not depend on floating point or on the order of rows."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
+# Adding a full half would carry this very value up to 1.
+_JUST_UNDER_HALF = math.nextafter(0.5, 0)
 
 
 def rounded_ratio(numerator: str, denominator: str, places: int = 2) -> Column:
@@ -41,11 +45,14 @@ def round_to_type(column: str, sql_type: str) -> Column:
     if sql_type not in _INTEGER_TYPES:
         return F.expr(f"try_cast({column} AS {sql_type})")
     # Halves are exact in binary, so whole numbers need no detour through decimal digits.
-    whole = f"try_cast({column} AS BIGINT)"
-    rounded = f"{whole} + bigint(({column} - {whole}) * 2)"
-    if sql_type == "bigint":
-        # Past 2^53 a double stands for many integers, and is written as the one with the most trailing zeros.
-        shorter = (f"round(CAST({whole} AS DECIMAL(19, 0)), -{zeros})" for zeros in (4, 3, 2, 1))
-        choices = " ".join(f"WHEN double({digits}) = {column} THEN try_cast({digits} AS BIGINT)" for digits in shorter)
-        rounded = f"CASE WHEN abs({column}) < {2**53} THEN {rounded} {choices} ELSE {whole} END"
-    return F.expr(f"try_cast({rounded} AS {sql_type})")
+    rounded = f"try_cast({column} + signum({column}) * {_JUST_UNDER_HALF}D AS {sql_type})"
+    if sql_type != "bigint":
+        return F.expr(rounded)
+    # Past 2^53 a double stands for many integers, and is written as the one with the most trailing zeros.
+    shorter = (f"round(floor({column}), -{zeros})" for zeros in (4, 3, 2, 1))
+    return F.expr(f"""
+        CASE WHEN abs({column}) < {2**53}D THEN {rounded}
+             WHEN abs({column}) >= {2**63}D THEN NULL
+             {" ".join(f"WHEN {digits} = {column} THEN {digits}" for digits in shorter)}
+             ELSE floor({column})
+        END""")

@@ -28,6 +28,7 @@ def platform_acquisition_suggestions(warehouse: Warehouse, k: int = 25) -> DataF
     few votes, with the platform's mean. Movies meet platforms only through counts per trait,
     never through comparing movies with one another.
     """
+    warehouse.prepare(GENRES, CAST, DIRECTORS)
     movies, totals = stage(
         _movies_with_platforms(warehouse),
         mean_rating="avg(rating)",

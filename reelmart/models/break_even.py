@@ -47,6 +47,7 @@ def break_even_classifier(warehouse: Warehouse, first_test_year: int = FIRST_TES
 
 def _with_features(warehouse: Warehouse, first_test_year: int) -> DataFrame:
     """A trait's track record is how far the *other* earlier movies with that trait returned above average."""
+    warehouse.prepare(*_LINKED_TRAITS.values())
     movies, overall = stage(
         warehouse.movies.where(RELIABLE_MONEY).selectExpr(
             "movie_id",
@@ -71,7 +72,7 @@ def _with_features(warehouse: Warehouse, first_test_year: int) -> DataFrame:
         .groupBy("movie_id")
         .agg(
             F.expr("double(any(kind = 'franchise')) AS in_franchise"),
-            *(F.expr(f"avg({record}) FILTER (WHERE kind = '{kind}') AS {kind}") for kind in _TRAITS),
+            *(F.expr(f"sum({record}) FILTER (WHERE kind = '{kind}') AS {kind}") for kind in _TRAITS),
         )
     )
     return movies.drop(*_OWN_TRAITS, "result").join(per_movie, "movie_id", "left").fillna(0, list(_FEATURES))

@@ -63,6 +63,7 @@ def approx_studio_talent_reach(warehouse: Warehouse) -> DataFrame:
     Each movie's people become one HyperLogLog sketch, and a studio merges those of its movies.
     So studios and people are never paired up, and no group's state outgrows a few kilobytes.
     """
+    warehouse.prepare(DIM_COMPANIES, DIM_PEOPLE)
     sketches = warehouse.credits.groupBy("movie_id").agg(F.hll_sketch_agg("person_id", _SKETCH_BITS).alias("people"))
     studios = (
         lookup(warehouse.links(COMPANIES), sketches, ["movie_id"])

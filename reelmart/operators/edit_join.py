@@ -32,10 +32,13 @@ def edit_distance_join(probes: DataFrame, targets: DataFrame, block: str, thresh
         probe_patterns.append(_when_length(shortest[edits], longest[edits], patterns))
         target_patterns.append(_when_length(shortest[edits] - edits, longest[edits] + edits, unshifted))
 
+    # Spark sizes tasks and broadcasts by the rows before they multiply, so neither is left to it.
+    tasks = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    signed_probes = _with_signatures(probes.repartition(tasks, "text", block), block, pieces, probe_patterns)
     signed_targets = _with_signatures(targets, block, pieces, target_patterns).withColumnRenamed("text", "target_text")
     tolerated = " + ".join(f"int(length(text) >= {threshold})" for threshold in thresholds) or "0"
     return (
-        lookup(_with_signatures(probes, block, pieces, probe_patterns), signed_targets, ["_signature", block])
+        lookup(signed_probes, signed_targets.hint("merge"), ["_signature", block])
         .selectExpr("* EXCEPT (_signature)", f"levenshtein(text, target_text, {most}) AS edit_distance")
         .where(f"edit_distance BETWEEN 0 AND {tolerated}")
         .distinct()

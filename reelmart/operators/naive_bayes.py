@@ -34,11 +34,12 @@ def leave_one_out_predictions(
     labels.sort()
     passes = [labels[start : start + labels_per_pass] for start in range(0, len(labels), labels_per_pass)]
     best = union_all(_best_label(examples, key, some, smoothing) for some in passes)
-    return examples.join(best.groupBy(key).agg(F.expr("max(best).label AS predicted")), key, "left")
+    cheapest = F.expr("min(if(cost IS NULL, NULL, struct(cost, label))).label AS predicted")
+    return examples.join(best.groupBy(key).agg(cheapest), key, "left")
 
 
 def _best_label(examples: DataFrame, key: str, labels: Sequence[Row], smoothing: float) -> DataFrame:
-    """Each row's likeliest of the given labels, as ``best``: a struct of its score and the label."""
+    """Each row's likeliest of the given labels, with its ``cost``, a negative log-likelihood."""
     numbers = range(len(labels))
     names = F.lit([label.label for label in labels])
     own = " + ".join(f"if(array_contains(labels, names[{n}]), {1 << n}L, 0)" for n in numbers)
@@ -50,18 +51,22 @@ def _best_label(examples: DataFrame, key: str, labels: Sequence[Row], smoothing:
     counts, vocabulary = stage(
         occurrences.where("token IS NOT NULL")
         .groupBy("token")
-        .agg(*(F.expr(f"sum(getbit(own, {n})) AS seen_{n}") for n in numbers))
+        .agg(*(F.expr(f"sum(double(getbit(own, {n}))) AS seen_{n}") for n in numbers))
     )
+    weights = [f"ln(1 + coalesce(seen_{n} - getbit(own, {n}), 0) * {1 / smoothing}D)" for n in numbers]
     evidence = (
         lookup(occurrences, counts, ["token"], "left")
         .groupBy(key, "own", "length")
-        .agg(*(F.expr(f"sum(ln(1 + (seen_{n} - getbit(own, {n})) / {smoothing}D)) AS evidence_{n}") for n in numbers))
+        .agg(*(F.expr(f"sum({weight}) AS evidence_{n}") for n, weight in enumerate(weights)))
     )
-    choices = []
+    costs = []
     for n, label in enumerate(labels):
-        others = f"{label.examples} - getbit(own, {n})"
-        mass = f"({label.tokens} - getbit(own, {n}) * length) / {smoothing}D + {vocabulary['rows'] + 1}"
-        # Rounding keeps the order of summation from deciding a tie.
-        score = f"round(ln({others}) + coalesce(evidence_{n}, 0) - length * ln({mass}), 7)"
-        choices.append(f"CASE WHEN {others} > 0 THEN struct({score} AS score, names[{n}] AS label) END")
-    return evidence.withColumn("names", names).selectExpr(key, f"array_max(array({', '.join(choices)})) AS best")
+        mass = f"({label.tokens}D - double(getbit(own, {n})) * length) * {1 / smoothing}D + {vocabulary['rows'] + 1}D"
+        # A label that only this row has gets the logarithm of 0, which is null.
+        costs.append(f"length * ln({mass}) - ln({label.examples}D - getbit(own, {n})) - evidence_{n}")
+    # Rounding keeps the order of summation from deciding a tie.
+    return (
+        evidence.selectExpr(key, f"transform(array({', '.join(costs)}), cost -> rint(cost * 1e7)) AS costs")
+        .withColumns({"names": names, "cost": F.array_min("costs")})
+        .selectExpr(key, "cost", "element_at(names, int(array_position(costs, cost))) AS label")
+    )

@@ -81,7 +81,11 @@ def publish_warehouse(warehouse: StoredWarehouse, database: str = DATABASE) -> N
 
     def register(name: str) -> None:
         qualified = f"{database}.{name}"
-        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [qualified])
+        if spark.catalog.tableExists(qualified):
+            # Dropping an external table forgets its name only; any other kind would lose its files.
+            if spark.catalog.getTable(qualified).tableType != "EXTERNAL":
+                raise FileExistsError(f"Refusing to replace {qualified}: it was not published by a load")
+            spark.sql("DROP TABLE IDENTIFIER(?)", [qualified])
         create = f"CREATE TABLE IDENTIFIER(?) ({TABLES[name].schema}) USING parquet LOCATION ?"
         spark.sql(create, [qualified, f"{warehouse.location}/{name}"])
 

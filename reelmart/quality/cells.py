@@ -1,6 +1,6 @@
 """What lenient cleaning discards without a word."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,3 +65,20 @@ def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
         rows.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count", f"{len(rows.columns)} AS column_count")
         for name, rows in tables.items()
     )
+
+
+def conflicting_records(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """The keys whose repeated rows disagree, so that keeping only the first one loses information.
+
+    Each has its number of ``records``, the ``kept_row_no``, and the ``conflicts``: the names of the
+    columns that differ, joined with '|'. Null differs from every value.
+    """
+    differing = ", ".join(f"if(min({column}_hash) < max({column}_hash), '{column}', NULL)" for column in columns)
+    # Comparing hashes keeps long texts out of the shuffle.
+    hashes = rows.selectExpr(key, "row_no", *(f"xxhash64({column}) AS {column}_hash" for column in columns))
+    keys = hashes.groupBy(key).agg(
+        F.expr("count(*) AS records"),
+        F.expr("min(row_no) AS kept_row_no"),
+        F.expr(f"concat_ws('|', {differing}) AS conflicts"),
+    )
+    return keys.where("conflicts != ''")

@@ -21,41 +21,39 @@ def _parents(table: Table) -> dict[str, str]:
 def key_violations(warehouse: Warehouse) -> DataFrame:
     """(table_name, rule, violations) for every broken primary or foreign key; empty if all hold.
 
-    The keys of all tables are stacked and grouped together, so all rules take two aggregations
-    and no join.
+    Every row *declares* its own key and *uses* keys of its parents. Grouping both by table and
+    key checks all rules of all tables in one aggregation, without a join.
     """
-    keys, uses = [], []
+    entries = []
     for table in TABLES.values():
-        rows, name = warehouse.table(table), f"'{table.name}' AS table_name"
         first, second, *_ = *table.key, "0"
-        keys.append(rows.selectExpr(name, f"bigint({first}) AS first_id", f"bigint({second}) AS second_id"))
-        # A row declares its own id, without a table name, and uses the ids of its parents.
-        ids = [f"'{parent}', bigint({column}), '{table.name}'" for column, parent in _parents(table).items()]
-        ids += [] if table.parents else [f"'{table.name}', bigint({first}), string(NULL)"]
-        uses.append(rows.selectExpr(f"stack({len(ids)}, {', '.join(ids)}) AS (parent, id, table_name)"))
+        declared = f"'{table.name}', bigint({first}), bigint({second}), string(NULL)"
+        used = [f"'{parent}', bigint({column}), 0L, '{table.name}'" for column, parent in _parents(table).items()]
+        stacked = f"stack({1 + len(used)}, {', '.join([declared, *used])}) AS (owner, first_id, second_id, used_by)"
+        entries.append(warehouse.table(table).selectExpr(stacked))
 
-    bad_keys = (
-        union_all(keys)
-        .groupBy("table_name", "first_id", "second_id")
-        .agg(F.expr("count(*) AS copies"), F.expr("first_id IS NULL OR second_id IS NULL AS is_null"))
-        .where("is_null OR copies > 1")
-        .selectExpr("table_name", "if(is_null, 'null key', 'repeated key') AS rule", "copies - int(NOT is_null) AS n")
-    )
     users = [table.name for table in TABLES.values() if _parents(table)]
-    dangling = (
-        union_all(uses)
-        .where("id IS NOT NULL")
-        .groupBy("parent", "id")
+    keys = (
+        union_all(entries)
+        .groupBy("owner", "first_id", "second_id")
         .agg(
-            F.expr("count_if(table_name IS NULL) AS declared"),
-            *(F.expr(f"count_if(table_name = '{user}') AS {user}") for user in users),
+            F.expr("first_id IS NULL OR second_id IS NULL AS is_null"),
+            F.expr("count_if(used_by IS NULL) AS declared"),
+            *(F.expr(f"count_if(used_by = '{user}') AS {user}") for user in users),
         )
-        .where("declared = 0")
-        .unpivot("parent", users, "table_name", "n")
+    )
+    rules = [
+        "owner, 'null key', if(is_null, declared, 0)",
+        "owner, 'repeated key', if(is_null, 0, declared - 1)",
+        *(f"'{user}', concat('not in ', owner), if(declared = 0 AND NOT is_null, {user}, 0)" for user in users),
+    ]
+    return (
+        keys.where("is_null OR declared != 1")
+        .selectExpr(f"stack({len(rules)}, {', '.join(rules)}) AS (table_name, rule, n)")
         .where("n > 0")
-        .selectExpr("table_name", "concat('not in ', parent) AS rule", "n")
+        .groupBy("table_name", "rule")
+        .agg(F.expr("sum(n) AS violations"))
     )
-    return bad_keys.union(dangling).groupBy("table_name", "rule").agg(F.expr("sum(n) AS violations"))
 
 
 def require_valid_keys(warehouse: Warehouse) -> None:

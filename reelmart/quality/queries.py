@@ -2,13 +2,40 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmart.cleaning.catalog import link_catalog
 from reelmart.cleaning.clean_data import CleanData
+from reelmart.cleaning.extracts import EXTRACTS
+from reelmart.cleaning.movies import NUMERIC_COLUMNS, clean_ids
+from reelmart.operators.keys import first_per_key
 from reelmart.quality import cells, linking, people
 from reelmart.sources.raw import RawData
 from reelmart.warehouse.derived import DerivedWarehouse
 from reelmart.warehouse.schema import DIM_PEOPLE
 
 
+def table_shapes(spark: SparkSession, raw_location: str) -> DataFrame:
+    """The rows and needed columns of each input as read and after each step that drops or adds rows."""
+    clean = CleanData.at(spark, raw_location)
+    movies = clean_ids(clean.raw.movies)
+    linked = link_catalog(clean.catalog_rows, clean.candidates)
+    stages = {
+        "movies_read": clean.raw.movies,
+        "movies_with_id": movies,
+        "movies_distinct": first_per_key(movies, ["movie_id"], "row_no"),
+        "credits_read": clean.raw.credits,
+        "credits_with_id": clean.credit_rows,
+        "catalog_read": clean.raw.catalog,
+        "catalog_linked": linked.select(EXTRACTS["fact_streaming_movies"].columns),
+    }
+    return cells.table_shapes({name: rows.drop("row_no") for name, rows in stages.items()})
+
+
+def conflicting_movie_records(spark: SparkSession, raw_location: str) -> DataFrame:
+    """The repeated movie ids whose later rows disagree with the first one, which the warehouse keeps."""
+    compared = ("title", "release_date", *NUMERIC_COLUMNS, "original_language", "overview")
+    return cells.conflicting_records(CleanData.at(spark, raw_location).movie_rows, "movie_id", compared)
+
+
 def raw_cell_quality(spark: SparkSession, raw_location: str) -> DataFrame:
     """The missing, valid and malformed cells of each raw column that cleaning parses."""
     return cells.raw_cell_quality(RawData(spark, raw_location))

@@ -20,15 +20,15 @@ def dashboard_cube(warehouse: Warehouse) -> DataFrame:
     A movie has several genres and platforms, so a plain ``cube`` would count it repeatedly in the
     coarser cells. Instead each movie enters once for each of its values and once more for "any".
     """
+    warehouse.prepare(schema.FACT_MOVIES, schema.DIM_GENRES)
     movies = warehouse.table(schema.FACT_MOVIES).selectExpr(
         "movie_id", DECADE, f"CASE WHEN {BUDGETED} THEN profit END AS profit", *_CUBE_MEANS.values()
     )
     memberships = {"genre": warehouse.named_links(schema.GENRES), "platform": matched_offers(warehouse)}
     for axis, links in memberships.items():
-        # A movie's set is no larger than the short list of genres or platforms.
-        values = links.groupBy("movie_id").agg(F.expr(f"collect_set({_choice(axis, True, f'{axis}_name')}) AS own"))
-        choices = f"array_append(coalesce(own, array({_choice(axis, True)})), {_choice(axis, False)})"
-        movies = movies.join(values, "movie_id", "left").selectExpr(*movies.columns, f"inline({choices})")
+        values = links.selectExpr("movie_id", f"true AS by_{axis}", f"{axis}_name").distinct()
+        both_ways = movies.selectExpr("*", f"explode(array(true, false)) AS by_{axis}")
+        movies = lookup(both_ways, values, ["movie_id", f"by_{axis}"], "left")
 
     parts = {"movie_count": "count(*)", "total_profit": "sum(profit)"}
     for column in _CUBE_MEANS.values():
@@ -51,16 +51,13 @@ def dashboard_cube(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _choice(axis: str, grouped: bool, value: str = "string(NULL)") -> str:
-    return f"named_struct('by_{axis}', {grouped}, '{axis}_name', {value})"
-
-
 def movie_profile_table(warehouse: Warehouse) -> DataFrame:
     """One row per movie with its genres, franchises, studios, people and platforms as sorted '|' lists.
 
     Joining the bridges to one another would multiply their rows. They are stacked instead, and
     one aggregation turns them into columns. Only the names that the row itself lists are gathered.
     """
+    warehouse.prepare(schema.DIM_PEOPLE, schema.DIM_GENRES, schema.DIM_COLLECTIONS, schema.DIM_COMPANIES)
     people = warehouse.table(schema.DIM_PEOPLE)
     cast = warehouse.links(schema.CAST)
     roles = {

@@ -1,4 +1,4 @@
-"""How directors and lead actors perform. Except in partnerships, people who share a name merge."""
+"""How directors, producers and lead actors perform. Except in partnerships, people who share a name merge."""
 
 from collections.abc import Sequence
 
@@ -11,19 +11,25 @@ from reelmart.operators.pairs import recurring_pairs
 from reelmart.operators.ranking import top_per_group
 from reelmart.operators.sequences import in_sequence
 from reelmart.reports.measures import BUDGETED, COSTED, LAST_LEAD_ORDER, RATING, YEAR, performance
-from reelmart.warehouse.schema import CAST, DIM_PEOPLE, DIRECTORS, GENRES
+from reelmart.warehouse.schema import CAST, DIM_GENRES, DIM_PEOPLE, DIRECTORS, GENRES, PRODUCERS
 from reelmart.warehouse.star import Warehouse
 
 
-def _best_rated(credits: DataFrame, role: str, count_as: str, min_movies: int, n: int) -> DataFrame:
+def _best(credits: DataFrame, role: str, count_as: str, figure: str, min_movies: int, n: int) -> DataFrame:
     people = performance(credits.withColumnRenamed("person_name", role), [role], count_as)
-    return people.where(f"{count_as} >= {min_movies}").orderBy(F.desc("avg_rating"), role).limit(n)
+    return people.where(f"{count_as} >= {min_movies}").orderBy(F.desc(figure), role).limit(n)
 
 
 def top_directors(warehouse: Warehouse, min_movies: int = 5, n: int = 20) -> DataFrame:
     """The best-rated directors with at least ``min_movies`` movies of known profit."""
     credits = warehouse.along(warehouse.movies.where(COSTED), DIRECTORS)
-    return _best_rated(credits, "director", "movies_directed", min_movies, n)
+    return _best(credits, "director", "movies_directed", "avg_rating", min_movies, n)
+
+
+def top_producers(warehouse: Warehouse, min_movies: int = 5, n: int = 20) -> DataFrame:
+    """The producers whose movies earned the most, among those with at least ``min_movies`` of known profit."""
+    credits = warehouse.along(warehouse.movies.where(COSTED), PRODUCERS)
+    return _best(credits, "producer", "movies_produced", "total_profit", min_movies, n)
 
 
 def top_lead_actors(
@@ -31,11 +37,12 @@ def top_lead_actors(
 ) -> DataFrame:
     """The best-rated actors with a lead in at least ``min_movies`` movies of known profit."""
     leads = warehouse.along(warehouse.movies.where(COSTED), CAST, f"cast_order <= {max_order}")
-    return _best_rated(leads, "actor", "movies", min_movies, n)
+    return _best(leads, "actor", "movies", "avg_rating", min_movies, n)
 
 
 def top_directors_by_genre(warehouse: Warehouse, min_movies: int = 3, k: int = 3) -> DataFrame:
     """The best-rated directors of each genre, ties included."""
+    warehouse.prepare(DIM_GENRES, DIM_PEOPLE)
     credits = warehouse.along(warehouse.along(warehouse.movies.where(COSTED), GENRES), DIRECTORS)
     groups = performance(credits.withColumnRenamed("person_name", "director"), ["genre_name", "director"], "movies")
     established = groups.where(f"movies >= {min_movies}").drop("avg_roi")

@@ -99,6 +99,7 @@ def with_franchise_flag(warehouse: Warehouse, movies: DataFrame) -> DataFrame:
 
 def budget_band_returns(warehouse: Warehouse, floors: tuple[int, ...] = BUDGET_BAND_FLOORS) -> DataFrame:
     """Scale against efficiency: profit and return by budget band, for franchise and standalone movies."""
+    warehouse.prepare(FACT_MOVIES, COLLECTIONS)
     bands = " ".join(f"WHEN budget >= {floor} THEN {floor}L" for floor in sorted(floors, reverse=True))
     movies = warehouse.table(FACT_MOVIES).where(COSTED)
     movies = checkpoint(

@@ -99,6 +99,11 @@ def top_directors_by_genre(spark: SparkSession, raw_location: str) -> DataFrame:
     return people.top_directors_by_genre(DerivedWarehouse.at(spark, raw_location))
 
 
+def top_producers(spark: SparkSession, raw_location: str) -> DataFrame:
+    """The twenty highest-earning producers with at least five movies."""
+    return people.top_producers(DerivedWarehouse.at(spark, raw_location))
+
+
 def top_lead_actors(spark: SparkSession, raw_location: str) -> DataFrame:
     """The twenty best-rated lead actors with at least five movies."""
     return people.top_lead_actors(DerivedWarehouse.at(spark, raw_location))

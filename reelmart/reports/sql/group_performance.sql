@@ -8,7 +8,7 @@ FROM (
     UNION ALL SELECT 'genre', genre_name, NULL, movie_id FROM load_movie_genres
     UNION ALL SELECT 'franchise', collection_name, NULL, movie_id FROM load_movie_collections
     UNION ALL SELECT 'actor', person_name, NULL, movie_id FROM lead_roles
-    UNION ALL SELECT 'director', person_name, NULL, movie_id FROM load_movie_crew WHERE job = 'Director'
+    UNION ALL SELECT lower(job), person_name, NULL, movie_id FROM load_movie_crew
     UNION ALL SELECT 'director by genre', person_name, genre_name, movie_id
         FROM load_movie_crew JOIN load_movie_genres USING (movie_id) WHERE job = 'Director'
     UNION ALL SELECT 'platform', platform_name, NULL, movie_id FROM load_movie_platforms

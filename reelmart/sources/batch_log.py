@@ -73,6 +73,10 @@ class BatchLog:
         runs = self._runs(before)
         return self._scan(runs) if runs else None
 
+    def run_ending_at(self, batch_id: int) -> DataFrame:
+        """The rows that a committed batch wrote: its own, combined with those of any batches that it absorbed."""
+        return self._scan(self._runs(batch_id + 1)[:1])
+
     def _folder(self, first: int, last: int) -> str:
         return f"{self.location}/batches-{first}-{last}"
 

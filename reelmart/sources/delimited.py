@@ -87,7 +87,8 @@ def export_csv(rows: DataFrame, location: str, name: str) -> int:
     Sorted rows stay sorted across the part files, and ``load_typed_csv`` can recover that order.
     """
     rows, observation = counted(rows)
-    rows.write.options(**CSV_FORMAT, quoteAll=True).csv(f"{location}/{name}.csv", mode="overwrite")
+    folder = files.output_folder(rows.sparkSession, location, f"{name}.csv")
+    rows.write.options(**CSV_FORMAT, quoteAll=True).csv(folder, mode="overwrite")
     return observation.get["rows"]
 
 
@@ -105,8 +106,8 @@ def export_tsv(rows: DataFrame, location: str, name: str) -> int:
     """Write ``name.tsv`` as headed, unquoted files; tabs and line breaks in a text become spaces."""
     texts = [column for column, kind in rows.dtypes if kind == "string"]
     rows, observation = counted(rows.withColumns({text: F.translate(text, "\t\r\n", "   ") for text in texts}))
-    writer = rows.write.options(**TSV_FORMAT, emptyValue="", escapeQuotes=False)
-    writer.csv(f"{location}/{name}.tsv", mode="overwrite")
+    folder = files.output_folder(rows.sparkSession, location, f"{name}.tsv")
+    rows.write.options(**TSV_FORMAT, emptyValue="").csv(folder, mode="overwrite")
     return observation.get["rows"]
 
 

@@ -42,3 +42,16 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
     system, path = _resolve(spark, location)
     with closing(system.create(path)) as stream:
         stream.write(bytearray(text.encode()))
+
+
+def output_folder(spark: SparkSession, location: str, name: str) -> str:
+    """The folder ``name`` below a location, checked to be absent or earlier Spark output and so safe to replace."""
+    folder = f"{location}/{name}"
+    system, path = _resolve(spark, folder)
+    if system.exists(path):
+        entries = system.listStatusIterator(path)
+        while entries.hasNext():
+            entry = entries.next().getPath().getName()
+            if not entry.startswith(("part-", "_", ".")):
+                raise FileExistsError(f"Refusing to replace {folder}: {entry} is not the output of a job")
+    return folder

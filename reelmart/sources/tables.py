@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reelmart.sources.files import output_folder
+
 
 def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
     """Attach a count named ``rows`` that the next write fills in, which spares a second pass.
@@ -22,7 +24,7 @@ def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
 def write_table(rows: DataFrame, location: str, name: str) -> int:
     """Store rows as the table ``name``, in place of an earlier one, and return their number."""
     rows, observation = counted(rows)
-    rows.write.parquet(f"{location}/{name}", mode="overwrite")
+    rows.write.parquet(output_folder(rows.sparkSession, location, name), mode="overwrite")
     return observation.get["rows"]
 
 

@@ -5,7 +5,20 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from reelmart.sources.raw import RawSource
+from reelmart.sources.raw import CATALOG_UPDATES, CREDITS, MOVIE_UPDATES, RawSource
+from reelmart.sources.scratch import checkpoint
+from reelmart.streaming.cast import CastIngest
+from reelmart.streaming.catalog import CatalogLinker, DailyMatchRate
+from reelmart.streaming.yearly_profit import YearlyProfit
+from reelmart.warehouse.derived import DerivedWarehouse
+
+# Each stream's input, and how to set its job up from a warehouse and a location for its tables.
+STREAMS = {
+    "cast": (CREDITS, lambda known, at: CastIngest(at, checkpoint(known.movies.select("movie_id")))),
+    "yearly-profit": (MOVIE_UPDATES, lambda known, at: YearlyProfit(known.spark, at).seed(known.movies)),
+    "link-catalog": (CATALOG_UPDATES, lambda known, at: CatalogLinker(at, checkpoint(known.match_index))),
+    "daily-match-rate": (CATALOG_UPDATES, lambda known, at: DailyMatchRate(at, checkpoint(known.match_index))),
+}
 
 
 class StreamJob(Protocol):
@@ -38,3 +51,18 @@ def catch_up(stream: DataFrame, job: StreamJob) -> DataFrame:
     """Process everything that has arrived since the job last ran, and return its table."""
     start(stream, job).awaitTermination()
     return job.read()
+
+
+def run_stream(
+    spark: SparkSession,
+    name: str,
+    raw_location: str,
+    inbox_location: str,
+    state_location: str,
+    interval: str | None = None,
+) -> DataFrame:
+    """Run a streaming job on the files in an inbox, against the movies of the raw inputs; return its table."""
+    source, make_job = STREAMS[name]
+    job = make_job(DerivedWarehouse.at(spark, raw_location), state_location)
+    start(read_arrivals(spark, inbox_location, source), job, interval).awaitTermination()
+    return job.read()

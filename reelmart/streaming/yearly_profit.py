@@ -8,7 +8,6 @@ from reelmart.changes.table import ChangingTable, as_changes
 from reelmart.functions.arithmetic import rounded_ratio
 from reelmart.reports.measures import BUDGETED, FIRST_TREND_YEAR, YEAR
 from reelmart.sources.batch_log import BatchLog
-from reelmart.sources.scratch import stage
 
 _MEASURES = {"profit": "bigint", "roi_clean": "decimal(26,6)", "vote_average": "decimal(22,2)"}
 _MOVIE_COLUMNS = ["movie_id", "release_year", "budget", *_MEASURES]
@@ -34,10 +33,9 @@ class YearlyProfit:
         """Apply a batch of the movie feed."""
         if not self._years.next_batch_id():
             raise RuntimeError(f"Seed {self.location} with the movie facts first")
-        changes, _ = stage(as_changes(fact_records(batch, roi_cap=None), "movie_id", _MOVIE_COLUMNS))
-        self._movies.merge(changes, batch_id)
+        self._movies.merge(as_changes(fact_records(batch, roi_cap=None), "movie_id", _MOVIE_COLUMNS), batch_id)
         # Both states are read by batch number, so a replay after a crash finds the same difference.
-        old, new = (self._movies.read(keys=changes, before=number) for number in (batch_id, batch_id + 1))
+        old, new = self._movies.before_and_after(batch_id)
         self._years.append(_contributions(old, -1).union(_contributions(new, 1)), batch_id + 1)
 
     def read(self) -> DataFrame:

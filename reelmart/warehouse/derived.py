@@ -96,8 +96,8 @@ class DerivedWarehouse(Warehouse):
 
     def store(self, location: str, tables: Iterable[Table]) -> StoredWarehouse:
         """Write the given tables below a location, in place of earlier ones."""
-        rows = {table.name: self.table(table) for table in tables}
-        side_by_side(self.spark, lambda name: write_table(rows[name], location, name), rows)
+        wanted = {table.name: table for table in tables}
+        side_by_side(self.spark, lambda name: write_table(self.table(wanted[name]), location, name), wanted)
         return StoredWarehouse(self.spark, location, self.name_collation)
 
     @cached_property

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.operators.keys import enforce_foreign_key, lookup
+from reelmart.session import side_by_side
 from reelmart.sources.tables import read_table
 from reelmart.warehouse.schema import (
     CAST,
@@ -35,6 +36,10 @@ class Warehouse(ABC):
     def table(self, table: Table) -> DataFrame:
         """One of the 14 tables."""
 
+    def prepare(self, *tables: Table) -> None:
+        """Do side by side whatever work these tables need before they can be used. This only saves time."""
+        side_by_side(self.spark, lambda name: self.table(TABLES[name]), (table.name for table in tables))
+
     @property
     def movies(self) -> DataFrame:
         """The movie facts without the two columns that depend on the cap on returns."""

@@ -161,7 +161,7 @@ def test_leaving_one_out_equals_training_without_the_row(spark, labels_per_pass)
             seen = Counter(token for text in texts for token in text)
             return math.log(len(texts)) + sum(math.log((seen[token] + 1) / (seen.total() + vocabulary)) for token in tokens)
 
-        return max((round(score(label), 7), label) for n, _, labels in rows if n != row_id for label in labels)[1]
+        return min((round(-score(label), 7), label) for n, _, labels in rows if n != row_id for label in labels)[1]
 
     examples = literal_table(spark, rows, "id int, tokens array<string>, labels array<string>")
     predictions = leave_one_out_predictions(examples, "id", labels_per_pass=labels_per_pass)

@@ -61,7 +61,7 @@ def one_report(monkeypatch):
     monkeypatch.setattr(reporting, "BUSINESS_REPORTS", {"platform_overlap": reporting.BUSINESS_REPORTS["platform_overlap"]})
 
 
-@pytest.mark.parametrize("stage", STAGES[:3])
+@pytest.mark.parametrize("stage", STAGES)
 def test_stages_match_their_definitions(run, stage):
     assert_matches_sql(run.results[stage].toArrow(), definition(stage), run.tables)
 
@@ -133,3 +133,9 @@ def test_the_command_line_runs_named_reports(run, tmp_path, capsys):
     assert [path.name for path in tmp_path.iterdir() if path.is_dir()] == ["platform_overlap"]
     with pytest.raises(ValueError, match="no_such_report"):
         cli.main([*arguments, "no_such_report"])
+
+
+def test_the_command_line_saves_a_single_query(spark, odd_data, tmp_path):
+    cli.main(["query", "platform_overlap", "--raw", odd_data, "--report", str(tmp_path)])
+    saved = spark.read.parquet(str(tmp_path / "platform_overlap"))
+    assert_matches_sql(saved.toArrow(), definition("platform_overlap"), odd_data)

@@ -1,23 +1,13 @@
 """Every query against its SQL definition, on the sample tables and on odd rows, and on empty inputs."""
 
-import importlib
-import inspect
-from pathlib import Path
-
 import pytest
 
-import reelmart
 from reelmart.definitions import defined_names, definition
+from reelmart.registry import all_queries
 from tests.support import assert_matches_sql, run_together, write_raw
 
 # The whole jobs are slow, so test_plans.py runs them once and checks them there.
-_PACKAGES = sorted({path.parent.name for path in Path(reelmart.__file__).parent.glob("*/queries.py")} - {"plans"})
-QUERIES = {
-    name: query
-    for module in (importlib.import_module(f"reelmart.{package}.queries") for package in _PACKAGES)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and not name.startswith("_")
-}
+QUERIES = {name: query for name, query in all_queries().items() if query.__module__ != "reelmart.plans.queries"}
 DEFINED = [name for name in QUERIES if name in defined_names()]
 ROWS_WITHOUT_INPUT = {
     "catalog_validation_summary": 1,
@@ -25,6 +15,7 @@ ROWS_WITHOUT_INPUT = {
     "platform_scorecard": 4,
     "raw_cell_quality": 16,
     "revenue_driver_regression": 6,
+    "table_shapes": 7,
     "write_clustered_facts": 7,
 }
 

@@ -41,6 +41,13 @@ def test_csv_is_fully_quoted_and_replaced_by_a_rerun(spark, tmp_path):
     assert part.read_bytes() == b'"id","text"\n"1","a""b"\n"2",""\n'
 
 
+def test_files_that_no_job_wrote_are_never_replaced(spark, tmp_path):
+    (tmp_path / "texts.csv").write_text("kept by hand")
+    with pytest.raises(FileExistsError):
+        export_csv(spark.range(1), str(tmp_path), "texts")
+    assert (tmp_path / "texts.csv").read_text() == "kept by hand"
+
+
 def test_the_order_of_a_sorted_extract_is_recovered_across_files(spark, tmp_path):
     rows = spark.range(3000).selectExpr("id", "repeat('x', int(id % 50)) AS text")
     export_csv(rows.repartitionByRange(20, F.desc("id")).sortWithinPartitions(F.desc("id")), str(tmp_path), "texts")

@@ -10,7 +10,7 @@ from reelmart.sources.raw import CATALOG_UPDATES, CREDITS, MOVIE_UPDATES
 from reelmart.sources.tables import literal_table
 from reelmart.streaming.cast import CastIngest
 from reelmart.streaming.catalog import CatalogLinker, DailyMatchRate
-from reelmart.streaming.runner import catch_up, read_arrivals
+from reelmart.streaming.runner import catch_up, read_arrivals, run_stream
 from reelmart.streaming.yearly_profit import YearlyProfit
 from tests.support import GivenWarehouse, at, rows_of, write_records
 
@@ -98,3 +98,10 @@ def test_jobs_can_be_read_before_anything_arrives(spark, match_index, tmp_path):
     location = str(tmp_path)
     jobs = CastIngest(location, match_index), CatalogLinker(location, match_index), DailyMatchRate(location, match_index)
     assert [job.read().count() for job in jobs] == [0, 0, 0]
+
+
+def test_a_stream_can_be_run_by_name(spark, odd_data, tmp_path):
+    record = {"changed_at": at(1), "id": 1, "title": "twin", "release_year": 1999}
+    write_records(tmp_path / "inbox" / "monday" / "1.parquet", CATALOG_UPDATES, [record])
+    linked = run_stream(spark, "link-catalog", odd_data, str(tmp_path / "inbox"), str(tmp_path / "state"))
+    assert rows_of(linked, "movie_id") == [(1,)]
