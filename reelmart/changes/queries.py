@@ -46,6 +46,7 @@ def upsert_catalog_and_relink(
 ) -> DataFrame:
     """The catalog facts after all later catalog records and deletions, with changed titles linked afresh."""
     warehouse = DerivedWarehouse.at(spark, raw_location)
+    # The initial table and every batch link against the same movies.
     warehouse.match_index = checkpoint(warehouse.match_index)
     catalog = CatalogTables.create(warehouse, location or scratch_folder(spark, "changes"))
     for batch in arrival_batches(warehouse.clean.raw.catalog_updates, batches):

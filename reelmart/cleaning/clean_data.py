@@ -72,7 +72,7 @@ class CleanData:
         return catalog.match_candidates(self.first_movies)
 
     def mentions(self, kind: str) -> DataFrame:
-        """The mentions of one of ``NESTED_KINDS``. They are decoded once, as a dimension and a bridge both read them."""
+        """The mentions of one of ``NESTED_KINDS``, decoded once for the dimension and the bridge that read them."""
         with self._decoding[kind]:
             if kind not in self._mentions:
                 self._mentions[kind] = checkpoint(self._decoder(kind))

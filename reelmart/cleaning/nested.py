@@ -30,7 +30,8 @@ def genre_mentions(movies: DataFrame) -> DataFrame:
 
 def company_mentions(movies: DataFrame) -> DataFrame:
     """(movie_id, company_id, company_name) for every listed studio."""
-    return _mentions(movies, "production_companies", ENTITY_FIELDS, "record.id AS company_id", "record.name AS company_name")
+    outputs = "record.id AS company_id", "record.name AS company_name"
+    return _mentions(movies, "production_companies", ENTITY_FIELDS, *outputs)
 
 
 def collection_mentions(movies: DataFrame) -> DataFrame:

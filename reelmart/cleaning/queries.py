@@ -24,9 +24,8 @@ def clean_movie_rows(spark: SparkSession, raw_location: str) -> DataFrame:
 def derive_movie_metrics(spark: SparkSession, raw_location: str) -> DataFrame:
     """Profit, the three forms of return, the outlier flag and rating efficiency of every movie row."""
     clean = CleanData.at(spark, raw_location)
-    return with_roi_cap(clean.movie_rows, clean.roi_cap).selectExpr(
-        "row_no", "movie_id", "profit", "roi", "roi_clean", "roi_capped", "roi_outlier_flag", "rating_per_million_budget"
-    )
+    metrics = "profit", "roi", "roi_clean", "roi_capped", "roi_outlier_flag", "rating_per_million_budget"
+    return with_roi_cap(clean.movie_rows, clean.roi_cap).selectExpr("row_no", "movie_id", *metrics)
 
 
 def export_clean_movies(spark: SparkSession, raw_location: str, location: str | None = None) -> DataFrame:
@@ -38,9 +37,9 @@ def export_clean_movies(spark: SparkSession, raw_location: str, location: str |
 
 def clean_catalog_rows(spark: SparkSession, raw_location: str) -> DataFrame:
     """Every catalog row with its critic score, standard age rating, match key and platform count."""
-    flags = [platform.flag for platform in PLATFORMS]
+    availability = [*(platform.flag for platform in PLATFORMS), "platform_count"]
     return CleanData.at(spark, raw_location).catalog_rows.selectExpr(
-        "row_no", "streaming_id", "title", "release_year", *MATCH_KEY, "age_rating", "rt_score", *flags, "platform_count"
+        "row_no", "streaming_id", "title", "release_year", *MATCH_KEY, "age_rating", "rt_score", *availability
     )
 
 

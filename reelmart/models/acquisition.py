@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.cleaning.catalog import PLATFORMS
+from reelmart.models.traits import stack_traits
 from reelmart.operators.keys import lookup
 from reelmart.operators.ranking import top_per_group
 from reelmart.reports.measures import LAST_LEAD_ORDER, YEAR
 from reelmart.sources.scratch import checkpoint, stage
-from reelmart.sources.tables import union_all
 from reelmart.warehouse.schema import CAST, DIRECTORS, FACT_STREAMING, GENRES, OFFERS
 from reelmart.warehouse.star import Warehouse
 
@@ -94,10 +94,10 @@ def _traits(warehouse: Warehouse, movies: DataFrame) -> DataFrame:
     """(movie_id, kind, trait) with the movie's platform flags."""
     leads = warehouse.links(CAST).where(f"cast_order <= {LAST_LEAD_ORDER}").select(*CAST.key)
     sources = (
-        (warehouse.links(GENRES), "genre", "genre_id"),
-        (leads.union(warehouse.links(DIRECTORS)).distinct(), "people", "person_id"),
-        (movies.where("age_rating IS NOT NULL"), "audience", "xxhash64('age', age_rating)"),
-        (movies.where("original_language IS NOT NULL"), "audience", "xxhash64('language', original_language)"),
+        ("genre", warehouse.links(GENRES), "genre_id"),
+        ("people", leads.union(warehouse.links(DIRECTORS)).distinct(), "person_id"),
+        ("audience", movies.where("age_rating IS NOT NULL"), "xxhash64('age', age_rating)"),
+        ("audience", movies.where("original_language IS NOT NULL"), "xxhash64('language', original_language)"),
     )
-    traits = union_all(rows.selectExpr("movie_id", f"'{kind}' AS kind", f"{sql} AS trait") for rows, kind, sql in sources)
+    traits = stack_traits(sources)
     return lookup(traits, movies.select("movie_id", *(platform.flag for platform in PLATFORMS)), ["movie_id"])

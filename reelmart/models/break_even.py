@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.models.returns import RELIABLE_MONEY
+from reelmart.models.traits import stack_traits
 from reelmart.operators.keys import lookup
 from reelmart.sources.scratch import checkpoint, stage
-from reelmart.sources.tables import union_all
 from reelmart.warehouse.schema import COLLECTIONS, COMPANIES, GENRES
 from reelmart.warehouse.star import Warehouse
 
@@ -20,8 +20,8 @@ _TRAITS = (*_LINKED_TRAITS, *_OWN_TRAITS)
 _FEATURES = ("scale", "in_franchise", *_TRAITS)
 # A track record is shrunk as if it also held this many average movies.
 _PRIOR_MOVIES = 20
-# Log returns are clipped to this size, so that one misreported revenue cannot make a track record.
-_LARGEST_LOG_RETURN = 3
+# Clipped, so that one misreported revenue cannot make a track record.
+_LOG_RETURN = "least(greatest(ln(revenue / budget), -3), 3)"
 _ROC_BINS = 10_000
 
 
@@ -36,8 +36,9 @@ def break_even_classifier(warehouse: Warehouse, first_test_year: int = FIRST_TES
     size, successes = earlier.selectExpr("count(*)", "count_if(broke_even)").first()
     log_odds = f"ln({successes + 1} / {size - successes + 1})"
     if 0 < successes < size:
-        training = earlier.select(F.expr("double(broke_even) AS label"), array_to_vector(F.array(*_FEATURES)).alias("x"))
-        model = LogisticRegression(featuresCol="x", regParam=1 / size, standardization=False, tol=1e-5).fit(training)
+        features = array_to_vector(F.array(*_FEATURES)).alias("features")
+        training = earlier.select(F.expr("double(broke_even) AS label"), features)
+        model = LogisticRegression(regParam=1 / size, standardization=False, tol=1e-5).fit(training)
         terms = (f"{weight}D * {feature}" for weight, feature in zip(model.coefficients, _FEATURES, strict=True))
         log_odds = " + ".join([f"{model.intercept}D", *terms])
     return examples.where("is_later").selectExpr(
@@ -53,8 +54,7 @@ def _with_features(warehouse: Warehouse, first_test_year: int) -> DataFrame:
             "movie_id",
             "revenue >= budget AS broke_even",
             f"release_year >= {first_test_year} AS is_later",
-            f"""CASE WHEN NOT is_later
-                THEN least(greatest(ln(revenue / budget), -{_LARGEST_LOG_RETURN}), {_LARGEST_LOG_RETURN}) END AS result""",
+            f"CASE WHEN NOT is_later THEN {_LOG_RETURN} END AS result",
             "log10(budget / 1e7) AS scale",
             *(f"{sql} AS {kind}" for kind, sql in _OWN_TRAITS.items()),
         ),
@@ -62,9 +62,8 @@ def _with_features(warehouse: Warehouse, first_test_year: int) -> DataFrame:
     )
     sources = [(kind, warehouse.links(bridge), bridge.key[1]) for kind, bridge in _LINKED_TRAITS.items()]
     sources += [(kind, movies, kind) for kind in _OWN_TRAITS]
-    traits = union_all(rows.selectExpr("movie_id", f"'{kind}' AS kind", f"{key} AS trait") for kind, rows, key in sources)
     excesses = movies.selectExpr("movie_id", f"result - {overall['mean']}D AS excess")
-    traits = checkpoint(lookup(traits, excesses, ["movie_id"]))
+    traits = checkpoint(lookup(stack_traits(sources), excesses, ["movie_id"]))
     records = traits.groupBy("kind", "trait").agg(F.expr("sum(excess) AS total"), F.expr("count(excess) AS known"))
     record = f"(total - coalesce(excess, 0)) / (known - int(excess IS NOT NULL) + {_PRIOR_MOVIES})"
     per_movie = (

@@ -65,9 +65,10 @@ def approx_studio_talent_reach(warehouse: Warehouse) -> DataFrame:
     """
     warehouse.prepare(DIM_COMPANIES, DIM_PEOPLE)
     sketches = warehouse.credits.groupBy("movie_id").agg(F.hll_sketch_agg("person_id", _SKETCH_BITS).alias("people"))
+    reach = F.expr("hll_sketch_estimate(hll_union_agg(people)) AS approx_people")
     studios = (
         lookup(warehouse.links(COMPANIES), sketches, ["movie_id"])
         .groupBy("company_id")
-        .agg(F.expr("count(*) AS credited_movies"), F.expr("hll_sketch_estimate(hll_union_agg(people)) AS approx_people"))
+        .agg(F.expr("count(*) AS credited_movies"), reach)
     )
     return warehouse.table(DIM_COMPANIES).join(studios, "company_id")

@@ -9,6 +9,8 @@ from reelmart.operators.keys import lookup
 from reelmart.sources.scratch import checkpoint, stage
 from reelmart.sources.tables import union_all
 
+MAX_LABELS = 10_000
+
 
 def leave_one_out_predictions(
     examples: DataFrame, key: str, smoothing: float = 1.0, labels_per_pass: int = 24
@@ -27,8 +29,10 @@ def leave_one_out_predictions(
         examples.selectExpr("explode(labels) AS label", "size(tokens) AS length")
         .groupBy("label")
         .agg(F.expr("count(*) AS examples"), F.expr("sum(length) AS tokens"))
-        .collect()
+        .take(MAX_LABELS + 1)
     )
+    if len(labels) > MAX_LABELS:
+        raise ValueError(f"leave_one_out_predictions handles at most {MAX_LABELS} labels")
     if not labels:
         return examples.selectExpr("*", "string(NULL) AS predicted")
     labels.sort()

@@ -79,9 +79,9 @@ def fuzzy_link_unmatched(warehouse: Warehouse) -> DataFrame:
         .agg(F.expr("min(movie_id) AS movie_id"), F.expr("count(*) AS copies"))
     )
     titles, movies = all_at_once(warehouse.spark, lambda: checkpoint(unlinked), lambda: checkpoint(distinct_movies))
-    wanted = titles.select("text", "year").distinct()
     years = f"explode(sequence(year - {MAX_YEAR_GAP}, year + {MAX_YEAR_GAP})) AS year"
-    matches = edit_distance_join(wanted.selectExpr("text", "year AS title_year", years), movies, "year", EDIT_THRESHOLDS)
+    wanted = titles.select("text", "year").distinct().selectExpr("text", "year AS title_year", years)
+    matches = edit_distance_join(wanted, movies, "year", EDIT_THRESHOLDS)
     best = matches.groupBy("text", F.expr("title_year AS year")).agg(
         F.expr("min(struct(edit_distance, abs(year - title_year) AS year_gap, movie_id)) AS best"),
         F.expr("sum(copies) AS candidate_count"),

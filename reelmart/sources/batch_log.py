@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,11 @@ _FOLDER = re.compile(r"batches-(\d+)-(\d+)")
 _COMMITTED = "_COMMITTED"
 
 
+class _Run(NamedTuple):
+    first: int
+    last: int
+
+
 class BatchLog:
     """Each folder ``batches-<first>-<last>`` holds a run of batches and counts once it is marked committed.
 
@@ -39,27 +45,30 @@ class BatchLog:
     def next_batch_id(self) -> int:
         """The number after that of the last committed batch."""
         runs = self._runs()
-        return runs[0][1] + 1 if runs else 0
+        return runs[0].last + 1 if runs else 0
+
+    def append(self, rows: DataFrame, batch_id: int | None = None, *, whole: bool = False) -> None:
+        """Add a batch, by default under the next number. A number that is already stored is skipped.
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add a batch, by default under the next number. A number that is already stored is skipped."""
+        With ``whole``, the batch absorbs all earlier ones, so its folder holds the complete table.
+        """
         runs = self._runs()
-        following = runs[0][1] + 1 if runs else 0
+        following = runs[0].last + 1 if runs else 0
         last = following if batch_id is None else batch_id
         if last < following:
             return
         length = 1
         while (last + 1) % (length * self.fan_in) == 0:
             length *= self.fan_in
-        absorbed = [run for run in runs if run[1] > last - length]
+        absorbed = [run for run in runs if whole or run.last > last - length]
         rows = self.combine(rows)
         if absorbed:
             rows = self.combine(self._scan(absorbed).unionByName(rows))
-        self._commit(rows, absorbed[-1][0] if absorbed else last, last)
+        self._commit(rows, _Run(absorbed[-1].first if absorbed else last, last))
 
     def replace(self, rows: DataFrame) -> None:
         """Add a batch that takes the place of all earlier ones."""
-        self._commit(rows, 0, self.next_batch_id())
+        self._commit(rows, _Run(0, self.next_batch_id()))
 
     def read(self, before: int | None = None) -> DataFrame | None:
         """The combined rows of all batches, or of those numbered below ``before``; None without any."""
@@ -77,26 +86,25 @@ class BatchLog:
         """The rows that a committed batch wrote: its own, combined with those of any batches that it absorbed."""
         return self._scan(self._runs(batch_id + 1)[:1])
 
-    def _folder(self, first: int, last: int) -> str:
-        return f"{self.location}/batches-{first}-{last}"
+    def _folder(self, run: _Run) -> str:
+        return f"{self.location}/batches-{run.first}-{run.last}"
 
-    def _runs(self, before: int | None = None) -> list[tuple[int, int]]:
+    def _runs(self, before: int | None = None) -> list[_Run]:
         """The committed runs that no later one has absorbed, latest first."""
         matches = filter(None, map(_FOLDER.fullmatch, files.child_names(self.spark, self.location)))
         runs = []
-        for last, first in sorted(((int(match[2]), int(match[1])) for match in matches), reverse=True):
-            wanted = before is None or last < before
-            if wanted and files.exists(self.spark, f"{self._folder(first, last)}/{_COMMITTED}"):
-                runs.append((first, last))
-                before = first
+        for run in sorted((_Run(*map(int, match.groups())) for match in matches), key=lambda run: -run.last):
+            wanted = before is None or run.last < before
+            if wanted and files.exists(self.spark, f"{self._folder(run)}/{_COMMITTED}"):
+                runs.append(run)
+                before = run.first
         return runs
 
-    def _scan(self, runs: list[tuple[int, int]]) -> DataFrame:
+    def _scan(self, runs: list[_Run]) -> DataFrame:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*(self._folder(*run) for run in runs))
+        return reader.parquet(*map(self._folder, runs))
 
-    def _commit(self, rows: DataFrame, first: int, last: int) -> None:
-        folder = self._folder(first, last)
-        rows.write.parquet(folder, mode="overwrite")
-        files.write_text(self.spark, f"{folder}/{_COMMITTED}", "")
+    def _commit(self, rows: DataFrame, run: _Run) -> None:
+        rows.write.parquet(self._folder(run), mode="overwrite")
+        files.write_text(self.spark, f"{self._folder(run)}/{_COMMITTED}", "")
         self._schema = rows.schema

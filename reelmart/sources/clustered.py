@@ -48,6 +48,10 @@ def _as_number(column: str, sql_type: str) -> str:
 
 
 def _range_number(value: str, cuts: Sequence[float]) -> str:
-    """The range that a value falls in; one that fills several ranges takes the middle one."""
-    steps = [f"if({value} > double('{cut}'), 2, if({value} = double('{cut}'), 1, 0))" for cut in cuts]
-    return f"({' + '.join(steps) or 0}) div 2"
+    """The range that a value falls in, null being lowest; one that fills several ranges takes the middle one."""
+    branches = [f"WHEN {value} IS NULL THEN 0"]
+    for cut in sorted(set(cuts)):
+        branches.append(f"WHEN {value} < double('{cut}') THEN {cuts.index(cut)}")
+        if cuts.count(cut) > 1:
+            branches.append(f"WHEN {value} = double('{cut}') THEN {cuts.index(cut) + cuts.count(cut) // 2}")
+    return f"CASE {' '.join(branches)} ELSE {len(cuts)} END"

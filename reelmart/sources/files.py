@@ -5,11 +5,21 @@ from contextlib import closing
 from pyspark.sql import SparkSession
 
 
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
 def _resolve(spark: SparkSession, location: str):
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    path = _java(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location in full, with its file system."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
     system, path = _resolve(spark, location)
@@ -25,13 +35,18 @@ def size(spark: SparkSession, location: str) -> int:
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it is absent."""
     system, path = _resolve(spark, folder)
-    return [status.getPath().getName() for status in system.listStatus(path)] if system.exists(path) else []
+    if not system.exists(path):
+        return []
+    # Printed as "{path,path}" inside the JVM, since a call per entry would take minutes for a large folder.
+    children = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
+    printed = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(children)[1:-1]
+    return [child.rpartition("/")[2] for child in printed.split(f",{qualified(spark, folder)}") if child]
 
 
 def read_start(spark: SparkSession, location: str, length: int) -> bytes:
     """Up to ``length`` bytes from the start of a file, decompressed if its suffix asks for that."""
     system, path = _resolve(spark, location)
-    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(system.getConf())
+    codecs = _java(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(system.getConf())
     codec = codecs.getCodec(path)
     with closing(codec.createInputStream(system.open(path)) if codec else system.open(path)) as stream:
         return bytes(stream.readNBytes(length))
@@ -47,11 +62,7 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
 def output_folder(spark: SparkSession, location: str, name: str) -> str:
     """The folder ``name`` below a location, checked to be absent or earlier Spark output and so safe to replace."""
     folder = f"{location}/{name}"
-    system, path = _resolve(spark, folder)
-    if system.exists(path):
-        entries = system.listStatusIterator(path)
-        while entries.hasNext():
-            entry = entries.next().getPath().getName()
-            if not entry.startswith(("part-", "_", ".")):
-                raise FileExistsError(f"Refusing to replace {folder}: {entry} is not the output of a job")
+    for entry in child_names(spark, folder):
+        if not entry.startswith(("part-", "_", ".")):
+            raise FileExistsError(f"Refusing to replace {folder}: {entry} is not the output of a job")
     return folder

@@ -6,17 +6,22 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def _application_folder(spark: SparkSession) -> str:
     """This application's own folder below the shared one."""
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not shared and context.master.partition("[")[0] != "local":
+    context, shared = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
+    current = context.getCheckpointDir()
+    if shared:
+        if not (current or "").startswith(files.qualified(spark, shared).rstrip("/") + "/"):
+            context.setCheckpointDir(shared)
+    elif current is None:
+        if context.master.partition("[")[0] != "local":
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="reelmart-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="reelmart-"))
     return context.getCheckpointDir()
 
 

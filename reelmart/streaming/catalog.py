@@ -71,12 +71,11 @@ class DailyMatchRate:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Link a batch of the catalog feed and count the records that were new."""
         self.linker.process(batch, batch_id)
-        self._days.append(_tally(self.linker.stored().where(f"batch_id = {batch_id}")), batch_id)
+        self._days.append(_tally(self.linker.stored().where(f"batch_id = {batch_id}")), batch_id, whole=True)
 
     def read(self) -> DataFrame:
         """Match rate, completeness and lateness per day and platform."""
-        days = self._days.read() or _add_up(_tally(self.linker.stored()))
-        return days.selectExpr("*", "100 * matched_records / record_count AS match_pct")
+        return self._days.read() or _add_up(_tally(self.linker.stored()))
 
 
 def _tally(records: DataFrame) -> DataFrame:
@@ -87,4 +86,5 @@ def _tally(records: DataFrame) -> DataFrame:
 
 def _add_up(tallies: DataFrame) -> DataFrame:
     totals = [F.expr(f"sum({count}) AS {count}") for count in _DAILY_COUNTS]
-    return tallies.groupBy("change_day", "platform_name").agg(*totals)
+    days = tallies.groupBy("change_day", "platform_name").agg(*totals)
+    return days.selectExpr("*", "100 * matched_records / record_count AS match_pct")

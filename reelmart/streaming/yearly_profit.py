@@ -36,31 +36,31 @@ class YearlyProfit:
         self._movies.merge(as_changes(fact_records(batch, roi_cap=None), "movie_id", _MOVIE_COLUMNS), batch_id)
         # Both states are read by batch number, so a replay after a crash finds the same difference.
         old, new = self._movies.before_and_after(batch_id)
-        self._years.append(_contributions(old, -1).union(_contributions(new, 1)), batch_id + 1)
+        # The seed is the yearly table's batch 0.
+        self._years.append(_contributions(old, -1).union(_contributions(new, 1)), batch_id + 1, whole=True)
 
     def read(self) -> DataFrame:
         """Releases, profit, return and rating of the budgeted movies of each year."""
-        return (
-            self._years.read()
-            .where(f"movies > 0 AND release_year >= {self.since}")
-            .select(
-                "release_year",
-                F.expr("movies AS movies_released"),
-                F.expr("CASE WHEN profit_count > 0 THEN profit_sum END AS total_profit"),
-                rounded_ratio("roi_clean_sum", "roi_clean_count").alias("avg_roi"),
-                rounded_ratio("vote_average_sum", "vote_average_count").alias("avg_rating"),
-            )
-            .orderBy("release_year")
-        )
+        years = self._years.read().where(f"movies_released > 0 AND release_year >= {self.since}")
+        figures = "movies_released", "total_profit", "avg_roi", "avg_rating"
+        return years.selectExpr("release_year", *figures).orderBy("release_year")
 
 
 def _contributions(movies: DataFrame, sign: int) -> DataFrame:
     parts = [f"{sign} * {column} AS {column}_sum" for column in _MEASURES]
     parts += [f"if({column} IS NULL, 0, {sign}) AS {column}_count" for column in _MEASURES]
-    return movies.where(BUDGETED).selectExpr(YEAR, f"{sign} AS movies", *parts)
+    return movies.where(BUDGETED).selectExpr(YEAR, f"{sign} AS movies_released", *parts)
 
 
 def _add_up(contributions: DataFrame) -> DataFrame:
-    totals = [f"CAST(sum({column}_sum) AS {kind}) AS {column}_sum" for column, kind in _MEASURES.items()]
+    totals = ["sum(movies_released) AS movies_released"]
+    totals += [f"CAST(sum({column}_sum) AS {kind}) AS {column}_sum" for column, kind in _MEASURES.items()]
     totals += [f"sum({column}_count) AS {column}_count" for column in _MEASURES]
-    return contributions.groupBy("release_year").agg(*map(F.expr, ["sum(movies) AS movies", *totals]))
+    years = contributions.groupBy("release_year").agg(*map(F.expr, totals))
+    return years.withColumns(
+        {
+            "total_profit": F.expr("CASE WHEN profit_count > 0 THEN profit_sum END"),
+            "avg_roi": rounded_ratio("roi_clean_sum", "roi_clean_count"),
+            "avg_rating": rounded_ratio("vote_average_sum", "vote_average_count"),
+        }
+    )

@@ -17,7 +17,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        # Many tiny jobs finish sooner without the JVM's optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
     session = build_session("local[*]", settings)
@@ -37,7 +38,7 @@ def spark_settings(spark):
                 spark.conf.set(key, value)
             yield
         finally:
-            for key, value in before.items():
+            for key, value in reversed(before.items()):
                 spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
     return changed

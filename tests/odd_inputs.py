@@ -51,6 +51,12 @@ MOVIES = [
         for n in range(10)
     ),
 ]
+ENSEMBLE = [_actor(30, "Same"), _actor(31, "Same", 2), _actor(23, "Late name", 1), _actor(32, "Unbilled", None)]
+TEAM = [
+    {"id": 30, "name": "Same", "job": "Director"},
+    {"id": 33, "name": "Named only as producer", "job": "Producer"},
+    {"id": 33, "name": "", "job": "Director"},
+]
 CREDITS = [
     {"id": 1, "crew_members": [{"id": 20, "name": "As producer", "job": "Producer"}, {"id": 21, "job": "director"}]},
     {"id": 1, "cast_members": [_actor(20, "Ann\tLee", 5, ""), _actor(20, "Ann", 1), _actor(None, "Nobody"), 3]},
@@ -61,8 +67,8 @@ CREDITS = [
     *(
         {
             "id": 10 + n,
-            "cast_members": [_actor(30, "Same"), _actor(31, "Same", 2), _actor(23, "Late name", 1), _actor(32, "X", None)],
-            "crew_members": [{"id": 30, "name": "Same", "job": "Director"}, {"id": 33, "name": "", "job": "Director"}],
+            "cast_members": ENSEMBLE,
+            "crew_members": TEAM,
         }
         for n in range(10)
     ),
@@ -79,11 +85,12 @@ CATALOG = [
     _title(None, "Huge", 2020),
     _title(BIG_ID, "HUGE", 2020, rotten_tomatoes="90/100"),
 ]
+LISTED_TWICE = [{"id": 40}, {"id": 40, "name": "B"}]
 MOVIE_UPDATES = [
     {"update_id": 1, "changed_at": at(5), "id": 1, "is_deleted": True},
     {"update_id": 2, "changed_at": at(2), "received_at": at(20), **_movie(1, "Stale", 1999)},
     {"update_id": 3, "changed_at": at(3), **_movie(2, "Loses the tie", 1990, genres=[{"id": 40, "name": "Loser"}])},
-    *[{"update_id": 4, "changed_at": at(3), **_movie(2, "Wins", 1991, 1, genres=[{"id": 40}, {"id": 40, "name": "B"}])}] * 2,
+    *[{"update_id": 4, "changed_at": at(3), **_movie(2, "Wins", 1991, 1, genres=LISTED_TWICE)}] * 2,
     {"update_id": 5, "changed_at": at(6), "id": BIG_ID, "is_deleted": True},
     {"update_id": 6, "changed_at": at(7), "is_deleted": False, **_movie(BIG_ID, "Back", 2021, genres="oops")},
     {"update_id": 7, "changed_at": at(8), **_movie(82663, "Denied", 2001)},

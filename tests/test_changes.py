@@ -56,7 +56,10 @@ def test_an_unlink_survives_repeats_but_yields_to_a_newer_record(spark, tmp_path
         tmp_path / "raw",
         movies=[{"id": 1, "title": "Gone"}, {"id": 2, "title": "Kept"}],
         catalog=[{"id": 1, "title": "Gone"}, {"id": 2, "title": "Kept"}],
-        catalog_updates=[{"changed_at": at(1), "id": 3, "title": "Gone"}, {"changed_at": at(2), "id": 1, "title": "Kept"}],
+        catalog_updates=[
+            {"changed_at": at(1), "id": 3, "title": "Gone"},
+            {"changed_at": at(2), "id": 1, "title": "Kept"},
+        ],
     )
     warehouse = DerivedWarehouse.at(spark, location)
     feed, columns = warehouse.clean.raw.catalog_updates, ("streaming_id", "movie_id", "lost_movie_id")

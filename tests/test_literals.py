@@ -61,7 +61,8 @@ def test_validity_agrees_with_decoding(spark):
 
 
 def test_decodes_very_long_cells(spark):
-    records = [{"id": n, "name": f"it's {n}", "photo": None} for n in range(30_000)] + [{"id": 0, "name": "\t:" * 30_000}]
+    records = [{"id": n, "name": f"it's {n}", "photo": None} for n in range(30_000)]
+    records.append({"id": 0, "name": "\t:" * 30_000})
     assert _decoded(spark, [repr(records)]) == [list(map(_pair, records))]
 
 

@@ -159,7 +159,8 @@ def test_leaving_one_out_equals_training_without_the_row(spark, labels_per_pass)
         def score(label):
             texts = [other for n, other, labels in rows if n != row_id and label in labels]
             seen = Counter(token for text in texts for token in text)
-            return math.log(len(texts)) + sum(math.log((seen[token] + 1) / (seen.total() + vocabulary)) for token in tokens)
+            chances = ((seen[token] + 1) / (seen.total() + vocabulary) for token in tokens)
+            return math.log(len(texts) * math.prod(chances))
 
         return min((round(-score(label), 7), label) for n, _, labels in rows if n != row_id for label in labels)[1]
 

@@ -11,6 +11,7 @@ from reelmart import cli
 from reelmart.definitions import definition
 from reelmart.plans import loading, preprocessing, queries, reporting
 from reelmart.plans.manifest import UnfinishedStageError
+from reelmart.reports.platforms import platform_overlap
 from reelmart.session import side_by_side
 from reelmart.sources import raw
 from reelmart.warehouse.derived import DerivedWarehouse
@@ -58,7 +59,7 @@ def out(run, tmp_path):
 
 @pytest.fixture
 def one_report(monkeypatch):
-    monkeypatch.setattr(reporting, "BUSINESS_REPORTS", {"platform_overlap": reporting.BUSINESS_REPORTS["platform_overlap"]})
+    monkeypatch.setattr(reporting, "BUSINESS_REPORTS", {"platform_overlap": platform_overlap})
 
 
 @pytest.mark.parametrize("stage", STAGES)

@@ -80,7 +80,8 @@ def test_a_collation_merges_variant_names(spark):
 
 def test_views_make_the_warehouse_available_to_sql(spark, sample_warehouse):
     sample_warehouse.register_views()
-    sizes = "SELECT platform_name, count(*) FROM bridge_movie_platforms JOIN dim_platforms USING (platform_id) GROUP BY 1"
+    sizes = """SELECT platform_name, count(*)
+               FROM bridge_movie_platforms JOIN dim_platforms USING (platform_id) GROUP BY 1"""
     assert rows_of(spark.sql(sizes)) == rows_of(platforms.platform_catalog_size(sample_warehouse))
 
 

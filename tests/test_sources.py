@@ -19,13 +19,14 @@ from reelmart.sources.delimited import (
     read_raw_csv,
 )
 from reelmart.sources.raw import RawData
-from reelmart.sources.scratch import scratch_folder
+from reelmart.sources.scratch import checkpoint, scratch_folder, stage
 from reelmart.sources.tables import literal_table
 from tests.support import in_order, rows_of
 
 PIECES = ["", " ", ",", '"', "\\", "\r", "\n", "\t", "#", "é", "None", "\0"]
 TEXTS = sorted({"".join(pieces) for pieces in product(PIECES, repeat=3)})
 SCHEMA = "id bigint, text string"
+BROKEN_FILES = ["text,id\n1,2\n", "id,text,more\n", "id,text\n1,a,b\n", "id,text\n1\n", "id,text\nx,a\n"]
 
 
 def test_every_character_survives_a_csv_round_trip(spark, tmp_path):
@@ -62,10 +63,10 @@ def test_tsv_keeps_all_but_tabs_and_line_breaks(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("suffix", "load"), [("csv", load_typed_csv), ("tsv", load_typed_tsv)])
-@pytest.mark.parametrize("content", ["text,id\n1,2\n", "id,text,more\n", "id,text\n1,a,b\n", "id,text\n1\n", "id,text\nx,a\n"])
+@pytest.mark.parametrize("content", BROKEN_FILES)
 def test_typed_loads_reject_files_that_break_the_schema(spark, tmp_path, suffix, load, content):
     (tmp_path / f"texts.{suffix}").write_text(content.replace(",", "\t") if suffix == "tsv" else content)
-    with pytest.raises(Exception, match="FAILED_READ_FILE|USER_RAISED_EXCEPTION|CAST_INVALID_INPUT"):
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
         load(spark, str(tmp_path), "texts", SCHEMA).select("id").collect()
 
 
@@ -131,6 +132,13 @@ def test_a_batch_log_ignores_a_batch_that_was_cut_short(spark, tmp_path):
     assert rows_of(log.read()) == [(0,), (1,)]
 
 
+def test_scratch_space_follows_the_sessions_setting(spark, spark_settings, tmp_path):
+    settings = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)}
+    with spark_settings(settings):
+        assert checkpoint(spark.range(3)).count() == stage(spark.range(3))[1]["rows"] == 3
+    assert sorted(path.name.partition("-")[0] for path in tmp_path.glob("*/*")) == ["rdd", "stage"]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -95,8 +95,7 @@ def test_late_records_correct_their_own_utc_day(deliver, match_index, spark_sett
 
 
 def test_jobs_can_be_read_before_anything_arrives(spark, match_index, tmp_path):
-    location = str(tmp_path)
-    jobs = CastIngest(location, match_index), CatalogLinker(location, match_index), DailyMatchRate(location, match_index)
+    jobs = [job(str(tmp_path), match_index) for job in (CastIngest, CatalogLinker, DailyMatchRate)]
     assert [job.read().count() for job in jobs] == [0, 0, 0]
 
 
