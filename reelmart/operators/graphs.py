@@ -28,8 +28,9 @@ def connected_components(memberships: DataFrame, task_rows: int = TASK_ROWS) ->
     with the least hash. That removes a fixed share of the nodes per pass whatever the shape of
     the graph, so even a long chain takes only logarithmically many passes.
     """
-    leaders = memberships.groupBy("grp").agg(F.expr("min(member) AS leader"))
-    edges, _ = stage(_distinct_edges(lookup(memberships, leaders, ["grp"]), "member", "leader"))
+    # Each group becomes a star. The centre's edge to itself gives lone members a label too.
+    centres = memberships.groupBy("grp").agg(F.expr("min(member) AS b"))
+    edges, _ = stage(lookup(memberships, centres, ["grp"]).selectExpr("member AS a", "b"))
     merges = []
     for seed in count():
         neighbours = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)").selectExpr(
@@ -39,26 +40,17 @@ def connected_components(memberships: DataFrame, task_rows: int = TASK_ROWS) ->
         merges.append(merged)
         for end in ("a", "b"):
             edges = lookup(edges, merged.toDF(end, f"new_{end}"), [end])
-        edges, left = stage(_distinct_edges(edges, "new_a", "new_b"))
+        between = edges.where("new_a != new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
+        edges, left = stage(between.distinct())
         if left["rows"] <= task_rows:
             break
 
     labels = _components_in_task(edges)
     for merged in reversed(merges):
-        labels = _relabel(merged, labels)
-    everyone = memberships.select("member").distinct().selectExpr("member AS node", "member AS label")
-    return _relabel(everyone, labels).toDF("member", "component")
-
-
-def _distinct_edges(rows: DataFrame, one: str, other: str) -> DataFrame:
-    ends = f"least({one}, {other}) AS a", f"greatest({one}, {other}) AS b"
-    return rows.where(f"{one} != {other}").selectExpr(*ends).distinct()
-
-
-def _relabel(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """Follow two (node, label) mappings in turn; a label that the later one lacks is final."""
-    followed = lookup(earlier, later.toDF("label", "next_label"), ["label"], "left")
-    return followed.selectExpr("node", "coalesce(next_label, label) AS label")
+        # A label that no later pass saw had no edges left, and so is final.
+        followed = lookup(merged, labels.toDF("label", "later_label"), ["label"], "left")
+        labels = followed.selectExpr("node", "coalesce(later_label, label) AS label")
+    return labels.toDF("member", "component")
 
 
 def _components_in_task(edges: DataFrame) -> DataFrame:

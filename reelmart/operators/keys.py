@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_MORE_THAN_ANY_PARTITION_COUNT = 1 << 24
+
 
 def _one_per_key(rows: DataFrame, key: Sequence[str], pick: str, order: str, *extra: Column) -> DataFrame:
     # One aggregate per column rather than one over a struct, so that unread columns leave the scan.
@@ -25,17 +27,21 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     return _one_per_key(rows, key, "max_by", order)
 
 
+def forget_partitioning(rows: DataFrame) -> DataFrame:
+    """The same rows in the same partitions, but the planner no longer relies on how they are spread."""
+    return rows.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on keys of which one may be very common. Null is a key value like any other.
+    """Join on keys of which one may be very common, keeping the columns of ``rows`` in front.
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle,
-    which a table that was just aggregated by the same key does not. Null-safe keys hash
-    differently, so they give that side a shuffle of its own. A side that Spark finds small
-    enough is still broadcast.
+    which a table that was just aggregated by the same key would not. A side that Spark finds
+    small enough is still broadcast instead.
     """
     renamed = {column: f"_{column}_key" for column in on}
-    condition = " AND ".join(f"{column} <=> {other}" for column, other in renamed.items())
-    return rows.join(table.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
+    condition = F.expr(" AND ".join(f"{column} = {other}" for column, other in renamed.items()))
+    return rows.join(forget_partitioning(table.withColumnsRenamed(renamed)), condition, how).drop(*renamed.values())
 
 
 def _has_null(key: Sequence[str]) -> str:

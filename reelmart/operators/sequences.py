@@ -10,7 +10,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.keys import lookup
 from reelmart.sources.scratch import checkpoint
 
 
@@ -30,14 +29,14 @@ def in_sequence(
     ties. ``slices`` overrides the number of slices that Spark would choose.
     """
     lags, totals = lags or {}, totals or {}
-    group, ordering = ", ".join(by), ", ".join(order)
     ranged = rows.repartitionByRange(slices, *by, *order) if slices else rows.repartitionByRange(*by, *order)
-    within = f"OVER (PARTITION BY _slice, {group} ORDER BY {ordering})"
-    across = f"OVER (PARTITION BY {group} ORDER BY _slice)"
-    earlier = f"OVER (PARTITION BY {group} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    keys = ["_slice", *by]
+    within, whole_slice = _over(keys, order), _over(keys, order, up_to="UNBOUNDED FOLLOWING")
+    across, whole_group = _over(by, ["_slice"]), _over(by, ["_slice"], up_to="UNBOUNDED FOLLOWING")
+    earlier = _over(by, ["_slice"], up_to="1 PRECEDING")
 
-    local = [f"row_number() {within} AS _position", f"count(*) OVER (PARTITION BY _slice, {group}) AS _size"]
-    carried = [f"sum(_size) {earlier} AS _rows_before", f"sum(_size) OVER (PARTITION BY {group}) AS _group_size"]
+    local = [f"row_number() {within} AS _position", f"count(*) {whole_slice} AS _size"]
+    carried = [f"sum(_size) {earlier} AS _rows_before", f"sum(_size) {whole_group} AS _group_size"]
     final = ["_position + coalesce(_rows_before, 0) AS position", "coalesce(_group_size, _size) AS group_size"]
     for name, column in totals.items():
         local.append(f"sum({column}) {within} AS _{name}")
@@ -56,9 +55,15 @@ def in_sequence(
     sliced = checkpoint(ranged.selectExpr("*", "spark_partition_id() AS _slice").selectExpr("*", *local))
     carry = (
         sliced.where("_position = _size")
-        .selectExpr("_slice", *by, "_size", *carried)
+        .selectExpr(*(f"{key} AS _carry_{key}" for key in keys), "_size", *carried)
         .where("_group_size > _size")
         .drop("_size")
     )
     # Only a slice's first and last group can reach beyond it: at most two rows per slice.
-    return lookup(sliced, F.broadcast(carry), ["_slice", *by], "left").selectExpr(*rows.columns, *final)
+    same_group = F.expr(" AND ".join(f"{key} <=> _carry_{key}" for key in keys))
+    return sliced.join(F.broadcast(carry), same_group, "left").selectExpr(*rows.columns, *final)
+
+
+def _over(partition: Sequence[str], order: Sequence[str], up_to: str | None = None) -> str:
+    frame = f" ROWS BETWEEN UNBOUNDED PRECEDING AND {up_to}" if up_to else ""
+    return f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)}{frame})"

@@ -1,5 +1,7 @@
 """From the clean extracts to a published warehouse, accounting for every row."""
 
+from threading import Lock
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from reelmart.warehouse.star import StoredWarehouse
 
 LOAD_STAGE = "load_warehouse"
 DATABASE = "reelmart"
+# Two loads of one session must not interleave while they point the same names at their tables.
+_PUBLISHING = Lock()
 
 # How the rows of an extract divide up, from its audited keys.
 _ACCOUNTS = {
@@ -77,7 +81,6 @@ def _load_table(table: Table, clean_location: str, stored: StoredWarehouse) -> d
 def publish_warehouse(warehouse: StoredWarehouse, database: str = DATABASE) -> None:
     """Register the stored tables in Spark's catalog, so that SQL finds them as ``database.table``."""
     spark = warehouse.spark
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [database, warehouse.location])
 
     def register(name: str) -> None:
         qualified = f"{database}.{name}"
@@ -89,4 +92,6 @@ def publish_warehouse(warehouse: StoredWarehouse, database: str = DATABASE) -> N
         create = f"CREATE TABLE IDENTIFIER(?) ({TABLES[name].schema}) USING parquet LOCATION ?"
         spark.sql(create, [qualified, f"{warehouse.location}/{name}"])
 
-    side_by_side(spark, register, TABLES)
+    with _PUBLISHING:
+        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [database, warehouse.location])
+        side_by_side(spark, register, TABLES)

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from reelmart.cleaning.catalog import PLATFORMS
 from reelmart.functions.arithmetic import rounded_mean, rounded_percent
-from reelmart.operators.keys import lookup
+from reelmart.operators.keys import enforce_foreign_key, lookup
 from reelmart.operators.ranking import top_per_group
 from reelmart.reports.measures import FIRST_TREND_YEAR, YEAR, performance
 from reelmart.sources.scratch import checkpoint
-from reelmart.warehouse.schema import COLLECTIONS, DIM_PLATFORMS, FACT_STREAMING, GENRES, OFFERS
+from reelmart.warehouse.schema import COLLECTIONS, DIM_COLLECTIONS, DIM_PLATFORMS, FACT_STREAMING, GENRES, OFFERS
 from reelmart.warehouse.star import Warehouse
 
 
@@ -174,10 +174,11 @@ def platform_scorecard(warehouse: Warehouse) -> DataFrame:
         F.expr("median(rt_score) FILTER (WHERE is_exclusive) AS exclusive_median_rt_score"),
     )
     carried = offers.where("movie_id IS NOT NULL").select("platform_id", "movie_id").distinct()
+    linked = lookup(warehouse.links(COLLECTIONS), carried, ["movie_id"]).drop("movie_id").distinct()
     franchises = (
-        warehouse.along(carried, COLLECTIONS)
+        enforce_foreign_key(linked, warehouse.table(DIM_COLLECTIONS), "collection_id")
         .groupBy("platform_id")
-        .agg(F.expr("count(DISTINCT collection_id) AS franchises"))
+        .agg(F.expr("count(*) AS franchises"))
     )
     counts = ["titles", "exclusive_titles", "matched_titles"]
     return (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from reelmart.cleaning.movies import clean_ids
 from reelmart.cleaning.nested import SOURCE_ORDER, cast_mentions
-from reelmart.operators.keys import enforce_foreign_key, first_per_key
+from reelmart.operators.keys import enforce_foreign_key, first_per_key, forget_partitioning
 from reelmart.sources.batch_log import BatchLog
 from reelmart.sources.raw import CREDITS
 from reelmart.sources.tables import literal_table
@@ -33,4 +33,6 @@ class CastIngest:
 
     def _roles_of(self, credits: DataFrame) -> DataFrame:
         mentions = cast_mentions(clean_ids(credits)).where("person_id IS NOT NULL")
-        return enforce_foreign_key(conform_schema(mentions, CAST, carry=[SOURCE_ORDER]), self.movies, "movie_id")
+        known = enforce_foreign_key(conform_schema(mentions, CAST, carry=[SOURCE_ORDER]), self.movies, "movie_id")
+        # Otherwise the winners would be picked in the join's partitions, where one movie is one task.
+        return forget_partitioning(known)
