@@ -12,7 +12,7 @@ SELECT table_name, offered_rows, offered_rows - keyed AS null_key_rows, keyed -
     if(table_name = 'fact_movies', 0, keys - coalesce(loaded, 0)) AS orphan_rows,
     coalesce(loaded, 0) AS loaded_rows
 FROM (
-    SELECT table_name, count(*) AS offered_rows, count(second_id) AS keyed,
+    SELECT table_name, count(first_id) AS offered_rows, count(second_id) AS keyed,
         count(DISTINCT first_id || ' ' || second_id) AS keys
-    FROM offered GROUP BY ALL)
+    FROM warehouse_tables LEFT JOIN offered USING (table_name) GROUP BY ALL)
 LEFT JOIN (SELECT table_name, count(*) AS loaded FROM loaded_keys GROUP BY ALL) USING (table_name)

@@ -1,3 +1,4 @@
-SELECT table_name, count(*) AS row_count, (sum(first_id) + sum(second_id))::DECIMAL(38, 0) AS key_sum,
+SELECT table_name, count(first_id) AS row_count,
+    coalesce(sum(first_id) + sum(second_id), 0)::DECIMAL(38, 0) AS key_sum,
     if(table_name LIKE 'dim%', NULL, count(DISTINCT movie_id)) AS movie_count
-FROM loaded_keys GROUP BY table_name
+FROM warehouse_tables LEFT JOIN loaded_keys USING (table_name) GROUP BY table_name
