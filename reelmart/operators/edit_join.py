@@ -2,81 +2,107 @@
 
 Cut a text into pieces. ``k`` edits damage at most ``k`` of them, so the others reappear unchanged
 in the edited text, shifted by what the damaged ones gained or lost. A *signature* is a hash of
-those intact pieces. Only texts that share a signature, and hence half or more of their
-characters, are ever compared.
+those intact pieces, and only texts that share one are compared.
+
+Many texts can share a signature, as titles with a common first half do. All their edits then lie
+in the *rest*, the pieces that the signature leaves out. So a crowded signature is split by
+signing the rests in the same way, until the groups are small or the rests too short to differ much.
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import combinations, product
+from itertools import combinations, pairwise, product
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelmart.operators.keys import lookup
+from reelmart.sources.scratch import stage
+from reelmart.sources.tables import union_all
 
 _INTACT_PIECES = 2
 
 
-def edit_distance_join(probes: DataFrame, targets: DataFrame, block: str, thresholds: Sequence[int]) -> DataFrame:
+def edit_distance_join(
+    probes: DataFrame, targets: DataFrame, block: str, thresholds: Sequence[int], crowd: int = 64
+) -> DataFrame:
     """Pair distinct rows that agree in ``block`` and whose ``text`` is close enough, adding ``edit_distance``.
 
     A probe tolerates one edit for each of the ascending ``thresholds`` that its length reaches.
     An edit inserts, deletes or replaces one code point. The target's text becomes ``target_text``.
+    A signature of more than ``crowd`` targets is split, which changes the cost but not the result.
     """
     most = len(thresholds)
-    pieces = most + _INTACT_PIECES
-    shortest, longest = [0, *thresholds], [*(threshold - 1 for threshold in thresholds), 2**30]
-    probe_patterns, target_patterns = [], []
-    for edits in range(most + 1):
-        patterns = list(_damage_patterns(pieces, edits))
-        unshifted = [(intact, shifts) for intact, shifts in patterns if not any(shifts)]
-        probe_patterns.append(_when_length(shortest[edits], longest[edits], patterns))
-        target_patterns.append(_when_length(shortest[edits] - edits, longest[edits] + edits, unshifted))
-
-    # Spark sizes tasks and broadcasts by the rows before they multiply, so neither is left to it.
-    tasks = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    signed_probes = _with_signatures(probes.repartition(tasks, "text", block), block, pieces, probe_patterns)
-    signed_targets = _with_signatures(targets, block, pieces, target_patterns).withColumnRenamed("text", "target_text")
-    tolerated = " + ".join(f"int(length(text) >= {threshold})" for threshold in thresholds) or "0"
+
+    def tolerated(length: str) -> str:
+        return " + ".join(["0", *(f"int({length} >= {threshold})" for threshold in thresholds)])
+
+    # A target is signed for each tolerance that a probe of nearly its length can have.
+    tolerances = f"sequence({tolerated(f'length(text) - {most}')}, {tolerated(f'length(text) + {most}')})"
+    unsigned = "*", "text AS _rest", f"xxhash64({block}) AS _signature"
+    probes = probes.selectExpr(*unsigned, f"{tolerated('length(text)')} AS _edits")
+    targets = targets.selectExpr(*unsigned, f"explode({tolerances}) AS _edits").withColumnRenamed("text", "target_text")
+
+    candidates = []
+    while True:
+        probes, targets = _sign(probes, most, shifted=True), _sign(targets, most, shifted=False)
+        sizes = targets.groupBy("_signature").agg(F.expr("count_if(length(_rest) > _edits) AS _size"))
+        crowded, found = stage(sizes.where(f"_size > {crowd}").drop("_size"))
+        sparse = lookup(targets, crowded, ["_signature"], "left_anti") if found["rows"] else targets
+        # The planner sizes a side by its rows before they multiply, so it must not broadcast this one.
+        sparse = sparse.drop("_rest").hint("merge")
+        candidates.append(lookup(probes.drop("_rest"), sparse, ["_signature", "_edits", block]))
+        if not found["rows"]:
+            break
+        probes, targets = (stage(lookup(side, crowded, ["_signature"], "left_semi"))[0] for side in (probes, targets))
+
     return (
-        lookup(signed_probes, signed_targets.hint("merge"), ["_signature", block])
-        .selectExpr("* EXCEPT (_signature)", f"levenshtein(text, target_text, {most}) AS edit_distance")
-        .where(f"edit_distance BETWEEN 0 AND {tolerated}")
+        union_all(candidates)
+        .selectExpr("*", f"levenshtein(text, target_text, {most}) AS edit_distance")
+        .where("edit_distance >= 0 AND edit_distance <= _edits")
+        .drop("_signature", "_edits")
         .distinct()
     )
 
 
-def _damage_patterns(pieces: int, edits: int) -> Iterator[tuple[int, tuple[int, ...]]]:
-    """Every way to place the edits: a bit mask of the intact pieces, their shifts, and last the change in length."""
-    seen = set()
+def _damage_patterns(pieces: int, edits: int, shifted: bool) -> Iterator[tuple[int, ...]]:
+    """Every way to place the edits: each piece's shift, the change in length, and a bit mask of the intact pieces."""
     for damaged in combinations(range(pieces), edits):
         intact = sum(1 << piece for piece in range(pieces) if piece not in damaged)
-        for growths in product(range(-edits, edits + 1), repeat=edits):
-            growth = dict(zip(damaged, growths, strict=True))
-            shifts = tuple(
-                0 if piece in damaged else sum(growth[other] for other in damaged if other < piece)
-                for piece in range(pieces + 1)
-            )
-            if sum(map(abs, growths)) <= edits and (intact, shifts) not in seen:
-                seen.add((intact, shifts))
-                yield intact, shifts
+        for growths in product(range(-edits, edits + 1) if shifted else [0], repeat=edits):
+            if sum(map(abs, growths)) <= edits:
+                growth = dict(zip(damaged, growths, strict=True))
+                shifts = (
+                    0 if piece in damaged else sum(growth[other] for other in damaged if other < piece)
+                    for piece in range(pieces + 1)
+                )
+                yield *shifts, intact
 
 
-def _when_length(low: int, high: int, patterns: Sequence[tuple[int, tuple[int, ...]]]) -> str:
-    """The patterns as an SQL array for texts of the given lengths, and an empty one for others."""
-    listed = [[*shifts, intact] for intact, shifts in patterns]
-    return f"if(length(text) BETWEEN {low} AND {high}, from_json('{listed}', 'array<array<int>>'), array())"
+def _sign(rows: DataFrame, most: int, shifted: bool) -> DataFrame:
+    """One row per pattern, with the intact pieces moved from ``_rest`` into ``_signature``.
 
-
-def _with_signatures(rows: DataFrame, block: str, pieces: int, patterns: Sequence[str]) -> DataFrame:
-    """One row per pattern, which reads the text as a damaged form of a target of ``_length`` characters."""
+    A pattern reads the rest as a damaged form of a target's rest of ``_length`` characters.
+    """
+    pieces = most + _INTACT_PIECES
+    patterns = [sorted(map(list, set(_damage_patterns(pieces, edits, shifted)))) for edits in range(most + 1)]
     intact = f"_pattern[{pieces + 1}]"
     bounds = [f"int({piece} * _length div {pieces})" for piece in range(pieces + 1)]
-    parts = ", ".join(
-        f"if(getbit({intact}, {piece}) = 1, substring(text, {start} + _pattern[{piece}] + 1, {end} - {start}), '')"
-        for piece, (start, end) in enumerate(zip(bounds, bounds[1:], strict=False))
-    )
+    spans, parts, rest = [], [], "_rest"
+    for piece, (start, end) in reversed(list(enumerate(pairwise(bounds)))):
+        spans += [f"{start} + _pattern[{piece}] + 1 AS _from_{piece}"]
+        spans += [f"({end} - {start}) * getbit({intact}, {piece}) AS _for_{piece}"]
+        parts.append(f"substring(_rest, _from_{piece}, _for_{piece})")
+        rest = f"overlay({rest}, '', _from_{piece}, _for_{piece})"
+
+    # Rows are spread before they multiply, because Spark would size the tasks for the few going in.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        rows.selectExpr("*", f"explode(concat({', '.join(patterns)})) AS _pattern")
-        .selectExpr("*", f"length(text) - _pattern[{pieces}] AS _length")
-        .selectExpr(*rows.columns, f"xxhash64({block}, _length, {intact}, {parts}) AS _signature")
+        rows.repartition(tasks, "_signature", "_rest")
+        .selectExpr("*", f"explode(from_json('{patterns}', 'array<array<array<int>>>')[_edits]) AS _pattern")
+        .selectExpr("*", f"length(_rest) - _pattern[{pieces}] AS _length", *spans)
+        .selectExpr(
+            *(column for column in rows.columns if column not in ("_signature", "_rest")),
+            f"xxhash64(_signature, _length, {intact}, {', '.join(parts)}) AS _signature",
+            f"{rest} AS _rest",
+        )
     )

@@ -42,7 +42,7 @@ CASES = {
         **dict.fromkeys([None, "1995-02-30", "1995-1-3", "1995", " 1995-10-30", "1995-10-30\n", "0000-01-01"]),
     },
     parse_score: {"98/100": 98, "7 / 10": 7, "85": 85, "85%": None, "/100": None, "x/100": None, None: None},
-    title_key: {"\tThe  ÉND\xa0\N{IDEOGRAPHIC SPACE}": "the  énd", "ДОМ": "дом", " ": "", None: None},
+    title_key: {"\tThe  ÉND\xa0\N{IDEOGRAPHIC SPACE}": "the  énd", "ΟΔΟΣ": "οδος", " ": "", None: None},
     letters_and_digits: {"Léon: the Pro-2!": "léonthepro2", "映画 ½": "映画", "?!": "", None: None},
     blank_to_null: {"": None, "  ": None, "\t": "\t", " a ": " a ", None: None},
     folded_name: {"ÉVA  ": "eva", " Eva\xa0": " eva", "Søren": "søren", "ﬁn": "fin", "Eva\t": "eva\t", None: None},

@@ -112,7 +112,8 @@ def test_recurring_pairs_are_complete_without_multiplying_out_a_crowd(spark):
     assert len(found) < 1000
 
 
-def test_the_edit_join_misses_no_pair(spark):
+@pytest.mark.parametrize("crowd", [1, 1000])
+def test_the_edit_join_misses_no_pair(spark, crowd):
     draw = random.Random(7)
 
     def edited(text):
@@ -120,6 +121,7 @@ def test_the_edit_join_misses_no_pair(spark):
         return text[:place] + draw.choice(["", "a", "c", "𝒳"]) + text[place + draw.randrange(2) :]
 
     targets = {"".join(draw.choices("abc𝒳", k=draw.randrange(1, 16))) for _ in range(150)}
+    targets |= {f"untitled{draw.randrange(10**draw.randrange(1, 6))}" for _ in range(40)}
     probes = {variant for text in sorted(targets) for variant in (text, edited(text), edited(edited(text)))} - {""}
     probe_rows, target_rows = (
         literal_table(spark, product(texts, blocks), "text string, block int")
@@ -130,7 +132,7 @@ def test_the_edit_join_misses_no_pair(spark):
         for probe, target in product(probes, targets)
         if (distance := brute_force.edits_if_close(probe, target)) is not None
     ]
-    found = edit_distance_join(probe_rows, target_rows, "block", [5, 10])
+    found = edit_distance_join(probe_rows, target_rows, "block", [5, 10], crowd)
     assert rows_of(found, "text", "target_text", "edit_distance") == sorted(expected)
 
 
