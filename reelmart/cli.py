@@ -37,6 +37,7 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", loading.load_warehouse, "clean", "warehouse")
     reports = command("reports", reporting.run_business_reports, "warehouse", "report")
     everything = command("refresh", refresh.refresh, "raw", "clean", "warehouse")
+    load.add_argument("--cluster", action="store_true", help="lay the fact tables out for selective lookups")
     reports.add_argument("--only", dest="names", nargs="+", metavar="REPORT", help="run just these reports")
     everything.add_argument("--report", dest="report_location", help=_LOCATIONS["report"])
     for publishing in (load, everything):

@@ -11,9 +11,11 @@ from reelmart.operators.keys import audit_keys, lookup, null_orphan_links
 from reelmart.plans.manifest import Manifest, UnfinishedStageError
 from reelmart.plans.preprocessing import CATALOG_STAGE, MOVIE_STAGE
 from reelmart.session import side_by_side
+from reelmart.sources import files
+from reelmart.sources.clustered import write_clustered
 from reelmart.sources.tables import literal_table, write_table
 from reelmart.warehouse.rules import conform_schema, is_denied, to_movie_facts, to_title_facts
-from reelmart.warehouse.schema import FACT_MOVIES, FACT_STREAMING, LOAD_WAVES, OFFERS, TABLES, Table
+from reelmart.warehouse.schema import FACT_MOVIES, FACT_STREAMING, LOAD_WAVES, LOOKUP_COLUMNS, OFFERS, TABLES, Table
 from reelmart.warehouse.star import StoredWarehouse
 
 LOAD_STAGE = "load_warehouse"
@@ -42,15 +44,26 @@ def load_inputs(spark: SparkSession, clean_location: str) -> list[str]:
 
 
 def load_warehouse(
-    spark: SparkSession, clean_location: str, warehouse_location: str, database: str = DATABASE
+    spark: SparkSession, clean_location: str, warehouse_location: str, database: str = DATABASE, cluster: bool = False
 ) -> DataFrame:
-    """Load and publish the 14 tables, in place of earlier ones; return what became of each extract's rows."""
+    """Load and publish the 14 tables, in place of earlier ones; return what became of each extract's rows.
+
+    ``cluster`` lays the fact tables out for selective lookups, at the price of one more shuffle of each.
+    """
     stored = StoredWarehouse(spark, warehouse_location)
     accounts = {}
+
+    def load(name: str) -> dict[str, int]:
+        rows, account = _loadable_rows(TABLES[name], clean_location, stored)
+        if cluster and name in LOOKUP_COLUMNS:
+            write_clustered(rows, warehouse_location, name, LOOKUP_COLUMNS[name])
+        else:
+            write_table(rows, warehouse_location, name)
+        return account.get
+
     with Manifest(spark, warehouse_location, LOAD_STAGE).writing(load_inputs(spark, clean_location)) as record:
         for wave in LOAD_WAVES:
-            names = [table.name for table in wave]
-            accounts |= side_by_side(spark, lambda name: _load_table(TABLES[name], clean_location, stored), names)
+            accounts |= side_by_side(spark, load, (table.name for table in wave))
         counts = {name: account["loaded_rows"] for name, account in accounts.items()}
         record.update(outputs=list(TABLES), row_counts=counts, accounts=accounts)
     publish_warehouse(stored, database)
@@ -58,8 +71,8 @@ def load_warehouse(
     return literal_table(spark, [(name, *account.values()) for name, account in accounts.items()], schema)
 
 
-def _load_table(table: Table, clean_location: str, stored: StoredWarehouse) -> dict[str, int]:
-    """Write one table from its extract and its stored parents, counting the rejected rows in the same job."""
+def _loadable_rows(table: Table, clean_location: str, stored: StoredWarehouse) -> tuple[DataFrame, Observation]:
+    """A table from its extract and its stored parents, and an account that writing the table fills in."""
     offered = read_extract(stored.spark, clean_location, "movies_clean" if table is FACT_MOVIES else table.name)
     parents = {column: stored.table(TABLES[parent]) for column, parent in table.parents.items()}
     rows = audit_keys(offered, table.key, SOURCE_ORDER, parents, is_denied() if table is FACT_MOVIES else "false")
@@ -74,13 +87,14 @@ def _load_table(table: Table, clean_location: str, stored: StoredWarehouse) -> d
     totals = [F.expr(f"coalesce({total}, 0) AS {column}") for column, total in _ACCOUNTS.items()]
     rows = rows.observe(account, *totals).where("verdict = 'loaded'")
     finish = {FACT_MOVIES.name: to_movie_facts, FACT_STREAMING.name: to_title_facts}.get(table.name)
-    write_table(finish(rows) if finish else conform_schema(rows, table), stored.location, table.name)
-    return account.get
+    return finish(rows) if finish else conform_schema(rows, table), account
 
 
 def publish_warehouse(warehouse: StoredWarehouse, database: str = DATABASE) -> None:
     """Register the stored tables in Spark's catalog, so that SQL finds them as ``database.table``."""
     spark = warehouse.spark
+    # The catalog would read a relative location as being below its own folder.
+    location = files.qualified(spark, warehouse.location)
 
     def register(name: str) -> None:
         qualified = f"{database}.{name}"
@@ -90,8 +104,8 @@ def publish_warehouse(warehouse: StoredWarehouse, database: str = DATABASE) -> N
                 raise FileExistsError(f"Refusing to replace {qualified}: it was not published by a load")
             spark.sql("DROP TABLE IDENTIFIER(?)", [qualified])
         create = f"CREATE TABLE IDENTIFIER(?) ({TABLES[name].schema}) USING parquet LOCATION ?"
-        spark.sql(create, [qualified, f"{warehouse.location}/{name}"])
+        spark.sql(create, [qualified, f"{location}/{name}"])
 
     with _PUBLISHING:
-        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [database, warehouse.location])
+        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [database, location])
         side_by_side(spark, register, TABLES)

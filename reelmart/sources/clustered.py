@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.sources.scratch import checkpoint
+from reelmart.sources.scratch import stage
 from reelmart.sources.tables import write_table
 
 _BITS_PER_COLUMN = 4
@@ -21,7 +21,7 @@ def write_clustered(rows: DataFrame, location: str, name: str, by: Sequence[str]
     """
     if not 0 < len(by) * _BITS_PER_COLUMN < 64:
         raise ValueError(f"Cluster by 1 to {63 // _BITS_PER_COLUMN} columns, not {len(by)}")
-    rows = checkpoint(rows)
+    rows, _ = stage(rows)
     types = dict(rows.dtypes)
     values = [_as_number(column, types[column]) for column in by]
     fractions = ", ".join(str(step / 2**_BITS_PER_COLUMN) for step in range(1, 2**_BITS_PER_COLUMN))

@@ -9,6 +9,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelmart.session import side_by_side
 from reelmart.sources import files
@@ -66,9 +67,7 @@ def read_raw_csv(
     parts = []
     for (header, line_end), members in layouts.items():
         positions = locate_columns(header, columns, aliases or {}, members[0])
-        schema = ", ".join(f"cell_{position} string" for position in range(len(header)))
-        literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", member) for member in members]
-        cells = spark.read.options(**{**CSV_FORMAT, "lineSep": line_end}).schema(schema).csv(literal_paths)
+        cells = _read_cells(spark, members, header, line_end)
         if "row_no" in header:
             cells = cells.selectExpr("*", f"bigint(cell_{header.index('row_no')}) AS row_no")
         else:
@@ -125,6 +124,17 @@ def _layout(spark: SparkSession, file: str) -> tuple[tuple[str, ...], str] | Non
     return tuple(next(csv.reader(io.StringIO(start, newline="")))), line_end.group() if line_end else "\n"
 
 
+def _read_cells(spark: SparkSession, paths: Sequence[str], header: Sequence[str], line_end: str) -> DataFrame:
+    """Files of one layout as text columns ``cell_0``, ``cell_1`` and so on, whatever their header calls them."""
+    schema = StructType()
+    for position, name in enumerate(header):
+        is_repeat = name.lower() in map(str.lower, header[:position])
+        schema.add(f"{name} ({position})" if is_repeat else name, "string")
+    unglobbed = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
+    cells = spark.read.options(**{**CSV_FORMAT, "lineSep": line_end}).schema(schema).csv(unglobbed)
+    return cells.toDF(*(f"cell_{position}" for position in range(len(header))))
+
+
 def _with_file_order(scan: DataFrame, paths: Sequence[str], order: str) -> DataFrame:
     """Number the rows of a multi-line CSV scan, with gaps. One task reads such a file from end to end."""
     position = f"monotonically_increasing_id() & {(1 << _POSITION_BITS) - 1}"

@@ -91,7 +91,7 @@ class RawData:
     def credits(self) -> DataFrame:
         """Credits compress so well that a file too small to split is still worth decoding on all cores."""
         rows, path = self.read(CREDITS), self.path(CREDITS)
-        few_files = path.endswith(".parquet") and len(rows.inputFiles()) < self._cores
+        few_files = path.endswith(".parquet") and len(files.child_names(self.spark, path)) < self._cores
         if few_files and files.size(self.spark, path) < self._cores * _SMALLEST_SPLIT_BYTES // 2:
             return rows.repartition(self._cores, "row_no")
         return rows

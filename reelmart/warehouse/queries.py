@@ -17,15 +17,9 @@ from reelmart.sources.scratch import scratch_folder
 from reelmart.sources.tables import union_all
 from reelmart.warehouse import schema
 from reelmart.warehouse.derived import DerivedWarehouse
-from reelmart.warehouse.schema import TABLES, Table
+from reelmart.warehouse.schema import LOOKUP_COLUMNS, TABLES, Table
 from reelmart.warehouse.star import StoredWarehouse
 
-# The columns by which the two fact tables are commonly looked up.
-LOOKUP_COLUMNS = {
-    "fact_movies": ("release_year", "original_language", "profit", "roi_clean"),
-    "fact_streaming_movies": ("release_year", "match_status", "movie_id"),
-}
-
 
 def _build(spark: SparkSession, raw_location: str, location: str | None, *tables: Table) -> list[DataFrame]:
     stored = DerivedWarehouse.at(spark, raw_location).store(location or scratch_folder(spark, "warehouse"), tables)

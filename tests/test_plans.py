@@ -2,6 +2,7 @@
 
 import csv
 import json
+import os
 import shutil
 from types import SimpleNamespace
 
@@ -16,6 +17,7 @@ from reelmart.session import side_by_side
 from reelmart.sources import raw
 from reelmart.warehouse.derived import DerivedWarehouse
 from reelmart.warehouse.schema import TABLES
+from reelmart.warehouse.star import StoredWarehouse
 from tests.odd_inputs import ODD_INPUTS
 from tests.support import SOURCES, assert_matches_sql, rows_of, write_raw
 
@@ -42,7 +44,7 @@ def run(spark, tmp_path_factory):
     results = [
         preprocessing.preprocess_movies(spark, str(files), f"{out}/clean"),
         preprocessing.preprocess_catalog(spark, str(files), f"{out}/clean"),
-        loading.load_warehouse(spark, f"{out}/clean", f"{out}/warehouse", "odd_rows"),
+        loading.load_warehouse(spark, f"{out}/clean", f"{out}/warehouse", "odd_rows", cluster=True),
         reporting.run_business_reports(spark, f"{out}/warehouse", f"{out}/reports"),
     ]
     # The same rows as tables, for the definitions to read. In a CSV file an empty title is a missing one.
@@ -80,6 +82,19 @@ def test_published_tables_equal_the_derived_ones(spark, run):
         assert published == expected, name
 
 
+def test_a_relative_location_is_published_in_full(spark, run):
+    loading.publish_warehouse(StoredWarehouse(spark, os.path.relpath(run.out / "warehouse")), "relative")
+    assert spark.table("relative.dim_platforms").count() == 4
+
+
+def test_publishing_never_drops_a_table_that_owns_its_files(spark, run):
+    spark.sql("CREATE DATABASE occupied")
+    spark.range(3).write.saveAsTable("occupied.dim_people")
+    with pytest.raises(FileExistsError):
+        loading.publish_warehouse(StoredWarehouse(spark, str(run.out / "warehouse")), "occupied")
+    assert spark.table("occupied.dim_people").count() == 3
+
+
 def test_saved_reports_match_their_definitions(spark, run):
     shapes = rows_of(run.results["run_business_reports"])
     assert len(shapes) == 28

@@ -72,7 +72,7 @@ def test_typed_loads_reject_files_that_break_the_schema(spark, tmp_path, suffix,
 
 def test_raw_files_are_bound_by_their_own_headers(spark, tmp_path):
     (tmp_path / "day 2 [a].csv").write_bytes(b'\xef\xbb\xbfid,title\r\n1," a\r\nb"\r\n2,N/A\r\n')
-    (tmp_path / "day 10.csv.gz").write_bytes(gzip.compress(b',title,id\n0,"c\\""",3\n1, NA,\n'))
+    (tmp_path / "day 10.csv.gz").write_bytes(gzip.compress(b',title,id,,a.b\n0,"c\\""",3,,\n1, NA\n'))
     (tmp_path / "day 11.csv").write_bytes(b"")
     rows = read_raw_csv(spark, str(tmp_path), ["id", "title"]).orderBy("row_no")
     assert in_order(rows, "id", "title") == [("1", " a\r\nb"), ("2", None), ("3", 'c\\"'), (None, " NA")]
