@@ -7,7 +7,7 @@ from reelmart.changes.table import IS_DELETED, VERSION, ChangingTable, as_change
 from reelmart.cleaning.catalog import PLATFORMS, clean_catalog
 from reelmart.operators.keys import orphans
 from reelmart.session import all_at_once
-from reelmart.warehouse.derived import link_titles
+from reelmart.warehouse.derived import link_batch
 from reelmart.warehouse.rules import to_title_facts
 from reelmart.warehouse.schema import FACT_STREAMING, OFFERS
 from reelmart.warehouse.star import Warehouse
@@ -32,7 +32,7 @@ class CatalogTables:
     def merge(self, updates: DataFrame, match_index: DataFrame) -> None:
         """Apply a batch of the catalog feed. A record replaces the title's row and platforms and is linked afresh."""
         records = clean_catalog(updates.where("id IS NOT NULL")).selectExpr("*", VERSION)
-        titles = to_title_facts(link_titles(records, match_index), carry=["version", "is_deleted"])
+        titles = to_title_facts(link_batch(records, match_index), carry=["version", "is_deleted"])
         titles = as_changes(_with_no_lost_link(titles), "streaming_id", self.facts.initial.columns)
         offered = ", ".join(
             f"if({platform.flag} = 1 AND NOT {IS_DELETED}, struct({platform.id}Y AS platform_id), NULL)"

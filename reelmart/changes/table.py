@@ -6,7 +6,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.operators.keys import last_per_key, lookup
+from reelmart.operators.keys import last_per_key, lookup, only_keys_of
 from reelmart.sources.batch_log import BatchLog
 from reelmart.sources.tables import read_table, store
 
@@ -14,6 +14,7 @@ from reelmart.sources.tables import read_table, store
 # ``revision`` lets a correction outrank the change that it corrects, but no newer one.
 VERSION = "struct(changed_at, update_id, 0 AS revision) AS version"
 IS_DELETED = "is_deleted IS TRUE"
+_NO_VERSION = "CAST(NULL AS STRUCT<changed_at: TIMESTAMP, update_id: BIGINT, revision: INT>) AS version"
 
 
 class ChangingTable:
@@ -52,27 +53,27 @@ class ChangingTable:
 
     def read(self) -> DataFrame:
         """The current rows with their ``version``, which is null for untouched ones."""
-        return self._state()
+        return self._overlay(self.initial, self._log.read())
 
     def before_and_after(self, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """The rows just before and just after a merged batch, for the keys that it may have changed."""
-        keys = self._log.run_ending_at(batch_id)
-        return self._state(keys, before=batch_id), self._state(keys, before=batch_id + 1)
+        batch, logged = self._log.run_ending_at(batch_id), self._log.scan(before=batch_id)
+        earlier = logged and self._winners(only_keys_of(logged, batch, [self.key]))
+        before = self._overlay(only_keys_of(self.initial, batch, [self.key]), earlier)
+        return before, self._rows_of(self._winners(earlier.union(batch)) if earlier else batch)
 
-    def _state(self, keys: DataFrame | None = None, before: int | None = None) -> DataFrame:
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if keys is None else lookup(rows, keys.select(self.key), [self.key], "left_semi")
+    def _winners(self, changes: DataFrame) -> DataFrame:
+        return last_per_key(changes, [self.key], "version")
+
+    def _rows_of(self, winners: DataFrame) -> DataFrame:
+        return winners.selectExpr(self.key, "inline(rows)", "version")
 
-        no_version = "CAST(NULL AS STRUCT<changed_at: TIMESTAMP, update_id: BIGINT, revision: INT>) AS version"
-        initial, logged = wanted(self.initial).selectExpr("*", no_version), self._log.scan(before)
-        if logged is None:
+    def _overlay(self, initial: DataFrame, winners: DataFrame | None) -> DataFrame:
+        initial = initial.selectExpr("*", _NO_VERSION)
+        if winners is None:
             return initial
-        winners = self._winners(wanted(logged))
         untouched = lookup(initial, winners.select(self.key), [self.key], "left_anti")
-        return untouched.unionByName(winners.selectExpr(self.key, "inline(rows)", "version"), allowMissingColumns=True)
-
-    def _winners(self, changes: DataFrame) -> DataFrame:
-        return last_per_key(changes, [self.key], "version")
+        return untouched.unionByName(self._rows_of(winners), allowMissingColumns=True)
 
 
 def as_changes(

@@ -44,6 +44,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return rows.join(forget_partitioning(table.withColumnsRenamed(renamed)), condition, how).drop(*renamed.values())
 
 
+def only_keys_of(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The part of a large table that a batch can match.
+
+    An outer or anti join can never broadcast its left side. This join can broadcast a small
+    batch, so putting it first means that the table is only scanned rather than shuffled.
+    """
+    return lookup(table, batch.select(*on).distinct(), on, "left_semi")
+
+
 def _has_null(key: Sequence[str]) -> str:
     return "(" + " OR ".join(f"{column} IS NULL" for column in key) + ")"
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from reelmart.cleaning.movies import clean_ids
 from reelmart.cleaning.nested import SOURCE_ORDER, cast_mentions
-from reelmart.operators.keys import enforce_foreign_key, first_per_key, forget_partitioning
+from reelmart.operators.keys import enforce_foreign_key, first_per_key, forget_partitioning, only_keys_of
 from reelmart.sources.batch_log import BatchLog
 from reelmart.sources.raw import CREDITS
 from reelmart.sources.tables import literal_table
@@ -31,8 +31,9 @@ class CastIngest:
         roles = self._roles.read() or self._roles_of(literal_table(self.movies.sparkSession, [], CREDITS.schema))
         return roles.selectExpr(*CAST.columns, f"{SOURCE_ORDER}.row_no AS source_row_no")
 
-    def _roles_of(self, credits: DataFrame) -> DataFrame:
-        mentions = cast_mentions(clean_ids(credits)).where("person_id IS NOT NULL")
-        known = enforce_foreign_key(conform_schema(mentions, CAST, carry=[SOURCE_ORDER]), self.movies, "movie_id")
+    def _roles_of(self, raw_credits: DataFrame) -> DataFrame:
+        credits = clean_ids(raw_credits)
+        roles = conform_schema(cast_mentions(credits).where("person_id IS NOT NULL"), CAST, carry=[SOURCE_ORDER])
+        known = enforce_foreign_key(roles, only_keys_of(self.movies, credits, ["movie_id"]), "movie_id")
         # Otherwise the winners would be picked in the join's partitions, where one movie is one task.
         return forget_partitioning(known)

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from reelmart.changes.table import IS_DELETED
 from reelmart.cleaning.catalog import PLATFORMS, clean_catalog, unpivot_platforms
+from reelmart.operators.keys import only_keys_of
 from reelmart.sources.batch_log import BatchLog
 from reelmart.sources.raw import CATALOG_UPDATES
 from reelmart.sources.tables import literal_table
-from reelmart.warehouse.derived import link_titles
+from reelmart.warehouse.derived import link_batch
 from reelmart.warehouse.rules import MATCH_STATUS
 
 LATE_AFTER_HOURS = 24
@@ -37,13 +38,14 @@ class CatalogLinker:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Store the records of a batch of the catalog feed that no earlier batch brought."""
-        arrived = batch.where(f"id IS NOT NULL AND NOT {IS_DELETED}").distinct()
+        linked = self._linked(batch.where(f"id IS NOT NULL AND NOT {IS_DELETED}").distinct(), batch_id)
         earlier = self._records.scan(before=batch_id)
         if earlier:
             # Bounds as plain values let the scan skip the files that cannot hold a repeat.
             lowest, highest = batch.agg(F.min("update_id"), F.max("update_id")).first()
-            arrived = arrived.join(earlier.where(F.col("update_id").between(lowest, highest)), "update_id", "left_anti")
-        self._records.append(self._linked(arrived, batch_id), batch_id)
+            in_range = earlier.where(F.col("update_id").between(lowest, highest))
+            linked = linked.join(only_keys_of(in_range, batch, ["update_id"]), "update_id", "left_anti")
+        self._records.append(linked, batch_id)
 
     def stored(self) -> DataFrame:
         """All records, with their flags, their arrival time and the ``batch_id`` that first brought them."""
@@ -56,7 +58,7 @@ class CatalogLinker:
 
     def _linked(self, records: DataFrame, batch_id: int) -> DataFrame:
         flags = [platform.flag for platform in PLATFORMS]
-        linked = link_titles(clean_catalog(records), self.match_index)
+        linked = link_batch(clean_catalog(records), self.match_index)
         return linked.selectExpr(*_RECORD_COLUMNS, *flags, "received_at", f"{batch_id}L AS batch_id")
 
 

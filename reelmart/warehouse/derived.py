@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelmart.cleaning import catalog
 from reelmart.cleaning.clean_data import CleanData
 from reelmart.cleaning.nested import DIRECTOR, PRODUCER, SOURCE_ORDER, named_collections, with_job
-from reelmart.operators.keys import enforce_foreign_key, enforce_primary_key, lookup
+from reelmart.operators.keys import enforce_foreign_key, enforce_primary_key, lookup, only_keys_of
 from reelmart.session import side_by_side
 from reelmart.sources.tables import write_table
 from reelmart.warehouse import schema
@@ -35,9 +35,9 @@ _SOURCES = {
 }
 
 
-def link_titles(titles: DataFrame, match_index: DataFrame) -> DataFrame:
-    """Add to clean catalog rows the ``movie_id`` that a match index holds for them, if any."""
-    return lookup(titles, match_index, catalog.MATCH_KEY, "left")
+def link_batch(titles: DataFrame, match_index: DataFrame) -> DataFrame:
+    """Add to a batch of clean catalog rows the ``movie_id`` that a match index holds for them, if any."""
+    return lookup(titles, only_keys_of(match_index, titles, catalog.MATCH_KEY), catalog.MATCH_KEY, "left")
 
 
 class DerivedWarehouse(Warehouse):
@@ -106,7 +106,7 @@ class DerivedWarehouse(Warehouse):
 
     @cached_property
     def _linked_titles(self) -> DataFrame:
-        return to_title_facts(link_titles(self._first_titles, self.match_index))
+        return to_title_facts(lookup(self._first_titles, self.match_index, catalog.MATCH_KEY, "left"))
 
     def _first_per_key(self, table: Table) -> DataFrame:
         rows = _SOURCES[table.name](self.clean)
