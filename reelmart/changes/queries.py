@@ -19,26 +19,31 @@ from reelmart.warehouse.schema import OFFERS
 BATCHES = 3
 
 
+def _after_movie_feed(
+    stored: type[MovieFacts | MovieGenres], warehouse: DerivedWarehouse, location: str | None, batches: int
+) -> DataFrame:
+    tables, feed = all_at_once(
+        warehouse.spark,
+        lambda: stored.create(warehouse, location or scratch_folder(warehouse.spark, "changes")),
+        lambda: arrival_batches(warehouse.clean.raw.movie_updates, batches),
+    )
+    for batch in feed:
+        tables.merge(batch)
+    return tables.read()
+
+
 def upsert_fact_movies(
     spark: SparkSession, raw_location: str, location: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """The movie facts after all later records and deletions."""
-    warehouse = DerivedWarehouse.at(spark, raw_location)
-    facts = MovieFacts.create(warehouse, location or scratch_folder(spark, "changes"))
-    for batch in arrival_batches(warehouse.clean.raw.movie_updates, batches):
-        facts.merge(batch)
-    return facts.read()
+    return _after_movie_feed(MovieFacts, DerivedWarehouse.at(spark, raw_location), location, batches)
 
 
 def upsert_movie_genres(
     spark: SparkSession, raw_location: str, location: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """The genre links after all later movie records and deletions."""
-    warehouse = DerivedWarehouse.at(spark, raw_location)
-    genres = MovieGenres.create(warehouse, location or scratch_folder(spark, "changes"))
-    for batch in arrival_batches(warehouse.clean.raw.movie_updates, batches):
-        genres.merge(batch)
-    return genres.read()
+    return _after_movie_feed(MovieGenres, DerivedWarehouse.at(spark, raw_location), location, batches)
 
 
 def upsert_catalog_and_relink(

@@ -35,12 +35,13 @@ def _parser() -> argparse.ArgumentParser:
     command("preprocess-movies", preprocessing.preprocess_movies, "raw", "clean")
     command("preprocess-catalog", preprocessing.preprocess_catalog, "raw", "clean")
     load = command("load", loading.load_warehouse, "clean", "warehouse")
+    direct = command("load-directly", loading.load_directly, "raw", "warehouse")
     reports = command("reports", reporting.run_business_reports, "warehouse", "report")
     everything = command("refresh", refresh.refresh, "raw", "clean", "warehouse")
     load.add_argument("--cluster", action="store_true", help="lay the fact tables out for selective lookups")
     reports.add_argument("--only", dest="names", nargs="+", metavar="REPORT", help="run just these reports")
     everything.add_argument("--report", dest="report_location", help=_LOCATIONS["report"])
-    for publishing in (load, everything):
+    for publishing in (load, direct, everything):
         publishing.add_argument("--database", default=loading.DATABASE, help="database that lists the tables for SQL")
 
     query = command("query", run_query, "raw")

@@ -1,4 +1,4 @@
-"""From the clean extracts to a published warehouse, accounting for every row."""
+"""Load and publish the warehouse: from the clean extracts, accounting for every row, or from the raw inputs."""
 
 from threading import Lock
 
@@ -13,7 +13,9 @@ from reelmart.plans.preprocessing import CATALOG_STAGE, MOVIE_STAGE
 from reelmart.session import side_by_side
 from reelmart.sources import files
 from reelmart.sources.clustered import write_clustered
+from reelmart.sources.raw import CATALOG, CREDITS, MOVIES
 from reelmart.sources.tables import literal_table, write_table
+from reelmart.warehouse.derived import DerivedWarehouse
 from reelmart.warehouse.rules import conform_schema, is_denied, to_movie_facts, to_title_facts
 from reelmart.warehouse.schema import FACT_MOVIES, FACT_STREAMING, LOAD_WAVES, LOOKUP_COLUMNS, OFFERS, TABLES, Table
 from reelmart.warehouse.star import StoredWarehouse
@@ -71,6 +73,22 @@ def load_warehouse(
     return literal_table(spark, [(name, *account.values()) for name, account in accounts.items()], schema)
 
 
+def load_directly(
+    spark: SparkSession, raw_location: str, warehouse_location: str, database: str = DATABASE
+) -> DataFrame:
+    """Publish the same 14 tables straight from the raw inputs, without extracts; return their row counts.
+
+    This is the cheaper way when nothing else reads the extracts and nobody needs the account of rejected rows.
+    """
+    warehouse = DerivedWarehouse.at(spark, raw_location)
+    inputs = [warehouse.clean.raw.fingerprint(MOVIES, CREDITS, CATALOG)]
+    with Manifest(spark, warehouse_location, LOAD_STAGE).writing(inputs) as record:
+        counts = warehouse.store(warehouse_location, TABLES.values())
+        record.update(outputs=list(TABLES), row_counts=counts)
+    publish_warehouse(StoredWarehouse(spark, warehouse_location), database)
+    return literal_table(spark, counts.items(), "table_name string, row_count bigint")
+
+
 def _loadable_rows(table: Table, clean_location: str, stored: StoredWarehouse) -> tuple[DataFrame, Observation]:
     """A table from its extract and its stored parents, and an account that writing the table fills in."""
     offered = read_extract(stored.spark, clean_location, "movies_clean" if table is FACT_MOVIES else table.name)

@@ -34,9 +34,9 @@ def load_warehouse(spark: SparkSession, raw_location: str, location: str | None
 
 
 def run_business_reports(spark: SparkSession, raw_location: str, location: str | None = None) -> DataFrame:
-    """Load the warehouse and save the 28 business reports; return the rows and columns of each."""
+    """Publish the warehouse and save the 28 business reports; return the rows and columns of each."""
     location = location or scratch_folder(spark, "run")
-    load_warehouse(spark, raw_location, location)
+    loading.load_directly(spark, raw_location, f"{location}/warehouse")
     return reporting.run_business_reports(spark, f"{location}/warehouse", f"{location}/reports")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelmart.cleaning.nested import DIRECTOR, PRODUCER, cast_mentions, crew_mentions
 from reelmart.functions.text import folded_name
 from reelmart.operators.keys import lookup, orphans
-from reelmart.sources.scratch import checkpoint
+from reelmart.sources.scratch import checkpoint, stage
 from reelmart.sources.tables import union_all
 from reelmart.warehouse.rules import is_denied
 
@@ -14,9 +14,11 @@ from reelmart.warehouse.rules import is_denied
 def orphan_credits(credits: DataFrame, movies: DataFrame) -> DataFrame:
     """Each movie that has credit rows but no facts, with the reason and the people whose links it loses.
 
-    Only the rejected rows are decoded.
+    The rejected ids are found first, from the id columns alone. While they are few, the long cells
+    are never shuffled, and only those of rejected rows are decoded.
     """
-    rejected = checkpoint(orphans(credits, movies, "movie_id"))
+    rejected_ids, _ = stage(orphans(credits.select("movie_id").distinct(), movies, "movie_id"))
+    rejected = checkpoint(lookup(credits, rejected_ids, ["movie_id"], "left_semi"))
     entries = union_all(
         [
             rejected.selectExpr("movie_id", "'row' AS kind", "row_no AS id"),

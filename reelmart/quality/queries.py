@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.cleaning.catalog import link_catalog
 from reelmart.cleaning.clean_data import CleanData
 from reelmart.cleaning.extracts import EXTRACTS
 from reelmart.cleaning.movies import NUMERIC_COLUMNS, clean_ids
@@ -17,7 +16,6 @@ def table_shapes(spark: SparkSession, raw_location: str) -> DataFrame:
     """The rows and needed columns of each input as read and after each step that drops or adds rows."""
     clean = CleanData.at(spark, raw_location)
     movies = clean_ids(clean.raw.movies)
-    linked = link_catalog(clean.catalog_rows, clean.candidates)
     stages = {
         "movies_read": clean.raw.movies,
         "movies_with_id": movies,
@@ -25,9 +23,12 @@ def table_shapes(spark: SparkSession, raw_location: str) -> DataFrame:
         "credits_read": clean.raw.credits,
         "credits_with_id": clean.credit_rows,
         "catalog_read": clean.raw.catalog,
-        "catalog_linked": linked.select(EXTRACTS["fact_streaming_movies"].columns),
     }
-    return cells.table_shapes({name: rows.drop("row_no") for name, rows in stages.items()})
+    # The summary counts the matches without listing them.
+    linked = linking.validation_summary(clean.catalog_rows, clean.candidates).selectExpr(
+        "'catalog_linked'", "total_rows", str(len(EXTRACTS["fact_streaming_movies"].columns))
+    )
+    return cells.table_shapes({name: rows.drop("row_no") for name, rows in stages.items()}).union(linked)
 
 
 def conflicting_movie_records(spark: SparkSession, raw_location: str) -> DataFrame:

@@ -15,7 +15,7 @@ from reelmart.sources.tables import write_table
 from reelmart.warehouse import schema
 from reelmart.warehouse.rules import conform_schema, drop_denied_ids, is_denied, to_movie_facts, to_title_facts
 from reelmart.warehouse.schema import Table
-from reelmart.warehouse.star import StoredWarehouse, Warehouse
+from reelmart.warehouse.star import Warehouse
 
 # The clean rows from which each dimension and bridge keeps the first per key.
 _SOURCES = {
@@ -94,11 +94,10 @@ class DerivedWarehouse(Warehouse):
         earliest = catalog.earliest_candidates(self.clean.candidates)
         return earliest.withColumn("movie_id", F.expr(f"CASE WHEN NOT {is_denied()} THEN movie_id END"))
 
-    def store(self, location: str, tables: Iterable[Table]) -> StoredWarehouse:
-        """Write the given tables below a location, in place of earlier ones."""
+    def store(self, location: str, tables: Iterable[Table]) -> dict[str, int]:
+        """Write the given tables below a location, in place of earlier ones, and return their row counts."""
         wanted = {table.name: table for table in tables}
-        side_by_side(self.spark, lambda name: write_table(self.table(wanted[name]), location, name), wanted)
-        return StoredWarehouse(self.spark, location, self.name_collation)
+        return side_by_side(self.spark, lambda name: write_table(self.table(wanted[name]), location, name), wanted)
 
     @cached_property
     def _first_titles(self) -> DataFrame:

@@ -22,7 +22,8 @@ from reelmart.warehouse.star import StoredWarehouse
 
 
 def _build(spark: SparkSession, raw_location: str, location: str | None, *tables: Table) -> list[DataFrame]:
-    stored = DerivedWarehouse.at(spark, raw_location).store(location or scratch_folder(spark, "warehouse"), tables)
+    stored = StoredWarehouse(spark, location or scratch_folder(spark, "warehouse"))
+    DerivedWarehouse.at(spark, raw_location).store(stored.location, tables)
     return [stored.table(table) for table in tables]
 
 

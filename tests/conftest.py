@@ -5,9 +5,9 @@ from contextlib import contextmanager
 
 import pytest
 
+from reelmart.plans.loading import load_directly
 from reelmart.session import build_session
-from reelmart.warehouse.derived import DerivedWarehouse
-from reelmart.warehouse.schema import TABLES
+from reelmart.warehouse.star import StoredWarehouse
 from tests.odd_inputs import ODD_INPUTS
 from tests.support import write_raw
 
@@ -61,4 +61,6 @@ def sample_data():
 
 @pytest.fixture(scope="session")
 def sample_warehouse(spark, sample_data, tmp_path_factory):
-    return DerivedWarehouse.at(spark, sample_data).store(str(tmp_path_factory.mktemp("sample")), TABLES.values())
+    location = str(tmp_path_factory.mktemp("sample"))
+    load_directly(spark, sample_data, location, "sample")
+    return StoredWarehouse(spark, location)
