@@ -15,12 +15,12 @@ _SKETCH_BITS = 13
 
 
 def _memberships(credits: DataFrame) -> DataFrame:
-    return stage(credits.selectExpr("movie_id AS grp", "person_id AS member"))[0]
+    return credits.selectExpr("movie_id AS grp", "person_id AS member")
 
 
 def collaboration_components(warehouse: Warehouse) -> DataFrame:
     """Each credited person's network, named by its smallest person id, with its numbers of people and movies."""
-    credits = _memberships(warehouse.credits)
+    credits, _ = stage(_memberships(warehouse.credits))
     # All people of a movie are in one component, so each movie is counted through just one of them.
     led = credits.groupBy("grp").agg(F.expr("min(member) AS member")).groupBy("member").agg(F.expr("count(*) AS led"))
     people = checkpoint(connected_components(credits).join(led, "member", "left"))
@@ -41,7 +41,7 @@ def people_influence_rank(warehouse: Warehouse) -> DataFrame:
 
 def degrees_of_separation(warehouse: Warehouse, centre_id: int | None = None) -> DataFrame:
     """Each actor's fewest steps through shared casts from a centre, by default the busiest actor; null if none."""
-    cast = _memberships(warehouse.table(CAST))
+    cast, _ = stage(_memberships(warehouse.table(CAST)))
     actors = cast.groupBy("member").count()
     if centre_id is None:
         busiest = actors.orderBy(F.desc("count"), "member").first()
@@ -53,7 +53,8 @@ def degrees_of_separation(warehouse: Warehouse, centre_id: int | None = None) ->
 
 def similar_cast_movies(warehouse: Warehouse, min_jaccard: float = 0.5, min_cast: int = 3) -> DataFrame:
     """All pairs of movies with largely the same cast: likely double listings, or sequels outside a franchise."""
-    pairs = similar_sets(_memberships(warehouse.table(CAST)), min_jaccard, min_cast)
+    cast, _ = stage(_memberships(warehouse.table(CAST)))
+    pairs = similar_sets(cast, min_jaccard, min_cast)
     return pairs.toDF("movie_id_a", "movie_id_b", "shared_actors", "jaccard")
 
 

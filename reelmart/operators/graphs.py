@@ -6,7 +6,8 @@ of a loop is written to scratch space, which keeps plans short and survives lost
 """
 
 from collections import defaultdict, deque
-from itertools import count
+from collections.abc import Iterator
+from itertools import count, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,6 +20,7 @@ from reelmart.sources.tables import union_all
 # Once the distributed passes have left no more rows than this, one task finishes sooner than another pass.
 TASK_ROWS = 50_000
 _LEVELS_BETWEEN_SPLITS = 8
+_STEPS_PER_PASS = 2
 
 
 def connected_components(memberships: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
@@ -137,30 +139,46 @@ def page_rank(memberships: DataFrame, damping: float = 0.85, tolerance: float =
     between 0 and the squared damping, so Chebyshev acceleration applies and cuts the steps to a third.
     """
     reset, radius = 1 - damping, damping**2
+    # With a group's rows side by side, what is sent to the group adds up before the shuffle.
+    memberships, _ = stage(memberships.orderBy("grp", "member"))
     sizes = memberships.groupBy("grp").agg(F.expr("count(*) AS size"))
-    state, _ = stage(
+    state, overall = stage(
         lookup(memberships, sizes, ["grp"])
         .groupBy("member")
-        .agg(F.expr("count(*) AS degree"), F.expr(f"{reset}D * (1 + {damping}D * sum(1 / size)) AS base"))
-        .selectExpr("*", f"base / {1 - radius}D AS score", "score AS previous")
+        .agg(F.expr("count(*) AS degree"), F.expr(f"{reset}D * (1 + {damping}D * sum(1 / size)) AS base")),
+        per_edge=f"coalesce(sum(base) / sum(degree) * {radius / (1 - radius)}D, 0)",
     )
-    stretch, spread = 2 / (2 - radius), radius / (2 - radius)
-    weight = 1.0
-    for step in count(1):
-        sent = lookup(memberships, state.selectExpr("member", "score / degree AS share"), ["member"])
-        returned = sent.groupBy("grp").agg(F.expr(f"sum(share) / count(*) * {radius}D AS share"))
-        received = lookup(memberships, returned, ["grp"]).groupBy("member").agg(F.expr("sum(share) AS received"))
-        state, progress = stage(
-            state.join(received, "member").selectExpr(
-                "member",
-                "degree",
-                "base",
-                "base + received AS stepped",
-                "score AS previous",
-                f"previous + {weight}D * (score + {stretch}D * (base + received - score) - previous) AS score",
-            ),
-            moved="coalesce(max(abs(stepped - previous) / base), 0)",
-        )
+    # The first guess is that every edge carries the same share.
+    state = state.selectExpr("*", f"base + degree * {overall['per_edge']}D AS score", "score AS previous")
+    weights = _chebyshev_weights(radius)
+    while True:
+        # The steps of one pass share the two shuffles of the memberships.
+        for weight in islice(weights, _STEPS_PER_PASS):
+            state = _page_rank_step(memberships, state, radius, weight)
+        state, progress = stage(state, moved="coalesce(max(abs(stepped - previous) / base), 0)")
         if progress["moved"] <= tolerance:
             return state.selectExpr("member", "degree", "stepped AS score")
-        weight = 1 / (1 - spread**2 * (2 if step == 1 else weight) / 4)
+
+
+def _chebyshev_weights(radius: float) -> Iterator[float]:
+    """How far each step overshoots, measured from the scores before last."""
+    spread, weight = radius / (2 - radius), 2.0
+    yield 1.0
+    while True:
+        weight = 1 / (1 - spread**2 * weight / 4)
+        yield weight
+
+
+def _page_rank_step(memberships: DataFrame, state: DataFrame, radius: float, weight: float) -> DataFrame:
+    """``stepped`` is the plain step from the scores, which become ``previous``; ``score`` is the accelerated one."""
+    sent = lookup(memberships, state.selectExpr("member", "score / degree AS share"), ["member"])
+    returned = sent.groupBy("grp").agg(F.expr(f"avg(share) * {radius}D AS share"))
+    received = lookup(memberships, returned, ["grp"]).groupBy("member").agg(F.expr("sum(share) AS received"))
+    return state.join(received, "member").selectExpr(
+        "member",
+        "degree",
+        "base",
+        "base + received AS stepped",
+        "score AS previous",
+        f"previous + {weight}D * (score + {2 / (2 - radius)}D * (base + received - score) - previous) AS score",
+    )

@@ -46,6 +46,7 @@ def _best_label(examples: DataFrame, key: str, labels: Sequence[Row], smoothing:
     """Each row's likeliest of the given labels, with its ``cost``, a negative log-likelihood."""
     numbers = range(len(labels))
     names = F.lit([label.label for label in labels])
+    # Bit n of ``own`` says whether the row itself has label n.
     own = " + ".join(f"if(array_contains(labels, names[{n}]), {1 << n}L, 0)" for n in numbers)
     occurrences = (
         examples.withColumn("names", names)
