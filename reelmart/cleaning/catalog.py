@@ -24,6 +24,7 @@ class Platform(NamedTuple):
     flag: str
 
 
+# The video services that the catalog covers.
 PLATFORMS = (
     Platform(1, "Netflix", "netflix", "on_netflix"),
     Platform(2, "Hulu", "hulu", "on_hulu"),

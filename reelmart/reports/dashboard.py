@@ -20,7 +20,7 @@ def dashboard_cube(warehouse: Warehouse) -> DataFrame:
     A movie has several genres and platforms, so a plain ``cube`` would count it repeatedly in the
     coarser cells. Instead each movie enters once for each of its values and once more for "any".
     """
-    warehouse.prepare(schema.FACT_MOVIES, schema.DIM_GENRES)
+    warehouse.prepare(schema.FACT_MOVIES, schema.FACT_STREAMING, schema.DIM_GENRES)
     movies = warehouse.table(schema.FACT_MOVIES).selectExpr(
         "movie_id", DECADE, f"CASE WHEN {BUDGETED} THEN profit END AS profit", *_CUBE_MEANS.values()
     )
@@ -57,7 +57,8 @@ def movie_profile_table(warehouse: Warehouse) -> DataFrame:
     Joining the bridges to one another would multiply their rows. They are stacked instead, and
     one aggregation turns them into columns. Only the names that the row itself lists are gathered.
     """
-    warehouse.prepare(schema.DIM_PEOPLE, schema.DIM_GENRES, schema.DIM_COLLECTIONS, schema.DIM_COMPANIES)
+    dimensions = schema.DIM_PEOPLE, schema.DIM_GENRES, schema.DIM_COLLECTIONS, schema.DIM_COMPANIES
+    warehouse.prepare(*dimensions, schema.FACT_STREAMING)
     people = warehouse.table(schema.DIM_PEOPLE)
     cast = warehouse.links(schema.CAST)
     roles = {

@@ -24,6 +24,7 @@ class RawSource:
         return ", ".join(f"{column} {kind}" for column, kind in self.columns.items())
 
 
+# The cells of a movie record that the jobs use. All arrive as text.
 _MOVIE_CELLS = dict.fromkeys(
     (
         "id", "title", "genres", "belongs_to_collection", "budget", "revenue", "release_date", "runtime",

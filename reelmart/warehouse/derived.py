@@ -49,11 +49,12 @@ class DerivedWarehouse(Warehouse):
     def __init__(self, clean: CleanData, name_collation: str | None = None):
         super().__init__(clean.spark, name_collation)
         self.clean = clean
+        self._keyed: dict[str, DataFrame] = {}
 
     @classmethod
-    def at(cls, spark: SparkSession, raw_location: str) -> "DerivedWarehouse":
+    def at(cls, spark: SparkSession, raw_location: str, name_collation: str | None = None) -> "DerivedWarehouse":
         """The warehouse of the raw inputs in a folder."""
-        return cls(CleanData.at(spark, raw_location))
+        return cls(CleanData.at(spark, raw_location), name_collation)
 
     def table(self, table: Table) -> DataFrame:
         if table is schema.FACT_MOVIES:
@@ -108,6 +109,8 @@ class DerivedWarehouse(Warehouse):
         return to_title_facts(lookup(self._first_titles, self.match_index, catalog.MATCH_KEY, "left"))
 
     def _first_per_key(self, table: Table) -> DataFrame:
-        rows = _SOURCES[table.name](self.clean)
-        rows = rows.selectExpr(*(column for column in table.columns if column in rows.columns), SOURCE_ORDER)
-        return conform_schema(enforce_primary_key(rows, table.key, SOURCE_ORDER), table)
+        if table.name not in self._keyed:
+            rows = _SOURCES[table.name](self.clean)
+            rows = rows.selectExpr(*(column for column in table.columns if column in rows.columns), SOURCE_ORDER)
+            self._keyed[table.name] = conform_schema(enforce_primary_key(rows, table.key, SOURCE_ORDER), table)
+        return self._keyed[table.name]
