@@ -5,34 +5,35 @@ goes through the group instead, so a group of a million members costs a million
 of a loop is written to scratch space, which keeps plans short and survives lost executors.
 """
 
-from collections import defaultdict, deque
 from collections.abc import Iterator
 from itertools import count, islice
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.keys import lookup
+from reelmart.operators.paths import shortest_paths
 from reelmart.sources.scratch import stage
-from reelmart.sources.tables import union_all
 
-# Once the distributed passes have left no more rows than this, one task finishes sooner than another pass.
-TASK_ROWS = 50_000
-_LEVELS_BETWEEN_SPLITS = 8
 _STEPS_PER_PASS = 2
 
 
-def connected_components(memberships: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
-    """(member, component) for every member, where ``component`` is some member of the same component.
+def connected_components(memberships: DataFrame) -> DataFrame:
+    """(member, component) for every member, where ``component`` is some member of the same component."""
+    # Each group becomes a star. The centre's edge to itself gives lone members a label too.
+    centres = memberships.groupBy("grp").agg(F.expr("min(member) AS b"))
+    stars = lookup(memberships, centres, ["grp"]).selectExpr("member AS a", "b")
+    return edge_components(stars).toDF("member", "component")
+
+
+def edge_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every end of the undirected edges (a, b); ``component`` is one of its nodes.
 
     Randomised contraction (Boegeholz, Brand and Todor, 2020): each node merges into the neighbour
     with the least hash. That removes a fixed share of the nodes per pass whatever the shape of
     the graph, so even a long chain takes only logarithmically many passes.
     """
-    # Each group becomes a star. The centre's edge to itself gives lone members a label too.
-    centres = memberships.groupBy("grp").agg(F.expr("min(member) AS b"))
-    edges, _ = stage(lookup(memberships, centres, ["grp"]).selectExpr("member AS a", "b"))
+    edges, _ = stage(edges.select("a", "b"))
     merges = []
     for seed in count():
         neighbours = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)").selectExpr(
@@ -44,90 +45,25 @@ def connected_components(memberships: DataFrame, task_rows: int = TASK_ROWS) ->
             edges = lookup(edges, merged.toDF(end, f"new_{end}"), [end])
         between = edges.where("new_a != new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
         edges, left = stage(between.distinct())
-        if left["rows"] <= task_rows:
+        if not left["rows"]:
             break
 
-    labels = _components_in_task(edges)
+    labels = merges.pop()
     for merged in reversed(merges):
         # A label that no later pass saw had no edges left, and so is final.
         followed = lookup(merged, labels.toDF("label", "later_label"), ["label"], "left")
         labels = followed.selectExpr("node", "coalesce(later_label, label) AS label")
-    return labels.toDF("member", "component")
-
-
-def _components_in_task(edges: DataFrame) -> DataFrame:
-    """(node, label) for a remainder of edges that is known to be small."""
+    return labels.toDF("node", "component")
 
-    def union_find(table: pa.Table) -> pa.Table:
-        parents = {}
 
-        def root(node: int) -> int:
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for a, b in zip(table["a"].to_pylist(), table["b"].to_pylist(), strict=True):
-            parents[root(a)] = root(b)
-        return pa.table({"node": list(parents), "label": [root(node) for node in parents]})
-
-    return edges.groupBy().applyInArrow(union_find, "node bigint, label bigint")
-
-
-def distances(memberships: DataFrame, source: int, task_rows: int = TASK_ROWS) -> DataFrame:
-    """(member, distance) for every member that ``source`` reaches, one step being one shared group.
-
-    A breadth-first search in which each level reads only the members not yet passed. Long thin
-    chains would cost a level per step. So every few levels the rest is split into its components,
-    and those that fit a task are each searched to the end there.
-    """
-    rest = memberships.selectExpr("grp", "member", f"member = {source}L AS reached")
-    found = []
-    for level in count(1):
-        frontier, ahead = rest.where("reached"), rest.where("NOT reached").drop("reached")
-        found.append(frontier.select("member").distinct().selectExpr("member", f"{level - 1} AS distance"))
-        touched = lookup(ahead, frontier.select("grp").distinct(), ["grp"], "left_semi")
-        marked = lookup(ahead, touched.selectExpr("member", "true AS reached").distinct(), ["member"], "left")
-        rest, left = stage(marked.fillna(False, "reached"), reached="count_if(reached)")
-        if left["reached"] and left["rows"] > task_rows and level % _LEVELS_BETWEEN_SPLITS == 0:
-            parts = _split(rest, task_rows)
-            small = _distances_in_tasks(parts.where(f"part_rows <= {task_rows}"), ["component"], level)
-            found = [stage(union_all([*found, small]))[0]]
-            large = parts.where(f"part_rows > {task_rows}").select(*rest.columns)
-            rest, left = stage(large, reached="count_if(reached)")
-        if not left["reached"]:
-            return union_all(found)
-        if left["rows"] <= task_rows:
-            return union_all([*found, _distances_in_tasks(rest, [], level)])
-
-
-def _split(rest: DataFrame, task_rows: int) -> DataFrame:
-    """The rows with their ``component`` and its ``part_rows``, without the components that cannot be reached."""
-    labelled, _ = stage(lookup(rest, connected_components(rest.drop("reached"), task_rows), ["member"]))
-    parts = labelled.groupBy("component").agg(F.expr("count(*) AS part_rows"), F.expr("any(reached) AS is_open"))
-    return lookup(labelled, parts.where("is_open"), ["component"])
-
-
-def _distances_in_tasks(rest: DataFrame, part: list[str], level: int) -> DataFrame:
-    """Finish the search from the reached members, at ``level``, within parts that are known to be small."""
-
-    def search(table: pa.Table) -> pa.Table:
-        groups, members, steps = defaultdict(list), defaultdict(list), {}
-        for row in table.to_pylist():
-            groups[row["member"]].append(row["grp"])
-            members[row["grp"]].append(row["member"])
-            if row["reached"]:
-                steps[row["member"]] = level
-        queue = deque(steps)
-        while queue:
-            member = queue.popleft()
-            for other in (other for group in groups[member] for other in members.pop(group, ())):
-                if other not in steps:
-                    steps[other] = steps[member] + 1
-                    queue.append(other)
-        return pa.table({"member": list(steps), "distance": pa.array(steps.values(), pa.int32())})
-
-    return rest.groupBy(*part).applyInArrow(search, "member bigint, distance int")
+def distances(memberships: DataFrame, source: int) -> DataFrame:
+    """(member, distance) for every member that ``source`` reaches, one step being one shared group."""
+    # Members become the even nodes and groups the odd ones, so that a step is two edges long.
+    edges = memberships.selectExpr(
+        "CAST(member AS decimal(19)) * 2 AS a", "CAST(grp AS decimal(19)) * 2 + 1 AS b", "1L AS length"
+    )
+    reached = shortest_paths(edges, f"node = {2 * source}BD").where("node % 2 = 0")
+    return reached.selectExpr("node div 2 AS member", "int(distance div 2) AS distance")
 
 
 def page_rank(memberships: DataFrame, damping: float = 0.85, tolerance: float = 0.009) -> DataFrame:

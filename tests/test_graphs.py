@@ -28,9 +28,8 @@ NETWORK = Network(
 )
 
 
-@pytest.mark.parametrize("task_rows", [20, 50_000])
-def test_components(spark, task_rows):
-    labelled = rows_of(connected_components(_table(spark, NETWORK), task_rows), "component", "member")
+def test_components(spark):
+    labelled = rows_of(connected_components(_table(spark, NETWORK)), "component", "member")
     assert len(labelled) == len(NETWORK.groups_of)
     assert set(map(frozenset, grouped(labelled).values())) == NETWORK.components()
 
@@ -39,10 +38,17 @@ def test_distances_along_a_long_chain(spark):
     assert rows_of(distances(_table(spark, NETWORK), 0)) == sorted(NETWORK.distances(0).items())
 
 
-def test_distances_when_only_some_of_the_rest_fits_a_task(spark):
+def test_distances_through_a_chain_into_a_crowd(spark):
     to_crowd = _chain(list(range(11)), 0) + [(50, member) for member in range(10, 200)] + _chain([199, 200, 201], 60)
     network = Network(to_crowd + _chain([0, *range(500, 540)], 500) + _chain([900, 901], 900))
-    assert rows_of(distances(_table(spark, network), 0, task_rows=100)) == sorted(network.distances(0).items())
+    assert rows_of(distances(_table(spark, network), 0)) == sorted(network.distances(0).items())
+
+
+def test_distances_over_rings_and_rival_chains(spark):
+    rivals = _chain([0, *range(10, 40), 1], 100) + _chain([0, 50, 2, 51, 3, 52, 1], 200) + _chain([2, 60, 61, 3], 300)
+    rings = _chain([1, *range(70, 81), 1], 400) + _chain([90, 91, 92, 93, 94, 90], 500)
+    network = Network([*rivals, *rings, *_chain([3, -(2**63), 2**63 - 1], -5)])
+    assert rows_of(distances(_table(spark, network), 0)) == sorted(network.distances(0).items())
 
 
 def test_page_rank_is_within_its_tolerance(spark):
