@@ -4,14 +4,16 @@ Texts are cut into words, which no merge crosses. Each distinct word of a slice
 once, by the segment trees of ``merge_tree``. Both directions are narrow maps and shuffle nothing.
 """
 
+import re
 import sys
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.normalizers import Replace
 
 from reelmart.llm.columns import code_points, sliced_udf, text_of
 from reelmart.llm.merge_tree import merge_words
@@ -53,12 +55,15 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids"
 
 
 def _character_classes() -> np.ndarray:
-    """Whether each code point is white space, a letter, a number or, as 0, anything else."""
-    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
-    classes = np.zeros(len(everything), np.uint8)
-    for number, pattern in ((_BLANK, r"\p{White_Space}+"), (_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+")):
-        for run in regex.finditer(pattern, everything):
-            classes[run.start() : run.end()] = number
+    """Whether each code point is white space, a letter, a number or, as 0, anything else.
+
+    Every version of Unicode adds letters, so this asks the library that defines the vocabulary's file format.
+    """
+    classes = np.zeros(sys.maxunicode + 1, np.uint8)
+    for plane in np.arange(len(classes), dtype="<u4").reshape(-1, 1 << 16):
+        characters = plane.tobytes().decode("utf-32-le", "ignore")
+        for number, others in ((_BLANK, r"\S+"), (_LETTER, r"\P{L}+"), (_NUMBER, r"\P{N}+")):
+            classes[code_points(Replace(Regex(others), "").normalize_str(characters))] = number
     return classes
 
 
@@ -84,7 +89,7 @@ def _encode(texts: list[str], vocabulary: Vocabulary, special: dict[str, int], c
 
 def _special_spans(texts: list[str], bounds: np.ndarray, strings: list[str]) -> np.ndarray:
     """(start, end, number of the string) of each special token in the joined texts, the longest winning."""
-    pattern = regex.compile("|".join(map(regex.escape, sorted(strings, key=len, reverse=True))))
+    pattern = re.compile("|".join(map(re.escape, sorted(strings, key=len, reverse=True))))
     spans = [
         (origin + match.start(), origin + match.end(), strings.index(match[0]))
         for origin, text in zip(bounds, texts if strings else [], strict=False)

@@ -10,7 +10,7 @@ _CLASSES = 2
 _STEPS = 600
 _BATCH = 512
 _LEARNING_RATE = 0.05
-_PENALTY = 1e-4
+_PENALTY = 1e-5
 # A share is about one in this many, so vectors must grow that much before they matter.
 _TYPICAL_BAG = 2_000
 

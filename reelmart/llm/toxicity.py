@@ -36,6 +36,8 @@ _SPACE = ord(" ")
 _WORD_BREAKS = ' \xa0.,;:!?"()[]{}<>|/'
 # The value of the G statistic that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
+# As evidence, further uses in one text add nothing, so that a repetitive text cannot make its own words telling.
+_USES_PER_TEXT = 6
 
 
 class ToxicityModel(NamedTuple):
@@ -66,10 +68,9 @@ def train_toxicity(
     known = known.where("id IS NOT NULL AND label IN (0, 1)")
     chosen = known.orderBy(F.xxhash64("id", F.lit(seed)), "id", "label").limit(max_documents)
     texts = docs.select(F.col(doc_id).alias("id"), text_of(text).alias("text"))
-    sample, totals = stage(texts.join(F.broadcast(chosen), "id").drop("id").distinct(), toxic="count_if(label = 1)")
+    sample, _ = stage(texts.join(F.broadcast(chosen), "id").drop("id").distinct())
 
-    telling = _telling_subwords(sample, totals["rows"] - totals["toxic"], totals["toxic"])
-    subwords = telling.orderBy(F.desc("evidence"), "bucket").limit(max_subwords).toArrow()
+    subwords = _telling_subwords(sample).orderBy(F.desc("evidence"), "bucket").limit(max_subwords).toArrow()
     buckets = subwords["bucket"].to_numpy()
 
     bag = sliced_udf(lambda part: _bags(part, buckets).to_arrow(), Bags.SQL_TYPE, _SLICE_SIZE)
@@ -131,38 +132,36 @@ def _bags(texts: pa.Array, trained: np.ndarray) -> Bags:
     return Bags(np.searchsorted(holders, np.arange(len(texts) + 1)), pairs % _BUCKETS, counts / sizes[holders])
 
 
-def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(bucket, clean, toxic): how many texts of each label in this partition hold the bucket."""
-    counts = np.zeros((2, _BUCKETS), np.int32)
+def _count_subwords(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(bucket, clean, toxic, holders): a partition's uses of a bucket under each label, and its toxic texts with it."""
+    clean, toxic, holders = np.zeros((3, _BUCKETS), np.int32)
     for batch in batches:
-        for label, tally in enumerate(counts):
+        for label, tally in enumerate((clean, toxic)):
             for texts in slices(batch["text"].filter(pc.equal(batch["label"], label)), _SLICE_SIZE):
                 owners, buckets = _subwords(texts)
-                pairs = np.sort(owners.astype(np.int64) * _BUCKETS + buckets)
-                np.add.at(tally, pairs[np.diff(pairs, prepend=-1) > 0] % _BUCKETS, np.int32(1))
-    seen = np.flatnonzero(counts.any(axis=0))
-    yield pa.record_batch({"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
+                pairs, uses = np.unique(owners.astype(np.int64) * _BUCKETS + buckets, return_counts=True)
+                np.add.at(tally, pairs % _BUCKETS, np.minimum(uses, _USES_PER_TEXT).astype(np.int32))
+                np.add.at(holders, pairs % _BUCKETS, np.int32(label))
+    seen = np.flatnonzero(clean + toxic)
+    yield pa.record_batch({"bucket": seen, "clean": clean[seen], "toxic": toxic[seen], "holders": holders[seen]})
 
 
-def _telling_subwords(sample: DataFrame, clean: int, toxic: int) -> DataFrame:
-    """(bucket, evidence, pace) for the buckets that toxic texts hold more often than chance explains.
+def _telling_subwords(sample: DataFrame) -> DataFrame:
+    """(bucket, evidence, pace) for the buckets that several toxic texts use more often than chance explains.
 
     ``evidence`` is the G statistic. ``pace`` is how fast the bucket's vector learns, which grows
     with the evidence and with how much rarer the bucket is in clean texts.
     """
-    counts = sample.mapInArrow(_count_holders, "bucket bigint, clean int, toxic int").groupBy("bucket")
-    counts = counts.agg(F.expr("sum(clean) AS clean"), F.expr("sum(toxic) AS toxic"))
-
-    def fit(zeros: str, ones: str) -> str:
-        both = f"greatest({zeros} + {ones}, 1)"
-        terms = (f"if({cell} > 0, ({cell}) * ln(({cell}) / {both}), 0)" for cell in (zeros, ones))
-        return f"({' + '.join(terms)})"
-
-    apart = f"{fit('clean', 'toxic')} + {fit(f'{clean} - clean', f'{toxic} - toxic')}"
-    lift = f"ln((toxic + 0.5D) / {toxic + 1} * {clean + 1} / (clean + 0.5D))"
+    partial = sample.mapInArrow(_count_subwords, "bucket bigint, clean int, toxic int, holders int")
+    sums = (F.expr(f"double(sum({column})) AS {column}") for column in ("clean", "toxic", "holders"))
+    counts, overall = stage(partial.groupBy("bucket").agg(*sums), share="sum(toxic) / sum(clean + toxic + 1e-9)")
+    share = overall["share"] or 0.5
+    expected = {"toxic": f"(clean + toxic) * {share}D", "clean": f"(clean + toxic) * {1 - share}D"}
+    evidence = " + ".join(f"2 * {uses} * ln(greatest({uses}, 1) / ({usual}))" for uses, usual in expected.items())
+    lift = f"ln((toxic + 0.5D) / (clean + 0.5D) * {(1 - share) / share}D)"
     return (
-        counts.where(f"toxic * {clean} > clean * {toxic}")
-        .withColumn("evidence", F.expr(f"2 * ({apart} - {fit(str(clean), str(toxic))})"))
+        counts.where(f"holders > 1 AND toxic > {expected['toxic']}")
+        .withColumn("evidence", F.expr(evidence))
         .where(f"evidence > {_SIGNIFICANT}")
         .selectExpr("bucket", "evidence", f"sqrt(evidence - {_SIGNIFICANT}D) * pow({lift}, 2) AS pace")
     )
