@@ -5,7 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.sources.keyed import near_keys_of
+from reelmart.sources.scratch import stage
+
 _MORE_THAN_ANY_PARTITION_COUNT = 1 << 24
+_RESHUFFLES_AFTER_SPLIT = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 
 def _one_per_key(rows: DataFrame, key: Sequence[str], pick: str, order: str, *extra: Column) -> DataFrame:
@@ -36,21 +40,24 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     """Join on keys of which one may be very common, keeping the columns of ``rows`` in front.
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle,
-    which a table that was just aggregated by the same key would not. A side that Spark finds
-    small enough is still broadcast instead.
+    which a table that was just aggregated by the same key would not. Nor does it split one on
+    which a later step relies, unless the session allows it to shuffle again; in other sessions the
+    result's partitioning is hidden too. A side that Spark finds small enough is still broadcast instead.
     """
     renamed = {column: f"_{column}_key" for column in on}
     condition = F.expr(" AND ".join(f"{column} = {other}" for column, other in renamed.items()))
-    return rows.join(forget_partitioning(table.withColumnsRenamed(renamed)), condition, how).drop(*renamed.values())
+    joined = rows.join(forget_partitioning(table.withColumnsRenamed(renamed)), condition, how).drop(*renamed.values())
+    return joined if rows.sparkSession.conf.get(_RESHUFFLES_AFTER_SPLIT) == "true" else forget_partitioning(joined)
 
 
 def only_keys_of(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
     """The part of a large table that a batch can match.
 
     An outer or anti join can never broadcast its left side. This join can broadcast a small
-    batch, so putting it first means that the table is only scanned rather than shuffled.
+    batch, so putting it first means that the table is only scanned rather than shuffled. Of a table
+    that was stored ``in_key_buckets``, only the pages that can hold the batch's keys are scanned.
     """
-    return lookup(table, batch.select(*on).distinct(), on, "left_semi")
+    return lookup(near_keys_of(table, batch, on), batch.select(*on).distinct(), on, "left_semi")
 
 
 def _has_null(key: Sequence[str]) -> str:
@@ -97,3 +104,22 @@ def audit_keys(
              ELSE 'loaded'
         END"""
     return audited.withColumn("verdict", F.expr(verdict)).drop(*flags)
+
+
+def judge_rows(
+    rows: DataFrame, key: Sequence[str], order: str, parents: Mapping[str, DataFrame], denied: str = "false"
+) -> DataFrame:
+    """Every row with its ``verdict``: that of ``audit_keys`` for a key's first row, and 'repeated_key' for later ones.
+
+    ``order`` must be unique. Only the keys are grouped. The rows then meet just the keys with
+    something wrong, so that wide rows with few faults need no shuffle.
+    """
+    audited = audit_keys(rows.where(f"NOT {_has_null(key)}").select(*key, order), key, order, parents, denied)
+    faulty = audited.where("copies > 1 OR verdict != 'loaded'")
+    faults, _ = stage(faulty.selectExpr(*key, f"{order} AS _first", "verdict"))
+    verdict = f"""
+        CASE WHEN {_has_null(key)} THEN 'null_key'
+             WHEN {order} != _first THEN 'repeated_key'
+             ELSE coalesce(verdict, 'loaded')
+        END"""
+    return lookup(rows, faults, key, "left").withColumn("verdict", F.expr(verdict)).drop("_first")

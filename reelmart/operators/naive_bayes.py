@@ -1,77 +1,42 @@
 """A naive Bayes classifier whose prediction for a row never uses that row's own labels."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.keys import lookup
-from reelmart.sources.scratch import checkpoint, stage
-from reelmart.sources.tables import union_all
-
-MAX_LABELS = 10_000
+from reelmart.sources.scratch import stage
 
 
-def leave_one_out_predictions(
-    examples: DataFrame, key: str, smoothing: float = 1.0, labels_per_pass: int = 24
-) -> DataFrame:
+def leave_one_out_predictions(examples: DataFrame, key: str, smoothing: float = 1.0) -> DataFrame:
     """Add the ``predicted`` label to rows with a unique ``key`` and arrays of distinct ``tokens`` and ``labels``.
 
     The model consists of counts, so taking a row's own contribution out of them gives exactly the
     model trained without it. Labelled rows thus form an honest test at no extra cost. The
     prediction is null only if no other row has a label.
 
-    A token's counts for all labels travel in one row, as columns. That suits a short list of
-    labels; a longer one takes several passes.
+    The counts are rows (token, label, seen), so there may be any number of tokens and of labels. No
+    token may be empty: every row is given that one, and its counts are the labels' priors.
     """
-    examples = checkpoint(examples)
-    labels = (
-        examples.selectExpr("explode(labels) AS label", "size(tokens) AS length")
-        .groupBy("label")
-        .agg(F.expr("count(*) AS examples"), F.expr("sum(length) AS tokens"))
-        .take(MAX_LABELS + 1)
+    examples, _ = stage(examples)
+    occurrences = examples.selectExpr(key, "labels", "size(tokens) AS length", "explode(tokens || array('')) AS token")
+    counts, _ = stage(
+        occurrences.selectExpr("token", "length", "explode_outer(labels) AS label")
+        .groupBy("token", "label")
+        .agg(F.expr("count(*) AS seen"), F.expr("sum(length) FILTER (WHERE token = '') AS mass"))
     )
-    if len(labels) > MAX_LABELS:
-        raise ValueError(f"leave_one_out_predictions handles at most {MAX_LABELS} labels")
-    if not labels:
-        return examples.selectExpr("*", "string(NULL) AS predicted")
-    labels.sort()
-    passes = [labels[start : start + labels_per_pass] for start in range(0, len(labels), labels_per_pass)]
-    best = union_all(_best_label(examples, key, some, smoothing) for some in passes)
-    cheapest = F.expr("min(if(cost IS NULL, NULL, struct(cost, label))).label AS predicted")
-    return examples.join(best.groupBy(key).agg(cheapest), key, "left")
-
-
-def _best_label(examples: DataFrame, key: str, labels: Sequence[Row], smoothing: float) -> DataFrame:
-    """Each row's likeliest of the given labels, with its ``cost``, a negative log-likelihood."""
-    numbers = range(len(labels))
-    names = F.lit([label.label for label in labels])
-    # Bit n of ``own`` says whether the row itself has label n.
-    own = " + ".join(f"if(array_contains(labels, names[{n}]), {1 << n}L, 0)" for n in numbers)
-    occurrences = (
-        examples.withColumn("names", names)
-        .selectExpr(key, f"{own} AS own", "size(tokens) AS length", "tokens")
-        .selectExpr(key, "own", "length", "explode_outer(tokens) AS token")
+    vocabulary = counts.select("token").distinct().count()
+
+    # A label that only this row has gets the logarithm of 0, which is null.
+    base = f"length * ln((mass - own * length) / {smoothing}D + {vocabulary}) - ln(seen - own)"
+    scores = (
+        lookup(occurrences, counts.where("label IS NOT NULL"), ["token"])
+        .withColumn("own", F.expr("int(array_contains(labels, label))"))
+        .groupBy(key, "label")
+        .agg(
+            F.expr(f"max({base}) FILTER (WHERE token = '') AS base"),
+            F.expr(f"sum(if(token = '', 0, ln(1 + (seen - own) / {smoothing}D))) AS evidence"),
+        )
     )
-    counts, vocabulary = stage(
-        occurrences.where("token IS NOT NULL")
-        .groupBy("token")
-        .agg(*(F.expr(f"sum(double(getbit(own, {n}))) AS seen_{n}") for n in numbers))
-    )
-    weights = [f"ln(1 + coalesce(seen_{n} - getbit(own, {n}), 0) * {1 / smoothing}D)" for n in numbers]
-    evidence = (
-        lookup(occurrences, counts, ["token"], "left")
-        .groupBy(key, "own", "length")
-        .agg(*(F.expr(f"sum({weight}) AS evidence_{n}") for n, weight in enumerate(weights)))
-    )
-    costs = []
-    for n, label in enumerate(labels):
-        mass = f"({label.tokens}D - double(getbit(own, {n})) * length) * {1 / smoothing}D + {vocabulary['rows'] + 1}D"
-        # A label that only this row has gets the logarithm of 0, which is null.
-        costs.append(f"length * ln({mass}) - ln({label.examples}D - getbit(own, {n})) - evidence_{n}")
     # Rounding keeps the order of summation from deciding a tie.
-    return (
-        evidence.selectExpr(key, f"transform(array({', '.join(costs)}), cost -> rint(cost * 1e7)) AS costs")
-        .withColumns({"names": names, "cost": F.array_min("costs")})
-        .selectExpr(key, "cost", "element_at(names, int(array_position(costs, cost))) AS label")
-    )
+    cheapest = F.expr("min(struct(rint((base - evidence) * 1e7), label)).label AS predicted")
+    return examples.join(scores.where("base IS NOT NULL").groupBy(key).agg(cheapest), key, "left")

@@ -14,12 +14,13 @@ def recurring_pairs(left: DataFrame, right: DataFrame, group: str, min_groups: i
     ``left`` and ``right`` hold distinct (group, member) rows under different member names. Pairs
     that meet less often may be returned too, so the caller counts and filters.
 
-    Each left member's ``min_groups - 1`` most crowded groups are held back. A pair that qualifies
-    must also meet somewhere else, so pairs are formed only in the other groups and then merely
-    looked up in the held ones. A single huge group is thus never multiplied out.
+    Members of fewer than ``min_groups`` groups are in no such pair and leave first. Then each left
+    member's ``min_groups - 1`` most crowded groups are held back. A pair that qualifies must also
+    meet somewhere else, so pairs are formed only in the other groups and then merely looked up in
+    the held ones. A single huge group is thus never multiplied out.
     """
     (one,), (other,) = (set(side.columns) - {group} for side in (left, right))
-    right = checkpoint(right)
+    left, right = _regulars(left, one, min_groups), checkpoint(_regulars(right, other, min_groups))
     crowds = right.groupBy(group).agg(F.expr("count(*) AS _crowd"))
     held = top_per_group(lookup(left, crowds, [group]), [one], f"_crowd DESC, {group}", min_groups - 1, "_rank")
     held = checkpoint(held.select(group, one))
@@ -27,3 +28,7 @@ def recurring_pairs(left: DataFrame, right: DataFrame, group: str, min_groups: i
     formed = checkpoint(lookup(left.join(held, [group, one], "left_anti"), right, [group]))
     possible = lookup(formed.select(one, other).distinct(), held, [one])
     return formed.unionByName(possible.join(right, [group, other], "left_semi"))
+
+
+def _regulars(rows: DataFrame, member: str, min_groups: int) -> DataFrame:
+    return lookup(rows, rows.groupBy(member).count().where(f"count >= {min_groups}"), [member], "left_semi")

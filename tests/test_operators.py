@@ -20,6 +20,13 @@ from reelmart.sources.tables import literal_table
 from tests import brute_force
 from tests.support import plan_of, rows_of
 
+SMALL_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
+
 
 def test_the_first_row_of_a_key_is_kept_whole(spark):
     rows = literal_table(spark, [(1, "later", 9), (1, None, 2), (None, "x", 1), (2, "y", 5)], "id int, v string, n int")
@@ -41,16 +48,18 @@ def test_orphan_links_are_cleared_but_their_rows_stay(spark):
 def test_a_lookup_splits_a_hot_key_even_against_a_fresh_aggregate(spark, spark_settings, how):
     rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 7, id) AS key", "xxhash64(id) AS payload")
     names = first_per_key(spark.range(60_000).selectExpr("id AS key", "id AS n"), ["key"], "n")
-    small_cluster = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with spark_settings(small_cluster):
+    with spark_settings(SMALL_CLUSTER):
         assert "skew=true" in plan_of(lookup(rows, names, ["key"], how).selectExpr("max(hash(*))"))
 
 
+@pytest.mark.parametrize("may_reshuffle", ["true", "false"])
+def test_a_lookup_splits_a_hot_key_ahead_of_an_aggregate_by_it_in_any_session(spark, spark_settings, may_reshuffle):
+    rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 7, id) AS key", "xxhash64(id) AS payload")
+    with spark_settings(SMALL_CLUSTER | {"spark.sql.adaptive.forceOptimizeSkewedJoin": may_reshuffle}):
+        joined = lookup(rows, spark.range(60_000).toDF("key"), ["key"])
+        assert "skew=true" in plan_of(joined.groupBy("key").max("payload").selectExpr("max(hash(*))"))
+
+
 @pytest.mark.parametrize("fraction", [0, 0.5, 0.95, 1])
 def test_percentiles_stay_exact_over_several_narrowing_passes(spark, fraction):
     draw = np.random.default_rng(3)
@@ -112,6 +121,12 @@ def test_recurring_pairs_are_complete_without_multiplying_out_a_crowd(spark):
     assert len(found) < 1000
 
 
+def test_crowded_groups_of_one_time_members_form_no_pairs(spark):
+    same_members = spark.range(3_000).selectExpr("id % 3 AS grp", "id div 3 AS a")
+    other_members_each_time = spark.range(3_000).selectExpr("id % 3 AS grp", "id AS b")
+    assert recurring_pairs(same_members, other_members_each_time, "grp", 3).count() == 0
+
+
 @pytest.mark.parametrize("crowd", [1, 1000])
 def test_the_edit_join_misses_no_pair(spark, crowd):
     draw = random.Random(7)
@@ -150,8 +165,7 @@ def test_the_set_join_finds_exactly_the_similar_pairs(spark, threshold):
     assert rows_of(similar_sets(literal_table(spark, rows, "grp bigint, member bigint"), threshold, 3)) == expected
 
 
-@pytest.mark.parametrize("labels_per_pass", [2, 24])
-def test_leaving_one_out_equals_training_without_the_row(spark, labels_per_pass):
+def test_leaving_one_out_equals_training_without_the_row(spark):
     draw = random.Random(13)
     rows = [(n, draw.sample("abcdefgh", n % 5), draw.sample(["x", "it's", "z"], n % 3)) for n in range(40)]
     rows.append((40, ["only here"], ["unique"]))
@@ -167,5 +181,12 @@ def test_leaving_one_out_equals_training_without_the_row(spark, labels_per_pass)
         return min((round(-score(label), 7), label) for n, _, labels in rows if n != row_id for label in labels)[1]
 
     examples = literal_table(spark, rows, "id int, tokens array<string>, labels array<string>")
-    predictions = leave_one_out_predictions(examples, "id", labels_per_pass=labels_per_pass)
+    predictions = leave_one_out_predictions(examples, "id")
     assert rows_of(predictions, "id", "predicted") == [(n, retrained(n, tokens)) for n, tokens, _ in rows]
+
+
+def test_there_may_be_very_many_labels(spark):
+    crowd = [f"label {n}" for n in range(12_000)]
+    rows = [(0, ["a"], crowd), (1, ["b"], ["label 11999"]), (2, ["b"], [])]
+    examples = literal_table(spark, rows, "id int, tokens array<string>, labels array<string>")
+    assert rows_of(leave_one_out_predictions(examples, "id").where("id = 2"), "predicted") == [("label 11999",)]
