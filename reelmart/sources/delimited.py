@@ -1,36 +1,27 @@
 """CSV and tab-separated files, read and written so that every character of a cell survives."""
 
-import csv
-import io
 import re
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
-from reelmart.session import side_by_side
 from reelmart.sources import files
-from reelmart.sources.tables import counted, literal_table, union_all
+from reelmart.sources.tables import counted, literal_table
 
-# Cell texts that mean "no value" in a raw file, besides the empty cell.
-MISSING_TOKENS = (
-    "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "None", "<NA>",
-    "#N/A", "#NA", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
-)
-
-_VERBATIM = {"header": True, "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-CSV_FORMAT = {**_VERBATIM, "escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": True}
+_UNTRIMMED = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+QUOTING = {**_UNTRIMMED, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+CSV_FORMAT = {**QUOTING, "header": True, "lineSep": "\n", "multiLine": True}
 # Quoting cannot be switched off, but no field holds a line feed.
-TSV_FORMAT = {**_VERBATIM, "sep": "\t", "quote": "\n"}
+TSV_FORMAT = {**_UNTRIMMED, "header": True, "lineSep": "\n", "sep": "\t", "quote": "\n"}
 # Spark checks a row's width only if it parses every column.
 _STRICT = {"enforceSchema": False, "mode": "FAILFAST", "columnPruning": False}
 
-_HEADER_BYTES = 1 << 16
 # monotonically_increasing_id keeps a row's position within its task in this many low bits.
-_POSITION_BITS = 33
+POSITION_BITS = 33
+POSITION = f"monotonically_increasing_id() & {(1 << POSITION_BITS) - 1}"
 
 
 class MissingColumnsError(ValueError):
@@ -46,40 +37,6 @@ def locate_columns(header: Sequence[str], columns: Sequence[str], aliases: Mappi
     return [header.index(name) for name in names]
 
 
-def read_raw_csv(
-    spark: SparkSession, path: str, columns: Sequence[str], aliases: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Read ``row_no`` and the named columns, as text, from a headed CSV file or a folder of them.
-
-    Every file is bound by its own header, so files may differ in column order, extra columns
-    and line ends. Missing-value tokens become null. Files without a ``row_no`` column are
-    numbered by file name and position.
-    """
-    paths = spark.read.text(path).inputFiles()
-    layouts = defaultdict(list)
-    for file, layout in side_by_side(spark, lambda file: _layout(spark, unquote(file)), paths).items():
-        if layout:
-            layouts[layout].append(unquote(file))
-    if not layouts:
-        raise MissingColumnsError(f"{path} holds no file with a header")
-
-    tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
-    parts = []
-    for (header, line_end), members in layouts.items():
-        positions = locate_columns(header, columns, aliases or {}, members[0])
-        cells = _read_cells(spark, members, header, line_end)
-        if "row_no" in header:
-            cells = cells.selectExpr("*", f"bigint(cell_{header.index('row_no')}) AS row_no")
-        else:
-            cells = _with_file_order(cells, paths, "row_no")
-        picked = [
-            f"CASE WHEN cell_{position} NOT IN ({tokens}) THEN cell_{position} END AS `{column}`"
-            for column, position in zip(columns, positions, strict=True)
-        ]
-        parts.append(cells.selectExpr("row_no", *picked))
-    return union_all(parts)
-
-
 def export_csv(rows: DataFrame, location: str, name: str) -> int:
     """Write ``name.csv`` as headed, fully quoted UTF-8 files with LF line ends; return the row count.
 
@@ -98,7 +55,8 @@ def load_typed_csv(spark: SparkSession, location: str, name: str, schema: str, o
     all fail the read. ``order`` names an extra column for each row's position among the files.
     """
     rows = spark.read.options(**CSV_FORMAT, **_STRICT).schema(schema).csv(f"{location}/{name}.csv")
-    return _with_file_order(rows, rows.inputFiles(), order) if order else rows
+    # One task reads a multi-line file from end to end, so positions grow along it.
+    return _with_file_start(rows).selectExpr(*rows.columns, f"_start + _position AS {order}") if order else rows
 
 
 def export_tsv(rows: DataFrame, location: str, name: str) -> int:
@@ -115,38 +73,42 @@ def load_typed_tsv(spark: SparkSession, location: str, name: str, schema: str) -
     return spark.read.options(**TSV_FORMAT, **_STRICT).schema(schema).csv(f"{location}/{name}.tsv")
 
 
-def _layout(spark: SparkSession, file: str) -> tuple[tuple[str, ...], str] | None:
-    """A file's column names and line end, or None for an empty file."""
-    start = files.read_start(spark, file, _HEADER_BYTES).decode("utf-8-sig", errors="replace").lstrip("\r\n")
-    if not start:
-        return None
-    line_end = re.search(r"\r\n|\r|\n", start)
-    return tuple(next(csv.reader(io.StringIO(start, newline="")))), line_end.group() if line_end else "\n"
-
-
-def _read_cells(spark: SparkSession, paths: Sequence[str], header: Sequence[str], line_end: str) -> DataFrame:
-    """Files of one layout as text columns ``cell_0``, ``cell_1`` and so on, whatever their header calls them."""
-    schema = StructType()
-    for position, name in enumerate(header):
-        is_repeat = name.lower() in map(str.lower, header[:position])
-        schema.add(f"{name} ({position})" if is_repeat else name, "string")
-    unglobbed = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
-    cells = spark.read.options(**{**CSV_FORMAT, "lineSep": line_end}).schema(schema).csv(unglobbed)
-    return cells.toDF(*(f"cell_{position}" for position in range(len(header))))
-
-
-def _with_file_order(scan: DataFrame, paths: Sequence[str], order: str) -> DataFrame:
-    """Number the rows of a multi-line CSV scan, with gaps. One task reads such a file from end to end."""
-    position = f"monotonically_increasing_id() & {(1 << _POSITION_BITS) - 1}"
-    if len(paths) < 2:
-        return scan.selectExpr("*", f"{position} AS {order}")
-    names = sorted((path.rpartition("/")[2] for path in paths), key=_natural_order)
-    starts = [(name, rank << _POSITION_BITS) for rank, name in enumerate(names)]
-    return (
-        scan.selectExpr("*", f"{position} AS _position", "_metadata.file_name AS _file")
-        .join(literal_table(scan.sparkSession, starts, "_file string, _start bigint"), "_file", "left")
-        .selectExpr("* EXCEPT (_file, _start, _position)", f"_start + _position AS {order}")
-    )
+def load_foreign_files(spark: SparkSession, location: str, name: str, schema: str, order: str) -> DataFrame:
+    """Read ``name.csv`` or else ``name.tsv`` as another tool wrote it, with each row's place among the files.
+
+    Columns are bound by name if the header has the declared names, and otherwise by position. Integers
+    may be written like '862.0'. A wrong number of columns or a value of the wrong type fails the read.
+    """
+    formats = {f"{location}/{name}.csv": CSV_FORMAT, f"{location}/{name}.tsv": TSV_FORMAT}
+    path = next((path for path in formats if files.exists(spark, path)), None)
+    if path is None:
+        raise FileNotFoundError(f"{location} holds neither {name}.csv nor {name}.tsv")
+    cells, declared = spark.read.options(**formats[path], **_STRICT).csv(path), StructType.fromDDL(schema)
+    if len(cells.columns) != len(declared):
+        raise MissingColumnsError(f"{path} has {len(cells.columns)} columns instead of {len(declared)}")
+    names = cells.columns if set(cells.columns) == set(declared.names) else declared.names
+    # Several tasks share a large tab-separated file, and each counts rows from its own start.
+    placed = _with_file_start(cells, "_metadata.file_block_start AS _block")
+    placed = placed.toDF(*names, *placed.columns[len(names) :])
+
+    typed = []
+    for field in declared:
+        column, kind = field.name, field.dataType.simpleString()
+        text = rf"regexp_replace({column}, r'\.0*\z', '')" if isinstance(field.dataType, IntegralType) else column
+        failure = f"raise_error(concat('{name}.{column} cannot be read as {kind}: ', {column}))"
+        typed.append(f"if({column} IS NULL, NULL, coalesce(try_cast({text} AS {kind}), {failure})) AS {column}")
+    return placed.selectExpr(*typed, f"struct(_start, _block, _position) AS {order}")
+
+
+def _with_file_start(scan: DataFrame, *more: str) -> DataFrame:
+    """Add each row's ``_position`` in its task, and a ``_start`` that leaves room for all rows of earlier files."""
+    paths = sorted(scan.inputFiles(), key=_natural_order)
+    # The two ways of asking for a path differ in how they write an empty host.
+    starts = [(path.replace(":///", ":/"), rank << POSITION_BITS) for rank, path in enumerate(paths)]
+    file = "replace(_metadata.file_path, ':///', ':/') AS _file"
+    rows = scan.selectExpr("*", *more, f"{POSITION} AS _position", file)
+    table = literal_table(scan.sparkSession, starts, "_file string, _start bigint")
+    return rows.join(table, "_file", "left").drop("_file")
 
 
 def _natural_order(name: str) -> list:

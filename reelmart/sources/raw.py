@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.functions.parsing import parse_integer
 from reelmart.sources import files
-from reelmart.sources.delimited import locate_columns, read_raw_csv
+from reelmart.sources.delimited import locate_columns
+from reelmart.sources.raw_csv import RawCsv
 
 
 @dataclass(frozen=True)
@@ -69,9 +70,6 @@ CATALOG = RawSource("streaming_movies", _ROW | _CATALOG_CELLS, _CATALOG_HEADERS)
 MOVIE_UPDATES = RawSource("movie_updates", _CHANGE | _MOVIE_CELLS)
 CATALOG_UPDATES = RawSource("catalog_updates", _CHANGE | _CATALOG_CELLS, _CATALOG_HEADERS)
 
-# Spark does not split a Parquet scan more finely than this by default.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-
 
 class RawData:
     """A folder of raw inputs, each either a table ``<name>.parquet`` or headed files ``<name>.csv``.
@@ -90,12 +88,7 @@ class RawData:
 
     @cached_property
     def credits(self) -> DataFrame:
-        """Credits compress so well that a file too small to split is still worth decoding on all cores."""
-        rows, path = self.read(CREDITS), self.path(CREDITS)
-        few_files = path.endswith(".parquet") and len(files.child_names(self.spark, path)) < self._cores
-        if few_files and files.size(self.spark, path) < self._cores * _SMALLEST_SPLIT_BYTES // 2:
-            return rows.repartition(self._cores, "row_no")
-        return rows
+        return self.read(CREDITS)
 
     @cached_property
     def catalog(self) -> DataFrame:
@@ -120,8 +113,18 @@ class RawData:
     def read(self, source: RawSource) -> DataFrame:
         """Pick an input's needed columns by name and give them their types; fail if one is missing."""
         path = self.path(source)
-        rows = self.spark.read.parquet(path) if path.endswith(".parquet") else self._read_csv(source, path)
-        return select_columns(rows, source)
+        if path.endswith(".parquet"):
+            return select_columns(self.spark.read.parquet(path), source)
+        cells = [column for column in source.columns if column != "row_no"]
+        integers = {cell: parse_integer(cell) for cell in cells if source.columns[cell].endswith("int")}
+        return select_columns(RawCsv(self.spark, path).read(cells, source.headers).withColumns(integers), source)
+
+    def column_count(self, source: RawSource) -> int:
+        """How many columns an input has besides ``row_no``, including those that no job needs."""
+        path = self.path(source)
+        if path.endswith(".parquet"):
+            return len(self.spark.read.parquet(path).drop("row_no").columns)
+        return RawCsv(self.spark, path).column_count
 
     def fingerprint(self, *sources: RawSource) -> str:
         """A value that changes whenever a file of these inputs is added, removed or rewritten."""
@@ -129,18 +132,6 @@ class RawData:
         digest = "concat(count(*), ':', hex(bit_xor(xxhash64(path, length, modificationTime))))"
         return listing.load([self.path(source) for source in sources]).selectExpr(digest).first()[0]
 
-    @cached_property
-    def _cores(self) -> int:
-        return self.spark.sparkContext.defaultParallelism
-
-    def _read_csv(self, source: RawSource, path: str) -> DataFrame:
-        cells = [column for column in source.columns if column != "row_no"]
-        rows = read_raw_csv(self.spark, path, cells, source.headers)
-        # A file whose cells may span lines cannot be split, so few files would mean few tasks.
-        if len(rows.inputFiles()) < self._cores:
-            rows = rows.repartition(self._cores, "row_no")
-        return rows.withColumns({cell: parse_integer(cell) for cell in cells if source.columns[cell].endswith("int")})
-
 
 def select_columns(rows: DataFrame, source: RawSource) -> DataFrame:
     """Keep, rename and type the columns of ``rows`` that ``source`` declares."""

@@ -1,5 +1,6 @@
 """Files in and out. The broken files are made up for the tests."""
 
+import csv
 import gzip
 from itertools import product
 from types import SimpleNamespace
@@ -16,9 +17,9 @@ from reelmart.sources.delimited import (
     export_tsv,
     load_typed_csv,
     load_typed_tsv,
-    read_raw_csv,
 )
-from reelmart.sources.raw import RawData
+from reelmart.sources.raw import CATALOG, RawData
+from reelmart.sources.raw_csv import read_raw_csv
 from reelmart.sources.scratch import checkpoint, scratch_folder, stage
 from reelmart.sources.tables import literal_table
 from tests.support import in_order, rows_of
@@ -78,11 +79,41 @@ def test_raw_files_are_bound_by_their_own_headers(spark, tmp_path):
     assert in_order(rows, "id", "title") == [("1", " a\r\nb"), ("2", None), ("3", 'c\\"'), (None, " NA")]
 
 
+def test_raw_files_of_one_name_in_several_folders_are_each_read_once(spark, tmp_path):
+    for number, folder in enumerate(("day=1", "day=2", "plain/deeper")):
+        (tmp_path / folder).mkdir(parents=True)
+        (tmp_path / folder / "data.csv").write_text(f"id\n{2 * number}\n{2 * number + 1}\n")
+    rows = rows_of(read_raw_csv(spark, str(tmp_path), ["id"]))
+    assert list(dict(rows).values()) == [cell for _, cell in rows] == list("012345")
+
+
+@pytest.mark.parametrize("header", [b"id,title\r\n", b"id,title\n", b"\r\n\nid,title\n"])
+def test_line_ends_may_be_mixed_within_a_raw_file(spark, tmp_path, header):
+    (tmp_path / "mixed.csv").write_bytes(header + b'1,a\r\n2,b\n\r\n3,NA\r\n\n4,"d\r"\r\n5,"e\r"\n6,f')
+    rows = read_raw_csv(spark, str(tmp_path), ["id", "title"]).orderBy("row_no")
+    assert in_order(rows, "id", "title") == list(zip("123456", ["a", "b", None, "d\r", "e\r", "f"], strict=True))
+
+
+def test_every_character_of_a_large_raw_file_survives(spark, tmp_path):
+    records = [(text, "x" * (3_000_000 if n == 9 else 2 * n + 1), text) for n, text in enumerate(TEXTS)]
+    with open(tmp_path / "large.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([("first", "filler", "last"), *records])
+    rows = read_raw_csv(spark, str(tmp_path), ["first", "filler", "last"]).orderBy("row_no").drop("row_no")
+    assert in_order(rows) == [tuple(None if cell in ("", "None") else cell for cell in record) for record in records]
+
+
+def test_lines_that_end_in_a_bare_carriage_return_are_refused(spark, tmp_path):
+    (tmp_path / "old.csv").write_bytes(b"id,title\r1,a\r")
+    with pytest.raises(ValueError, match="neither LF nor CR LF"):
+        read_raw_csv(spark, str(tmp_path), ["id"])
+
+
 def test_a_catalog_file_is_read_under_its_own_headers(spark, tmp_path):
     (tmp_path / "streaming_movies.csv").write_text(
         ",ID,Title,Year,Age,Rotten Tomatoes,Netflix,Hulu,Prime Video,Disney+,Type\n0,7,Up,2009.0,all,90/100,0,x,0,1,0\n"
     )
     assert rows_of(RawData(spark, str(tmp_path)).catalog) == [(0, 7, "Up", 2009, "all", "90/100", 0, None, 0, 1)]
+    assert RawData(spark, str(tmp_path)).column_count(CATALOG) == 11
 
 
 def test_missing_inputs_and_columns_are_named(spark, tmp_path):
