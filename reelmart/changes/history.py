@@ -1,11 +1,14 @@
-"""When each title was on each platform."""
+"""When each title was on each platform, and how the platforms' catalogs moved from month to month."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.changes.table import IS_DELETED
-from reelmart.cleaning.catalog import PLATFORMS, unpivot_platforms
+from reelmart.changes.table import IS_DELETED, VERSION
+from reelmart.cleaning.catalog import PLATFORMS, clean_catalog, unpivot_platforms
+from reelmart.operators.keys import last_per_key
 from reelmart.operators.sequences import in_sequence
+from reelmart.warehouse.rules import conform_schema
+from reelmart.warehouse.schema import FACT_STREAMING
 
 
 def availability_history(offers: DataFrame, updates: DataFrame, slices: int | None = None) -> DataFrame:
@@ -40,3 +43,50 @@ def availability_history(offers: DataFrame, updates: DataFrame, slices: int | No
             F.expr("max(changed_at) FILTER (WHERE position % 2 = 0) AS available_to"),
         )
     )
+
+
+def monthly_snapshots(titles: DataFrame, offers: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per UTC month with changes and platform: titles, exclusives and mean score at its end, and its gains and losses.
+
+    A title is not carried through the months. Each of its month-end states adds its difference from
+    the one before, and running sums over one row per month and platform give the levels.
+    """
+    flags = [platform.flag for platform in PLATFORMS]
+    on_at_first = (F.expr(f"max(int(platform_id = {platform.id})) AS {platform.flag}") for platform in PLATFORMS)
+    scores = titles.select("streaming_id", "rt_score")
+    initial = offers.groupBy("streaming_id").agg(*on_at_first).join(scores, "streaming_id")
+    # Counting days since the epoch keeps the session's time zone out of it.
+    month = "trunc(date_from_unix_date(int(floor(unix_seconds(changed_at) / 86400))), 'month') AS month_start"
+    records = clean_catalog(updates.where("id IS NOT NULL")).selectExpr("*", month, VERSION)
+    records = conform_schema(records, FACT_STREAMING, carry=["month_start", "version", "is_deleted"])
+    later = last_per_key(records, ["streaming_id", "month_start"], "version").selectExpr(
+        *scores.columns, "month_start", *(f"int({flag} = 1 AND NOT {IS_DELETED}) AS {flag}" for flag in flags)
+    )
+
+    states = later.unionByName(initial, allowMissingColumns=True)
+    shares = ", ".join(
+        f"""'{platform.name}', struct(
+            {platform.flag} AS titles,
+            {platform.flag} * int({" + ".join(flags)} = 1) AS exclusive_titles,
+            {platform.flag} * int(rt_score IS NOT NULL) AS scored,
+            {platform.flag} * coalesce(rt_score, 0) AS score)"""
+        for platform in PLATFORMS
+    )
+    steps = (
+        states.withColumn("shares", F.expr(f"map({shares})"))
+        .withColumn("earlier", F.expr("lag(shares) OVER (PARTITION BY streaming_id ORDER BY month_start)"))
+        .selectExpr("month_start", "earlier", "explode(shares) AS (platform_name, own)")
+    )
+    levels = ("titles", "exclusive_titles", "scored", "score")
+    step = {level: f"own.{level} - coalesce(earlier[platform_name].{level}, 0)" for level in levels}
+    months = steps.groupBy("month_start", "platform_name").agg(
+        *(F.expr(f"sum({step[level]}) AS {level}") for level in levels),
+        F.expr(f"count_if({step['titles']} > 0) AS gained_titles"),
+        F.expr(f"count_if({step['titles']} < 0) AS lost_titles"),
+    )
+    so_far = "OVER (PARTITION BY platform_name ORDER BY month_start)"
+    return (
+        months.withColumns({level: F.expr(f"sum({level}) {so_far}") for level in levels})
+        .where("month_start IS NOT NULL")
+        .selectExpr("* EXCEPT (scored, score)", "try_divide(double(score), scored) AS avg_rt_score")
+    )

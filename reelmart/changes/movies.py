@@ -1,28 +1,25 @@
-"""The movie facts and genre tables, kept current from the movie feed."""
+"""The movie facts, kept current from the movie feed."""
 
 import json
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.changes.table import IS_DELETED, VERSION, ChangingTable, as_changes
-from reelmart.cleaning.movies import clean_ids, clean_movies, with_metrics, with_roi_cap
-from reelmart.cleaning.nested import ENTITY_FIELDS
-from reelmart.functions.literals import decode_list
-from reelmart.operators.keys import first_per_key, last_per_key, lookup
+from reelmart.changes.table import VERSION, ChangingTable, as_changes
+from reelmart.cleaning.movies import clean_movies, with_metrics, with_roi_cap
+from reelmart.operators.keys import last_per_key
 from reelmart.sources import files
-from reelmart.sources.batch_log import BatchLog
 from reelmart.warehouse.derived import DerivedWarehouse
 from reelmart.warehouse.rules import drop_denied_ids, to_movie_facts
-from reelmart.warehouse.schema import DIM_GENRES, FACT_MOVIES, GENRES
-from reelmart.warehouse.star import Warehouse
+from reelmart.warehouse.schema import FACT_MOVIES
 
 
-def fact_records(updates: DataFrame, roi_cap: float | None) -> DataFrame:
+def fact_records(updates: DataFrame, roi_cap: float | None, carry: Sequence[str] = ()) -> DataFrame:
     """Each movie's last feed row as a fact, by the rules of the full load, with ``version`` and ``is_deleted``."""
     movies = with_roi_cap(with_metrics(drop_denied_ids(clean_movies(updates))), roi_cap)
     latest = last_per_key(movies.selectExpr("*", VERSION), ["movie_id"], "version")
-    return to_movie_facts(latest, carry=["version", "is_deleted"])
+    return to_movie_facts(latest, carry=["version", "is_deleted", *carry])
 
 
 class MovieFacts:
@@ -52,46 +49,3 @@ class MovieFacts:
     def read(self) -> DataFrame:
         """The current facts with ``last_update_id``, which is null for untouched movies."""
         return self.table.read().selectExpr(*FACT_MOVIES.columns, "version.update_id AS last_update_id")
-
-
-class MovieGenres:
-    """The stored genre bridge and dimension."""
-
-    def __init__(self, spark: SparkSession, location: str):
-        self.bridge = ChangingTable(spark, f"{location}/{GENRES.name}", "movie_id")
-        self.dimension = BatchLog(spark, f"{location}/{DIM_GENRES.name}")
-
-    @classmethod
-    def create(cls, warehouse: Warehouse, location: str) -> "MovieGenres":
-        """Store a warehouse's genre tables as the starting point."""
-        stored = cls(warehouse.spark, location)
-        links, names = warehouse.table(GENRES), warehouse.table(DIM_GENRES).selectExpr("*", "true AS is_initial")
-        stored.bridge.create(links)
-        stored.dimension.replace(names)
-        return stored
-
-    def merge(self, updates: DataFrame) -> None:
-        """Apply a batch of the movie feed. A record replaces all links of its movie."""
-        listed = drop_denied_ids(clean_ids(updates)).withColumn("listed", decode_list("genres", ENTITY_FIELDS))
-        # Each distinct id once, with the name at its first place in the list.
-        links = """transform(
-            array_distinct(array_compact(listed.id)),
-            id -> struct(id AS genre_id, listed[int(array_position(listed.id, id)) - 1].name AS listed_name))"""
-        rows = f"if({IS_DELETED} OR listed IS NULL, array(), {links}) AS rows"
-        self.bridge.merge(listed.selectExpr("movie_id", VERSION, rows))
-        self._name_new_genres()
-
-    def read(self) -> DataFrame:
-        """The current links with their genre's name, and ``is_new`` for those that a change added."""
-        initial = self.bridge.initial.selectExpr("*", "false AS is_new")
-        links = self.bridge.read().select(*GENRES.key).join(initial, list(GENRES.key), "left")
-        named = lookup(links, self.dimension.read(), ["genre_id"])
-        return named.selectExpr(*GENRES.key, "genre_name", "coalesce(is_new, true) AS is_new")
-
-    def _name_new_genres(self) -> None:
-        """A new id is named by the lowest-numbered change that still lists it, so batching plays no part."""
-        initial = self.dimension.read().where("is_initial")
-        listed = self.bridge.read().where("version IS NOT NULL")
-        listed = listed.selectExpr("genre_id", "nullif(listed_name, '') AS genre_name", "version.update_id")
-        added = first_per_key(listed, ["genre_id"], "update_id").join(initial, "genre_id", "left_anti")
-        self.dimension.replace(initial.union(added.selectExpr("genre_id", "genre_name", "false")))

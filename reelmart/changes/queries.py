@@ -4,27 +4,29 @@ The tables go below ``location``, by default a new scratch folder. A feed is app
 ``batches`` parts in order of arrival; the result is the same for any number.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.changes.catalog import CatalogTables
-from reelmart.changes.history import availability_history
-from reelmart.changes.movies import MovieFacts, MovieGenres
-from reelmart.changes.table import arrival_batches
-from reelmart.session import all_at_once
+from reelmart.changes.history import availability_history, monthly_snapshots
+from reelmart.changes.links import MovieLinks
+from reelmart.changes.movies import MovieFacts
+from reelmart.changes.table import BATCHES, arrival_batches
+from reelmart.session import all_at_once, side_by_side
 from reelmart.sources.scratch import checkpoint, scratch_folder
-from reelmart.sources.tables import store
+from reelmart.sources.tables import store, union_all
 from reelmart.warehouse.derived import DerivedWarehouse
-from reelmart.warehouse.schema import OFFERS
-
-BATCHES = 3
+from reelmart.warehouse.schema import COLLECTIONS, COMPANIES, OFFERS
 
 
 def _after_movie_feed(
-    stored: type[MovieFacts | MovieGenres], warehouse: DerivedWarehouse, location: str | None, batches: int
+    create: Callable[..., MovieFacts | MovieLinks], warehouse: DerivedWarehouse, location: str | None, batches: int
 ) -> DataFrame:
     tables, feed = all_at_once(
         warehouse.spark,
-        lambda: stored.create(warehouse, location or scratch_folder(warehouse.spark, "changes")),
+        lambda: create(warehouse, location or scratch_folder(warehouse.spark, "changes")),
         lambda: arrival_batches(warehouse.clean.raw.movie_updates, batches),
     )
     for batch in feed:
@@ -36,14 +38,28 @@ def upsert_fact_movies(
     spark: SparkSession, raw_location: str, location: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """The movie facts after all later records and deletions."""
-    return _after_movie_feed(MovieFacts, DerivedWarehouse.at(spark, raw_location), location, batches)
+    return _after_movie_feed(MovieFacts.create, DerivedWarehouse.at(spark, raw_location), location, batches)
 
 
 def upsert_movie_genres(
     spark: SparkSession, raw_location: str, location: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """The genre links after all later movie records and deletions."""
-    return _after_movie_feed(MovieGenres, DerivedWarehouse.at(spark, raw_location), location, batches)
+    return _after_movie_feed(MovieLinks.create, DerivedWarehouse.at(spark, raw_location), location, batches)
+
+
+def upsert_movie_companies(
+    spark: SparkSession, raw_location: str, location: str | None = None, batches: int = BATCHES
+) -> DataFrame:
+    """The studio and franchise links after all later movie records and deletions."""
+    warehouse, bridges = DerivedWarehouse.at(spark, raw_location), {"company": COMPANIES, "collection": COLLECTIONS}
+
+    def links(kind: str) -> DataFrame:
+        merged = _after_movie_feed(partial(MovieLinks.create, bridge=bridges[kind]), warehouse, location, batches)
+        linked = f"{kind}_id AS linked_id", f"{kind}_name AS linked_name"
+        return merged.selectExpr(f"'{kind}' AS link_type", "movie_id", *linked, "is_new")
+
+    return union_all(side_by_side(spark, links, bridges).values())
 
 
 def upsert_catalog_and_relink(
@@ -76,3 +92,10 @@ def platform_availability_history(spark: SparkSession, raw_location: str, locati
     warehouse = DerivedWarehouse.at(spark, raw_location)
     stays = availability_history(warehouse.links(OFFERS), warehouse.clean.raw.catalog_updates)
     return store(stays, location or scratch_folder(spark, "changes"), "platform_availability_history")
+
+
+def platform_monthly_snapshot(spark: SparkSession, raw_location: str, location: str | None = None) -> DataFrame:
+    """Store each platform's month-end size, exclusives, score and turnover as a table, and return it."""
+    warehouse = DerivedWarehouse.at(spark, raw_location)
+    months = monthly_snapshots(warehouse.titles, warehouse.links(OFFERS), warehouse.clean.raw.catalog_updates)
+    return store(months, location or scratch_folder(spark, "changes"), "platform_monthly_snapshot")

@@ -1,13 +1 @@
-WITH listed AS (
-    SELECT movie_id, id, name, row_no, place
-    FROM nested_elements JOIN last_movie_changes USING (origin, row_no, movie_id)
-    WHERE is_deleted IS NOT TRUE AND id IS NOT NULL),
-names AS (
-    SELECT id AS genre_id, nullif(first(name ORDER BY row_no NULLS FIRST, place), '') AS genre_name
-    FROM (SELECT id, name FROM first_names WHERE column_name = 'genres' UNION ALL BY NAME FROM listed)
-    GROUP BY id),
-links AS (
-    SELECT movie_id, genre_id FROM load_movie_genres ANTI JOIN last_movie_changes USING (movie_id)
-    UNION SELECT movie_id, id FROM listed)
-SELECT movie_id, genre_id, names.genre_name, initial.movie_id IS NULL AS is_new
-FROM links JOIN names USING (genre_id) LEFT JOIN load_movie_genres AS initial USING (movie_id, genre_id)
+SELECT movie_id, id AS genre_id, name AS genre_name, is_new FROM final_links WHERE column_name = 'genres'

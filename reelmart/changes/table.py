@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.operators.keys import last_per_key, lookup, only_keys_of
 from reelmart.sources.batch_log import BatchLog
+from reelmart.sources.keyed import KEY_BUCKET, SMALL_PAGES, in_key_buckets
 from reelmart.sources.tables import read_table, store
 
 # Of two changes to a record, the later one wins, and at the same instant the higher number.
 # ``revision`` lets a correction outrank the change that it corrects, but no newer one.
 VERSION = "struct(changed_at, update_id, 0 AS revision) AS version"
 IS_DELETED = "is_deleted IS TRUE"
+# How many batches a stored feed is cut into unless the caller says otherwise.
+BATCHES = 3
 _NO_VERSION = "CAST(NULL AS STRUCT<changed_at: TIMESTAMP, update_id: BIGINT, revision: INT>) AS version"
 
 
@@ -29,17 +32,21 @@ class ChangingTable:
         self.spark = spark
         self.location = location
         self.key = key
-        self._log = BatchLog(spark, f"{location}/changes", self._winners)
+        self._log = BatchLog(spark, f"{location}/changes", self._winners, key=[key])
 
     def create(self, rows: DataFrame) -> None:
         """Store the initial rows."""
         if self._log.next_batch_id():
             raise FileExistsError(f"{self.location} has taken changes already; start over in a new location")
-        self.initial = store(rows, self.location, "initial")
+        self._initial = store(in_key_buckets(rows, [self.key]), self.location, "initial", **SMALL_PAGES)
 
-    @cached_property
+    @property
     def initial(self) -> DataFrame:
         """The rows from before any change."""
+        return self._initial.drop(KEY_BUCKET)
+
+    @cached_property
+    def _initial(self) -> DataFrame:
         return read_table(self.spark, self.location, "initial")
 
     def merge(self, changes: DataFrame, batch_id: int | None = None) -> None:
@@ -55,12 +62,12 @@ class ChangingTable:
         """The current rows with their ``version``, which is null for untouched ones."""
         return self._overlay(self.initial, self._log.read())
 
-    def before_and_after(self, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """The rows just before and just after a merged batch, for the keys that it may have changed."""
-        batch, logged = self._log.run_ending_at(batch_id), self._log.scan(before=batch_id)
-        earlier = logged and self._winners(only_keys_of(logged, batch, [self.key]))
-        before = self._overlay(only_keys_of(self.initial, batch, [self.key]), earlier)
-        return before, self._rows_of(self._winners(earlier.union(batch)) if earlier else batch)
+    def before_and_after(self, changes: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of a batch's keys just before and just after it. Only the pages that hold those keys are read."""
+        logged = self._log.scan(before=batch_id)
+        earlier = logged and self._winners(only_keys_of(logged, changes, [self.key]))
+        before = self._overlay(only_keys_of(self._initial, changes, [self.key]), earlier)
+        return before, self._rows_of(self._winners(earlier.union(changes) if earlier else changes))
 
     def _winners(self, changes: DataFrame) -> DataFrame:
         return last_per_key(changes, [self.key], "version")

@@ -10,7 +10,7 @@ from reelmart.cleaning import catalog, movies, nested
 from reelmart.operators.keys import first_per_key
 from reelmart.session import side_by_side
 from reelmart.sources.raw import RawData
-from reelmart.sources.scratch import checkpoint
+from reelmart.sources.scratch import stage
 
 _FROM_MOVIES = {
     "genres": nested.genre_mentions,
@@ -72,10 +72,10 @@ class CleanData:
         return catalog.match_candidates(self.first_movies)
 
     def mentions(self, kind: str) -> DataFrame:
-        """The mentions of one of ``NESTED_KINDS``, decoded once for the dimension and the bridge that read them."""
+        """The mentions of one of ``NESTED_KINDS``, decoded once into a table of which each reader takes its part."""
         with self._decoding[kind]:
             if kind not in self._mentions:
-                self._mentions[kind] = checkpoint(self._decoder(kind))
+                self._mentions[kind], _ = stage(self._decoder(kind))
         return self._mentions[kind]
 
     def decode(self, kinds: Iterable[str]) -> None:

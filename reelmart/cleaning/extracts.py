@@ -15,6 +15,10 @@ from reelmart.cleaning.clean_data import NESTED_KINDS, CleanData
 from reelmart.cleaning.nested import DIRECTOR, PRODUCER, SOURCE_ORDER, named_collections, with_job
 from reelmart.session import all_at_once, side_by_side
 from reelmart.sources.delimited import export_csv, load_typed_csv
+from reelmart.sources.manifest import Manifest
+
+# Every write of an extract lies inside the manifest of one of these stages.
+MOVIE_STAGE, CATALOG_STAGE = "preprocess_movies", "preprocess_catalog"
 
 
 @dataclass(frozen=True)
@@ -68,7 +72,7 @@ EXTRACTS = {
         ordered=True,
     ),
     "dim_platforms": Extract("platform_id tinyint, platform_name string"),
-    "bridge_movie_platforms": Extract("streaming_id bigint, movie_id bigint, platform_id tinyint"),
+    "bridge_movie_platforms": Extract("streaming_id bigint, movie_id bigint, platform_id tinyint", ordered=True),
 }
 
 
@@ -98,7 +102,7 @@ def catalog_extracts(linked: DataFrame) -> dict[str, DataFrame]:
     return {
         "fact_streaming_movies": linked,
         "dim_platforms": dim_platforms(linked.sparkSession).coalesce(1),
-        "bridge_movie_platforms": unpivot_platforms(linked, "streaming_id", "movie_id"),
+        "bridge_movie_platforms": unpivot_platforms(linked, "streaming_id", "movie_id", SOURCE_ORDER),
     }
 
 
@@ -112,9 +116,16 @@ def write_extracts(spark: SparkSession, extracts: Mapping[str, DataFrame], locat
     return side_by_side(spark, write, extracts)
 
 
-def read_extract(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """A written extract with its declared types and ``source_order``, which is 0 where order means nothing."""
+def read_extract(spark: SparkSession, location: str, name: str, placed: bool = False) -> DataFrame:
+    """A written extract with its types and ``source_order``: 0 where order means nothing, unless ``placed``."""
     extract = EXTRACTS[name]
-    if extract.ordered:
+    if extract.ordered or placed:
         return load_typed_csv(spark, location, name, extract.schema, SOURCE_ORDER)
     return load_typed_csv(spark, location, name, extract.schema).selectExpr("*", f"0 AS {SOURCE_ORDER}")
+
+
+def write_movie_extract(clean: CleanData, location: str) -> None:
+    """Write ``movies_clean`` alone. The folder's other movie extracts no longer count as finished."""
+    with Manifest(clean.spark, location, MOVIE_STAGE).writing([]) as record:
+        counts = write_extracts(clean.spark, {"movies_clean": clean.capped_movies}, location)
+        record.update(outputs=["movies_clean.csv"], row_counts=counts)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.parsing import parse_date, parse_integer, parse_number
 from reelmart.operators.quantiles import exact_percentile
+from reelmart.sources.scratch import stage
 
 log = logging.getLogger(__name__)
 
@@ -62,7 +63,8 @@ def with_metrics(movies: DataFrame, roi_limit: float = PLAUSIBLE_ROI) -> DataFra
 
 def roi_cap(movies: DataFrame, percentile: float = ROI_CAP_PERCENTILE) -> float | None:
     """The exact percentile of ``roi`` over all rows; None when no row has one."""
-    return movies.agg(exact_percentile(movies, "roi", percentile)).first()[0]
+    returns, _ = stage(movies.select("roi"))
+    return returns.agg(exact_percentile(returns, "roi", percentile)).first()[0]
 
 
 def with_roi_cap(movies: DataFrame, cap: float | None) -> DataFrame:

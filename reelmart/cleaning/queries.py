@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart.cleaning import nested
 from reelmart.cleaning.catalog import MATCH_KEY, PLATFORMS
 from reelmart.cleaning.clean_data import CleanData
-from reelmart.cleaning.extracts import EXTRACTS, write_extracts
+from reelmart.cleaning.extracts import EXTRACTS, write_movie_extract
 from reelmart.cleaning.movies import NUMERIC_COLUMNS, clean_ids, report_id_cleaning, with_roi_cap
 from reelmart.sources.delimited import load_typed_csv
 from reelmart.sources.raw import MOVIES, RawData
@@ -31,7 +31,7 @@ def derive_movie_metrics(spark: SparkSession, raw_location: str) -> DataFrame:
 def export_clean_movies(spark: SparkSession, raw_location: str, location: str | None = None) -> DataFrame:
     """Write the clean movie extract as CSV and return it as the next stage reads it."""
     location = location or scratch_folder(spark, "extracts")
-    write_extracts(spark, {"movies_clean": CleanData.at(spark, raw_location).capped_movies}, location)
+    write_movie_extract(CleanData.at(spark, raw_location), location)
     return load_typed_csv(spark, location, "movies_clean", EXTRACTS["movies_clean"].schema)
 
 

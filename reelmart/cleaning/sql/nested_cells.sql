@@ -16,4 +16,7 @@ FROM (
         UNION ALL SELECT 'movies', row_no, 'belongs_to_collection', belongs_to_collection FROM movies_metadata
         UNION ALL SELECT 'credits', row_no, 'cast_members', cast_members FROM credits
         UNION ALL SELECT 'credits', row_no, 'crew_members', crew_members FROM credits
-        UNION ALL SELECT DISTINCT 'updates', update_id, 'genres', genres FROM movie_updates))
+        UNION ALL SELECT DISTINCT 'updates', update_id, 'genres', genres FROM movie_updates
+        UNION ALL SELECT DISTINCT 'updates', update_id, 'production_companies', production_companies FROM movie_updates
+        UNION ALL SELECT DISTINCT 'updates', update_id, 'belongs_to_collection', belongs_to_collection
+            FROM movie_updates))

@@ -4,16 +4,19 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from reelmart.plans import loading, preprocessing, refresh, reporting
+from reelmart.plans import incremental, loading, preprocessing, refresh, reporting, restatement
+from reelmart.quality.limits import audit_warehouse
 from reelmart.registry import all_queries, run_query
 from reelmart.session import build_session
 from reelmart.streaming.runner import STREAMS, run_stream
+from reelmart.warehouse.published import DATABASE
 
 _LOCATIONS = {
     "raw": "folder of the raw inputs, as <name>.parquet or <name>.csv",
     "clean": "folder of the clean extracts",
     "warehouse": "folder of the warehouse tables",
     "report": "folder of the saved reports",
+    "earlier": "folder of the reports that were saved before the changes",
     "inbox": "folder in which Parquet files arrive",
     "state": "folder of a stream's tables and progress",
 }
@@ -38,11 +41,24 @@ def _parser() -> argparse.ArgumentParser:
     direct = command("load-directly", loading.load_directly, "raw", "warehouse")
     reports = command("reports", reporting.run_business_reports, "warehouse", "report")
     everything = command("refresh", refresh.refresh, "raw", "clean", "warehouse")
-    load.add_argument("--cluster", action="store_true", help="lay the fact tables out for selective lookups")
+    external = command("load-external", loading.load_external_extracts, "clean", "warehouse")
+    changes = command("apply-changes", incremental.refresh_incremental, "raw", "warehouse")
+    watchlist = command("watchlist", reporting.run_watchlist_reports, "warehouse", "report")
+    command("restate", restatement.restate_reports, "warehouse", "earlier", "report")
+    command("audit", audit_warehouse, "warehouse", "report")
+
     reports.add_argument("--only", dest="names", nargs="+", metavar="REPORT", help="run just these reports")
     everything.add_argument("--report", dest="report_location", help=_LOCATIONS["report"])
-    for publishing in (load, direct, everything):
-        publishing.add_argument("--database", default=loading.DATABASE, help="database that lists the tables for SQL")
+    for options in (load, external):
+        options.add_argument("--cluster", action="store_true", help="lay the fact tables out for selective lookups")
+        options.add_argument("--quarantine", action="store_true", help="keep the rejected rows beside the tables")
+    for options in (load, direct, everything):
+        options.add_argument("--updatable", action="store_true", help="keep what apply-changes needs")
+    for options in (load, direct, everything, external, changes):
+        options.add_argument("--database", default=DATABASE, help="database that lists the tables for SQL")
+    for options in (reports, watchlist):
+        options.add_argument("--franchises", dest="franchise_names", nargs="+", metavar="NAME", help="only these")
+        options.add_argument("--actors", nargs="+", metavar="NAME", help="only these")
 
     query = command("query", run_query, "raw")
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")

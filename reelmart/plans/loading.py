@@ -1,40 +1,42 @@
-"""Load and publish the warehouse: from the clean extracts, accounting for every row, or from the raw inputs."""
+"""Load and publish the warehouse: from extracts, accounting for every row, or straight from the raw inputs."""
 
-from threading import Lock
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.cleaning.extracts import read_extract
+from reelmart.changes.context import LoadContext
+from reelmart.cleaning.extracts import CATALOG_STAGE, EXTRACTS, MOVIE_STAGE, read_extract
 from reelmart.cleaning.nested import SOURCE_ORDER
-from reelmart.operators.keys import audit_keys, lookup, null_orphan_links
-from reelmart.plans.manifest import Manifest, UnfinishedStageError
-from reelmart.plans.preprocessing import CATALOG_STAGE, MOVIE_STAGE
+from reelmart.operators.keys import audit_keys, judge_rows, lookup, null_orphan_links
+from reelmart.quality.quarantine import write_quarantine
 from reelmart.session import side_by_side
-from reelmart.sources import files
 from reelmart.sources.clustered import write_clustered
+from reelmart.sources.delimited import load_foreign_files
+from reelmart.sources.manifest import Manifest, UnfinishedStageError
 from reelmart.sources.raw import CATALOG, CREDITS, MOVIES
 from reelmart.sources.tables import literal_table, write_table
 from reelmart.warehouse.derived import DerivedWarehouse
+from reelmart.warehouse.published import DATABASE, publishing
 from reelmart.warehouse.rules import conform_schema, is_denied, to_movie_facts, to_title_facts
 from reelmart.warehouse.schema import FACT_MOVIES, FACT_STREAMING, LOAD_WAVES, LOOKUP_COLUMNS, OFFERS, TABLES, Table
 from reelmart.warehouse.star import StoredWarehouse
 
-LOAD_STAGE = "load_warehouse"
-DATABASE = "reelmart"
-# Two loads of one session must not interleave while they point the same names at their tables.
-_PUBLISHING = Lock()
+# The extract that each table is loaded from.
+EXTRACT_OF = {name: name for name in TABLES} | {FACT_MOVIES.name: "movies_clean"}
 
-# How the rows of an extract divide up, from its audited keys.
+# How the rows of an extract divide up, from rows that each stand for some ``copies``.
 _ACCOUNTS = {
     "offered_rows": "sum(copies)",
     "null_key_rows": "sum(if(verdict = 'null_key', copies, 0))",
-    "repeated_key_rows": "sum(if(verdict = 'null_key', 0, copies - 1))",
+    "repeated_key_rows": "sum(CASE verdict WHEN 'null_key' THEN 0 WHEN 'repeated_key' THEN copies ELSE copies - 1 END)",
     "denied_rows": "count_if(verdict = 'denied')",
     "orphan_rows": "count_if(verdict = 'orphan')",
     "loaded_rows": "count_if(verdict = 'loaded')",
 }
 
+Accounts = dict[str, dict[str, int]]
+
 
 def load_inputs(spark: SparkSession, clean_location: str) -> list[str]:
     """What the warehouse depends on. The catalog must have been linked to these very movie extracts."""
@@ -46,35 +48,66 @@ def load_inputs(spark: SparkSession, clean_location: str) -> list[str]:
 
 
 def load_warehouse(
-    spark: SparkSession, clean_location: str, warehouse_location: str, database: str = DATABASE, cluster: bool = False
+    spark: SparkSession,
+    clean_location: str,
+    warehouse_location: str,
+    database: str = DATABASE,
+    cluster: bool = False,
+    quarantine: bool = False,
+    updatable: bool = False,
 ) -> DataFrame:
-    """Load and publish the 14 tables, in place of earlier ones; return what became of each extract's rows.
+    """Load the extracts as a new version of the 14 tables; return what became of each extract's rows.
 
-    ``cluster`` lays the fact tables out for selective lookups, at the price of one more shuffle of each.
+    An extract that does not hold as many rows as were written to it fails the load. ``cluster`` lays
+    the fact tables out for selective lookups, at the price of one more shuffle of each. ``quarantine``
+    keeps the rejected rows, and ``updatable`` what it takes to apply the change feeds later.
     """
-    stored = StoredWarehouse(spark, warehouse_location)
-    accounts = {}
+    inputs = load_inputs(spark, clean_location)
+    movies, catalog = (Manifest(spark, clean_location, stage).finished() for stage in (MOVIE_STAGE, CATALOG_STAGE))
+    written = movies["row_counts"] | catalog["row_counts"]
+    if missing := sorted(set(EXTRACT_OF.values()) - set(written)):
+        raise UnfinishedStageError(f"{clean_location} holds no finished {', '.join(missing)}")
+
+    def read(name: str) -> DataFrame:
+        return read_extract(spark, clean_location, EXTRACT_OF[name], placed=quarantine)
+
+    offered = side_by_side(spark, read, TABLES)
+    with publishing(spark, warehouse_location, inputs, database) as (draft, record):
+        record["accounts"] = accounts = _load_tables(offered, draft, cluster, quarantine)
+        for name, extract in EXTRACT_OF.items():
+            if (found := accounts[name]["offered_rows"]) != written[extract]:
+                raise UnfinishedStageError(f"{extract} holds {found} rows, but {written[extract]} were written")
+        if updatable:
+            LoadContext.of_extracts(offered, movies["roi_cap"]).save(draft, record)
+    return _accounts_table(spark, accounts)
+
+
+def load_external_extracts(
+    spark: SparkSession,
+    clean_location: str,
+    warehouse_location: str,
+    database: str = DATABASE,
+    cluster: bool = False,
+    quarantine: bool = False,
+) -> DataFrame:
+    """Load extracts that another tool wrote; return what became of each extract's rows.
 
-    def load(name: str) -> dict[str, int]:
-        rows, account = _loadable_rows(TABLES[name], clean_location, stored)
-        if cluster and name in LOOKUP_COLUMNS:
-            write_clustered(rows, warehouse_location, name, LOOKUP_COLUMNS[name])
-        else:
-            write_table(rows, warehouse_location, name)
-        return account.get
+    Each may be CSV or tab-separated and may write integers like '862.0'. No manifest vouches for
+    the files, so the caller must know that they are complete. The rest is as in ``load_warehouse``.
+    """
 
-    with Manifest(spark, warehouse_location, LOAD_STAGE).writing(load_inputs(spark, clean_location)) as record:
-        for wave in LOAD_WAVES:
-            accounts |= side_by_side(spark, load, (table.name for table in wave))
-        counts = {name: account["loaded_rows"] for name, account in accounts.items()}
-        record.update(outputs=list(TABLES), row_counts=counts, accounts=accounts)
-    publish_warehouse(stored, database)
-    schema = ", ".join(["table_name string", *(f"{column} bigint" for column in _ACCOUNTS)])
-    return literal_table(spark, [(name, *account.values()) for name, account in accounts.items()], schema)
+    def read(name: str) -> DataFrame:
+        extract = EXTRACT_OF[name]
+        return load_foreign_files(spark, clean_location, extract, EXTRACTS[extract].schema, SOURCE_ORDER)
+
+    offered = side_by_side(spark, read, TABLES)
+    with publishing(spark, warehouse_location, [clean_location], database) as (draft, record):
+        record["accounts"] = accounts = _load_tables(offered, draft, cluster, quarantine)
+    return _accounts_table(spark, accounts)
 
 
 def load_directly(
-    spark: SparkSession, raw_location: str, warehouse_location: str, database: str = DATABASE
+    spark: SparkSession, raw_location: str, warehouse_location: str, database: str = DATABASE, updatable: bool = False
 ) -> DataFrame:
     """Publish the same 14 tables straight from the raw inputs, without extracts; return their row counts.
 
@@ -82,18 +115,47 @@ def load_directly(
     """
     warehouse = DerivedWarehouse.at(spark, raw_location)
     inputs = [warehouse.clean.raw.fingerprint(MOVIES, CREDITS, CATALOG)]
-    with Manifest(spark, warehouse_location, LOAD_STAGE).writing(inputs) as record:
-        counts = warehouse.store(warehouse_location, TABLES.values())
-        record.update(outputs=list(TABLES), row_counts=counts)
-    publish_warehouse(StoredWarehouse(spark, warehouse_location), database)
+    with publishing(spark, warehouse_location, inputs, database) as (draft, record):
+        counts = warehouse.store(draft.location, TABLES.values())
+        if updatable:
+            LoadContext.of_raw_inputs(warehouse).save(draft, record)
     return literal_table(spark, counts.items(), "table_name string, row_count bigint")
 
 
-def _loadable_rows(table: Table, clean_location: str, stored: StoredWarehouse) -> tuple[DataFrame, Observation]:
-    """A table from its extract and its stored parents, and an account that writing the table fills in."""
-    offered = read_extract(stored.spark, clean_location, "movies_clean" if table is FACT_MOVIES else table.name)
+def _load_tables(offered: Mapping[str, DataFrame], draft: StoredWarehouse, cluster: bool, quarantine: bool) -> Accounts:
+    """Write each table from the rows offered for it, parents first, and return the accounts."""
+
+    def load(name: str) -> dict[str, int]:
+        rows, account = _loadable_rows(TABLES[name], offered[name], draft)
+        if cluster and name in LOOKUP_COLUMNS:
+            write_clustered(rows, draft.location, name, LOOKUP_COLUMNS[name])
+        else:
+            write_table(rows, draft.location, name)
+        return account.get
+
+    accounts = {}
+    for wave in LOAD_WAVES:
+        accounts |= side_by_side(draft.spark, load, (table.name for table in wave))
+    if quarantine:
+        faulty = (name for name, account in accounts.items() if account["loaded_rows"] < account["offered_rows"])
+        judged = side_by_side(draft.spark, lambda name: judge_rows(offered[name], *_rules(TABLES[name], draft)), faulty)
+        write_quarantine(draft, judged, accounts)
+    return accounts
+
+
+def _rules(table: Table, stored: StoredWarehouse) -> tuple:
+    """The key, order, parents and deny condition by which a table's rows are judged."""
     parents = {column: stored.table(TABLES[parent]) for column, parent in table.parents.items()}
-    rows = audit_keys(offered, table.key, SOURCE_ORDER, parents, is_denied() if table is FACT_MOVIES else "false")
+    return table.key, SOURCE_ORDER, parents, is_denied() if table is FACT_MOVIES else "false"
+
+
+def _loadable_rows(table: Table, offered: DataFrame, stored: StoredWarehouse) -> tuple[DataFrame, Observation]:
+    """A table from its extract and its stored parents, and an account that writing the table fills in."""
+    if table is FACT_MOVIES:
+        # Movie rows are wide and hardly ever repeat, so only their keys are grouped.
+        rows = judge_rows(offered, *_rules(table, stored)).withColumn("copies", F.lit(1))
+    else:
+        rows = audit_keys(offered, *_rules(table, stored))
     if table is FACT_STREAMING:
         rows = null_orphan_links(rows, stored.table(FACT_MOVIES), "movie_id")
     if table is OFFERS:
@@ -108,22 +170,6 @@ def _loadable_rows(table: Table, clean_location: str, stored: StoredWarehouse) -
     return finish(rows) if finish else conform_schema(rows, table), account
 
 
-def publish_warehouse(warehouse: StoredWarehouse, database: str = DATABASE) -> None:
-    """Register the stored tables in Spark's catalog, so that SQL finds them as ``database.table``."""
-    spark = warehouse.spark
-    # The catalog would read a relative location as being below its own folder.
-    location = files.qualified(spark, warehouse.location)
-
-    def register(name: str) -> None:
-        qualified = f"{database}.{name}"
-        if spark.catalog.tableExists(qualified):
-            # Dropping an external table forgets its name only; any other kind would lose its files.
-            if spark.catalog.getTable(qualified).tableType != "EXTERNAL":
-                raise FileExistsError(f"Refusing to replace {qualified}: it was not published by a load")
-            spark.sql("DROP TABLE IDENTIFIER(?)", [qualified])
-        create = f"CREATE TABLE IDENTIFIER(?) ({TABLES[name].schema}) USING parquet LOCATION ?"
-        spark.sql(create, [qualified, f"{location}/{name}"])
-
-    with _PUBLISHING:
-        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [database, location])
-        side_by_side(spark, register, TABLES)
+def _accounts_table(spark: SparkSession, accounts: Accounts) -> DataFrame:
+    schema = ", ".join(["table_name string", *(f"{column} bigint" for column in _ACCOUNTS)])
+    return literal_table(spark, [(name, *account.values()) for name, account in accounts.items()], schema)

@@ -6,20 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.cleaning.catalog import clean_catalog, link_catalog, match_candidates
 from reelmart.cleaning.clean_data import CleanData
-from reelmart.cleaning.extracts import EXTRACTS, catalog_extracts, movie_extracts, read_extract, write_extracts
+from reelmart.cleaning.extracts import (
+    CATALOG_STAGE,
+    EXTRACTS,
+    MOVIE_STAGE,
+    catalog_extracts,
+    movie_extracts,
+    read_extract,
+    write_extracts,
+)
 from reelmart.cleaning.movies import report_id_cleaning
 from reelmart.cleaning.nested import SOURCE_ORDER
-from reelmart.plans.manifest import Manifest
 from reelmart.quality.linking import unmatched_sample, validation_summary
 from reelmart.session import all_at_once
+from reelmart.sources.manifest import Manifest
 from reelmart.sources.raw import CATALOG, CREDITS, MOVIES, RawData
 from reelmart.sources.scratch import checkpoint
 from reelmart.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
 
-MOVIE_STAGE, CATALOG_STAGE = "preprocess_movies", "preprocess_catalog"
-
 
 def movie_inputs(raw: RawData) -> list[str]:
     """What the movie extracts depend on."""
@@ -43,7 +49,7 @@ def preprocess_movies(spark: SparkSession, raw_location: str, clean_location: st
             lambda: report_id_cleaning(CREDITS.name, credits),
         )
         counts = write_extracts(spark, extracts, clean_location)
-        record.update(outputs=[f"{name}.csv" for name in counts], row_counts=counts)
+        record.update(outputs=[f"{name}.csv" for name in counts], row_counts=counts, roi_cap=clean.roi_cap)
     shapes = [(name, counts[name], len(extract.columns)) for name, extract in EXTRACTS.items() if name in counts]
     return literal_table(spark, shapes, "extract_name string, row_count bigint, column_count int")
 
@@ -53,12 +59,12 @@ def preprocess_catalog(spark: SparkSession, raw_location: str, clean_location: s
     raw = RawData(spark, raw_location)
     catalog = raw.catalog
     with Manifest(spark, clean_location, CATALOG_STAGE).writing(catalog_inputs(raw, clean_location)) as record:
-        linked, report = export_catalog(catalog, clean_location)
+        linked, report = _export_catalog(catalog, clean_location)
         record.update(report, outputs=[f"{name}.csv" for name in report["row_counts"]])
     return linked
 
 
-def export_catalog(raw_catalog: DataFrame, clean_location: str) -> tuple[DataFrame, dict]:
+def _export_catalog(raw_catalog: DataFrame, clean_location: str) -> tuple[DataFrame, dict]:
     """Clean, link, validate and export the catalog; return the linked rows and the logged findings."""
     spark = raw_catalog.sparkSession
     catalog = clean_catalog(raw_catalog)

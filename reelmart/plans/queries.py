@@ -6,9 +6,11 @@ Outputs go to ``clean``, ``warehouse`` and ``reports`` below ``location``, by de
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.cleaning.queries import export_clean_movies
-from reelmart.plans import loading, preprocessing, refresh, reporting
-from reelmart.sources.raw import RawData
+from reelmart.plans import incremental, loading, preprocessing, refresh, reporting, restatement
+from reelmart.quality import limits
+from reelmart.quality.quarantine import read_quarantine
 from reelmart.sources.scratch import scratch_folder
+from reelmart.warehouse.published import PublishedWarehouse
 
 
 def preprocess_movies(spark: SparkSession, raw_location: str, location: str | None = None) -> DataFrame:
@@ -21,8 +23,7 @@ def preprocess_catalog(spark: SparkSession, raw_location: str, location: str | N
     """Write the clean movie extract and then the three catalog extracts; return the linked catalog rows."""
     location = location or scratch_folder(spark, "run")
     export_clean_movies(spark, raw_location, f"{location}/clean")
-    linked, _ = preprocessing.export_catalog(RawData(spark, raw_location).catalog, f"{location}/clean")
-    return linked
+    return preprocessing.preprocess_catalog(spark, raw_location, f"{location}/clean")
 
 
 def load_warehouse(spark: SparkSession, raw_location: str, location: str | None = None) -> DataFrame:
@@ -44,3 +45,36 @@ def refresh_end_to_end(spark: SparkSession, raw_location: str, location: str | N
     """Run or resume the whole refresh; return the control totals of the published tables."""
     location = location or scratch_folder(spark, "run")
     return refresh.refresh(spark, raw_location, f"{location}/clean", f"{location}/warehouse", f"{location}/reports")
+
+
+def rejected_rows(spark: SparkSession, raw_location: str, location: str | None = None) -> DataFrame:
+    """Write all extracts and load them with a quarantine; return the rows that the load rejected."""
+    location = location or scratch_folder(spark, "run")
+    preprocessing.preprocess_movies(spark, raw_location, f"{location}/clean")
+    preprocessing.preprocess_catalog(spark, raw_location, f"{location}/clean")
+    loading.load_warehouse(spark, f"{location}/clean", f"{location}/warehouse", quarantine=True)
+    return read_quarantine(PublishedWarehouse(spark, f"{location}/warehouse"))
+
+
+def audit_warehouse(spark: SparkSession, raw_location: str, location: str | None = None) -> DataFrame:
+    """Publish the warehouse and audit its values; return every cell that breaks a limit."""
+    location = location or scratch_folder(spark, "run")
+    loading.load_directly(spark, raw_location, f"{location}/warehouse")
+    return limits.audit_warehouse(spark, f"{location}/warehouse", f"{location}/reports")
+
+
+def refresh_incremental(spark: SparkSession, raw_location: str, location: str | None = None) -> DataFrame:
+    """Publish the warehouse and apply both change feeds to it; return each table's totals and moved rows."""
+    location = location or scratch_folder(spark, "run")
+    loading.load_directly(spark, raw_location, f"{location}/warehouse", updatable=True)
+    return incremental.refresh_incremental(spark, raw_location, f"{location}/warehouse")
+
+
+def report_restatement(spark: SparkSession, raw_location: str, location: str | None = None) -> DataFrame:
+    """Report before and after both change feeds are applied; return how the headline figures moved."""
+    location = location or scratch_folder(spark, "run")
+    warehouse, earlier = f"{location}/warehouse", f"{location}/earlier_reports"
+    loading.load_directly(spark, raw_location, warehouse, updatable=True)
+    reporting.run_business_reports(spark, warehouse, earlier, list(restatement.HEADLINE_REPORTS))
+    incremental.refresh_incremental(spark, raw_location, warehouse)
+    return restatement.restate_reports(spark, warehouse, earlier, f"{location}/reports")

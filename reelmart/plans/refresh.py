@@ -5,11 +5,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmart.cleaning.extracts import CATALOG_STAGE, MOVIE_STAGE
 from reelmart.plans import loading, preprocessing, reporting
-from reelmart.plans.manifest import Manifest
-from reelmart.quality.integrity import control_totals, require_valid_keys
+from reelmart.sources.manifest import Manifest
 from reelmart.sources.raw import RawData
-from reelmart.warehouse.star import StoredWarehouse
+from reelmart.warehouse.published import DATABASE, LOAD_STAGE, PublishedWarehouse, published_record
 
 log = logging.getLogger(__name__)
 
@@ -20,50 +20,63 @@ def refresh(
     clean_location: str,
     warehouse_location: str,
     report_location: str | None = None,
-    database: str = loading.DATABASE,
+    database: str = DATABASE,
+    updatable: bool = False,
 ) -> DataFrame:
     """Bring extracts, warehouse and reports up to date; return the warehouse's control totals.
 
     A stage is skipped if it finished before on the inputs that it would read now. So a restart
     resumes at the stage that was cut short, and a changed raw file redoes just what depends on it.
     Reports go to ``reports`` below the warehouse unless another location is given.
+    A new load replaces any changes that were applied to the last one.
     """
     raw = RawData(spark, raw_location)
     report_location = report_location or f"{warehouse_location}/reports"
+
+    def last_full_load() -> dict | None:
+        record = published_record(spark, warehouse_location)
+        record = record and published_record(spark, warehouse_location, record.get("base"))
+        return record if record and (not updatable or "roi_cap" in record) else None
+
     _run_unless_current(
-        Manifest(spark, clean_location, preprocessing.MOVIE_STAGE),
+        MOVIE_STAGE,
+        Manifest(spark, clean_location, MOVIE_STAGE).finished,
         preprocessing.movie_inputs(raw),
         lambda: preprocessing.preprocess_movies(spark, raw_location, clean_location),
     )
     _run_unless_current(
-        Manifest(spark, clean_location, preprocessing.CATALOG_STAGE),
+        CATALOG_STAGE,
+        Manifest(spark, clean_location, CATALOG_STAGE).finished,
         preprocessing.catalog_inputs(raw, clean_location),
         lambda: preprocessing.preprocess_catalog(spark, raw_location, clean_location),
     )
     loaded_now = _run_unless_current(
-        Manifest(spark, warehouse_location, loading.LOAD_STAGE),
+        LOAD_STAGE,
+        last_full_load,
         loading.load_inputs(spark, clean_location),
-        lambda: loading.load_warehouse(spark, clean_location, warehouse_location, database),
+        lambda: loading.load_warehouse(spark, clean_location, warehouse_location, database, updatable=updatable),
     )
-    warehouse = StoredWarehouse(spark, warehouse_location)
+    warehouse = PublishedWarehouse(spark, warehouse_location)
     if not loaded_now:
         # Without a metastore, table names last only as long as the session that made them.
-        loading.publish_warehouse(warehouse, database)
-    require_valid_keys(warehouse)
+        warehouse.register(database)
     _run_unless_current(
-        Manifest(spark, report_location, reporting.REPORT_STAGE),
-        reporting.report_inputs(spark, warehouse_location),
+        reporting.REPORT_STAGE,
+        Manifest(spark, report_location, reporting.REPORT_STAGE).finished,
+        reporting.report_inputs(warehouse),
         lambda: reporting.run_business_reports(spark, warehouse_location, report_location),
     )
-    return control_totals(warehouse)
+    return warehouse.control_totals().drop("movie_id_sum")
 
 
-def _run_unless_current(manifest: Manifest, inputs: list[str], stage: Callable[[], object]) -> bool:
+def _run_unless_current(
+    name: str, finished: Callable[[], dict | None], inputs: list, stage: Callable[[], object]
+) -> bool:
     """Run a stage if it has to, log its row counts either way, and say whether it ran."""
-    record = manifest.finished()
+    record = finished()
     outdated = record is None or record["inputs"] != inputs
     if outdated:
         stage()
-        record = manifest.finished()
-    log.info("%s %s: %s", manifest.stage, "done" if outdated else "up to date", record["row_counts"])
+        record = finished()
+    log.info("%s %s: %s", name, "done" if outdated else "up to date", record["row_counts"])
     return outdated

@@ -1,15 +1,17 @@
 """Run the business reports against one loaded warehouse and save their results."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.plans.loading import LOAD_STAGE
-from reelmart.plans.manifest import Manifest, UnfinishedStageError
 from reelmart.reports import franchises, genres, people, platforms, profitability
 from reelmart.session import side_by_side
-from reelmart.sources.tables import literal_table, write_table
-from reelmart.warehouse.star import StoredWarehouse
+from reelmart.sources.manifest import Manifest, UnfinishedStageError
+from reelmart.sources.tables import literal_table, read_table, write_table
+from reelmart.warehouse.published import PublishedWarehouse
+
+log = logging.getLogger(__name__)
 
 REPORT_STAGE = "run_business_reports"
 
@@ -47,35 +49,90 @@ BUSINESS_REPORTS = {
         profitability.top_roi_movies,
     )
 }
+# The reports that can follow a list of franchises and of actors, each with its name, its number and its figure.
+WATCHLIST_REPORTS = {
+    "franchise_running_profit": ("collection_name", "movie_number_in_franchise", "running_franchise_profit"),
+    "actor_rolling_rating": ("actor", "movie_number", "rolling_avg_rating"),
+}
+
+Names = Sequence[str] | None
 
 
-def report_inputs(spark: SparkSession, warehouse_location: str, names: Sequence[str] | None = None) -> list[str]:
-    """What a set of saved reports depends on: one load of the warehouse, and the choice of reports."""
-    chosen = BUSINESS_REPORTS if names is None else names
-    return [Manifest(spark, warehouse_location, LOAD_STAGE).run_id(), *sorted(set(chosen))]
+def report_inputs(
+    warehouse: PublishedWarehouse, names: Names = None, franchise_names: Names = None, actors: Names = None
+) -> list:
+    """What a set of saved reports depends on: one version of the warehouse, and the choice of reports and names."""
+    choices = (BUSINESS_REPORTS if names is None else names, franchise_names, actors)
+    return [warehouse.record["run_id"], *(None if chosen is None else sorted(set(chosen)) for chosen in choices)]
 
 
 def run_business_reports(
-    spark: SparkSession, warehouse_location: str, report_location: str, names: Sequence[str] | None = None
+    spark: SparkSession,
+    warehouse_location: str,
+    report_location: str,
+    names: Names = None,
+    franchise_names: Names = None,
+    actors: Names = None,
 ) -> DataFrame:
     """Save all reports, or the named ones, each as a table of its own; return the rows and columns of each.
 
-    The run fails if the warehouse is half written or is loaded anew meanwhile, so the reports of
-    a finished run all describe the same state.
+    All read the version of the warehouse that is published when the run starts. The running profits
+    and rolling ratings cover the given franchises and actors, matched exactly, or all without a list.
     """
     unknown = sorted(set(names or ()) - set(BUSINESS_REPORTS))
     if unknown:
         raise ValueError(f"Unknown reports: {', '.join(unknown)}")
-    inputs = report_inputs(spark, warehouse_location, names)
-    warehouse = StoredWarehouse(spark, warehouse_location)
+    warehouse = PublishedWarehouse(spark, warehouse_location)
+    watched = dict(zip(WATCHLIST_REPORTS, (franchise_names, actors), strict=True))
 
     def save(name: str) -> tuple[str, int, int]:
-        result = BUSINESS_REPORTS[name](warehouse)
+        report = BUSINESS_REPORTS[name]
+        result = report(warehouse, watched[name]) if name in watched else report(warehouse)
         return name, write_table(result, report_location, name), len(result.columns)
 
+    inputs = report_inputs(warehouse, names, franchise_names, actors)
     with Manifest(spark, report_location, REPORT_STAGE).writing(inputs) as record:
         shapes = side_by_side(spark, save, (name for name in BUSINESS_REPORTS if names is None or name in names))
-        if report_inputs(spark, warehouse_location, names) != inputs:
-            raise UnfinishedStageError(f"{warehouse_location} was loaded anew while the reports ran")
         record.update(outputs=list(shapes), row_counts={name: rows for name, rows, _ in shapes.values()})
     return literal_table(spark, sorted(shapes.values()), "report_name string, row_count bigint, column_count int")
+
+
+def saved_report(spark: SparkSession, report_location: str, name: str) -> DataFrame:
+    """A report that the last run in a location saved, if that run finished."""
+    if name not in (Manifest(spark, report_location, REPORT_STAGE).finished() or {}).get("outputs", ()):
+        raise UnfinishedStageError(f"{report_location} holds no finished {name}")
+    return read_table(spark, report_location, name)
+
+
+def run_watchlist_reports(
+    spark: SparkSession,
+    warehouse_location: str,
+    report_location: str,
+    franchise_names: Names = None,
+    actors: Names = None,
+) -> DataFrame:
+    """Save the two reports that follow franchises and actors by name, and return their rows together.
+
+    A listed name that finds nothing is logged, and returned as one row with the ``movie_number`` 0.
+    """
+    run_business_reports(spark, warehouse_location, report_location, list(WATCHLIST_REPORTS), franchise_names, actors)
+    profits, ratings = (
+        saved_report(spark, report_location, report).selectExpr(
+            f"'{report}' AS report_name",
+            f"{name} AS chosen_name",
+            f"{number} AS movie_number",
+            "movie_id",
+            "title",
+            "release_year",
+            figure,
+        )
+        for report, (name, number, figure) in WATCHLIST_REPORTS.items()
+    )
+    found = profits.unionByName(ratings, allowMissingColumns=True)
+    lists = zip(WATCHLIST_REPORTS, (franchise_names, actors), strict=True)
+    listed = {(report, name, 0) for report, chosen in lists for name in chosen or ()}
+    listed = literal_table(spark, listed, "report_name string, chosen_name string, movie_number int")
+    missing = listed.join(found, ["report_name", "chosen_name"], "left_anti")
+    for report, name, _ in missing.collect():
+        log.warning("%s has no rows for %r", report, name)
+    return found.unionByName(missing, allowMissingColumns=True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelmart.cleaning.catalog import AGE_RATINGS
 from reelmart.cleaning.movies import NUMERIC_COLUMNS
 from reelmart.functions.literals import is_literal
-from reelmart.functions.parsing import parse_date, parse_number, parse_score
+from reelmart.functions.parsing import parse_date, parse_integer, parse_number, parse_score
 from reelmart.sources.raw import CATALOG, CREDITS, MOVIES, RawData
 from reelmart.sources.tables import union_all
 
@@ -35,14 +35,15 @@ def cell_counts(rows: DataFrame, table_name: str, tests: Mapping[str, Column]) -
 
 def raw_cell_quality(raw: RawData) -> DataFrame:
     """``cell_counts`` for every raw column that cleaning parses."""
-    movie_tests = {column: parse_number(column).isNotNull() for column in ("id", *NUMERIC_COLUMNS)} | {
+    movie_tests = {column: parse_number(column).isNotNull() for column in NUMERIC_COLUMNS} | {
+        "id": parse_integer("id").isNotNull(),
         "release_date": parse_date("release_date").isNotNull(),
         "genres": is_literal("genres", list),
         "production_companies": is_literal("production_companies", list),
         "belongs_to_collection": is_literal("belongs_to_collection", dict),
     }
     credit_tests = {
-        "id": parse_number("id").isNotNull(),
+        "id": parse_integer("id").isNotNull(),
         "cast_members": is_literal("cast_members", list),
         "crew_members": is_literal("crew_members", list),
     }
@@ -59,10 +60,11 @@ def raw_cell_quality(raw: RawData) -> DataFrame:
     )
 
 
-def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The number of rows and columns of each named table."""
+def table_shapes(tables: Mapping[str, DataFrame], unpruned_widths: Mapping[str, int] | None = None) -> DataFrame:
+    """The number of rows and columns of each named table, or of the wider input that it was picked from."""
+    widths = {name: len(rows.columns) for name, rows in tables.items()} | dict(unpruned_widths or {})
     return union_all(
-        rows.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count", f"{len(rows.columns)} AS column_count")
+        rows.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count", f"{widths[name]} AS column_count")
         for name, rows in tables.items()
     )
 

@@ -1,29 +1,70 @@
-"""Checks and control totals on a finished warehouse."""
+"""Key checks and control totals of a whole warehouse, from one pass over its key columns.
 
-from pyspark.sql import DataFrame
+Every row *declares* its own key and *uses* keys of its parents. Grouping both by table and key
+checks all rules of all tables in one aggregation, without a join.
+"""
+
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.sources.tables import literal_table, union_all
 from reelmart.warehouse.schema import FACT_MOVIES, TABLES, Table
 from reelmart.warehouse.star import Warehouse
 
+Totals = dict[str, dict[str, int | None]]
 
-class IntegrityError(RuntimeError):
-    """A warehouse breaks its own keys."""
+_TOTALS = {"row_count": "bigint", "key_sum": "decimal(38,0)", "movie_count": "bigint", "movie_id_sum": "decimal(38,0)"}
+_IS_TOTAL = f"figure IN {tuple(_TOTALS)}"
 
 
-def _parents(table: Table) -> dict[str, str]:
-    """A table's foreign keys, including the optional link of a catalog title to its movie."""
-    links_movies = "movie_id" in table.columns and table is not FACT_MOVIES
-    return {**table.parents, **({"movie_id": FACT_MOVIES.name} if links_movies else {})}
+class IntegrityError(RuntimeError):
+    """A warehouse breaks its own keys, or its rows do not add up."""
 
 
 def key_violations(warehouse: Warehouse) -> DataFrame:
-    """(table_name, rule, violations) for every broken primary or foreign key; empty if all hold.
+    """(table_name, rule, violations) for every broken primary or foreign key; empty if all hold."""
+    broken = _figures(warehouse).where(f"NOT {_IS_TOTAL}")
+    return broken.selectExpr("table_name", "figure AS rule", "bigint(amount) AS violations")
+
 
-    Every row *declares* its own key and *uses* keys of its parents. Grouping both by table and
-    key checks all rules of all tables in one aggregation, without a join.
+def validated_totals(warehouse: Warehouse) -> Totals:
+    """Per table: its rows, the sum of its key columns, its distinct movies and the sum of its movie ids.
+
+    Raises ``IntegrityError`` unless all primary and foreign keys hold.
     """
+    totals = {name: dict.fromkeys(_TOTALS, 0) for name in TABLES}
+    broken = []
+    for name, figure, amount in _figures(warehouse).collect():
+        if figure in _TOTALS:
+            totals[name][figure] = int(amount)
+        else:
+            broken.append(f"{name}: {figure} ({amount} rows)")
+    if broken:
+        raise IntegrityError("; ".join(sorted(broken)))
+    for table in TABLES.values():
+        if "movie_id" not in table.columns:
+            totals[table.name]["movie_count"] = None
+    return totals
+
+
+def totals_table(spark: SparkSession, totals: Totals) -> DataFrame:
+    """``validated_totals`` as one row per table."""
+    rows = [
+        (name, own["row_count"], Decimal(own["key_sum"]), own["movie_count"], Decimal(own["movie_id_sum"]))
+        for name, own in totals.items()
+    ]
+    return literal_table(spark, rows, ", ".join(["table_name string", *map(" ".join, _TOTALS.items())]))
+
+
+def _parents(table: Table) -> dict[str, str]:
+    """A table's foreign keys, including the optional link of a title to its movie. A movie uses its own key."""
+    return {**table.parents, **({"movie_id": FACT_MOVIES.name} if "movie_id" in table.columns else {})}
+
+
+def _figures(warehouse: Warehouse) -> DataFrame:
+    """(table_name, figure, amount) for every total and every count of violations that is not 0."""
     entries = []
     for table in TABLES.values():
         first, second, *_ = *table.key, "0"
@@ -33,57 +74,24 @@ def key_violations(warehouse: Warehouse) -> DataFrame:
         entries.append(warehouse.table(table).selectExpr(stacked))
 
     users = [table.name for table in TABLES.values() if _parents(table)]
-    keys = (
-        union_all(entries)
-        .groupBy("owner", "first_id", "second_id")
-        .agg(
-            F.expr("first_id IS NULL OR second_id IS NULL AS is_null"),
-            F.expr("count_if(used_by IS NULL) AS declared"),
-            *(F.expr(f"count_if(used_by = '{user}') AS {user}") for user in users),
-        )
-    )
-    rules = [
-        "owner, 'null key', if(is_null, declared, 0)",
-        "owner, 'repeated key', if(is_null, 0, declared - 1)",
-        *(f"'{user}', concat('not in ', owner), if(declared = 0 AND NOT is_null, {user}, 0)" for user in users),
-    ]
-    return (
-        keys.where("is_null OR declared != 1")
-        .selectExpr(f"stack({len(rules)}, {', '.join(rules)}) AS (table_name, rule, n)")
-        .where("n > 0")
-        .groupBy("table_name", "rule")
-        .agg(F.expr("sum(n) AS violations"))
-    )
-
-
-def require_valid_keys(warehouse: Warehouse) -> None:
-    """Raise ``IntegrityError`` unless all primary and foreign keys hold."""
-    broken = [f"{table}: {rule} ({count} rows)" for table, rule, count in key_violations(warehouse).collect()]
-    if broken:
-        raise IntegrityError("; ".join(sorted(broken)))
-
-
-def control_totals(warehouse: Warehouse) -> DataFrame:
-    """Per table: its rows, the sum of its key columns and its distinct movies, to compare two loads by."""
-    stacked = union_all(
-        warehouse.table(table).selectExpr(
-            f"'{table.name}' AS table_name",
-            " + ".join(f"CAST({column} AS DECIMAL(27, 0))" for column in table.key) + " AS key_sum",
-            "movie_id" if "movie_id" in table.columns else "bigint(NULL) AS movie_id",
-        )
-        for table in TABLES.values()
-    )
-    totals = stacked.groupBy("table_name").agg(
-        F.expr("count(*) AS row_count"), F.expr("sum(key_sum) AS key_sum"), F.expr("count(DISTINCT movie_id) AS movies")
-    )
-    names = [(table.name, "movie_id" in table.columns) for table in TABLES.values()]
-    return (
-        literal_table(warehouse.spark, names, "table_name string, has_movies boolean")
-        .join(totals, "table_name", "left")
-        .selectExpr(
-            "table_name",
-            "coalesce(row_count, 0) AS row_count",
-            "CAST(coalesce(key_sum, 0) AS DECIMAL(38, 0)) AS key_sum",
-            "CASE WHEN has_movies THEN coalesce(movies, 0) END AS movie_count",
-        )
+    keys = union_all(entries).groupBy("owner", "first_id", "second_id")
+    keys = keys.agg(
+        F.expr("first_id IS NULL OR second_id IS NULL AS is_null"),
+        F.expr("count_if(used_by IS NULL) AS declared"),
+        *(F.expr(f"count_if(used_by = '{user}') AS {user}") for user in users),
     )
+    first_id, is_movie = "CAST(first_id AS DECIMAL(20, 0))", f"owner = '{FACT_MOVIES.name}' AND NOT is_null"
+    figures = {
+        ("owner", "'row_count'"): "declared",
+        ("owner", "'key_sum'"): f"({first_id} + second_id) * declared",
+        ("owner", "'null key'"): "if(is_null, declared, 0)",
+        ("owner", "'repeated key'"): "if(is_null, 0, greatest(declared - 1, 0))",
+    }
+    for user in users:
+        figures[f"'{user}'", "'movie_count'"] = f"int({is_movie} AND {user} > 0)"
+        figures[f"'{user}'", "'movie_id_sum'"] = f"if({is_movie}, {first_id} * {user}, NULL)"
+        figures[f"'{user}'", "'not in ' || owner"] = f"if(declared = 0 AND NOT is_null, {user}, 0)"
+    sums = [F.expr(f"CAST(sum({amount}) AS DECIMAL(38, 0)) AS amount_{n}") for n, amount in enumerate(figures.values())]
+    cells = ", ".join(f"{table}, {figure}, amount_{n}" for n, (table, figure) in enumerate(figures))
+    stacked = f"stack({len(figures)}, {cells}) AS (table_name, figure, amount)"
+    return keys.groupBy("owner").agg(*sums).selectExpr(stacked).where("amount != 0")

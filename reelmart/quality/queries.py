@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.cleaning.clean_data import CleanData
 from reelmart.cleaning.extracts import EXTRACTS
-from reelmart.cleaning.movies import NUMERIC_COLUMNS, clean_ids
+from reelmart.cleaning.movies import clean_ids
 from reelmart.operators.keys import first_per_key
 from reelmart.quality import cells, linking, people
-from reelmart.sources.raw import RawData
+from reelmart.sources.raw import CATALOG, CREDITS, MOVIES, RawData
 from reelmart.warehouse.derived import DerivedWarehouse
 from reelmart.warehouse.schema import DIM_PEOPLE
 
 
 def table_shapes(spark: SparkSession, raw_location: str) -> DataFrame:
-    """The rows and needed columns of each input as read and after each step that drops or adds rows."""
+    """The rows and columns of each input as read, and what is left after each step that drops or adds rows."""
     clean = CleanData.at(spark, raw_location)
     movies = clean_ids(clean.raw.movies)
     stages = {
@@ -28,12 +28,17 @@ def table_shapes(spark: SparkSession, raw_location: str) -> DataFrame:
     linked = linking.validation_summary(clean.catalog_rows, clean.candidates).selectExpr(
         "'catalog_linked'", "total_rows", str(len(EXTRACTS["fact_streaming_movies"].columns))
     )
-    return cells.table_shapes({name: rows.drop("row_no") for name, rows in stages.items()}).union(linked)
+    inputs = {"movies_read": MOVIES, "credits_read": CREDITS, "catalog_read": CATALOG}
+    widths = {name: clean.raw.column_count(source) for name, source in inputs.items()}
+    return cells.table_shapes({name: rows.drop("row_no") for name, rows in stages.items()}, widths).union(linked)
 
 
 def conflicting_movie_records(spark: SparkSession, raw_location: str) -> DataFrame:
-    """The repeated movie ids whose later rows disagree with the first one, which the warehouse keeps."""
-    compared = ("title", "release_date", *NUMERIC_COLUMNS, "original_language", "overview")
+    """The repeated movie ids whose later rows disagree with the first one, which the warehouse keeps.
+
+    Every column that the warehouse is built from is compared: numbers and dates by value, the rest as text.
+    """
+    compared = [column for column in MOVIES.columns if column not in ("row_no", "id")]
     return cells.conflicting_records(CleanData.at(spark, raw_location).movie_rows, "movie_id", compared)
 
 

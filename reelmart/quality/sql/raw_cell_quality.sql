@@ -4,13 +4,12 @@ WITH cells AS (
             AS column_name,
         unnest([raw.id, raw.budget, raw.revenue, raw.runtime, raw.vote_average, raw.vote_count, raw.popularity,
                 raw.release_date]) AS cell,
-        unnest([read.id, read.budget, read.revenue, read.runtime, read.vote_average, read.vote_count, read.popularity,
+        unnest([movie_id, read.budget, read.revenue, read.runtime, read.vote_average, read.vote_count, read.popularity,
                 year(read.release_date)]) IS NOT NULL AS is_valid
     FROM movies_metadata AS raw JOIN movie_cells AS read ON origin = 'movies' AND raw.row_no = read.row_no
+    LEFT JOIN numbered_records AS numbered ON numbered.origin = 'movies' AND raw.row_no = numbered.row_no
     UNION ALL
-    SELECT 'credits', 'id', id,
-        regexp_full_match(id, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') AND isfinite(try_cast(id AS DOUBLE))
-    FROM credits
+    SELECT 'credits', 'id', id, row_no IN (SELECT row_no FROM numbered_records WHERE origin = 'credits') FROM credits
     UNION ALL
     SELECT if(origin = 'movies', 'movies_metadata', origin), column_name, cell,
         json_type(parsed) = if(column_name = 'belongs_to_collection', 'OBJECT', 'ARRAY')

@@ -1,12 +1,13 @@
 """A Parquet table that grows by numbered batches, each stored exactly once."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.sources import files
+from reelmart.sources.keyed import KEY_BUCKET, SMALL_PAGES, in_key_buckets
 
 _FOLDER = re.compile(r"batches-(\d+)-(\d+)")
 _COMMITTED = "_COMMITTED"
@@ -24,7 +25,7 @@ class BatchLog:
     replayed after a crash is recognised by its number. ``combine`` folds the rows of several
     batches together, for instance by keeping the latest per key or by adding up counts. Every
     ``fan_in``-th batch absorbs the run before it, which keeps both the number of folders read and
-    the number of times that a row is rewritten logarithmic.
+    the number of times that a row is rewritten logarithmic. With a ``key``, each run is laid out for lookups by it.
     """
 
     def __init__(
@@ -33,6 +34,7 @@ class BatchLog:
         location: str,
         combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         fan_in: int = 16,
+        key: Sequence[str] = (),
     ):
         if fan_in < 2:
             raise ValueError("fan_in must be at least 2")
@@ -40,6 +42,7 @@ class BatchLog:
         self.location = location
         self.combine = combine
         self.fan_in = fan_in
+        self.key = key
         self._schema = None
 
     def next_batch_id(self) -> int:
@@ -63,7 +66,7 @@ class BatchLog:
         absorbed = [run for run in runs if whole or run.last > last - length]
         rows = self.combine(rows)
         if absorbed:
-            rows = self.combine(self._scan(absorbed).unionByName(rows))
+            rows = self.combine(self._scan(absorbed).drop(KEY_BUCKET).unionByName(rows))
         self._commit(rows, _Run(absorbed[-1].first if absorbed else last, last))
 
     def replace(self, rows: DataFrame) -> None:
@@ -75,17 +78,14 @@ class BatchLog:
         runs = self._runs(before)
         if not runs:
             return None
-        return self._scan(runs) if len(runs) == 1 else self.combine(self._scan(runs))
+        rows = self._scan(runs).drop(KEY_BUCKET)
+        return rows if len(runs) == 1 else self.combine(rows)
 
     def scan(self, before: int | None = None) -> DataFrame | None:
-        """As ``read``, but not yet combined, so that a caller can filter the rows first."""
+        """As ``read``, but not yet combined and with any key buckets, so that a caller can filter first."""
         runs = self._runs(before)
         return self._scan(runs) if runs else None
 
-    def run_ending_at(self, batch_id: int) -> DataFrame:
-        """The rows that a committed batch wrote: its own, combined with those of any batches that it absorbed."""
-        return self._scan(self._runs(batch_id + 1)[:1])
-
     def _folder(self, run: _Run) -> str:
         return f"{self.location}/batches-{run.first}-{run.last}"
 
@@ -105,6 +105,7 @@ class BatchLog:
         return reader.parquet(*map(self._folder, runs))
 
     def _commit(self, rows: DataFrame, run: _Run) -> None:
-        rows.write.parquet(self._folder(run), mode="overwrite")
+        rows, options = (in_key_buckets(rows, self.key), SMALL_PAGES) if self.key else (rows, {})
+        rows.write.options(**options).parquet(self._folder(run), mode="overwrite")
         files.write_text(self.spark, f"{self._folder(run)}/{_COMMITTED}", "")
         self._schema = rows.schema

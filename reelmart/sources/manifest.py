@@ -44,7 +44,7 @@ class Manifest:
         return record["run_id"]
 
     @contextmanager
-    def writing(self, inputs: list[str]) -> Iterator[dict]:
+    def writing(self, inputs: list) -> Iterator[dict]:
         """Bracket a run. It adds its ``outputs`` and ``row_counts`` to the record that it is given."""
         files.write_text(self.spark, self._path, "{}")
         record = {"run_id": uuid.uuid4().hex, "inputs": inputs}

@@ -21,10 +21,10 @@ def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
     return rows.observe(observation, F.expr("count(*) AS rows")), observation
 
 
-def write_table(rows: DataFrame, location: str, name: str) -> int:
+def write_table(rows: DataFrame, location: str, name: str, **options) -> int:
     """Store rows as the table ``name``, in place of an earlier one, and return their number."""
     rows, observation = counted(rows)
-    rows.write.parquet(output_folder(rows.sparkSession, location, name), mode="overwrite")
+    rows.write.options(**options).parquet(output_folder(rows.sparkSession, location, name), mode="overwrite")
     return observation.get["rows"]
 
 
@@ -34,9 +34,9 @@ def read_table(spark: SparkSession, location: str, name: str, schema: StructType
     return reader.parquet(f"{location}/{name}")
 
 
-def store(rows: DataFrame, location: str, name: str) -> DataFrame:
+def store(rows: DataFrame, location: str, name: str, **options) -> DataFrame:
     """Store rows as the table ``name`` and return the stored copy."""
-    write_table(rows, location, name)
+    write_table(rows, location, name, **options)
     return read_table(rows.sparkSession, location, name, rows.schema)
 
 

@@ -5,8 +5,9 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from reelmart.cleaning.catalog import MATCH_KEY
+from reelmart.sources.keyed import staged_by_key
 from reelmart.sources.raw import CATALOG_UPDATES, CREDITS, MOVIE_UPDATES, RawSource
-from reelmart.sources.scratch import checkpoint
 from reelmart.streaming.cast import CastIngest
 from reelmart.streaming.catalog import CatalogLinker, DailyMatchRate
 from reelmart.streaming.yearly_profit import YearlyProfit
@@ -14,10 +15,10 @@ from reelmart.warehouse.derived import DerivedWarehouse
 
 # Each stream's input, and how to set its job up from a warehouse and a location for its tables.
 STREAMS = {
-    "cast": (CREDITS, lambda known, at: CastIngest(at, checkpoint(known.movies.select("movie_id")))),
+    "cast": (CREDITS, lambda known, at: CastIngest(at, staged_by_key(known.movies.select("movie_id"), ["movie_id"]))),
     "yearly-profit": (MOVIE_UPDATES, lambda known, at: YearlyProfit(known.spark, at).seed(known.movies)),
-    "link-catalog": (CATALOG_UPDATES, lambda known, at: CatalogLinker(at, checkpoint(known.match_index))),
-    "daily-match-rate": (CATALOG_UPDATES, lambda known, at: DailyMatchRate(at, checkpoint(known.match_index))),
+    "link-catalog": (CATALOG_UPDATES, lambda known, at: CatalogLinker(at, _staged_index(known))),
+    "daily-match-rate": (CATALOG_UPDATES, lambda known, at: DailyMatchRate(at, _staged_index(known))),
 }
 
 
@@ -66,3 +67,7 @@ def run_stream(
     job = make_job(DerivedWarehouse.at(spark, raw_location), state_location)
     start(read_arrivals(spark, inbox_location, source), job, interval).awaitTermination()
     return job.read()
+
+
+def _staged_index(warehouse: DerivedWarehouse) -> DataFrame:
+    return staged_by_key(warehouse.match_index, MATCH_KEY)

@@ -8,6 +8,7 @@ from reelmart.changes.table import ChangingTable, as_changes
 from reelmart.functions.arithmetic import rounded_ratio
 from reelmart.reports.measures import BUDGETED, FIRST_TREND_YEAR, YEAR
 from reelmart.sources.batch_log import BatchLog
+from reelmart.sources.scratch import checkpoint
 
 _MEASURES = {"profit": "bigint", "roi_clean": "decimal(26,6)", "vote_average": "decimal(22,2)"}
 _MOVIE_COLUMNS = ["movie_id", "release_year", "budget", *_MEASURES]
@@ -33,9 +34,10 @@ class YearlyProfit:
         """Apply a batch of the movie feed."""
         if not self._years.next_batch_id():
             raise RuntimeError(f"Seed {self.location} with the movie facts first")
-        self._movies.merge(as_changes(fact_records(batch, roi_cap=None), "movie_id", _MOVIE_COLUMNS), batch_id)
+        changes = checkpoint(as_changes(fact_records(batch, roi_cap=None), "movie_id", _MOVIE_COLUMNS))
+        self._movies.merge(changes, batch_id)
         # Both states are read by batch number, so a replay after a crash finds the same difference.
-        old, new = self._movies.before_and_after(batch_id)
+        old, new = self._movies.before_and_after(changes, batch_id)
         # The seed is the yearly table's batch 0.
         self._years.append(_contributions(old, -1).union(_contributions(new, 1)), batch_id + 1, whole=True)
 

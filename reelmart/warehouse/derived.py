@@ -1,6 +1,5 @@
 """The warehouse derived straight from raw inputs, without writing extracts first."""
 
-from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +9,6 @@ from reelmart.cleaning import catalog
 from reelmart.cleaning.clean_data import CleanData
 from reelmart.cleaning.nested import DIRECTOR, PRODUCER, SOURCE_ORDER, named_collections, with_job
 from reelmart.operators.keys import enforce_foreign_key, enforce_primary_key, lookup, only_keys_of
-from reelmart.session import side_by_side
-from reelmart.sources.tables import write_table
 from reelmart.warehouse import schema
 from reelmart.warehouse.rules import conform_schema, drop_denied_ids, is_denied, to_movie_facts, to_title_facts
 from reelmart.warehouse.schema import Table
@@ -40,6 +37,12 @@ def link_batch(titles: DataFrame, match_index: DataFrame) -> DataFrame:
     return lookup(titles, only_keys_of(match_index, titles, catalog.MATCH_KEY), catalog.MATCH_KEY, "left")
 
 
+def match_index_of(candidates: DataFrame) -> DataFrame:
+    """The earliest candidate of each match key. A key whose earliest movie is denied links to none."""
+    earliest = catalog.earliest_candidates(candidates)
+    return earliest.withColumn("movie_id", F.expr(f"CASE WHEN NOT {is_denied()} THEN movie_id END"))
+
+
 class DerivedWarehouse(Warehouse):
     """The same rows as a loaded warehouse, for a question that needs only a few of its tables.
 
@@ -91,14 +94,8 @@ class DerivedWarehouse(Warehouse):
 
     @cached_property
     def match_index(self) -> DataFrame:
-        """The movie that each match key links to. A key whose earliest movie is denied links to none."""
-        earliest = catalog.earliest_candidates(self.clean.candidates)
-        return earliest.withColumn("movie_id", F.expr(f"CASE WHEN NOT {is_denied()} THEN movie_id END"))
-
-    def store(self, location: str, tables: Iterable[Table]) -> dict[str, int]:
-        """Write the given tables below a location, in place of earlier ones, and return their row counts."""
-        wanted = {table.name: table for table in tables}
-        return side_by_side(self.spark, lambda name: write_table(self.table(wanted[name]), location, name), wanted)
+        """The movie that each match key links to."""
+        return match_index_of(self.clean.candidates)
 
     @cached_property
     def _first_titles(self) -> DataFrame:

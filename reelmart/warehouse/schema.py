@@ -109,3 +109,8 @@ LOOKUP_COLUMNS = {
     "fact_movies": ("release_year", "original_language", "profit", "roi_clean"),
     "fact_streaming_movies": ("release_year", "match_status", "movie_id"),
 }
+
+
+def dimension_of(bridge: Table) -> Table:
+    """The dimension that names a bridge's second id."""
+    return TABLES[bridge.parents[bridge.key[1]]]

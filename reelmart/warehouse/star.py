@@ -1,13 +1,14 @@
 """The warehouse as reports see it, whether it is stored or derived on the fly."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.operators.keys import enforce_foreign_key, lookup
 from reelmart.session import side_by_side
-from reelmart.sources.tables import read_table
+from reelmart.sources.tables import read_table, write_table
 from reelmart.warehouse.schema import (
     CAST,
     DIM_PLATFORMS,
@@ -18,6 +19,7 @@ from reelmart.warehouse.schema import (
     PRODUCERS,
     TABLES,
     Table,
+    dimension_of,
 )
 
 
@@ -73,11 +75,20 @@ class Warehouse(ABC):
 
     def along(self, movies: DataFrame, bridge: Table, condition: str = "true") -> DataFrame:
         """Follow a bridge from rows of movies: one row per link that meets ``condition``, with its name."""
+        return self.with_name(lookup(self.links(bridge).where(condition), movies, ["movie_id"]), bridge)
+
+    def with_name(self, rows: DataFrame, bridge: Table) -> DataFrame:
+        """Add to rows that hold a bridge's second id the name by which reports group it."""
         names = self._names(bridge)
         if self.name_collation:
             _, name = names.columns
             names = names.withColumn(name, F.collate(name, self.name_collation))
-        return lookup(lookup(self.links(bridge).where(condition), movies, ["movie_id"]), names, bridge.key[1:])
+        return lookup(rows, names, bridge.key[1:])
+
+    def store(self, location: str, tables: Iterable[Table]) -> dict[str, int]:
+        """Write the given tables below a location, in place of earlier ones, and return their row counts."""
+        wanted = {table.name: table for table in tables}
+        return side_by_side(self.spark, lambda name: write_table(self.table(wanted[name]), location, name), wanted)
 
     def register_views(self) -> None:
         """Make all tables available to ``spark.sql`` as temporary views under their own names."""
@@ -85,7 +96,7 @@ class Warehouse(ABC):
             self.table(table).createOrReplaceTempView(table.name)
 
     def _names(self, bridge: Table) -> DataFrame:
-        return self.table(TABLES[bridge.parents[bridge.key[1]]])
+        return self.table(dimension_of(bridge))
 
 
 class StoredWarehouse(Warehouse):

@@ -7,7 +7,7 @@ import pytest
 
 from reelmart.plans.loading import load_directly
 from reelmart.session import build_session
-from reelmart.warehouse.star import StoredWarehouse
+from reelmart.warehouse.published import PublishedWarehouse
 from tests.odd_inputs import ODD_INPUTS
 from tests.support import write_raw
 
@@ -49,18 +49,24 @@ def odd_data(tmp_path_factory):
     return write_raw(tmp_path_factory.mktemp("odd"), **ODD_INPUTS)
 
 
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def small_data():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_data():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def sample_warehouse(spark, sample_data, tmp_path_factory):
     location = str(tmp_path_factory.mktemp("sample"))
     load_directly(spark, sample_data, location, "sample")
-    return StoredWarehouse(spark, location)
+    return PublishedWarehouse(spark, location)

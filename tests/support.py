@@ -131,3 +131,17 @@ def plan_of(result: DataFrame) -> str:
     """Run a query and return the physical plan that it ended up with."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def scanned_rows(result: DataFrame) -> int:
+    """Run a query and return how many rows its scans read from files."""
+    result.collect()
+    total, waiting = 0, [result._jdf.queryExecution().executedPlan().executedPlan()]
+    while waiting:
+        leaves = waiting.pop().collectLeaves()
+        for leaf in map(leaves.apply, range(leaves.size())):
+            if leaf.nodeName().endswith("QueryStage"):
+                waiting.append(leaf.plan())
+            elif leaf.nodeName().startswith("Scan parquet"):
+                total += leaf.metrics().apply("numOutputRows").value()
+    return total

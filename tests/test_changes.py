@@ -4,7 +4,8 @@ import pytest
 
 from reelmart.changes.catalog import CatalogTables
 from reelmart.changes.history import availability_history
-from reelmart.changes.movies import MovieFacts, MovieGenres
+from reelmart.changes.links import MovieLinks
+from reelmart.changes.movies import MovieFacts
 from reelmart.changes.table import arrival_batches
 from reelmart.definitions import definition
 from reelmart.warehouse.derived import DerivedWarehouse
@@ -29,7 +30,7 @@ def test_arrival_batches_cover_the_feed_in_order(warehouse):
     assert [row for batch in batches for row in batch] == rows_of(feed, "received_at")
 
 
-@pytest.mark.parametrize(("stored", "name"), [(MovieFacts, "upsert_fact_movies"), (MovieGenres, "upsert_movie_genres")])
+@pytest.mark.parametrize(("stored", "name"), [(MovieFacts, "upsert_fact_movies"), (MovieLinks, "upsert_movie_genres")])
 def test_movie_tables_take_batches_in_any_order_across_sessions(spark, warehouse, odd_data, tmp_path, stored, name):
     stored.create(warehouse, str(tmp_path))
     initial_files = {path: path.stat().st_mtime_ns for path in tmp_path.glob("*/initial/part-*")}

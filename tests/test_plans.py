@@ -4,24 +4,29 @@ import csv
 import json
 import os
 import shutil
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
 
 from reelmart import cli
+from reelmart.cleaning import extracts
 from reelmart.definitions import definition
-from reelmart.plans import loading, preprocessing, queries, reporting
-from reelmart.plans.manifest import UnfinishedStageError
+from reelmart.plans import incremental, loading, preprocessing, queries, reporting
+from reelmart.quality.quarantine import read_quarantine
 from reelmart.reports.platforms import platform_overlap
 from reelmart.session import side_by_side
 from reelmart.sources import raw
+from reelmart.sources.manifest import UnfinishedStageError
+from reelmart.sources.tables import write_table
 from reelmart.warehouse.derived import DerivedWarehouse
+from reelmart.warehouse.published import PublishedWarehouse
 from reelmart.warehouse.schema import TABLES
-from reelmart.warehouse.star import StoredWarehouse
 from tests.odd_inputs import ODD_INPUTS
 from tests.support import SOURCES, assert_matches_sql, rows_of, write_raw
 
 STAGES = ["preprocess_movies", "preprocess_catalog", "load_warehouse", "run_business_reports"]
+EVERY_OPTION = {"cluster": True, "quarantine": True, "updatable": True}
 
 
 def _write_csv(folder, source, records):
@@ -32,7 +37,7 @@ def _write_csv(folder, source, records):
 
 
 def _run_ids(folder):
-    return {path.stem[1:]: json.loads(path.read_text()).get("run_id") for path in folder.glob("*/_*.json")}
+    return {path.stem[1:]: json.loads(path.read_text()).get("run_id") for path in sorted(folder.rglob("_*.json"))}
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +49,7 @@ def run(spark, tmp_path_factory):
     results = [
         preprocessing.preprocess_movies(spark, str(files), f"{out}/clean"),
         preprocessing.preprocess_catalog(spark, str(files), f"{out}/clean"),
-        loading.load_warehouse(spark, f"{out}/clean", f"{out}/warehouse", "odd_rows", cluster=True),
+        loading.load_warehouse(spark, f"{out}/clean", f"{out}/warehouse", "odd_rows", **EVERY_OPTION),
         reporting.run_business_reports(spark, f"{out}/warehouse", f"{out}/reports"),
     ]
     # The same rows as tables, for the definitions to read. In a CSV file an empty title is a missing one.
@@ -83,7 +88,7 @@ def test_published_tables_equal_the_derived_ones(spark, run):
 
 
 def test_a_relative_location_is_published_in_full(spark, run):
-    loading.publish_warehouse(StoredWarehouse(spark, os.path.relpath(run.out / "warehouse")), "relative")
+    PublishedWarehouse(spark, os.path.relpath(run.out / "warehouse")).register("relative")
     assert spark.table("relative.dim_platforms").count() == 4
 
 
@@ -91,7 +96,7 @@ def test_publishing_never_drops_a_table_that_owns_its_files(spark, run):
     spark.sql("CREATE DATABASE occupied")
     spark.range(3).write.saveAsTable("occupied.dim_people")
     with pytest.raises(FileExistsError):
-        loading.publish_warehouse(StoredWarehouse(spark, str(run.out / "warehouse")), "occupied")
+        PublishedWarehouse(spark, str(run.out / "warehouse")).register("occupied")
     assert spark.table("occupied.dim_people").count() == 3
 
 
@@ -111,10 +116,11 @@ def test_a_refresh_skips_finished_stages(spark, run, out):
 
 
 @pytest.mark.usefixtures("one_report")
-def test_a_refresh_resumes_at_the_stage_that_was_cut_short(spark, run, out, monkeypatch):
+def test_a_refresh_resumes_at_the_stage_that_was_cut_short(spark, run, tmp_path, monkeypatch):
     def fail(*_):
         raise OSError("made-up failure")
 
+    out = shutil.copytree(run.out, tmp_path / "out", ignore=shutil.ignore_patterns("*.crc", "warehouse"))
     with monkeypatch.context() as broken, pytest.raises(OSError, match="made-up"):
         broken.setattr(loading, "write_table", fail)
         loading.load_warehouse(spark, f"{out}/clean", f"{out}/warehouse")
@@ -126,6 +132,67 @@ def test_a_refresh_resumes_at_the_stage_that_was_cut_short(spark, run, out, monk
     assert [_run_ids(out)[stage] == _run_ids(run.out)[stage] for stage in STAGES] == [True, True, False, False]
 
 
+@pytest.mark.parametrize(
+    ("damage", "error"),
+    [
+        (lambda rows: rows.where("raise_error('made-up failure') IS NULL"), "made-up failure"),
+        (lambda rows: rows.union(rows.sparkSession.sql("VALUES (NULL, NULL)")), "dim_genres: null key"),
+    ],
+)
+def test_a_reload_that_fails_or_is_invalid_leaves_the_published_tables(spark, out, monkeypatch, damage, error):
+    def write_damaged(rows, location, name):
+        return write_table(damage(rows) if name == "dim_genres" else rows, location, name)
+
+    published = PublishedWarehouse(spark, f"{out}/warehouse")
+    published.register("reloaded")
+    monkeypatch.setattr(loading, "write_table", write_damaged)
+    with pytest.raises(Exception, match=error):
+        loading.load_warehouse(spark, f"{out}/clean", f"{out}/warehouse", "reloaded")
+    assert PublishedWarehouse(spark, f"{out}/warehouse").record == published.record
+    assert [spark.table(f"reloaded.{name}").count() for name in ("dim_genres", "fact_movies")] == [4, 17]
+
+
+def test_the_load_refuses_extracts_whose_rewriting_failed(spark, run, out, monkeypatch):
+    def fail(*_):
+        raise OSError("made-up failure")
+
+    with monkeypatch.context() as broken, pytest.raises(OSError, match="made-up"):
+        broken.setattr(extracts, "export_csv", fail)
+        queries.preprocess_catalog(spark, run.tables, str(out))
+    with pytest.raises(UnfinishedStageError):
+        loading.load_warehouse(spark, f"{out}/clean", f"{out}/warehouse")
+
+
+def test_the_load_refuses_an_extract_that_has_lost_rows(spark, out):
+    for part in out.glob("clean/bridge_movie_platforms.csv/part-*"):
+        part.write_text(part.read_text().splitlines(keepends=True)[0])
+    with pytest.raises(UnfinishedStageError, match="bridge_movie_platforms holds 0 rows"):
+        loading.load_warehouse(spark, f"{out}/clean", f"{out}/warehouse")
+
+
+def test_rejected_rows_add_up_to_the_accounts_and_keep_their_values(spark, run):
+    rejected = read_quarantine(PublishedWarehouse(spark, f"{run.out}/warehouse"))
+    accounts = {name: counts for name, *counts in rows_of(run.results["load_warehouse"])}
+    reasons = ("null_key", "repeated_key", "denied", "orphan")
+    expected = {(name, why): counts[1 + n] for name, counts in accounts.items() for n, why in enumerate(reasons)}
+    assert Counter(rows_of(rejected, "table_name", "reason")) == Counter(expected)
+    assert accounts["fact_movies"] == [18, 0, 0, 1, 0, 17]
+    assert accounts["fact_streaming_movies"] == [13, 1, 4, 0, 0, 8]
+    assert accounts["bridge_movie_cast"] == [46, 1, 1, 0, 1, 43]
+    assert rows_of(rejected.where("table_name = 'bridge_movie_cast'").drop("table_name", "record")) == [
+        ("null_key", 1, None, None, "Lead", 0),
+        ("orphan", 82663, None, 24, "Lead", 0),
+        ("repeated_key", 1, None, 20, "Lead", 1),
+    ]
+    ((record,),) = rows_of(rejected.where("table_name = 'dim_genres' AND dimension_id = 4"), "record")
+    assert json.loads(record) == {"genre_id": 4, "genre_name": "Later"}
+
+
+def test_a_warehouse_loaded_from_extracts_takes_the_feeds(spark, run, out):
+    moved = incremental.refresh_incremental(spark, run.tables, f"{out}/warehouse", "changed", batches=1)
+    assert_matches_sql(moved.toArrow(), definition("refresh_incremental"), run.tables)
+
+
 def test_a_changed_raw_file_changes_the_fingerprint(spark, tmp_path):
     fingerprints = []
     for records in (ODD_INPUTS["catalog"], ODD_INPUTS["catalog"][1:]):
@@ -151,6 +218,23 @@ def test_the_command_line_runs_named_reports(run, tmp_path, capsys):
         cli.main([*arguments, "no_such_report"])
 
 
+def test_the_command_line_follows_named_franchises_and_actors(spark, run, tmp_path, caplog):
+    names = ["--franchises", "Saga", "saga", "Saga", "--actors", "Same", "O'Neil, Jr."]
+    cli.main(["watchlist", "--warehouse", f"{run.out}/warehouse", "--report", str(tmp_path), *names])
+    followed = {"franchise_running_profit": "collection_name = 'Saga'", "actor_rolling_rating": "actor = 'Same'"}
+    for report, chosen in followed.items():
+        everything = spark.read.parquet(f"{run.out}/reports/{report}")
+        assert rows_of(spark.read.parquet(f"{tmp_path}/{report}")) == rows_of(everything.where(chosen)) != []
+    assert sorted(message.rpartition(" for ")[2] for message in caplog.messages) == ['"O\'Neil, Jr."', "'saga'"]
+
+
+def test_the_command_line_audits_a_warehouse(spark, run, tmp_path):
+    cli.main(["audit", "--warehouse", f"{run.out}/warehouse", "--report", str(tmp_path)])
+    summary = spark.read.parquet(f"{tmp_path}/audit_summary")
+    titles = summary.where("table_name = 'fact_movies' AND column_name = 'title'")
+    assert rows_of(titles, "rule", "checked_rows", "offending_rows") == [("missing", 17, 2), ("too_long", 17, 0)]
+
+
 def test_the_command_line_saves_a_single_query(spark, odd_data, tmp_path):
     cli.main(["query", "platform_overlap", "--raw", odd_data, "--report", str(tmp_path)])
     saved = spark.read.parquet(str(tmp_path / "platform_overlap"))

@@ -1,10 +1,11 @@
 """The quality reports that no SQL definition covers."""
 
 import unicodedata
+from decimal import Decimal
 
 import pytest
 
-from reelmart.quality import cells, integrity, linking, people
+from reelmart.quality import cells, integrity, limits, linking, people, queries
 from reelmart.sources.tables import literal_table
 from reelmart.warehouse.derived import DerivedWarehouse
 from reelmart.warehouse.schema import DIM_PEOPLE, FACT_STREAMING
@@ -77,9 +78,52 @@ def test_broken_keys_are_counted_by_table_and_rule(spark):
         ("fact_streaming_movies", "not in fact_movies", 1),
     ]
     with pytest.raises(integrity.IntegrityError, match="fact_movies: repeated key"):
-        integrity.require_valid_keys(warehouse)
+        integrity.validated_totals(warehouse)
 
 
 def test_table_shapes(spark):
     tables = {"some": spark.range(3).selectExpr("id", "id AS copy"), "none": spark.range(0)}
     assert rows_of(cells.table_shapes(tables)) == [("none", 0, 1), ("some", 3, 2)]
+
+
+def test_inputs_are_measured_before_their_unneeded_columns_go(spark, small_data):
+    widths = dict(rows_of(queries.table_shapes(spark, small_data), "table_name", "column_count"))
+    assert [widths[name] for name in ("movies_read", "credits_read", "catalog_read")] == [18, 3, 10]
+    assert widths["movies_with_id"] == 15
+
+
+def test_a_conflict_in_any_column_is_reported_but_another_spelling_of_a_number_is_not(spark, tmp_path):
+    movies = [{"id": 1, "genres": [{"id": 5}]}, {"id": "1.0", "genres": []}, {"id": 2, "budget": 1000}]
+    movies += [{"id": 2, "budget": "1e3"}, {"id": 3, "poster_path": "/a"}, {"id": 3, "production_companies": []}]
+    conflicts = queries.conflicting_movie_records(spark, write_raw(tmp_path, movies=movies))
+    assert rows_of(conflicts) == [(1, 2, 0, "genres"), (3, 2, 4, "poster_path|production_companies")]
+
+
+def test_an_id_beyond_64_bits_is_malformed(spark, tmp_path):
+    records = [{"id": 2**63 - 1}, {"id": 2**63}, {"id": ""}]
+    counts = queries.raw_cell_quality(spark, write_raw(tmp_path, movies=records, credits=records))
+    assert rows_of(counts.where("column_name = 'id'").drop("table_name")) == [("id", 1, 1, 1)] * 2
+
+
+def test_the_audit_lets_limits_and_nulls_pass_and_lists_every_other_cell(spark):
+    warehouse = GivenWarehouse(
+        spark,
+        fact_movies=[
+            {"movie_id": 1, "title": "é" * 255, "overview": "a" * 65_535, "budget": 0, "vote_average": Decimal(10)},
+            {"movie_id": 2, "title": "é" * 256, "overview": "é" * 32_768, "budget": -1, "vote_average": Decimal(11)},
+        ],
+        fact_streaming_movies=[{"streaming_id": n, "title": "t", "on_hulu": n, "platform_count": 1} for n in (1, 2)],
+        bridge_movie_platforms=[{"streaming_id": 1, "platform_id": 2}],
+        dim_people=[{"person_id": 7}],
+        bridge_movie_cast=[{"movie_id": 1, "person_id": 7, "character_name": " " * 501}, {"movie_id": 2}],
+    )
+    assert rows_of(limits.offending_cells(warehouse)) == [
+        ("bridge_movie_cast", 1, 7, "character_name", "too_long", 501),
+        ("dim_people", 7, None, "person_name", "missing", None),
+        ("fact_movies", 2, None, "budget", "out_of_range", -1),
+        ("fact_movies", 2, None, "overview", "too_long", 65_536),
+        ("fact_movies", 2, None, "title", "too_long", 256),
+        ("fact_movies", 2, None, "vote_average", "out_of_range", 11),
+        ("fact_streaming_movies", 2, None, "on_hulu", "out_of_range", 2),
+        ("fact_streaming_movies", 2, None, "platform_count", "inconsistent", 1),
+    ]

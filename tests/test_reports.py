@@ -150,3 +150,10 @@ def test_a_derived_report_scans_only_the_columns_it_needs(spark, small_data, spa
     with spark_settings({"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(profitability.yoy_profit_growth(DerivedWarehouse.at(spark, small_data)))
     assert "struct<row_no:bigint,id:string,budget:string,revenue:string,release_date:string>" in plan
+
+
+def test_a_derived_report_reads_only_its_part_of_the_decoded_credits(spark, small_data, spark_settings):
+    with spark_settings({"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(people.top_directors_by_genre(DerivedWarehouse.at(spark, small_data)))
+    scans = [line for line in plan.splitlines() if "EqualTo(job,Director)" in line]
+    assert scans and all("struct<movie_id:bigint,job:string,person_id:bigint>" in scan for scan in scans)

@@ -6,13 +6,15 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from reelmart.changes.table import VERSION, ChangingTable, as_changes
+from reelmart.reports.profitability import yearly_profit_trend
 from reelmart.sources.raw import CATALOG_UPDATES, CREDITS, MOVIE_UPDATES
 from reelmart.sources.tables import literal_table
 from reelmart.streaming.cast import CastIngest
 from reelmart.streaming.catalog import CatalogLinker, DailyMatchRate
 from reelmart.streaming.runner import catch_up, read_arrivals, run_stream
 from reelmart.streaming.yearly_profit import YearlyProfit
-from tests.support import GivenWarehouse, at, rows_of, write_records
+from tests.support import GivenWarehouse, at, rows_of, scanned_rows, write_records
 
 
 class CrashesAfterWriting:
@@ -76,6 +78,34 @@ def test_changed_movies_leave_nothing_behind_in_the_trend(spark, deliver):
     assert rows_of(trend) == [(1991, 1, None, None, 5), (1996, 1, 35, 4.5, None)]
 
 
+def test_many_batches_with_a_restart_equal_the_batch_report(spark, tmp_path):
+    final = {n: {"movie_id": n, "release_year": 1990, "budget": 10, "profit": n} for n in range(5)}
+    initial = GivenWarehouse(spark, fact_movies=list(final.values()))
+    job = YearlyProfit(spark, str(tmp_path / "job")).seed(initial.movies)
+    for n in range(18):
+        year = 2000 + n % 4
+        record = {"update_id": n, "changed_at": at(n + 1), "id": n % 7, "release_date": f"{year}-01-01", "budget": 10}
+        write_records(tmp_path / "inbox" / f"{n}.parquet", MOVIE_UPDATES, [record | {"revenue": 10 * n}])
+        final[n % 7] = {"release_year": year, "budget": 10, "profit": 10 * n - 10, "roi_clean": Decimal(n)}
+        if n in (9, 17):
+            stream = read_arrivals(spark, str(tmp_path / "inbox"), MOVIE_UPDATES, files_per_batch=1)
+            trend = catch_up(stream, YearlyProfit(spark, job.location))
+    assert rows_of(trend) == rows_of(yearly_profit_trend(GivenWarehouse(spark, fact_movies=list(final.values()))))
+
+
+def test_a_one_row_batch_reads_a_small_part_of_the_stored_state(spark, tmp_path):
+    def changes(ids, number):
+        records = ids.selectExpr("id", f"{number} AS n", "timestamp(0) AS changed_at", f"{number}L AS update_id")
+        return as_changes(records, "id", ["n"], VERSION, "false")
+
+    table = ChangingTable(spark, str(tmp_path), "id")
+    table.create(spark.range(300_000, numPartitions=2).selectExpr("id", "0 AS n"))
+    table.merge(changes(spark.range(100_000, numPartitions=1), 1), 0)
+    before, after = table.before_and_after(changes(spark.range(7, 8), 2), 1)
+    assert (rows_of(before, "n"), rows_of(after, "n")) == ([(1,)], [(2,)])
+    assert 0 < scanned_rows(before) < 10_000
+
+
 _MATCHED = {"update_id": 5, "changed_at": at(1, 23), "id": 1, "title": " UP", "release_year": 2009, "netflix": 1}
 _LATE = {"update_id": 2, "changed_at": at(1), "received_at": at(2, 0, 1), "id": 1, "age": "7+", "netflix": 1, "hulu": 1}
 _IGNORED = [{"update_id": 6, "changed_at": at(2), "id": 1, "is_deleted": True}, {"update_id": 7, "changed_at": at(2)}]
