@@ -195,7 +195,8 @@ class _Site(random.Random):
         column = self.article()
         if self.chance(0.9):
             column = self.box("content", column, self.choice(("article", "article", "article", "main")))
-        column = self.some(self.menu, rate=self.busyness / 2) + column + self.some(self.related, self.comments, self.form)
+        column = self.some(self.menu, rate=self.busyness / 2) + column
+        column += self.some(self.related, self.comments, self.form)
         column = self.box("content", column, "main") if self.chance(0.35) else self.wrapped(column)
         columns = [column, self.some(self.sidebar), self.some(self.sidebar, rate=self.busyness / 2)]
         self.shuffle(columns)

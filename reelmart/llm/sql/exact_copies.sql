@@ -5,7 +5,8 @@ SELECT
     doc_id = max(doc_id) OVER same_text AS kept,
     sha256(normalised) AS text_sha256
 FROM (
-    SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS normalised
+    SELECT doc_id,
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS normalised
     FROM documents
 )
 WINDOW same_text AS (PARTITION BY normalised)

@@ -163,5 +163,5 @@ def _telling_subwords(sample: DataFrame) -> DataFrame:
         counts.where(f"holders > 1 AND toxic > {expected['toxic']}")
         .withColumn("evidence", F.expr(evidence))
         .where(f"evidence > {_SIGNIFICANT}")
-        .selectExpr("bucket", "evidence", f"sqrt(evidence - {_SIGNIFICANT}D) * pow({lift}, 2) AS pace")
+        .selectExpr("bucket", "evidence", f"sqrt(evidence - {_SIGNIFICANT}D) * {lift} AS pace")
     )

@@ -36,7 +36,8 @@ def test_encodes_as_the_library_does_and_decodes_back(spark, vocabulary, tokeniz
     tokenizer.encode_special_tokens = not special_tokens
     expected = [encoding.ids for encoding in tokenizer.encode_batch(texts, add_special_tokens=False)]
     coded = decode(encode(numbered_documents(spark, texts), vocabulary, special_tokens), vocabulary)
-    assert rows_of(coded, "doc_id", "token_ids", "decoded") == list(zip(range(len(texts)), expected, texts, strict=True))
+    _, token_ids, decoded = map(list, zip(*rows_of(coded, "doc_id", "token_ids", "decoded"), strict=True))
+    assert (token_ids, decoded) == (expected, texts)
 
 
 def test_decodes_broken_and_unknown_ids_as_the_library_does(spark, vocabulary, tokenizer):

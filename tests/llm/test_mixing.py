@@ -22,7 +22,7 @@ def _reshared(sizes, weights, budget, max_epochs):
     full = {}
     while True:
         rest = {source: weight for source, weight in weights.items() if source not in full}
-        shares = {source: (budget - sum(full.values())) * weight / sum(rest.values()) for source, weight in rest.items()}
+        shares = {source: (budget - sum(full.values())) * rest[source] / sum(rest.values()) for source in rest}
         over = {source: max_epochs * sizes[source] for source in rest if shares[source] > max_epochs * sizes[source]}
         if not over:
             return full | shares
@@ -47,7 +47,7 @@ def test_seats_go_to_the_highest_quotient_one_by_one(spark):
     parties = [(0, 53.0, 100), (1, 24.0, 100), (2, 23.0, 3), (3, 24.0, 100), (4, 0.0, 100)]
     won, expected = Counter(), Counter()
     for seat in range(45):
-        claims = [(-Fraction(votes) / (2 * won[party] + 1), party) for party, votes, most in parties if won[party] < most]
+        claims = [(-Fraction(votes) / (2 * won[n] + 1), n) for n, votes, most in parties if won[n] < most]
         won[min(claims)[1]] += 1
         expected[seat // 7, min(claims)[1]] += 1
     quotas = apportion(literal_table(spark, parties, "source_no bigint, target double, seats bigint"), 45, 7)
@@ -62,7 +62,8 @@ def test_sources_get_their_reshared_targets(mix):
     rows = rows_of(words_taken(mix))
     assert [row[0] for row in rows] == list(range(len(ROWS)))
     for number, source, size, source_size, target, words in rows:
-        assert (size, source_size, target) == (len(ROWS[number][2].split()), sizes[source], pytest.approx(targets[source]))
+        assert (size, source_size) == (len(ROWS[number][2].split()), sizes[source])
+        assert target == pytest.approx(targets[source])
         assert (size if target > source_size + 32 else 0) <= words <= 2 * size
         taken[source] += words
     assert taken == pytest.approx(targets, abs=16, rel=0.01)

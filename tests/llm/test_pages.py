@@ -19,10 +19,11 @@ from tests.support import rows_of
 
 # These pages, with their reader comments, are made up for the test.
 TITLE = "Harbour bridge reopens after repairs"
-FIRST = "The old harbour bridge carried traffic again on Monday, eleven months after engineers found cracks in two piers."
+FIRST = "The harbour bridge carried traffic again on Monday, eleven months after engineers found cracks in two piers."
 SECOND = "Buses return to their usual routes next week. The council expects the final bill to stay within its budget."
 THIRD = "Cyclists get a lane of their own, and the footpath on the seaward side is now twice as wide as it was before."
 OPINION = "I have crossed that bridge every day for thirty years, and nobody ever asked the people who live here. " * 2
+SIGNED_OPINION = f"<div><div><a href=/u>reader</a> today</div><p>{OPINION}</p></div>"
 STORY = f"<h1>{TITLE}</h1><p>{FIRST}</p><p>{SECOND}</p><p>{THIRD}</p>"
 LINKS = "<ul><li><a href=/>Home</a><li><a href=/news>News</a><li><a href=/sport>Sport</a></ul>"
 LAYOUTS = {
@@ -42,7 +43,7 @@ LAYOUTS = {
         </div><div class=commentList><div class=comment><b>reader</b><p>{OPINION}</p></div></div></div>
         <div class=sidebar><p>{OPINION}</p></div><div id=footer>All rights reserved.</div></div>""",
     "nameless boxes": f"""<div class=a1>{LINKS}</div><div class=b2><div class=c3>{STORY}</div>
-        <div class=d4><h3>Readers say</h3>{f"<div><div><a href=/u>reader</a> today</div><p>{OPINION}</p></div>" * 3}</div>
+        <div class=d4><h3>Readers say</h3>{SIGNED_OPINION * 3}</div>
         </div><div class=e5>All rights reserved. <a href=/terms>Terms</a></div>""",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td><a href=/>Advertise with us</a></table><div>{LINKS}</div>",
 }
@@ -87,10 +88,11 @@ def test_any_markup_gives_a_tree_whose_leaves_hold_the_text(pages):
 def test_the_decoder_finds_the_best_consistent_choice():
     forest = parse_pages(["<div><p>a</p><div><p>b</p><p>c</p></div></div><ul><li>d<li>e</ul>"])
     nodes = range(len(forest.parent))
+    children = [[child for child in nodes[1:] if forest.parent[child] == node] for node in nodes]
     choices = [
         choice
         for choice in itertools.product((False, True), repeat=len(nodes))
-        if all(forest.texts[n] or choice[n] == any(choice[c] for c in nodes[1:] if forest.parent[c] == n) for n in nodes)
+        if all(forest.texts[node] or choice[node] == any(choice[child] for child in children[node]) for node in nodes)
     ]
     for odds in np.random.default_rng(0).normal(size=(200, len(nodes))):
         assert tuple(decode_tree(forest, odds)) == max(choices, key=odds.dot)
@@ -118,7 +120,8 @@ def test_odd_rows(spark, model):
     paragraphs = [f"{FIRST} {number}" for number in range(6_000)]
     long_page = f"<nav>{LINKS}</nav><article><h1>{TITLE}</h1><p>{'<p>'.join(paragraphs)}</article>"
     rows = [(None, None), ("a", ""), ("b", f"<p>{FIRST}"), ("b", f"<p>{FIRST}"), ("c", long_page)]
-    rows += [("d", "<div>" * 5_000 + FIRST), ("e", "<script>x</script>"), ("f", f"<nav>{LINKS}</nav><footer>x</footer>")]
+    rows += [("d", "<div>" * 5_000 + FIRST), ("e", "<script>x</script>")]
+    rows += [("f", f"<nav>{LINKS}</nav><footer>x</footer>")]
     texts = ["", "", FIRST, FIRST, "\n\n".join([TITLE, *paragraphs]), FIRST, "", ""]
     assert [text for _, text in _extracted(spark, model, rows)] == texts
     assert _extracted(spark, model, []) == []

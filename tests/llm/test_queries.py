@@ -103,7 +103,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample_data, texts):
     assert rows_of(tokens, "doc_id", "round_trips") == [(doc_id, True) for doc_id, _ in mixed]
 
 
-@pytest.mark.parametrize(("texts", "survivors"), [([], set()), ([None, "", "one two", "one two", "three four"], {2, 4})])
+@pytest.mark.parametrize(("texts", "survivors"), [([], set()), ([None, "", "a b", "a b", "c d"], {2, 4})])
 def test_the_pipeline_on_empty_and_odd_tables(spark, sample_data, tmp_path, texts, survivors):
     records = {"documents": [{"doc_id": n, "text": text} for n, text in enumerate(texts)] * 2, "labels": []}
     for name, rows in records.items():

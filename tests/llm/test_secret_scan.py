@@ -43,8 +43,8 @@ def test_worked_examples(spark):
 
 def test_the_prefilter_loses_nothing(spark):
     draw = random.Random(0)
-    pieces = [*"PassWord passwd secret secretoken token api_key APIKEY AKIA akia é \U0001f600 = : ' \"".split(), " ", "\n"]
-    pieces += ["=", "0123456789ab", "deadbeef", "ABCDEFGH23", "x/y+"]
+    pieces = "PassWord passwd secret secretoken token api_key APIKEY AKIA akia é \U0001f600 = : ' \"".split()
+    pieces += [" ", "\n", "=", "0123456789ab", "deadbeef", "ABCDEFGH23", "x/y+"]
     texts = ["".join(draw.choices(pieces, k=draw.randint(0, 80))) for _ in range(3_000)]
     expected = list(map(_without_prefilter, texts))
     assert {kind for spans in expected for kind, _, _ in spans} == {"assign", "access", "hex"}
