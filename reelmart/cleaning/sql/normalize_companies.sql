@@ -1,2 +1,2 @@
 SELECT DISTINCT movie_id, id AS company_id, name AS company_name
-FROM nested_elements WHERE column_name = 'production_companies'
+FROM nested_elements WHERE origin = 'movies' AND column_name = 'production_companies'

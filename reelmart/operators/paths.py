@@ -1,8 +1,8 @@
 """Shortest paths from one node of an undirected graph with positive whole lengths.
 
-A search spreads one edge per pass, so a long thin chain would cost a pass per link. Chains and
-dead ends are therefore contracted first, which takes logarithmically many passes. The search
-crosses what is left, and the contracted nodes then read their distances off their neighbours.
+A search spreads only two edges per pass, so a long thin chain would take very many. Leaves are
+therefore set aside and chains contracted first, which takes logarithmically many passes. The search
+crosses what is left, and the other nodes then read their distances off their neighbours.
 """
 
 from itertools import count
@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.keys import lookup, only_keys_of
+from reelmart.operators.keys import lookup, orphans
 from reelmart.sources.scratch import stage
 from reelmart.sources.tables import union_all
 
@@ -23,20 +23,34 @@ def shortest_paths(edges: DataFrame, is_source: str) -> DataFrame:
     ``is_source`` is a condition on ``node``. No two edges may join the same nodes, nor any a node with itself.
     """
     arcs = edges.selectExpr("inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))", "length")
-    junctions, _ = stage(arcs.groupBy("node").count().where(f"count > 2 OR {is_source}").select("node"))
+    ends = arcs.groupBy("node").agg(*map(F.expr, ("count(*) AS degree", "min(other) AS other", "min(length) AS length")))
+    ends, _ = stage(ends.where(f"degree = 1 OR {is_source}").drop("degree"))
+    source, leaves = ends.where(is_source).select("node"), ends.where(f"NOT ({is_source})")
+    for end in ("node", "other"):
+        arcs = orphans(arcs, leaves.selectExpr(f"node AS {end}"), end)
+    inner, _ = stage(_across_chains(stage(arcs)[0], source))
+    return inner.union(_read_off(leaves, inner))
+
+
+def _across_chains(arcs: DataFrame, source: DataFrame) -> DataFrame:
+    """(node, distance), searching only the junctions, between which each chain is one arc."""
+    junctions, _ = stage(arcs.groupBy("node").count().where("count > 2").select("node").union(source).distinct())
     for end in ("node", "other"):
         arcs = lookup(arcs, junctions.selectExpr(f"node AS {end}", f"true AS {end}_forks"), [end], "left")
     arcs, _ = stage(arcs.fillna(False, ["node_forks", "other_forks"]))
 
     walks = _walks_to_junctions(arcs.where("NOT node_forks"))
     entries = arcs.where("node_forks").selectExpr("node AS entry", "other AS node", "length AS step")
-    shortcuts = entries.join(walks, "node").where("heading != entry")
-    core = arcs.where("node_forks AND other_forks").select("node", "other", "length")
-    core, _ = stage(core.union(shortcuts.selectExpr("entry", "other", "step + length")).orderBy("node", "other"))
+    shortcuts = entries.join(walks, "node").where("heading != entry").selectExpr("entry", "other", "step + length")
+    core, _ = stage(arcs.where("node_forks AND other_forks").select("node", "other", "length").union(shortcuts))
+    found = _search(core, source)
+    return found.union(_read_off(walks, found))
 
-    found, _ = stage(_search(core, junctions.where(is_source)))
-    on_chains = lookup(walks, found.toDF("other", "distance"), ["other"])
-    return found.union(on_chains.groupBy("node").agg(F.expr("min(distance + length)")))
+
+def _read_off(routes: DataFrame, found: DataFrame) -> DataFrame:
+    """(node, distance) by the best of a node's routes (node, other, length) to nodes of known distance."""
+    through = lookup(routes, found.toDF("other", "distance"), ["other"])
+    return _least(through.selectExpr("node", "distance + length AS distance"))
 
 
 def _walks_to_junctions(arcs: DataFrame) -> DataFrame:
@@ -60,14 +74,17 @@ def _walks_to_junctions(arcs: DataFrame) -> DataFrame:
 
 def _search(arcs: DataFrame, sources: DataFrame) -> DataFrame:
     """(node, distance) by relaxation. Each pass writes only its frontier, the nodes that it brought closer."""
+
+    def onward(reached: DataFrame) -> DataFrame:
+        return _least(lookup(arcs, reached, ["node"]).selectExpr("other AS node", "distance + length AS distance"))
+
     frontier = sources.selectExpr("node", "0L AS distance")
     frontiers = [frontier]
     for step in count(1):
-        offers = lookup(arcs, frontier, ["node"]).groupBy(F.col("other").alias("node"))
-        offers = offers.agg(F.expr("min(distance + length) AS distance"))
-        known = _least(only_keys_of(union_all(frontiers), offers, ["node"])).toDF("node", "known")
-        closer = offers.join(known, "node", "left").where("known IS NULL OR distance < known")
-        frontier, progress = stage(closer.drop("known"))
+        near = onward(frontier)
+        offers = _least(near.union(onward(near)))
+        known = union_all(frontiers).toDF("known_node", "known")
+        frontier, progress = stage(offers.join(known, F.expr("node = known_node AND known <= distance"), "left_anti"))
         if not progress["rows"]:
             break
         frontiers.append(frontier)
