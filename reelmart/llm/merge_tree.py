@@ -12,6 +12,8 @@ from reelmart.llm.vocabulary import Vocabulary
 
 # Words are merged so many symbols at a time, which keeps their trees in the processor's cache.
 _SYMBOLS_AT_ONCE = 1 << 16
+# A step on arrays costs as much as one on this many single trees.
+_FEWEST_IN_STEP = 16
 
 
 def merge_words(words: pa.BinaryArray, vocabulary: Vocabulary) -> pa.ListArray:
@@ -42,7 +44,7 @@ class _Trees:
         self.width = ranks.shape[1]
         self.height = self.width.bit_length() - 1
         self.levels = np.arange(self.height + 1)
-        nodes = np.empty((len(ranks), 2 * self.width), np.int64)
+        nodes = np.zeros((len(ranks), 2 * self.width), np.int64)
         nodes[:, self.width :] = ranks << self.height | np.arange(self.width)
         for first in self.width >> self.levels[1:]:
             below = nodes[:, 2 * first : 4 * first]
@@ -62,6 +64,13 @@ class _Trees:
         values[:, 1:] = self.nodes[paths[:, :-1] ^ 1]
         self.nodes[paths] = np.minimum.accumulate(values, axis=1)
 
+    def update_one(self, nodes: memoryview, leaf: int, rank: int) -> None:
+        """Set a leaf among the nodes of a single tree, and go up only as far as anything changes."""
+        node, value = leaf + self.width, rank << self.height | leaf
+        while node and nodes[node] != value:
+            nodes[node] = value
+            node, value = node >> 1, min(value, nodes[node ^ 1])
+
 
 def _merge_rows(rows: np.ndarray, vocabulary: Vocabulary) -> None:
     """Merge each row of ids in place until no pair has a rank. A merged symbol leaves padding behind."""
@@ -71,7 +80,7 @@ def _merge_rows(rows: np.ndarray, vocabulary: Vocabulary) -> None:
     following, preceding = np.roll(cells, -1, axis=1).ravel(), np.roll(cells, 1, axis=1).ravel()
     trees = _Trees(vocabulary.ranks(symbols, symbols[following]).reshape(rows.shape))
     words = np.arange(len(rows))
-    while len(words):
+    while len(words) >= _FEWEST_IN_STEP:
         ranks, leaves = trees.least(words)
         going = np.flatnonzero(ranks < unranked)
         words = words[going]
@@ -84,3 +93,17 @@ def _merge_rows(rows: np.ndarray, vocabulary: Vocabulary) -> None:
         trees.update(words, right - origins, unranked)
         trees.update(words, left - origins, vocabulary.ranks(symbols[left], symbols[after]))
         trees.update(words, before - origins, vocabulary.ranks(symbols[before], symbols[left]))
+
+    # The last few words, such as a single enormous one, take the same steps one tree at a time.
+    symbols, following, preceding, merged = map(memoryview, (symbols, following, preceding, vocabulary.merged))
+    for origin in (words * width).tolist():
+        nodes = memoryview(trees.nodes)[2 * origin : 2 * (origin + width)]
+        while (rank := nodes[1] >> trees.height) < unranked:
+            left = origin + (nodes[1] & width - 1)
+            right, before = following[left], preceding[left]
+            after = following[right]
+            symbols[left], symbols[right] = merged[rank], vocabulary.padding
+            following[left], preceding[after] = after, left
+            trees.update_one(nodes, right - origin, unranked)
+            trees.update_one(nodes, before - origin, vocabulary.rank(symbols[before], symbols[left]))
+            trees.update_one(nodes, left - origin, vocabulary.rank(symbols[left], symbols[after]))

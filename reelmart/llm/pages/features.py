@@ -1,5 +1,7 @@
 """What the model sees of each DOM node. Nothing here depends on the language or the quality of the text."""
 
+from itertools import chain
+
 import numpy as np
 
 from reelmart.llm.pages.dom import Forest
@@ -85,14 +87,14 @@ def node_features(forest: Forest) -> np.ndarray:
         np.sign(node - core),
         _ratio(prose_before - prose_before[root], prose[root]),
     ]
-    rows = [
-        *(measure[other] for other in around for measure in subtree),
-        *siblings,
-        *placement,
-        *(forest.kind[other] == kind for other in (node, parent) for kind in KINDS.values()),
-        *(forest.cues[other] & cue > 0 for other in (node, clutter_above) for cue in CUES.values()),
-    ]
-    return np.array(rows, np.float32)
+    rows = chain(
+        (measure[other] for other in around for measure in subtree),
+        siblings,
+        placement,
+        (forest.kind[other] == kind for other in (node, parent) for kind in KINDS.values()),
+        (forest.cues[other] & cue > 0 for other in (node, clutter_above) for cue in CUES.values()),
+    )
+    return np.fromiter(rows, (np.float32, (len(node),)))
 
 
 def _ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:

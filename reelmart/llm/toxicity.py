@@ -10,6 +10,7 @@ train; the vectors of the others stay zero.
 """
 
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +31,7 @@ _LONGEST_SUBWORD = 6
 _BUCKET_BITS = 21
 _BUCKETS = 1 << _BUCKET_BITS
 _SLICE_SIZE = 1 << 18
+_WINDOW = 1 << 16
 _HASH_STEP, _HASH_MIX = np.uint32(0x01000193), np.uint32(0x9E3779B1)
 _SPACE = ord(" ")
 # What ends a word, besides control characters. Other symbols stay, since they often stand in for letters.
@@ -102,33 +104,49 @@ def _scorer(model: ToxicityModel):
     return sliced_udf(score, "double", _SLICE_SIZE)
 
 
-def _subwords(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text number and the bucket of every run of 3 to 6 characters in a word, its two ends counting as such."""
-    padded = [f" {text.lower()} " for text in texts.to_pylist()]
-    points = np.maximum(code_points("".join(padded)), _SPACE)
-    points[np.isin(points, code_points(_WORD_BREAKS))] = _SPACE
-    owner = np.repeat(np.arange(len(padded), dtype=np.int32), list(map(len, padded)))
+def _subwords(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The text number and the bucket of every run of 3 to 6 characters in a word, its two ends counting as such.
 
-    owners, buckets = [], []
-    hashes, in_word = points[:-1] * _HASH_STEP + points[1:], np.ones(len(points) - 1, bool)
-    for length in range(3, _LONGEST_SUBWORD + 1):
-        hashes = hashes[:-1] * _HASH_STEP + points[length - 1 :]
-        in_word = in_word[:-1] & (points[length - 2 : -1] != _SPACE)
-        starts = np.flatnonzero(in_word)
-        owners.append(owner[starts])
-        buckets.append(hashes[starts] * _HASH_MIX >> 32 - _BUCKET_BITS)
-    return np.concatenate(owners), np.concatenate(buckets)
+    They come a window at a time, so that even one enormous text needs little memory.
+    """
+    padded = [f" {text.lower()} " for text in texts.to_pylist()]
+    joined, bounds = "".join(padded), np.cumsum([0, *map(len, padded)])
+    for origin in range(0, len(joined) - 2, _WINDOW):
+        points = np.maximum(code_points(joined[origin : origin + _WINDOW + _LONGEST_SUBWORD]), _SPACE)
+        points[np.isin(points, code_points(_WORD_BREAKS))] = _SPACE
+        owner = np.repeat(np.arange(len(padded)), np.diff(bounds.clip(origin, origin + _WINDOW)))
+        hashes, in_word = points[:-1] * _HASH_STEP + points[1:], np.ones(len(points) - 1, bool)
+        for length in range(3, _LONGEST_SUBWORD + 1):
+            hashes = hashes[:-1] * _HASH_STEP + points[length - 1 :]
+            in_word = in_word[:-1] & (points[length - 2 : -1] != _SPACE)
+            starts = np.flatnonzero(in_word[:_WINDOW])
+            yield owner[starts], hashes[starts] * _HASH_MIX >> 32 - _BUCKET_BITS
+
+
+def _tally(parts: Iterator[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in some arrays, in order, and how often each occurs."""
+    tallies = [np.unique(part, return_counts=True) for part in chain([np.zeros(0, np.int64)], parts)]
+    values, counts = map(np.concatenate, zip(*tallies, strict=True))
+    order = np.argsort(values, kind="stable")
+    firsts = np.flatnonzero(np.diff(values[order], prepend=-1))
+    return values[order[firsts]], np.add.reduceat(counts[order], firsts)
 
 
 def _bags(texts: pa.Array, trained: np.ndarray) -> Bags:
     """The share that each trained bucket has of all n-grams of each text."""
-    owners, buckets = _subwords(texts)
     row_of = np.full(_BUCKETS, -1, np.min_scalar_type(-len(trained) - 1))
     row_of[trained] = np.arange(len(trained))
-    rows = row_of[buckets]
-    hits = np.flatnonzero(rows >= 0)
-    pairs, counts = np.unique(owners[hits].astype(np.int64) * _BUCKETS + rows[hits], return_counts=True)
-    holders, sizes = pairs // _BUCKETS, np.bincount(owners, minlength=len(texts))
+    sizes = np.zeros(len(texts), np.int64)
+
+    def hits() -> Iterator[np.ndarray]:
+        for owners, buckets in _subwords(texts):
+            sizes[:] += np.diff(np.searchsorted(owners, np.arange(len(texts) + 1)))
+            rows = row_of[buckets]
+            found = np.flatnonzero(rows >= 0)
+            yield owners[found] * _BUCKETS + rows[found]
+
+    pairs, counts = _tally(hits())
+    holders = pairs // _BUCKETS
     return Bags(np.searchsorted(holders, np.arange(len(texts) + 1)), pairs % _BUCKETS, counts / sizes[holders])
 
 
@@ -138,8 +156,7 @@ def _count_subwords(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         for label, tally in enumerate((clean, toxic)):
             for texts in slices(batch["text"].filter(pc.equal(batch["label"], label)), _SLICE_SIZE):
-                owners, buckets = _subwords(texts)
-                pairs, uses = np.unique(owners.astype(np.int64) * _BUCKETS + buckets, return_counts=True)
+                pairs, uses = _tally(owners * _BUCKETS + buckets for owners, buckets in _subwords(texts))
                 np.add.at(tally, pairs % _BUCKETS, np.minimum(uses, _USES_PER_TEXT).astype(np.int32))
                 np.add.at(holders, pairs % _BUCKETS, np.int32(label))
     seen = np.flatnonzero(clean + toxic)

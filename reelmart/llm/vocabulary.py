@@ -10,6 +10,8 @@ import pandas as pd
 import pyarrow as pa
 
 DEFAULT_FILE = "byte_bpe_50k.json"
+# An odd factor above any id keeps the keys of pairs distinct and spreads them over a hash table.
+_PAIR_FACTOR = 0x9E3779B1
 
 
 class Vocabulary(NamedTuple):
@@ -36,6 +38,11 @@ class Vocabulary(NamedTuple):
         found = self.pairs.get_indexer(_pair_keys(left, right))
         return np.where(found < 0, len(self.merged), found)
 
+    def rank(self, left: int, right: int) -> int:
+        """As ``ranks``, for a single pair."""
+        key = left * _PAIR_FACTOR + right
+        return self.pairs.get_loc(key) if key in self.pairs else len(self.merged)
+
 
 def load_vocabulary(path: str | Path | None = None) -> Vocabulary:
     """Read a byte-level BPE tokenizer file, by default ``DEFAULT_FILE`` in the folder that TOKENIZER_DIR names.
@@ -64,8 +71,7 @@ def load_vocabulary(path: str | Path | None = None) -> Vocabulary:
 
 
 def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    # An odd factor above any id keeps keys distinct and spreads them over a hash table.
-    return left.astype(np.int64) * 0x9E3779B1 + right
+    return left.astype(np.int64) * _PAIR_FACTOR + right
 
 
 def _byte_letters() -> list[str]:

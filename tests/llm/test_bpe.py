@@ -31,7 +31,7 @@ def test_encodes_as_the_library_does_and_decodes_back(spark, vocabulary, tokeniz
     pieces += ["\xa0", "\x85", "\x1c", "\x00", "\N{ZERO WIDTH SPACE}", "e\N{COMBINING ACUTE ACCENT}", "\xad"]
     texts = ["".join(draw.choices(pieces, k=draw.randint(0, 25))) for _ in range(4_000)]
     anywhere = [point for point in range(0, sys.maxunicode, 7) if not 0xD800 <= point <= 0xDFFF]
-    texts += ["".join(f"{chr(point)}'s" for point in anywhere[:40_000]), "a" * 3_001, " " * 999, "=-" * 700]
+    texts += ["".join(f"{chr(point)}'s" for point in anywhere[:40_000]), "a" * 300_001, " " * 999, "=-" * 700]
     texts += [prose(draw, 400).replace(" ", ""), prose(draw, 250_000)]
     tokenizer.encode_special_tokens = not special_tokens
     expected = [encoding.ids for encoding in tokenizer.encode_batch(texts, add_special_tokens=False)]
