@@ -87,6 +87,8 @@ def load_foreign_files(spark: SparkSession, location: str, name: str, schema: st
     if len(cells.columns) != len(declared):
         raise MissingColumnsError(f"{path} has {len(cells.columns)} columns instead of {len(declared)}")
     names = cells.columns if set(cells.columns) == set(declared.names) else declared.names
+    if formats[path] is TSV_FORMAT:
+        cells = _tab_cells(spark, path, cells.columns)
     # Several tasks share a large tab-separated file, and each counts rows from its own start.
     placed = _with_file_start(cells, "_metadata.file_block_start AS _block")
     placed = placed.toDF(*names, *placed.columns[len(names) :])
@@ -100,6 +102,15 @@ def load_foreign_files(spark: SparkSession, location: str, name: str, schema: st
     return placed.selectExpr(*typed, f"struct(_start, _block, _position) AS {order}")
 
 
+def _tab_cells(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
+    """The text cells of tab-separated files. Spark's CSV reader would take a row of empty cells for a blank line."""
+    lines = spark.read.text(path, lineSep="\n").where(~F.col("value").isin("", "\t".join(header)))
+    cells = F.split("value", "\t")
+    failure = F.raise_error(F.concat(F.lit(f"A row of {path} has the wrong number of columns: "), "value"))
+    checked = F.when(F.size(cells) == len(header), cells).otherwise(failure)
+    return lines.select(*(F.nullif(checked[place], F.lit("")).alias(f"cell_{place}") for place in range(len(header))))
+
+
 def _with_file_start(scan: DataFrame, *more: str) -> DataFrame:
     """Add each row's ``_position`` in its task, and a ``_start`` that leaves room for all rows of earlier files."""
     paths = sorted(scan.inputFiles(), key=_natural_order)

@@ -16,7 +16,7 @@ RECORDS = {
 }
 TAB_FILES = {
     "dim_people.tsv/part 10": "people_id\tpeople_name\n7.0\tLater\n",
-    "dim_people.tsv/part 9": 'people_id\tpeople_name\n7.0\t"Ed", Jr.\n7\tSecond\n',
+    "dim_people.tsv/part 9": 'people_id\tpeople_name\n7.0\t"Ed", Jr.\n7\tSecond\n\t\n',
     "bridge_movie_cast.tsv": "person_id\tmovie_id\tcharacter_name\tcast_order\n"
     + f"7\t{BIG_ID}.0\t\t0.0\n8\t{BIG_ID}\tx\t1\n",
 }
@@ -35,7 +35,7 @@ def test_decimal_integers_and_tab_separated_people_are_loaded(spark, tmp_path):
     accounts = load_external_extracts(spark, str(tmp_path), str(tmp_path / "warehouse"), "external")
     assert rows_of(accounts.where("offered_rows > 0"), "table_name", "offered_rows", "loaded_rows") == [
         ("bridge_movie_cast", 2, 1),
-        ("dim_people", 3, 1),
+        ("dim_people", 4, 1),
         ("fact_movies", 2, 1),
         ("fact_streaming_movies", 2, 2),
     ]
@@ -50,7 +50,7 @@ def test_decimal_integers_and_tab_separated_people_are_loaded(spark, tmp_path):
     [
         ("other.csv", "id,text\n", "neither texts.csv nor texts.tsv"),
         ("texts.csv", "id,text,more\n", "3 columns instead of 2"),
-        ("texts.tsv", "id\ttext\n1\ta\tb\n", "FAILED_READ_FILE"),
+        ("texts.tsv", "id\ttext\n1\ta\tb\n", "wrong number of columns"),
         ("texts.csv", "id,text\n1.5,a\n", "texts.id cannot be read as bigint: 1.5"),
     ],
 )
