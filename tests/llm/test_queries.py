@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from reelmart.definitions import definition
-from reelmart.llm import queries
+from reelmart.llm import cli, queries
 from reelmart.llm.recipe import DOCUMENT_COLUMNS, corpus_table
 from reelmart.llm.vocabulary import DEFAULT_FILE
 from reelmart.sources.scratch import stage
@@ -54,11 +54,12 @@ def test_token_round_trip(spark, sample_data, texts):
     )
 
 
-def test_exact_copies_match_their_definition(spark, sample_data):
+def test_exact_copies_from_the_command_line_match_their_definition(spark, sample_data, tmp_path):
     with duckdb.connect() as database:
         database.read_parquet(f"{sample_data}/documents.parquet").create_view("documents")
         expected = sorted(database.sql(definition("exact_copies")).fetchall())
-    assert rows_of(queries.exact_copies(spark, sample_data)) == expected
+    cli.main(["exact_copies", sample_data, "--out", str(tmp_path / "copies")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "copies"))) == expected
 
 
 def test_source_mix(spark, sample_data, texts):
