@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-TREES = 300
+TREES = 400
 _DEPTH = 6
 _BINS = 32
 _LEARNING_RATE = 0.25

@@ -82,6 +82,7 @@ class _BlockParser(HTMLParser):
         self.stack = [_Open("", self._add_node(len(nodes), 0, KINDS["page"], 0), True, False, False, 0)]
         self.levels: dict[str, list[int]] = {}
         self.run, self.run_links, self.run_cues = [], 0, -1
+        self.after_break = False
 
     def parse(self, page: str) -> None:
         self.feed(page.removeprefix("\N{BYTE ORDER MARK}"))
@@ -100,7 +101,7 @@ class _BlockParser(HTMLParser):
         self.nodes[outer.block][_CONTROLS] += tag in CONTROLS
         if tag in VOID:
             if tag == "br":
-                self.handle_data(" ")
+                self._break_line()
             elif tag == "hr":
                 self._end_run()
             return
@@ -119,7 +120,7 @@ class _BlockParser(HTMLParser):
         level = self._innermost(_HEADINGS if tag in _HEADINGS else (tag,))
         if not level:
             if tag == "br":
-                self.handle_data(" ")
+                self._break_line()
             elif tag == "p":
                 self._end_run()
             return
@@ -133,6 +134,7 @@ class _BlockParser(HTMLParser):
         if entry.is_hidden:
             return
         if data.strip():
+            self.after_break = False
             self.run_cues &= entry.inline_cues
             self.run_links += len(data.strip()) if entry.in_link else 0
         elif not self.run:
@@ -143,6 +145,13 @@ class _BlockParser(HTMLParser):
         # Older versions of the base class raise an error on sections that they do not know.
         return self.parse_bogus_comment(i, report)
 
+    def _break_line(self) -> None:
+        """One line break is white space, and a second in a row parts two paragraphs."""
+        if self.after_break:
+            self._end_run()
+        self.handle_data(" ")
+        self.after_break = not self.stack[-1].is_hidden
+
     def _innermost(self, tags: Iterable[str]) -> int:
         return max([levels[-1] for tag in tags if (levels := self.levels.get(tag))], default=0)
 

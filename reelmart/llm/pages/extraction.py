@@ -42,8 +42,8 @@ def train_extractor(labelled: DataFrame, max_nodes: int = MAX_NODES, trees: int
 def extract_main_text(pages: DataFrame, model: Ensemble | None = None, html: str = "html") -> DataFrame:
     """Add ``text``: the article of each whole page, without its menus, adverts, comments and other surroundings.
 
-    Character references are decoded, white space and line breaks inside a block become one space, and
-    the trimmed blocks are joined in page order by an empty line. Without a model, one is trained on
+    Character references are decoded, white space and single line breaks inside a block become one space,
+    and the trimmed blocks are joined in page order by an empty line. Without a model, one is trained on
     ``composed_pages``. The extraction is a narrow map and shuffles nothing.
 
     Every row is read on its own, repeated ones too. A null or empty page, or one without main text,

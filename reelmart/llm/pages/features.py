@@ -68,7 +68,12 @@ def node_features(forest: Forest) -> np.ndarray:
             for measure in (chars, blocks, link_density, forest.kind)
         ),
     ]
+    # Clutter around the headline may be a misnamed wrapper; clutter beside it taints all that it holds.
+    beside = clutter * ~holds_headline
+    article_above = forest.nearest(forest.kind == KINDS["article"])
     placement = [
+        *(marked[forest.nearest(marked)] for marked in (beside > 0, beside & ~CUES["header"] > 0)),
+        *((box <= node) & (node < forest.end[box]) for box in (content_above[headline], article_above[headline])),
         depth,
         depth - depth[branch],
         depth - depth[core],
@@ -79,7 +84,7 @@ def node_features(forest: Forest) -> np.ndarray:
         is_content[content_above],
         is_content[content_above[headline]],
         clutter[clutter_above] > 0,
-        forest.kind[forest.nearest(forest.kind == KINDS["article"])] == KINDS["article"],
+        forest.kind[article_above] == KINDS["article"],
         sums(forest.kind == KINDS["article"])[root],
         forest.kind[clutter_above] == KINDS["landmark"],
         is_h1[headline],

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.llm.pages.markup import WORDS_BY_CUE
 
-PAGES = 1_600
+PAGES = 2_200
 
 _TAG_OF_CUE = {"header": "header", "menu": "nav", "footer": "footer", "sidebar": "aside", "form": "form"}
-# Names of boxes that wrap a whole page, some of which sound like clutter.
+# Names of boxes that wrap the main text with or without its surroundings, some of which sound like clutter.
 _WRAPPER_NAMES = ("page", "wrap", "container", "row", "has-sidebar", "nav-closed", "comments-open", "with-ads")
 
 
@@ -38,7 +38,8 @@ class _Site(random.Random):
         super().__init__(seed)
         self.is_semantic = self.chance(0.5)
         self.naming_rate = self.choice((1, 1, 1, 0.8, 0))
-        self.paragraph_tag = self.choice(("p",) * 6 + ("div",))
+        self.paragraph_tag = self.choice(("p",) * 10 + ("div", "div", None))
+        self.names_blocks = self.chance(0.15 * self.naming_rate)
         self.wordiness = self.choice((2, 8, 20, 40, 40, 80))
         self.busyness = self.choice((0, 0.15, 0.3, 0.5))
         self.main_blocks: list[str] = []
@@ -70,6 +71,8 @@ class _Site(random.Random):
             tag, is_named = self.choice(("div", "div", "div", "section")), self.chance(self.naming_rate)
         name = self.choice(WORDS_BY_CUE[cue].split()) if is_named else "x1"
         suffix = self.choice(("-content", "-body", "-post")) if is_named and self.chance(0.15) else ""
+        if cue == "content" and is_named and self.chance(0.08):
+            suffix = f" {self.choice(_WRAPPER_NAMES)}"
         return f'<{tag} class="{name}{suffix}">{inner}</{tag}>'
 
     def wrapped(self, inner: str, rate: float = 0.25) -> str:
@@ -82,7 +85,7 @@ class _Site(random.Random):
 
     def blurb(self, typical: float) -> str:
         text = self.words(typical) + self.some(lambda: f" {self.link(2)}", rate=0.4)
-        return text if self.chance(0.5) else f"<p>{text}</p>" + self.some(lambda: self.aside(typical), rate=0.3)
+        return text if self.chance(0.5) else f"<p>{text}</p>{self.some(*[lambda: self.aside(typical)] * 3, rate=0.25)}"
 
     def title(self) -> str:
         return self.some(lambda: self.aside(2, self.choice(("h2", "h3", "h4"))), rate=0.65)
@@ -124,19 +127,20 @@ class _Site(random.Random):
 
     def comments(self) -> str:
         tag = self.choice(("div", "div", "li", "article" if self.is_semantic else "div"))
+        byline = self.choice(("div", "header", "footer")) if tag == "article" else self.choice(("div", "p", "h4"))
         name, text_name = self.choice((("comment", "comment-body"), ("comment", "text"), ("x2", "x3")))
         if not self.chance(self.naming_rate):
             name, text_name = "x2", "x3"
         is_signed, is_linked, is_boxed, has_reply = (self.chance(rate) for rate in (0.85, 0.5, 0.4, 0.5))
 
         def comment() -> str:
-            author = f"<div>{self.link() if is_linked else self.words(1)} {self.words(2)}</div>" * is_signed
+            author = f"<{byline}>{self.link() if is_linked else self.words(1)} {self.words(2)}</{byline}>" * is_signed
             text = self.several(lambda: self.aside(30), 1, 2)
             text = f'<div class="{text_name}">{text}</div>' if is_boxed else text
             return f'<{tag} class="{name}">{author}{text}{self.link() * has_reply}</{tag}>'
 
         is_flat = self.naming_rate == 1 and self.chance(0.15)
-        thread = self.several((lambda: self.aside(30)) if is_flat else comment, 1, 7)
+        thread = self.several((lambda: self.aside(30)) if is_flat else comment, 1, self.choice((3, 3, 6, 6, 25)))
         thread = f"<ol>{thread}</ol>" if tag == "li" and not is_flat else thread
         return self.box("comments", self.title() + thread + self.some(self.form))
 
@@ -145,7 +149,8 @@ class _Site(random.Random):
         before, linked = self.words(typical), self.some(lambda: f" {self.words(3)}", rate=0.15)
         self.main_blocks.append(before + linked)
         inner = f'{before}<a href="/">{linked}</a>' if linked else f"<b>{before}</b>" if self.chance(0.15) else before
-        return f"<{tag}>{inner}</{tag}>" if tag else inner
+        name = ("header" if tag in ("h1", "h2", "h3") else "text") if self.names_blocks else "x0"
+        return f'<{tag} class="{name}">{inner}</{tag}>' if tag else f"{inner}<br><br>"
 
     def paragraph(self) -> str:
         return self.text(self.wordiness * self.choice((0.03, 0.2, 1, 1, 1, 1, 1, 4)), self.paragraph_tag)
@@ -177,7 +182,9 @@ class _Site(random.Random):
         return self.paragraph() + self.several(step, 0, most - 1) + self.some(self.feature, rate=richness)
 
     def section(self) -> str:
-        return f"<section>{self.some(lambda: self.text(4, 'h2'), rate=0.6)}{self.passage(4)}</section>"
+        inner = self.some(lambda: self.text(4, "h2"), rate=0.5) + self.passage(4)
+        section = self.box("content", inner) if self.names_blocks else f"<section>{inner}</section>"
+        return section + self.some(self.advert, rate=self.busyness * (self.naming_rate == 1))
 
     def article(self) -> str:
         heading = self.some(lambda: self.text(7, self.choice(("h1",) * 6 + ("h2",))), rate=0.92)
@@ -191,8 +198,8 @@ class _Site(random.Random):
         endings = (self.related, self.comments, *(self.footer,) * (self.naming_rate == 1))
         return heading + body + self.some(*endings, rate=self.busyness / 2)
 
-    def page(self) -> dict[str, str]:
-        column = self.article()
+    def body(self) -> str:
+        column = self.article() if self.naming_rate < 1 or self.chance(0.95) else ""
         if self.chance(0.9):
             column = self.box("content", column, self.choice(("article", "article", "article", "main")))
         column = self.some(self.menu, rate=self.busyness / 2) + column
@@ -204,6 +211,7 @@ class _Site(random.Random):
             middle = f"<table><tr>{''.join(f'<td>{cell}</td>' for cell in columns)}</tr></table>"
         else:
             middle = self.box("content", "".join(columns)) if self.chance(0.12) else self.wrapped("".join(columns))
+        middle = f'<div class="{self.choice(_WRAPPER_NAMES)}">{middle}</div>' if self.chance(0.1) else middle
 
         framing = self.choice((0, 0.6, 0.6, 0.6, 0.9, 0.9))
         top = self.some(self.notice) + self.some(self.header, self.menu, rate=framing)
@@ -212,4 +220,9 @@ class _Site(random.Random):
         if self.chance(0.25):
             tag = self.choice(("div",) * 5 + ("form",))
             body = f'<{tag} class="{self.choice(_WRAPPER_NAMES)}">{body}</{tag}>'
+        return body
+
+    def page(self) -> dict[str, str]:
+        is_note = self.chance(0.04)
+        body = self.wrapped(self.several(self.paragraph, 1, 2), 0.5) if is_note else self.body()
         return {"html": f"<html><body>{body}</body></html>", "main_text": "\n\n".join(self.main_blocks)}

@@ -34,19 +34,22 @@ KIND_OF_TAG = {tag: KINDS[kind] for kind, tags in BLOCKS_BY_KIND.items() for tag
 
 # Words in tag names, classes, ids and roles, by the part of a page that they suggest. How far to trust them is learnt.
 WORDS_BY_CUE = {
-    "content": "article articlebody blog body content entry main post prose story text",
+    "content": "article blog body content entry main post prose story text",
     "header": "banner brand branding header logo masthead topbar",
-    "menu": "breadcrumb breadcrumbs menu menubar nav navbar navigation pager pagination skip tabs toc toolbar",
+    "menu": "breadcrumb breadcrumbs menu nav navigation pager pagination skip tabs toc toolbar",
     "footer": "colophon contentinfo copyright foot footer imprint legal",
-    "sidebar": "aside complementary rail side sidebar widget widgets",
-    "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice notification overlay paywall popup",
-    "advert": "ad ads adsbygoogle adslot advert advertisement advertising promo promotion sponsor sponsored",
+    "sidebar": "aside complementary rail side sidebar widget",
+    "notice": "alert consent cookie dialog disclaimer gdpr modal notice notification overlay paywall popup",
+    "advert": "ad adbox ads adsbygoogle adslot adunit advert promo promotion sponsor",
     "form": "form login newsletter search signin signup subscribe subscription",
-    "comments": "comment commentlist comments discussion feedback replies reply respond responses",
+    "comments": "comment comments discussion feedback replies reply respond responses",
     "related": "more popular recommendations recommended related share sharing social tags teaser trending",
 }
 CUES = {cue: 1 << number for number, cue in enumerate(WORDS_BY_CUE)}
 _CUE_OF_WORD = {word: CUES[cue] for cue, words in WORDS_BY_CUE.items() for word in words.split()}
+# Words that keep their sense at either end of a longer one, as in "topnav" and "cookiebar".
+_STEMS = "advert|banner|comment(?!ary)|cookie|footer|menu|nav|sidebar|sponsor|widget"
+_COMPOUND = re.compile(f"^(?:{_STEMS})|(?:{_STEMS})$")
 
 _NAMING_ATTRIBUTES = frozenset("aria-label class id itemprop role".split())
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -60,8 +63,9 @@ def cues_of(tag: str, attributes: Attributes) -> int:
     cues = _CUE_OF_WORD.get(tag, 0)
     if attributes or "-" in tag:
         names = " ".join(value for name, value in attributes if value and name in _NAMING_ATTRIBUTES)
-        for word in _WORD.findall(f"{tag} {names}"):
-            cues |= _CUE_OF_WORD.get(word.lower(), 0)
+        for word in map(str.lower, _WORD.findall(f"{tag} {names}")):
+            stem = _COMPOUND.search(word)
+            cues |= _CUE_OF_WORD.get(stem[0] if stem else word, 0)
     return cues
 
 

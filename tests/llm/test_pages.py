@@ -45,6 +45,21 @@ LAYOUTS = {
     "nameless boxes": f"""<div class=a1>{LINKS}</div><div class=b2><div class=c3>{STORY}</div>
         <div class=d4><h3>Readers say</h3>{SIGNED_OPINION * 3}</div>
         </div><div class=e5>All rights reserved. <a href=/terms>Terms</a></div>""",
+    "line breaks": f"""<div id=topnav><a href=/>Home</a> | <a href=/news>News</a></div>
+        <div class=cookiebar>{OPINION}</div><div><h2>{TITLE}</h2>{FIRST}<br><br>{SECOND}<br> <br>{THIRD}</div>
+        <div id=sitefooter>All rights reserved.</div>""",
+    "one form": f"""<form id=all><div class=menu>{LINKS}<input></div><div class="layout with-sidebar">
+        <div role=main>{STORY}</div><div role=complementary><p>{OPINION}</p></div></div></form>""",
+    "two parts": f"""<nav>{LINKS}</nav><main><h1>{TITLE}</h1><div class=story-body><p>{FIRST}</div>
+        <div class=sponsored><p>{OPINION}</div><div class=story-body><p>{SECOND}<p>{THIRD}</div>
+        <div class=related><h2>Read on</h2>{LINKS}</div></main>""",
+    "long discussion": f"""<div class=top>{LINKS}</div><div id=x>{STORY}</div>
+        <div id=responses>{f"<article><header>reader</header><p>{OPINION}<p>{OPINION}</article>" * 40}</div>""",
+    "misleading classes": f"""<site-header>{LINKS}</site-header><article class="post tag-social category-ads">
+        <h1 class=page-header>{TITLE}</h1><div>{FIRST}</div><div>{SECOND}</div><div>{THIRD}</div></article>
+        <site-footer>{OPINION}</site-footer>""",
+    "nameless clutter": f"""<div>{LINKS}</div><div>{OPINION}</div><article>{STORY}</article>
+        <div><p>{OPINION}<p>{OPINION}<p>{OPINION}</div><div>All rights reserved.</div>""",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td><a href=/>Advertise with us</a></table><div>{LINKS}</div>",
 }
 
@@ -66,6 +81,7 @@ def _extracted(spark, model, rows):
         ("<title>t</title><style>p{}</style><script>x='</p>'</script><!-- c -->a", ["a"]),
         ("<div>a<p>b</p>c<hr>d</div><ul><li>e<li>f</ul>", ["a", "b", "c", "d", "e", "f"]),
         ("<p>a<span hidden><span>x</span>y</span>b</p><div style='display: none'><p>z</div>", ["ab"]),
+        ("a<br>b<br> <br>c", ["a b", "c"]),
         ("<b><p>a</b>b</p></div></p><p> </p>", ["ab"]),
     ],
 )
