@@ -78,7 +78,7 @@ def plan_mix(
     sizes, corpus = stage(sized, words="coalesce(sum(size), 0)")
 
     targets = _targets(sizes, weights, scale * corpus["words"], max_epochs)
-    sources, mix = stage(targets, words="coalesce(sum(target), 0)")
+    sources, mix = stage(targets, words="coalesce(sum(CAST(target AS DECIMAL(28, 6))), 0)")
     block_words = block_words or min(MAX_BLOCK_WORDS, max(1, int(mix["words"] // _MIN_BLOCKS)))
     parties = sources.selectExpr("source_no", "target", f"floor(source_size * {max_epochs}D / {block_words}) AS seats")
     quotas, _ = stage(apportion(parties, round(mix["words"] / block_words), blocks_per_shard))
@@ -134,8 +134,9 @@ def _targets(sizes: DataFrame, weights: DataFrame, budget: float, max_epochs: fl
     sources = sizes.groupBy("name").agg(F.expr("sum(size) AS source_size")).join(given, "name", "left")
     sources = sources.withColumn("weight", F.expr("greatest(nanvl(weight, 0D), 0D)"))
     roomiest_first = [F.expr("try_divide(source_size, weight)").desc_nulls_last(), "name"]
-    ordered = running_totals(sources, roomiest_first, source_no="1", words_before="source_size", weight_before="weight")
-    ordered, corpus = stage(ordered, words="coalesce(sum(source_size), 0)")
+    # Decimal sums do not depend on their order, so a rerun finds the same level to the last bit.
+    amounts = {"source_no": "1", "words_before": "source_size", "weight_before": "CAST(weight AS DECIMAL(27, 12))"}
+    ordered, corpus = stage(running_totals(sources, roomiest_first, **amounts), words="coalesce(sum(source_size), 0)")
 
     left = f"{budget}D - {max_epochs}D * ({corpus['words']}L - words_before - source_size)"
     level = ordered.where("weight > 0").agg(F.expr(f"max(({left}) / (weight_before + weight))")).first()[0] or 0.0
