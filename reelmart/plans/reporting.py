@@ -1,15 +1,18 @@
 """Run the business reports against one loaded warehouse and save their results."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.reports import franchises, genres, people, platforms, profitability
 from reelmart.session import side_by_side
 from reelmart.sources.manifest import Manifest, UnfinishedStageError
+from reelmart.sources.scratch import stage
 from reelmart.sources.tables import literal_table, read_table, write_table
 from reelmart.warehouse.published import PublishedWarehouse
+from reelmart.warehouse.star import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -58,6 +61,21 @@ WATCHLIST_REPORTS = {
 Names = Sequence[str] | None
 
 
+class _ReportRun(PublishedWarehouse):
+    """One version of the warehouse, in which the joins that several reports start from are made once."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(spark, location)
+        self._shared: dict[Callable, DataFrame] = {}
+        self._building: dict[Callable, Lock] = {}
+
+    def shared(self, build: Callable[[Warehouse], DataFrame]) -> DataFrame:
+        with self._building.setdefault(build, Lock()):
+            if build not in self._shared:
+                self._shared[build], _ = stage(build(self))
+        return self._shared[build]
+
+
 def report_inputs(
     warehouse: PublishedWarehouse, names: Names = None, franchise_names: Names = None, actors: Names = None
 ) -> list:
@@ -82,7 +100,7 @@ def run_business_reports(
     unknown = sorted(set(names or ()) - set(BUSINESS_REPORTS))
     if unknown:
         raise ValueError(f"Unknown reports: {', '.join(unknown)}")
-    warehouse = PublishedWarehouse(spark, warehouse_location)
+    warehouse = _ReportRun(spark, warehouse_location)
     watched = dict(zip(WATCHLIST_REPORTS, (franchise_names, actors), strict=True))
 
     def save(name: str) -> tuple[str, int, int]:

@@ -6,17 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.sequences import in_sequence
-from reelmart.reports.measures import COSTED, RATING, YEAR, performance
+from reelmart.reports.measures import COSTED, MOVIE_FIGURES, RATING, YEAR, performance
 from reelmart.warehouse.schema import COLLECTIONS
 from reelmart.warehouse.star import Warehouse
 
 _NEGLIGIBLE_SLOPE = 1e-12
 
 
+def _franchise_movies(warehouse: Warehouse) -> DataFrame:
+    return warehouse.along(warehouse.movies.select(*MOVIE_FIGURES), COLLECTIONS)
+
+
 def top_franchises(warehouse: Warehouse, min_movies: int = 2, n: int = 20) -> DataFrame:
     """The most profitable franchises, with the years of their first and last budgeted movie."""
     franchises = performance(
-        warehouse.along(warehouse.movies.where(COSTED), COLLECTIONS),
+        warehouse.shared(_franchise_movies).where(COSTED),
         ["collection_name"],
         "movies_in_franchise",
         F.expr("int(min(release_year)) AS first_movie"),
@@ -33,7 +37,7 @@ def top_franchises(warehouse: Warehouse, min_movies: int = 2, n: int = 20) -> Da
 
 def franchise_running_profit(warehouse: Warehouse, franchises: Sequence[str] | None = None) -> DataFrame:
     """Each franchise's profit accumulated movie by movie, for the named ``franchises`` or for all."""
-    movies = warehouse.along(warehouse.movies, COLLECTIONS)
+    movies = warehouse.shared(_franchise_movies)
     if franchises is not None:
         movies = movies.where(F.col("collection_name").isin(*franchises))
     movies = movies.selectExpr("collection_name", "movie_id", "title", YEAR, "profit")
@@ -53,7 +57,7 @@ def franchise_running_profit(warehouse: Warehouse, franchises: Sequence[str] | N
 
 
 def _instalments(warehouse: Warehouse, *carried: str) -> DataFrame:
-    movies = warehouse.along(warehouse.movies, COLLECTIONS)
+    movies = warehouse.shared(_franchise_movies)
     return in_sequence(
         movies.selectExpr("collection_name", "movie_id", "title", YEAR, "vote_average", *carried),
         ["collection_name"],

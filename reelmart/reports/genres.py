@@ -16,13 +16,13 @@ def _by_genre(warehouse: Warehouse) -> DataFrame:
 
 def genre_performance(warehouse: Warehouse) -> DataFrame:
     """Size, rating, return and profit of each genre's budgeted movies, most profitable first."""
-    return _by_genre(warehouse).orderBy(F.desc("total_profit"), "genre_name")
+    return warehouse.shared(_by_genre).orderBy(F.desc("total_profit"), "genre_name")
 
 
 def genre_rank_and_share(warehouse: Warehouse) -> DataFrame:
     """Each genre's rank by return and by profit, and its share of the profit of all genres."""
     # The unpartitioned windows see one row per genre.
-    ranked = _by_genre(warehouse).selectExpr(
+    ranked = warehouse.shared(_by_genre).selectExpr(
         "genre_name",
         "movie_count",
         "avg_roi",

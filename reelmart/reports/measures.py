@@ -11,6 +11,8 @@ COSTED = "budget > 0 AND profit IS NOT NULL"
 # Billing counts from 0, so the first three actors are the leads.
 LAST_LEAD_ORDER = 2
 FIRST_TREND_YEAR = 1980
+# The columns of a movie that the reports on franchises, people and platforms use.
+MOVIE_FIGURES = ("movie_id", "title", "release_year", "budget", "profit", "roi_clean", "vote_average")
 
 # Stored columns in the types in which reports present them.
 YEAR = "int(release_year) AS release_year"

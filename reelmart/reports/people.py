@@ -44,8 +44,9 @@ def top_directors_by_genre(warehouse: Warehouse, min_movies: int = 3, k: int = 3
     """The best-rated directors of each genre, ties included."""
     warehouse.prepare(DIM_GENRES, DIM_PEOPLE)
     # Both bridges meet the movies in one partitioning, and the names come afterwards.
-    tagged = lookup(warehouse.links(GENRES), warehouse.movies.where(COSTED), ["movie_id"])
-    credits = warehouse.with_name(warehouse.along(tagged, DIRECTORS), GENRES)
+    directed = lookup(warehouse.links(DIRECTORS), warehouse.movies.where(COSTED), ["movie_id"])
+    tagged = lookup(directed, warehouse.links(GENRES), ["movie_id"])
+    credits = warehouse.with_name(warehouse.with_name(tagged, DIRECTORS), GENRES)
     groups = performance(credits.withColumnRenamed("person_name", "director"), ["genre_name", "director"], "movies")
     established = groups.where(f"movies >= {min_movies}").drop("avg_roi")
     best = top_per_group(established, ["genre_name"], "avg_rating DESC", k, "rating_rank_in_genre", ranking="rank")

@@ -13,14 +13,15 @@ from reelmart.cleaning.catalog import PLATFORMS
 from reelmart.functions.arithmetic import rounded_mean, rounded_percent
 from reelmart.operators.keys import enforce_foreign_key, lookup
 from reelmart.operators.ranking import top_per_group
-from reelmart.reports.measures import FIRST_TREND_YEAR, YEAR, performance
+from reelmart.reports.measures import FIRST_TREND_YEAR, MOVIE_FIGURES, YEAR, performance
 from reelmart.sources.scratch import checkpoint
 from reelmart.warehouse.schema import COLLECTIONS, DIM_COLLECTIONS, DIM_PLATFORMS, FACT_STREAMING, GENRES, OFFERS
 from reelmart.warehouse.star import Warehouse
 
 
-def _offered_titles(warehouse: Warehouse, condition: str) -> DataFrame:
-    return warehouse.offers.join(warehouse.titles.where(condition), "streaming_id")
+def _offered_titles(warehouse: Warehouse) -> DataFrame:
+    titles = warehouse.titles.select("streaming_id", "title", "release_year", "age_rating", "rt_score")
+    return warehouse.offers.join(titles, "streaming_id")
 
 
 def matched_offers(warehouse: Warehouse) -> DataFrame:
@@ -29,8 +30,8 @@ def matched_offers(warehouse: Warehouse) -> DataFrame:
     return warehouse.offers.join(links, "streaming_id")
 
 
-def _offered_movies(warehouse: Warehouse, condition: str = "true") -> DataFrame:
-    return lookup(matched_offers(warehouse), warehouse.movies.where(condition), ["movie_id"])
+def _offered_movies(warehouse: Warehouse) -> DataFrame:
+    return lookup(warehouse.shared(matched_offers), warehouse.movies.select(*MOVIE_FIGURES), ["movie_id"])
 
 
 def _with_share(groups: DataFrame, value: str, share: str) -> DataFrame:
@@ -62,7 +63,8 @@ def platform_overlap(warehouse: Warehouse) -> DataFrame:
 def platform_avg_score(warehouse: Warehouse) -> DataFrame:
     """Each platform's mean critic score, best first."""
     return (
-        _offered_titles(warehouse, "rt_score IS NOT NULL")
+        warehouse.shared(_offered_titles)
+        .where("rt_score IS NOT NULL")
         .groupBy("platform_name")
         .agg(F.expr("count(*) AS titles"), rounded_mean("rt_score").alias("avg_rt_score"))
         .orderBy(F.desc("avg_rt_score"), "platform_name")
@@ -72,7 +74,8 @@ def platform_avg_score(warehouse: Warehouse) -> DataFrame:
 def platform_age_mix(warehouse: Warehouse) -> DataFrame:
     """Each platform's titles by age rating."""
     return (
-        _offered_titles(warehouse, "age_rating IS NOT NULL")
+        warehouse.shared(_offered_titles)
+        .where("age_rating IS NOT NULL")
         .groupBy("platform_name", "age_rating")
         .agg(F.expr("count(*) AS title_count"))
         .orderBy("platform_name", F.desc("title_count"), "age_rating")
@@ -81,7 +84,7 @@ def platform_age_mix(warehouse: Warehouse) -> DataFrame:
 
 def platform_top_scored(warehouse: Warehouse, k: int = 10) -> DataFrame:
     """Each platform's best-scored titles; of equal scores the newer title comes first."""
-    scored = _offered_titles(warehouse, "rt_score IS NOT NULL")
+    scored = warehouse.shared(_offered_titles).where("rt_score IS NOT NULL")
     order = "rt_score DESC, release_year DESC, title, streaming_id"
     return (
         top_per_group(scored, ["platform_name"], order, k, "platform_rank")
@@ -92,13 +95,13 @@ def platform_top_scored(warehouse: Warehouse, k: int = 10) -> DataFrame:
 
 def platform_performance(warehouse: Warehouse) -> DataFrame:
     """Rating, return and profit of each platform's matched titles, most profitable first."""
-    platforms = performance(_offered_movies(warehouse), ["platform_name"], "matched_titles", distinct=False)
+    platforms = performance(warehouse.shared(_offered_movies), ["platform_name"], "matched_titles", distinct=False)
     return platforms.orderBy(F.desc("total_profit"), "platform_name")
 
 
 def platform_year_trend(warehouse: Warehouse, since: int = FIRST_TREND_YEAR) -> DataFrame:
     """Each platform's matched movies by release year, with rating and return."""
-    offered = _offered_movies(warehouse, f"release_year >= {since}")
+    offered = warehouse.shared(_offered_movies).where(f"release_year >= {since}")
     return (
         performance(offered, ["platform_name", "release_year"], "movie_count")
         .selectExpr("platform_name", YEAR, "movie_count", "avg_rating", "avg_roi")
@@ -108,14 +111,14 @@ def platform_year_trend(warehouse: Warehouse, since: int = FIRST_TREND_YEAR) ->
 
 def platform_profit_share(warehouse: Warehouse) -> DataFrame:
     """Each platform's share of the profit summed over all platforms."""
-    offered = _offered_movies(warehouse, "profit IS NOT NULL")
+    offered = warehouse.shared(_offered_movies).where("profit IS NOT NULL")
     profits = offered.groupBy("platform_name").agg(F.expr("sum(profit) AS total_profit"))
     return _with_share(profits, "total_profit", "profit_share_pct").orderBy(F.desc("total_profit"), "platform_name")
 
 
 def platform_top_profit(warehouse: Warehouse, k: int = 5) -> DataFrame:
     """Each platform's most profitable matched titles."""
-    offered = _offered_movies(warehouse, "profit IS NOT NULL")
+    offered = warehouse.shared(_offered_movies).where("profit IS NOT NULL")
     return (
         top_per_group(offered, ["platform_name"], "profit DESC, movie_id, streaming_id", k, "movie_rank")
         .selectExpr("platform_name", "movie_rank", "movie_id", "title", YEAR, "profit")
@@ -124,19 +127,20 @@ def platform_top_profit(warehouse: Warehouse, k: int = 5) -> DataFrame:
 
 
 def _genre_counts(warehouse: Warehouse) -> DataFrame:
-    movies = matched_offers(warehouse).select("platform_name", "movie_id")
+    movies = warehouse.shared(matched_offers).select("platform_name", "movie_id")
     links = warehouse.along(movies, GENRES)
     return links.groupBy("platform_name", "genre_name").agg(F.expr("count(DISTINCT movie_id) AS movie_count"))
 
 
 def platform_genre_mix(warehouse: Warehouse) -> DataFrame:
     """Each platform's distinct matched movies per genre."""
-    return _genre_counts(warehouse).orderBy("platform_name", F.desc("movie_count"), "genre_name")
+    return warehouse.shared(_genre_counts).orderBy("platform_name", F.desc("movie_count"), "genre_name")
 
 
 def platform_top_genres(warehouse: Warehouse, k: int = 3) -> DataFrame:
     """The genres with one of each platform's ``k`` highest movie counts."""
-    top = top_per_group(_genre_counts(warehouse), ["platform_name"], "movie_count DESC", k, "genre_rank", "dense_rank")
+    counts = warehouse.shared(_genre_counts)
+    top = top_per_group(counts, ["platform_name"], "movie_count DESC", k, "genre_rank", "dense_rank")
     return top.orderBy("platform_name", "genre_rank", "genre_name")
 
 

@@ -1,7 +1,7 @@
 """The warehouse as reports see it, whether it is stored or derived on the fly."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +42,10 @@ class Warehouse(ABC):
         """Do side by side whatever work these tables need before they can be used. This only saves time."""
         side_by_side(self.spark, lambda name: self.table(TABLES[name]), (table.name for table in tables))
 
+    def shared(self, build: Callable[["Warehouse"], DataFrame]) -> DataFrame:
+        """Rows that several reports start from. A run of many reports overrides this to build them once."""
+        return build(self)
+
     @property
     def movies(self) -> DataFrame:
         """The movie facts without the two columns that depend on the cap on returns."""
