@@ -1,25 +1,15 @@
-"""Group near-duplicate vectors by cosine, in sorted projection passes (Charikar, 2002).
-
-A pass hashes each vector to the signs of random projections, sorts by that string of bits, and
-compares each vector with the next few. Close vectors share long prefixes, so they tend to meet.
-The verified pairs of all passes together are the links.
+"""Group near-duplicate vectors by cosine. The links are the verified pairs of all ``projection_passes`` together.
 
 A vector with many links in its window may have more beyond it, and listing the pairs of such a
 crowd would take the square of its size. So a pass only records how the crowd hangs together, and
 ``crowds`` counts the links inside it exactly.
 """
 
-import math
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.columns import sliced_udf
-from reelmart.llm.crowds import as_matrix, cosines, links_within_crowds
-from reelmart.llm.scans import numbered
+from reelmart.llm.crowds import links_within_crowds
+from reelmart.llm.projection_passes import window_links
 from reelmart.operators.graphs import edge_components
 from reelmart.operators.keys import lookup
 from reelmart.sources.scratch import stage
@@ -29,22 +19,10 @@ RECALL = 0.999
 WINDOW = 128
 CROWD_LINKS = 32
 
-_HASH_BITS = 62
-_WINDOWS_PER_CHUNK = 4
 _IS_USABLE = """
     coalesce(forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf')) AND exists(vector, x -> x != 0), false)"""
 
 
-def passes_needed(vectors: int, threshold: float = THRESHOLD, recall: float = RECALL, window: int = WINDOW) -> int:
-    """How many passes find a pair right at the threshold with the chance ``recall``, among evenly spread vectors.
-
-    The pair meets if it agrees on as many leading bits as narrow the table down to half a window.
-    """
-    agreement = 1 - math.acos(threshold) / math.pi
-    missed = 1 - agreement ** math.log2(max(2 * vectors / window, 1))
-    return max(1, math.ceil(math.log(1 - recall) / math.log(missed))) if missed > 0 else 1
-
-
 def near_duplicate_vectors(
     rows: DataFrame,
     threshold: float = THRESHOLD,
@@ -72,8 +50,7 @@ def near_duplicate_vectors(
     distinct = usable.groupBy("vector").agg(F.expr("min(id) AS least_id"), F.expr("count(*) AS copies"))
     nodes, found = stage(distinct.sortWithinPartitions("vector").withColumn("node", F.monotonically_increasing_id()))
 
-    chunks = _sorted_chunks(nodes, passes_needed(found["rows"], threshold, recall, window), window, seed)
-    edges, _ = stage(_compared(chunks, threshold, window, min(crowd_links, window)).distinct())
+    edges, _ = stage(window_links(nodes, found["rows"], threshold, recall, window, crowd_links, seed))
     components = nodes.join(edge_components(edges), "node", "left")
     nodes, _ = stage(components.withColumn("component", F.coalesce("component", "node")))
 
@@ -85,58 +62,6 @@ def near_duplicate_vectors(
     return every_row.withColumn("kept", F.expr("id <=> component_id"))
 
 
-def _sorted_chunks(nodes: DataFrame, passes: int, window: int, seed: int) -> DataFrame:
-    """The vectors with their ``place`` in the order of each pass, in chunks that overlap by one window."""
-
-    def hash_strings(vectors: pa.ListArray) -> pa.Array:
-        lengths = pc.list_value_length(vectors).to_numpy()
-        strings = np.empty((len(vectors), passes), np.int64)
-        for length in np.unique(lengths):
-            matrix = as_matrix(vectors.filter(lengths == length))
-            for number in range(passes):
-                planes = np.random.default_rng([seed, number]).standard_normal((length, _HASH_BITS))
-                strings[lengths == length, number] = (matrix @ planes > 0) @ (1 << np.arange(_HASH_BITS))
-        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * passes, strings.ravel())
-
-    hashed = nodes.withColumn("hashes", sliced_udf(hash_strings, "array<bigint>")("vector"))
-    keys = hashed.selectExpr("node", "size(vector) AS length", "posexplode_outer(hashes) AS (pass, hash)")
-    # Only ids are sorted; the vectors join them afterwards.
-    placed = numbered(keys, ["pass", "length", "hash", "node"], "place")
-    size = window * _WINDOWS_PER_CHUNK
-    chunks = F.expr(f"explode(sequence(greatest(place - {window}, 0) div {size}, place div {size}))")
-    return placed.drop("hash").join(nodes.select("node", "vector"), "node").withColumn("chunk", chunks)
-
-
-def _compared(chunks: DataFrame, threshold: float, window: int, crowd_links: int) -> DataFrame:
-    """(a, b, crowded): verified pairs with a < b or, if ``crowded``, a crowded vector and one connected to it."""
-
-    def compare(chunk: pa.Table) -> pa.Table:
-        chunk = chunk.sort_by("place")
-        nodes, matrix = chunk["node"].to_numpy(), as_matrix(chunk["vector"])
-        first, second = np.nonzero(cosines(matrix, matrix) >= threshold)
-        in_window = (first < second) & (second - first <= window)
-        first, second = first[in_window], second[in_window]
-
-        is_crowded = np.bincount(np.concatenate([first, second]), minlength=len(nodes)) >= crowd_links
-        inside = is_crowded[first] & is_crowded[second]
-        anchors = _least_reachable(len(nodes), first[inside], second[inside])
-        pairs = np.sort([nodes[first[~inside]], nodes[second[~inside]]], axis=0)
-        a, b = np.hstack([pairs, [nodes[is_crowded], nodes[anchors[is_crowded]]]])
-        return pa.table({"a": a, "b": b, "crowded": np.arange(len(a)) >= pairs.shape[1]})
-
-    return chunks.groupBy("pass", "length", "chunk").applyInArrow(compare, "a bigint, b bigint, crowded boolean")
-
-
-def _least_reachable(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """For each of ``count`` places in a chunk, the least that the given edges connect it with."""
-    labels = np.arange(count)
-    while (labels[first] != labels[second]).any():
-        np.minimum.at(labels, first, labels[second])
-        np.minimum.at(labels, second, labels[first])
-        labels = labels[labels]
-    return labels
-
-
 def _link_counts(nodes: DataFrame, edges: DataFrame, threshold: float) -> DataFrame:
     """(node, links): how many rows with another vector each node links with."""
     crowded = edges.where("crowded").selectExpr("a AS node", "crowded").distinct()

@@ -28,24 +28,31 @@ def ranked(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFra
 
 def numbered(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
     """Add each row's place in the order, counted from 0."""
-    ranges = _in_ranges(rows, order, {name: "1"})
-    place = F.col(f"_{name}_before") + F.col("_rank").bitwiseAND((1 << _ROW_BITS) - 1)
-    return ranges.select(*rows.columns, place.alias(name))
+    return without_gaps(stage(ranked(rows, order, name))[0], name)
+
+
+def without_gaps(rows: DataFrame, rank: str) -> DataFrame:
+    """Turn stored numbers from ``ranked`` into places. Rows may have been dropped since, but no partition's last."""
+    within = F.col(rank).bitwiseAND((1 << _ROW_BITS) - 1)
+    ranges = _with_earlier_ranges(rows, rank, {rank: F.max(within) + 1})
+    return ranges.withColumn(rank, F.col(f"_{rank}_before") + within).select(*rows.columns)
 
 
 def running_totals(rows: DataFrame, order: Sequence[str | Column], **amounts: str) -> DataFrame:
     """Add, for each named SQL expression, its sum over all earlier rows."""
+    stored, _ = stage(ranked(rows, order, "_rank"))
+    ranges = _with_earlier_ranges(stored, "_rank", {name: F.sum(F.expr(amount)) for name, amount in amounts.items()})
     within = Window.partitionBy("_range").orderBy("_rank")
     totals = [(F.col(f"_{name}_before") + _earlier(amount, within)).alias(name) for name, amount in amounts.items()]
-    return _in_ranges(rows, order, amounts).select(*rows.columns, *totals)
+    return ranges.select(*rows.columns, *totals)
 
 
 def _earlier(amount: str, window: WindowSpec) -> Column:
     return F.coalesce(F.sum(F.expr(amount)).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
 
-def _in_ranges(rows: DataFrame, order: Sequence[str | Column], amounts: dict[str, str]) -> DataFrame:
-    ranges = stage(ranked(rows, order, "_rank"))[0].withColumn("_range", F.shiftright("_rank", _ROW_BITS))
-    sums = ranges.groupBy("_range").agg(*(F.expr(f"sum({amount}) AS {name}") for name, amount in amounts.items()))
-    before = [_earlier(name, Window.orderBy("_range")).alias(f"_{name}_before") for name in amounts]
+def _with_earlier_ranges(rows: DataFrame, rank: str, totals: dict[str, Column]) -> DataFrame:
+    ranges = rows.withColumn("_range", F.shiftright(rank, _ROW_BITS))
+    sums = ranges.groupBy("_range").agg(*(total.alias(name) for name, total in totals.items()))
+    before = [_earlier(name, Window.orderBy("_range")).alias(f"_{name}_before") for name in totals]
     return ranges.join(F.broadcast(sums.select("_range", *before)), "_range")

@@ -3,7 +3,8 @@
 import numpy as np
 
 from reelmart.llm.crowds import links_within_crowds
-from reelmart.llm.embedding_dedup import near_duplicate_vectors, passes_needed
+from reelmart.llm.embedding_dedup import near_duplicate_vectors
+from reelmart.llm.projection_passes import passes_needed
 from reelmart.sources.tables import literal_table
 from tests.llm.corpus import documents, least_reachable
 from tests.support import rows_of
@@ -80,4 +81,5 @@ def test_an_empty_table(spark):
 
 
 def test_passes_grow_slowly_with_the_table():
-    assert passes_needed(0) == 1 < passes_needed(10**4) < passes_needed(10**7) < 5 * passes_needed(10**5)
+    passes = {vectors: passes_needed(vectors, 0.9, 0.999, 128) for vectors in (0, 10**4, 10**5, 10**7)}
+    assert passes[0] == 1 < passes[10**4] < passes[10**7] < 5 * passes[10**5]
