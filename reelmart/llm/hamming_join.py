@@ -6,7 +6,7 @@ Each is indexed as it is and with each bit in turn as a wildcard. Fingerprints t
 signature meet in a cell, where an equality join pairs them and their true distance is checked.
 
 A crowded cell is not multiplied out. Its members agree on one segment, so the same scheme splits
-it again by the bits that remain, until every cell is small.
+it again by the bits that remain, until every cell costs at most ``CELL_ROWS`` comparisons per member.
 """
 
 from pyspark.sql import DataFrame
@@ -67,7 +67,7 @@ def _segments(crowd: DataFrame, segments: int, width: int, open_bits: int) -> Da
 
 
 def _cells(segments: DataFrame, width: int) -> DataFrame:
-    """Put rows into the cells in which they can find a partner, each with its number of ``cell_rows``.
+    """Put rows into the cells in which they can find a partner, with the ``cell_rows`` of the smaller side.
 
     Variants are made of distinct segment values, so at most two share one, however common they are.
     ``side`` records on which side of each wildcard a row stands, and ``facing`` where its partners
@@ -78,7 +78,7 @@ def _cells(segments: DataFrame, width: int) -> DataFrame:
         values.repartition(shuffle_partitions(values.sparkSession), "segment", "bits")
         .withColumn("wildcard", F.explode(F.sequence(F.lit(0), F.lit(width - 1))))
         .groupBy("segment", "wildcard", F.expr("bits | shiftleft(1L, wildcard)").alias("variant"))
-        .agg(F.expr("sum(count) AS cell_rows"), F.expr("count(*) AS sides"))
+        .agg(F.expr("min(count) AS cell_rows"), F.expr("count(*) AS sides"))
     )
     one_apart = variants.where("sides = 2").selectExpr(
         "segment",
