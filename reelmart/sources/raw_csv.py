@@ -37,7 +37,7 @@ class RawCsv:
     def __init__(self, spark: SparkSession, path: str):
         self._records, _ = stage(_records(spark, path))
         firsts = self._records.groupBy("file").agg(
-            F.expr("min(position) AS header_position"), F.expr("min_by(record, position) AS header")
+            F.expr("min(position) AS header_position"), F.expr(r"ltrim('\uFEFF', min_by(record, position)) AS header")
         )
         self._headers, found = stage(
             firsts.withColumn("file_no", F.expr(f"row_number() OVER (ORDER BY {_NATURAL_ORDER}, file) - 1L")),
@@ -105,6 +105,6 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
         columnPruning=False,
         recursiveFileLookup=True,
     )
-    requoted = r"""concat('"', replace(nullif(regexp_replace(only, r'\r\z', ''), ''), '"', '""'), '"')"""
-    record = rf"ltrim('\n\uFEFF', coalesce(whole, {requoted})) AS record"
+    requoted = r"""concat('"', replace(regexp_replace(coalesce(only, ''), r'\r\z', ''), '"', '""'), '"')"""
+    record = rf"coalesce(ltrim('\n', whole), if(only = '\r', NULL, {requoted})) AS record"
     return reader.csv(path).selectExpr("_metadata.file_path AS file", f"{POSITION} AS position", record).dropna()

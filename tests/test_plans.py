@@ -189,7 +189,11 @@ def test_rejected_rows_add_up_to_the_accounts_and_keep_their_values(spark, run):
 
 
 def test_a_warehouse_loaded_from_extracts_takes_the_feeds(spark, run, out):
+    PublishedWarehouse(spark, f"{out}/warehouse").register("changed")
+    deleted_or_added = "SELECT movie_id FROM changed.fact_movies WHERE movie_id IN (1, 77)"
+    assert rows_of(spark.sql(deleted_or_added)) == [(1,)]
     moved = incremental.refresh_incremental(spark, run.tables, f"{out}/warehouse", "changed", batches=1)
+    assert rows_of(spark.sql(deleted_or_added)) == [(77,)]
     assert_matches_sql(moved.toArrow(), definition("refresh_incremental"), run.tables)
 
 

@@ -102,6 +102,11 @@ def test_every_character_of_a_large_raw_file_survives(spark, tmp_path):
     assert in_order(rows) == [tuple(None if cell in ("", "None") else cell for cell in record) for record in records]
 
 
+def test_an_empty_cell_of_a_one_column_file_is_a_row_but_a_blank_line_is_not(spark, tmp_path):
+    (tmp_path / "narrow.csv").write_bytes(b'\xef\xbb\xbfid\r\n""\r\n\r\n"a,""b"\r\n')
+    assert rows_of(read_raw_csv(spark, str(tmp_path), ["id"]), "id") == [(None,), ('a,"b',)]
+
+
 def test_lines_that_end_in_a_bare_carriage_return_are_refused(spark, tmp_path):
     (tmp_path / "old.csv").write_bytes(b"id,title\r1,a\r")
     with pytest.raises(ValueError, match="neither LF nor CR LF"):
