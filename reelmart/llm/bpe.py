@@ -42,16 +42,29 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids"
     Null and unknown ids are skipped, bytes that are not UTF-8 become U+FFFD, and a null or empty
     list gives an empty text. Other columns pass through, except that an earlier ``decoded`` is replaced.
     """
-    tokens = pa.concat_arrays([vocabulary.tokens, pa.array([b""])])
+    lists = F.coalesce(F.col(token_ids).try_cast("array<int>"), F.array())
+    return rows.withColumn("decoded", sliced_udf(lambda part: _decode(part, vocabulary), "string")(lists))
 
-    def decode_lists(lists: pa.ListArray) -> pa.Array:
-        ids, offsets = lists.flatten().fill_null(-1).to_numpy(), lists.offsets.to_numpy()
-        pieces = tokens.take(np.minimum(ids.astype(np.uint32), len(tokens) - 1))
-        joined = pc.binary_join(pa.ListArray.from_arrays(offsets - offsets[0], pieces), b"")
-        return pa.array([data.decode(errors="replace") for data in joined.to_pylist()], pa.string())
 
-    lists = F.coalesce(F.col(token_ids).try_cast("array<int>"), F.array())
-    return rows.withColumn("decoded", sliced_udf(decode_lists, "string")(lists))
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """The same as ``decode`` after ``encode``, but with one Python process per task instead of two."""
+    classes = _character_classes()
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        lists = _encode(texts.to_pylist(), vocabulary, vocabulary.special, classes)
+        return pa.StructArray.from_arrays([lists, _decode(lists, vocabulary)], ["ids", "text"])
+
+    coder = sliced_udf(there_and_back, "struct<ids: array<int>, text: string>")
+    coded = docs.withColumn("token_ids", coder(text_of(text)))
+    return coded.withColumns({"token_ids": coded["token_ids.ids"], "decoded": coded["token_ids.text"]})
+
+
+def _decode(lists: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
+    ids, offsets = lists.flatten().fill_null(-1).to_numpy(), lists.offsets.to_numpy()
+    tokens = pa.concat_arrays([vocabulary.tokens, pa.array([b""])])
+    pieces = tokens.take(np.minimum(ids.astype(np.uint32), vocabulary.padding))
+    joined = pc.binary_join(pa.ListArray.from_arrays(offsets - offsets[0], pieces), b"")
+    return pa.array([data.decode(errors="replace") for data in joined.to_pylist()], pa.string())
 
 
 def _character_classes() -> np.ndarray:

@@ -57,8 +57,7 @@ def source_mix(spark: SparkSession, location: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, location: str) -> DataFrame:
     """Each document's number of tokens, with digests of its token ids and of the text that they decode to."""
-    vocabulary = load_vocabulary()
-    return bpe.decode(bpe.encode(corpus_table(spark, location, "documents"), vocabulary), vocabulary).selectExpr(
+    return bpe.round_trip(corpus_table(spark, location, "documents"), load_vocabulary()).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(CAST(token_ids AS array<string>), ','), 256) AS ids_sha256",

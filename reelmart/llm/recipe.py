@@ -59,9 +59,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, location: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Each row's token ids, and whether decoding them gives its text back. A null text has no tokens."""
-    vocabulary = load_vocabulary()
-    coded = bpe.decode(bpe.encode(docs.select(*DOCUMENT_COLUMNS), vocabulary), vocabulary)
-    return coded.selectExpr(
+    return bpe.round_trip(docs.select(*DOCUMENT_COLUMNS), load_vocabulary()).selectExpr(
         "doc_id",
         "lang",
         "source",

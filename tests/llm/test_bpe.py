@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from tokenizers import Tokenizer
 
-from reelmart.llm.bpe import decode, encode
+from reelmart.llm.bpe import decode, encode, round_trip
 from reelmart.llm.vocabulary import DEFAULT_FILE, load_vocabulary
 from tests.llm.corpus import documents, numbered_documents, prose
 from tests.support import rows_of
@@ -52,7 +52,7 @@ def test_odd_rows(spark, vocabulary):
     docs = documents(spark, [(None, None), (1, ""), (2, "Hi"), (2, "Hi")])
     docs = docs.selectExpr("*", "'old' AS token_ids", "0 AS decoded")
     coded = decode(encode(docs, vocabulary), vocabulary)
-    assert coded.columns == docs.columns
+    assert coded.columns == docs.columns and rows_of(coded) == rows_of(round_trip(docs, vocabulary))
     assert rows_of(coded, "token_ids", "decoded") == [([], ""), ([], ""), ([17250], "Hi"), ([17250], "Hi")]
     lists = documents(spark, [(None,), ([None, 17250, -1, 2**40],)], "token_ids array<bigint>")
     assert rows_of(decode(lists, vocabulary), "decoded") == [("",), ("Hi",)]
