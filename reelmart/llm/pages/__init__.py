@@ -1 +1 @@
-"""The main text of web pages: boosted trees judge each block of the DOM, and a tree decoder reconciles them."""
+"""The main text of web pages: boosted trees score each block of the DOM, and a tree decoder reconciles them."""
