@@ -59,9 +59,8 @@ def edge_components(edges: DataFrame) -> DataFrame:
 def distances(memberships: DataFrame, source: int) -> DataFrame:
     """(member, distance) for every member that ``source`` reaches, one step being one shared group."""
     # Members become the even nodes and groups the odd ones, so that a step is two edges long.
-    edges = memberships.selectExpr(
-        "CAST(member AS decimal(19)) * 2 AS a", "CAST(grp AS decimal(19)) * 2 + 1 AS b", "1L AS length"
-    )
+    nodes = (f"CAST({side} AS DECIMAL(19, 0)) * 2 + {parity}" for parity, side in enumerate(("member", "grp")))
+    edges = memberships.selectExpr(*nodes, "1L").toDF("a", "b", "length")
     reached = shortest_paths(edges, f"node = {2 * source}BD").where("node % 2 = 0")
     return reached.selectExpr("node div 2 AS member", "int(distance div 2) AS distance")
 

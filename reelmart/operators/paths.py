@@ -1,8 +1,9 @@
 """Shortest paths from one node of an undirected graph with positive whole lengths.
 
-A search spreads only two edges per pass, so a long thin chain would take very many. Leaves are
-therefore set aside and chains contracted first, which takes logarithmically many passes. The search
-crosses what is left, and the other nodes then read their distances off their neighbours.
+The search spreads two edges per pass and writes only its frontier, the nodes that it brought closer.
+That soon crosses a well-knit graph, but would take a pass for every step of a long chain. So the later
+passes also contract the graph: they bypass some nodes of few neighbours, which shortens every chain,
+tree or narrow band by a fixed share. Those nodes finally read their distances off their neighbours.
 """
 
 from itertools import count
@@ -10,88 +11,62 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.keys import lookup, orphans
+from reelmart.operators.keys import enforce_foreign_key, lookup, orphans
 from reelmart.sources.scratch import stage
 from reelmart.sources.tables import union_all
 
-_FRONTIERS_BETWEEN_MERGES = 16
+# Contracting rewrites the graph, which is not worth it for paths that so many passes cover.
+_PASSES_BEFORE_CONTRACTING = 12
+_MOST_NEIGHBOURS_BYPASSED = 16
+_MOST_PARTS = 16
 
 
 def shortest_paths(edges: DataFrame, is_source: str) -> DataFrame:
-    """(node, distance) for every node that the edges (a, b, length) connect with the source.
+    """(node, distance) for every node that the edges (a, b, length) connect with one that meets ``is_source``."""
+    arcs, _ = stage(edges.selectExpr("stack(2, a, b, b, a) AS (node, other)", "length"))
+    frontier, _ = stage(arcs.where(is_source).selectExpr("node", "0L AS distance").distinct())
+    found, bypassed = [frontier], []
+    for step in count(1):
+        near = _onward(arcs, frontier)
+        offers, known = _least(near.union(_onward(arcs, near))), union_all(found).toDF("known_node", "known")
+        frontier, closer = stage(offers.join(known, F.expr("node = known_node AND known <= distance"), "left_anti"))
+        if not closer["rows"]:
+            break
+        found = _in_few_parts([*found, frontier])
+        if step > _PASSES_BEFORE_CONTRACTING:
+            arcs, approaches = _contracted(arcs, frontier, step)
+            bypassed.append(approaches)
+    for approaches in reversed(bypassed):
+        found = _in_few_parts([*found, stage(_onward(approaches, union_all(found)))[0]])
+    return _least(union_all(found))
 
-    ``is_source`` is a condition on ``node``. No two edges may join the same nodes, nor any a node with itself.
-    """
-    arcs = edges.selectExpr("inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))", "length")
-    ends = arcs.groupBy("node").agg(*map(F.expr, ("count(*) AS degree", "min(other) AS other", "min(length) AS length")))
-    ends, _ = stage(ends.where(f"degree = 1 OR {is_source}").drop("degree"))
-    source, leaves = ends.where(is_source).select("node"), ends.where(f"NOT ({is_source})")
-    for end in ("node", "other"):
-        arcs = orphans(arcs, leaves.selectExpr(f"node AS {end}"), end)
-    inner, _ = stage(_across_chains(stage(arcs)[0], source))
-    return inner.union(_read_off(leaves, inner))
 
+def _contracted(arcs: DataFrame, frontier: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The arcs with shortcuts in place of some nodes, no two of them neighbours, and the arcs that led to those.
 
-def _across_chains(arcs: DataFrame, source: DataFrame) -> DataFrame:
-    """(node, distance), searching only the junctions, between which each chain is one arc."""
-    junctions, _ = stage(arcs.groupBy("node").count().where("count > 2").select("node").union(source).distinct())
+    Of two neighbours the one with fewer arcs goes. The frontier stays, since it has not passed its distances on yet.
+    """
+    thin = orphans(arcs.groupBy("node").count().where(f"count <= {_MOST_NEIGHBOURS_BYPASSED}"), frontier, "node")
+    thin, _ = stage(thin.selectExpr("node", f"struct(count, xxhash64(node, {seed}), node) AS turn"))
+    rivals = arcs.join(thin, "node").join(thin.toDF("other", "other_turn"), "other")
+    chosen = thin.join(rivals.where("other_turn <= turn").select("node"), "node", "left_anti")
+    exits, _ = stage(enforce_foreign_key(arcs, chosen, "node"))
+
+    entries = exits.selectExpr("node", "other AS origin", "length AS approach")
+    shortcuts = entries.join(exits, "node").where("origin != other").selectExpr("origin", "other", "approach + length")
     for end in ("node", "other"):
-        arcs = lookup(arcs, junctions.selectExpr(f"node AS {end}", f"true AS {end}_forks"), [end], "left")
-    arcs, _ = stage(arcs.fillna(False, ["node_forks", "other_forks"]))
-
-    walks = _walks_to_junctions(arcs.where("NOT node_forks"))
-    entries = arcs.where("node_forks").selectExpr("node AS entry", "other AS node", "length AS step")
-    shortcuts = entries.join(walks, "node").where("heading != entry").selectExpr("entry", "other", "step + length")
-    core, _ = stage(arcs.where("node_forks AND other_forks").select("node", "other", "length").union(shortcuts))
-    found = _search(core, source)
-    return found.union(_read_off(walks, found))
-
+        arcs = orphans(arcs, exits.selectExpr(f"node AS {end}"), end)
+    shortest, _ = stage(arcs.union(shortcuts).groupBy("node", "other").agg(F.expr("min(length) AS length")))
+    return shortest, exits.selectExpr("other AS node", "node AS other", "length")
 
-def _read_off(routes: DataFrame, found: DataFrame) -> DataFrame:
-    """(node, distance) by the best of a node's routes (node, other, length) to nodes of known distance."""
-    through = lookup(routes, found.toDF("other", "distance"), ["other"])
-    return _least(through.selectExpr("node", "distance + length AS distance"))
 
-
-def _walks_to_junctions(arcs: DataFrame) -> DataFrame:
-    """(node, heading, other, length): the junction ``other`` that a chain node reaches by its neighbour ``heading``.
-
-    Pointer jumping: a walk that stands on a chain node appends the walk that leads on from there,
-    which doubles its reach. Walks into dead ends drop out. So do those around a ring without
-    junctions, which are all that is left once a pass brings no walk to its end.
-    """
-    walks = arcs.selectExpr("node", "other AS heading", "node AS previous", "other", "length", "other_forks AS ended")
-    ended = None
-    while True:
-        onward = walks.selectExpr("node AS other", "heading AS turn", "struct(previous, other, length, ended) AS far")
-        longer = walks.where("NOT ended").join(onward, "other").where("turn != previous")
-        longer = longer.selectExpr("node", "heading", "far.previous", "far.other", "length + far.length", "far.ended")
-        walks, progress = stage(walks.where("ended").union(longer).hint("rebalance"), ended="count_if(ended)")
-        if progress["ended"] in (ended, progress["rows"]):
-            return walks.where("ended").select("node", "heading", "other", "length")
-        ended = progress["ended"]
-
-
-def _search(arcs: DataFrame, sources: DataFrame) -> DataFrame:
-    """(node, distance) by relaxation. Each pass writes only its frontier, the nodes that it brought closer."""
-
-    def onward(reached: DataFrame) -> DataFrame:
-        return _least(lookup(arcs, reached, ["node"]).selectExpr("other AS node", "distance + length AS distance"))
-
-    frontier = sources.selectExpr("node", "0L AS distance")
-    frontiers = [frontier]
-    for step in count(1):
-        near = onward(frontier)
-        offers = _least(near.union(onward(near)))
-        known = union_all(frontiers).toDF("known_node", "known")
-        frontier, progress = stage(offers.join(known, F.expr("node = known_node AND known <= distance"), "left_anti"))
-        if not progress["rows"]:
-            break
-        frontiers.append(frontier)
-        if step % _FRONTIERS_BETWEEN_MERGES == 0:
-            frontiers = [stage(_least(union_all(frontiers)))[0]]
-    return _least(union_all(frontiers))
+def _onward(arcs: DataFrame, reached: DataFrame) -> DataFrame:
+    return _least(lookup(arcs, reached, ["node"]).selectExpr("other AS node", "distance + length AS distance"))
 
 
 def _least(distances: DataFrame) -> DataFrame:
     return distances.groupBy("node").agg(F.expr("min(distance) AS distance"))
+
+
+def _in_few_parts(found: list[DataFrame]) -> list[DataFrame]:
+    return found if len(found) <= _MOST_PARTS else [stage(_least(union_all(found)))[0]]

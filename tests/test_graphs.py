@@ -4,7 +4,9 @@ import random
 
 import pytest
 
+from reelmart.operators import paths
 from reelmart.operators.graphs import connected_components, distances, page_rank
+from reelmart.sources.scratch import stage
 from reelmart.sources.tables import literal_table
 from tests.brute_force import Network, grouped
 from tests.support import rows_of
@@ -51,6 +53,14 @@ def test_distances_over_rings_and_rival_chains(spark):
     assert rows_of(distances(_table(spark, network), 0)) == sorted(network.distances(0).items())
 
 
+def test_distances_along_a_band_of_overlapping_groups_take_few_passes(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(paths, "stage", lambda rows: written.append(rows) or stage(rows))
+    network = Network([(group, member) for group in range(1_000) for member in (group, group + 1, group + 2, -group)])
+    assert rows_of(distances(_table(spark, network), 0)) == sorted(network.distances(0).items())
+    assert len(written) < 120
+
+
 def test_page_rank_is_within_its_tolerance(spark):
     scores = dict(rows_of(page_rank(_table(spark, NETWORK)), "member", "score"))
     assert scores == pytest.approx(NETWORK.page_rank(), rel=0.01)
