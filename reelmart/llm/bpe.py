@@ -30,6 +30,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, special_tokens: bool = True,
     The string of a special token becomes its id, unless ``special_tokens`` is false, when it is
     ordinary text. Every row is encoded on its own, repeated ones too. A null or empty text has no
     tokens. Other columns pass through, null or not, except that an earlier ``token_ids`` is replaced.
+    No text is too long, and an empty table gives an empty result.
     """
     classes, special = _character_classes(), vocabulary.special if special_tokens else {}
     encoder = sliced_udf(lambda texts: _encode(texts.to_pylist(), vocabulary, special, classes), "array<int>")

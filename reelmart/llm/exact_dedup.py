@@ -71,6 +71,7 @@ def find_copies(
     stays. ``group_size`` counts the rows of ``docs`` with the text, and ``kept`` says that the row
     has the ``keep_id``. Null and empty texts are equal. Repeated rows are each returned and counted.
     A null id stays only where no row of the text has another. Further columns are ignored.
+    No text is too long, and an empty table gives an empty result.
     """
     rows, _ = stage(_digests(docs, doc_id, text).withColumn("salt", F.monotonically_increasing_id()))
     probed, _ = stage(_looked_up(rows, history, group_rows))

@@ -49,6 +49,7 @@ def remove_repeated_lines(
     as they are. Rows equal in id and text are one document, and each gets its result. Different
     texts under one id are ordered by a hash, and null ids come first. Other columns pass through,
     except that an earlier ``removed_runs`` is replaced.
+    No text is too long, and an empty table gives an empty result.
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")

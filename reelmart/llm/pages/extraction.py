@@ -48,6 +48,7 @@ def extract_main_text(pages: DataFrame, model: Ensemble | None = None, html: str
 
     Every row is read on its own, repeated ones too. A null or empty page, or one without main text,
     gives an empty text. Other columns pass through, null or not, except that an earlier ``text`` is replaced.
+    No page is too long or too deep, and an empty table gives an empty result.
     """
     model = model or train_extractor(composed_pages(pages.sparkSession))
 

@@ -1,6 +1,8 @@
 """The standard way to prepare a corpus: its tables, its parameters, and the stages that apply them.
 
 A stage takes a session, the documents that the stage before it kept, and the folder of the corpus's tables.
+It reads only ``DOCUMENT_COLUMNS``, so further columns go, whatever their names. It takes whole texts of any
+length, lets nulls in the other columns pass, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,22 +39,28 @@ def standard_mix(docs: DataFrame) -> mixing.Mix:
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Drop the documents that the toxicity model rejects."""
+    """Drop the documents that the toxicity model rejects. A null text is scored as empty, and repeats alike."""
     return toxicity.drop_toxic(docs.select(*DOCUMENT_COLUMNS), toxicity_model(spark, location))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Delete later copies of repeated runs of lines. Every document stays, if need be as an empty text."""
+    """Delete later copies of repeated runs of lines. Every row stays, if need be with an empty text.
+
+    A null text stays null, and rows equal in id and text are one document, not copies of each other.
+    """
     return _recounted(line_dedup.remove_repeated_lines(docs.select(*DOCUMENT_COLUMNS)))
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates. Null and empty texts form one group."""
+    """Keep one row, that with the least id, of each group of near duplicates. Null and empty texts form one group."""
     return simhash.drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Drop and repeat documents as the standard mix says. A repeat keeps its id, and texts without words go."""
+    """Drop and repeat documents as the standard mix says. A repeat keeps its id, and texts without words go.
+
+    Null is a source like any other, and rows equal in id, source and text count once.
+    """
     docs = docs.select(*DOCUMENT_COLUMNS)
     return _recounted(mixing.mixed_documents(docs, standard_mix(docs)))
 

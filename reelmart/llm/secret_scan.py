@@ -83,6 +83,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "te
 
     Every row is scanned on its own, repeated ones too. A null or empty text has no spans. Other
     columns pass through, null or not, except that an earlier ``secrets`` is replaced.
+    No text is too long, and an empty table gives an empty result.
     """
     automata = _automata(rules)
     patterns = [re.compile(rule.pattern, re.ASCII) for rule in rules]

@@ -54,6 +54,7 @@ def near_duplicate_groups(
 
     No link is missed. Null and empty texts have the fingerprint 0, which links like any other. Repeated
     rows are each returned. A null id never names a component that has another. Further columns are ignored.
+    No text is too long, and an empty table gives an empty result.
     """
     prints, _ = stage(docs.select(F.col(doc_id).alias("id"), fingerprint(text, shingle_words).alias("fingerprint")))
     distinct, _ = stage(prints.groupBy("fingerprint").agg(F.expr("min(id) AS least_id")))

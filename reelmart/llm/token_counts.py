@@ -43,6 +43,7 @@ def count_tokens(files: DataFrame, separator: int, dtype: str = "<u2", block_tok
 
     A file listed twice is read once. Empty files and rows with a null have no documents, and other
     columns are ignored. A file that ends inside an id fails the job, since its ``dtype`` must be wrong.
+    An empty listing gives an empty result.
     """
     width = np.dtype(dtype).itemsize
 

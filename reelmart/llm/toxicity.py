@@ -88,6 +88,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     Every row is scored on its own, repeated ones too. A null or empty text has the zero vector and
     gets the score of a text in which nothing stands out. Other columns pass through, null or not,
     except that an earlier ``toxicity`` is replaced.
+    No text is too long, and an empty table gives an empty result.
     """
     return docs.withColumn("toxicity", _scorer(model)(text_of(text)))
 

@@ -104,9 +104,12 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample_data, texts):
     assert rows_of(tokens, "doc_id", "round_trips") == [(doc_id, True) for doc_id, _ in mixed]
 
 
-@pytest.mark.parametrize(("texts", "survivors"), [([], set()), ([None, "", "a b", "a b", "c d"], {2, 4})])
+ODD_TEXTS = {0: None, 1: "", 2: "a b", 3: "a b", None: "c d", 4: "very long " * 100_000}
+
+
+@pytest.mark.parametrize(("texts", "survivors"), [({}, set()), (ODD_TEXTS, {2, None, 4})])
 def test_the_pipeline_on_empty_and_odd_tables(spark, sample_data, tmp_path, texts, survivors):
-    records = {"documents": [{"doc_id": n, "text": text} for n, text in enumerate(texts)] * 2, "labels": []}
+    records = {"documents": [{"doc_id": n, "text": text} for n, text in texts.items()] * 2, "labels": []}
     for name, rows in records.items():
         schema = pq.read_schema(f"{sample_data}/{name}.parquet").append(pa.field("document", pa.int8()))
         pq.write_table(pa.Table.from_pylist(rows, schema), tmp_path / f"{name}.parquet")
