@@ -19,6 +19,7 @@ RECALL = 0.999
 WINDOW = 128
 CROWD_LINKS = 32
 
+_DIGEST = ("digest_high", "digest_low")
 _IS_USABLE = """
     coalesce(forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf')) AND exists(vector, x -> x != 0), false)"""
 
@@ -46,23 +47,26 @@ def near_duplicate_vectors(
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("threshold must be in (0, 1] and recall in (0, 1)")
     rows = rows.select(F.col(vec_id).alias("id"), F.col(embedding).alias("vector"))
-    usable = rows.where(_IS_USABLE)
-    distinct = usable.groupBy("vector").agg(F.expr("min(id) AS least_id"), F.expr("count(*) AS copies"))
-    nodes, found = stage(distinct.sortWithinPartitions("vector").withColumn("node", F.monotonically_increasing_id()))
+    # Equal vectors are told by a 128-bit hash, so that results find their rows without the vectors travelling again.
+    usable = rows.where(_IS_USABLE).withColumns({half: F.xxhash64(F.lit(half), "vector") for half in _DIGEST})
+    figures = ("first(vector) AS vector", "min(id) AS least_id", "count(*) AS copies")
+    distinct = usable.groupBy(*_DIGEST).agg(*map(F.expr, figures)).sortWithinPartitions(*_DIGEST)
+    nodes, found = stage(distinct.withColumn("node", F.monotonically_increasing_id()))
 
     edges, _ = stage(window_links(nodes, found["rows"], threshold, recall, window, crowd_links, seed))
-    components = nodes.join(edge_components(edges), "node", "left")
+    vectors = nodes.select("node", "vector")
+    components = nodes.drop("vector").join(edge_components(edges), "node", "left")
     nodes, _ = stage(components.withColumn("component", F.coalesce("component", "node")))
 
     names = nodes.groupBy("component").agg(F.expr("min(least_id) AS component_id"))
-    linked = lookup(nodes, names, ["component"]).join(_link_counts(nodes, edges, threshold), "node", "left")
-    results = linked.selectExpr("vector", "coalesce(links, 0) + copies - 1 AS n_links", "component_id")
+    linked = lookup(nodes, names, ["component"]).join(_link_counts(nodes, vectors, edges, threshold), "node", "left")
+    results = linked.selectExpr(*_DIGEST, "coalesce(links, 0) + copies - 1 AS n_links", "component_id")
     alone = rows.where(f"NOT {_IS_USABLE}").selectExpr("id", "0L AS n_links", "id AS component_id")
-    every_row = lookup(usable, results, ["vector"]).drop("vector").unionByName(alone)
+    every_row = lookup(usable, results, _DIGEST).drop("vector", *_DIGEST).unionByName(alone)
     return every_row.withColumn("kept", F.expr("id <=> component_id"))
 
 
-def _link_counts(nodes: DataFrame, edges: DataFrame, threshold: float) -> DataFrame:
+def _link_counts(nodes: DataFrame, vectors: DataFrame, edges: DataFrame, threshold: float) -> DataFrame:
     """(node, links): how many rows with another vector each node links with."""
     crowded = edges.where("crowded").selectExpr("a AS node", "crowded").distinct()
     marked = nodes.join(crowded, "node", "left")
@@ -72,5 +76,6 @@ def _link_counts(nodes: DataFrame, edges: DataFrame, threshold: float) -> DataFr
         pairs = lookup(pairs, ends, [end])
     listed = pairs.where("a_crowded IS NULL OR b_crowded IS NULL")
     counts = listed.selectExpr("stack(2, a, b_copies, b, a_copies) AS (node, links)")
-    counts = counts.unionByName(links_within_crowds(marked.where("crowded"), threshold))
+    crowds, _ = stage(marked.where("crowded").join(vectors, "node"))
+    counts = counts.unionByName(links_within_crowds(crowds, threshold))
     return counts.groupBy("node").agg(F.expr("sum(links) AS links"))
