@@ -9,10 +9,10 @@ import math
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.llm.vectors import as_matrix, by_length, cosines, unit_rows
 from reelmart.operators.keys import lookup
 from reelmart.sources.scratch import stage
 
@@ -21,19 +21,6 @@ TILE_ROWS = 1_024
 _MARGIN = 1e-9
 
 
-def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Non-zero vectors of one length as rows of doubles, each scaled exactly so that its squares cannot overflow."""
-    matrix = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-
-
-def cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The cosine of each row on the left with each row on the right."""
-    products = left @ right.T
-    products /= np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
-    return products
-
-
 def links_within_crowds(members: DataFrame, threshold: float, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Rows (node, links) that add up to the copies of the other members of a node's component that it links with.
 
@@ -71,9 +58,7 @@ def links_within_crowds(members: DataFrame, threshold: float, tile_rows: int = T
 
 def _row_cosines(vectors: pa.Array, pivots: pa.Array) -> pa.Array:
     """The cosine of each vector with its own pivot."""
-    lengths, found = pc.list_value_length(vectors).to_numpy(), np.empty(len(vectors))
-    for length in np.unique(lengths):
-        left, right = (as_matrix(side.filter(lengths == length)) for side in (vectors, pivots))
-        norms = np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1)
-        found[lengths == length] = (left * right).sum(axis=1) / norms
+    found = np.empty(len(vectors))
+    for positions, matrix in by_length(vectors):
+        found[positions] = (unit_rows(matrix) * unit_rows(as_matrix(pivots.take(positions)))).sum(axis=1)
     return pa.array(found)

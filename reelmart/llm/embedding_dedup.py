@@ -36,13 +36,14 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """(id, n_links, component_id, kept) per row, where links are pairs found with a cosine of at least ``threshold``.
 
-    Cosines are taken in double precision, and no link is false. The passes grow with the table so
-    as to hold ``recall``; closer pairs are found more surely still. ``n_links`` counts the other rows
-    linked directly, ``component_id`` is the least id reachable, and ``kept`` says that it is the row's own.
+    Cosines are taken in double precision, and no link is false. There are as many passes as this table
+    needs for a pair right at the threshold to be found with the chance ``recall``. ``n_links`` counts the other
+    rows linked directly, ``component_id`` is the least id reachable, and ``kept`` says that it is the row's own.
 
     Vectors that are null, empty or zero, or hold a null or non-finite number, link with nothing, and
     neither do vectors of different lengths. Repeated rows are each returned and link with each other.
     A null id never names a component that has another. Further columns are ignored.
+    An empty table gives an empty result.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("threshold must be in (0, 1] and recall in (0, 1)")
@@ -51,9 +52,9 @@ def near_duplicate_vectors(
     usable = rows.where(_IS_USABLE).withColumns({half: F.xxhash64(F.lit(half), "vector") for half in _DIGEST})
     figures = ("first(vector) AS vector", "min(id) AS least_id", "count(*) AS copies")
     distinct = usable.groupBy(*_DIGEST).agg(*map(F.expr, figures)).sortWithinPartitions(*_DIGEST)
-    nodes, found = stage(distinct.withColumn("node", F.monotonically_increasing_id()))
+    nodes, _ = stage(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    edges, _ = stage(window_links(nodes, found["rows"], threshold, recall, window, crowd_links, seed))
+    edges, _ = stage(window_links(nodes, threshold, recall, window, crowd_links, seed))
     vectors = nodes.select("node", "vector")
     components = nodes.drop("vector").join(edge_components(edges), "node", "left")
     nodes, _ = stage(components.withColumn("component", F.coalesce("component", "node")))

@@ -13,41 +13,31 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.llm.columns import sliced_udf
-from reelmart.llm.crowds import as_matrix, cosines
+from reelmart.llm.pass_count import passes_needed
 from reelmart.llm.scans import ranked, without_gaps
+from reelmart.llm.vectors import SIGN_BITS, as_matrix, by_length, cosines, sign_strings
 from reelmart.sources.scratch import stage
 
-_HASH_BITS = 63
 _SKETCH = ("sketch_0", "sketch_1", "sketch_2")
 # The sketches may use up this share of the misses that the recall allows.
 _SKETCH_MISSES = 0.1
 _WINDOWS_PER_CHUNK = 8
 
 
-def passes_needed(vectors: int, threshold: float, recall: float, window: int) -> int:
-    """How many passes find a pair right at the threshold with the chance ``recall``, among evenly spread vectors.
-
-    The pair meets if it agrees on as many leading bits as narrow the table down to half a window.
-    """
-    missed = 1 - (1 - _flip_chance(threshold)) ** math.log2(max(2 * vectors / window, 1))
-    allowed = (1 - recall) * (1 - _SKETCH_MISSES)
-    return math.ceil(math.log(allowed) / math.log(missed)) if missed > 0 else 1
-
-
 def window_links(
-    nodes: DataFrame, count: int, threshold: float, recall: float, window: int, crowd_links: int, seed: int
+    nodes: DataFrame, threshold: float, recall: float, window: int, crowd_links: int, seed: int
 ) -> DataFrame:
-    """The distinct (a, b, crowded) that all passes find among ``count`` rows (node, vector).
+    """The distinct (a, b, crowded) that all passes find among the rows (node, vector).
 
     A row is a verified pair with a < b, unless it is ``crowded``. Then ``a`` had ``crowd_links`` links
     or more in some window, and ``b`` is a vector that they connect it with. Pairs of such vectors are left out.
     """
-    hashed, _ = stage(_hashed(nodes, passes_needed(count, threshold, recall, window), seed))
+    passes = passes_needed(nodes, threshold, (1 - recall) * (1 - _SKETCH_MISSES), window, seed)
+    hashed, _ = stage(_hashed(nodes, passes, seed))
     keys = hashed.selectExpr("node", "length", *_SKETCH, "posexplode(hashes) AS (pass, hash)")
     most_flips = _most_flips(threshold, (1 - recall) * _SKETCH_MISSES)
     in_order = ranked(keys, ["pass", "length", "hash", "node"], "place").drop("hash")
@@ -70,14 +60,9 @@ def window_links(
     return edges.distinct()
 
 
-def _flip_chance(cosine: float) -> float:
-    """The chance that a random plane parts two vectors."""
-    return math.acos(cosine) / math.pi
-
-
 def _most_flips(threshold: float, misses: float) -> int:
     """The number of differing sketch bits that a pair at the threshold exceeds no more often than ``misses``."""
-    bits, chance = _HASH_BITS * len(_SKETCH), _flip_chance(threshold)
+    bits, chance = SIGN_BITS * len(_SKETCH), math.acos(threshold) / math.pi
     exactly = (math.comb(bits, n) * chance**n * (1 - chance) ** (bits - n) for n in range(bits + 1))
     return sum(at_most < 1 - misses for at_most in accumulate(exactly))
 
@@ -94,17 +79,13 @@ def _hashed(nodes: DataFrame, passes: int, seed: int) -> DataFrame:
     """Each node's ``length``, the words of its sketch, and its ``hashes``: one string of sign bits per pass."""
     count = len(_SKETCH) + passes
 
-    def sign_strings(vectors: pa.ListArray) -> pa.Array:
-        lengths = pc.list_value_length(vectors).to_numpy()
+    def all_strings(vectors: pa.ListArray) -> pa.Array:
         strings = np.empty((len(vectors), count), np.int64)
-        for length in np.unique(lengths):
-            matrix = as_matrix(vectors.filter(lengths == length))
-            for number in range(count):
-                planes = np.random.default_rng([seed, number]).standard_normal((length, _HASH_BITS))
-                strings[lengths == length, number] = (matrix @ planes > 0) @ (1 << np.arange(_HASH_BITS))
+        for positions, matrix in by_length(vectors):
+            strings[positions] = np.column_stack([sign_strings(matrix, seed, number) for number in range(count)])
         return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * count, strings.ravel())
 
-    return nodes.withColumn("strings", sliced_udf(sign_strings, "array<bigint>")("vector")).selectExpr(
+    return nodes.withColumn("strings", sliced_udf(all_strings, "array<bigint>")("vector")).selectExpr(
         "node",
         "size(vector) AS length",
         *(f"strings[{number}] AS {word}" for number, word in enumerate(_SKETCH)),

@@ -1,10 +1,11 @@
 """Near-duplicate vectors against the full matrix of cosines."""
 
 import numpy as np
+import pytest
 
 from reelmart.llm.crowds import links_within_crowds
 from reelmart.llm.embedding_dedup import near_duplicate_vectors
-from reelmart.llm.projection_passes import passes_needed
+from reelmart.llm.pass_count import passes_needed
 from reelmart.sources.tables import literal_table
 from tests.llm.corpus import documents, least_reachable
 from tests.support import rows_of
@@ -29,9 +30,10 @@ def _links(vectors):
     return linked
 
 
-def test_recall_right_at_the_threshold_and_no_false_link(spark):
+@pytest.mark.parametrize("lean", [0, 1.5])
+def test_recall_right_at_the_threshold_and_no_false_link(spark, lean):
     draw = np.random.default_rng(0)
-    originals = _unit(draw.normal(size=(2_000, 64)))
+    originals = _unit(draw.normal(lean, size=(2_000, 64)))
     vectors = np.vstack([originals, _turned(draw, originals[:1_000], 0.9001), _turned(draw, originals[1_000:], 0.8999)])
     result = near_duplicate_vectors(documents(spark, list(enumerate(vectors.tolist())), SCHEMA))
     found, true = np.array(rows_of(result, "id", "n_links"))[:, 1], _links(vectors).sum(axis=1)
@@ -80,6 +82,10 @@ def test_an_empty_table(spark):
     assert near_duplicate_vectors(documents(spark, [], SCHEMA)).count() == 0
 
 
-def test_passes_grow_slowly_with_the_table():
-    passes = {vectors: passes_needed(vectors, 0.9, 0.999, 128) for vectors in (0, 10**4, 10**5, 10**7)}
-    assert passes[0] == 1 < passes[10**4] < passes[10**7] < 5 * passes[10**5]
+def test_passes_grow_slowly_with_the_table_and_with_its_lean(spark):
+    def passes(count, lean):
+        vectors = spark.range(count).selectExpr(f"transform(sequence(1, 32), n -> {lean} + randn(1)) AS vector")
+        return passes_needed(vectors, 0.9, 0.001, 128, 0)
+
+    assert passes(100, 0) == 1 < (few := passes(2_000, 0)) < (many := passes(20_000, 0)) < 3 * few
+    assert passes(20_000, 1.5) > 2 * many
