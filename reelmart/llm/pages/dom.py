@@ -93,7 +93,8 @@ class _BlockParser(HTMLParser):
         if tag in _FRAME:
             return
         kind = KIND_OF_TAG.get(tag)
-        if kind is None and "-" in tag and not self.run:
+        # A custom element is a block unless it stands in running text.
+        if kind is None and "-" in tag and not (self.run or self.levels.get("p")):
             kind = KINDS["box"]
         self._end_implied(tag)
         outer = self.stack[-1]
@@ -116,6 +117,11 @@ class _BlockParser(HTMLParser):
         self.levels.setdefault(tag, []).append(len(self.stack))
         self.stack.append(entry)
 
+    def handle_startendtag(self, tag: str, attrs: Attributes) -> None:
+        self.handle_starttag(tag, attrs)
+        if tag not in VOID:
+            self.handle_endtag(tag)
+
     def handle_endtag(self, tag: str) -> None:
         level = self._innermost(_HEADINGS if tag in _HEADINGS else (tag,))
         if not level:

@@ -81,7 +81,7 @@ def _extracted(spark, model, rows):
         ("<title>t</title><style>p{}</style><script>x='</p>'</script><!-- c -->a", ["a"]),
         ("<div>a<p>b</p>c<hr>d</div><ul><li>e<li>f</ul>", ["a", "b", "c", "d", "e", "f"]),
         ("<p>a<span hidden><span>x</span>y</span>b</p><div style='display: none'><p>z</div>", ["ab"]),
-        ("a<br>b<br> <br>c", ["a b", "c"]),
+        ("a<br/>b<br> <br>c<p><my-name>d</my-name> e", ["a b", "c", "d e"]),
         ("<b><p>a</b>b</p></div></p><p> </p>", ["ab"]),
     ],
 )
