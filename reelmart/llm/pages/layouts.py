@@ -207,8 +207,9 @@ class _Site(random.Random):
         column = self.box("content", column, "main") if self.chance(0.35) else self.wrapped(column)
         columns = [column, self.some(self.sidebar), self.some(self.sidebar, rate=self.busyness / 2)]
         self.shuffle(columns)
-        if self.chance(0.07):
-            middle = f"<table><tr>{''.join(f'<td>{cell}</td>' for cell in columns)}</tr></table>"
+        if self.chance(0.1):
+            rows = (self.some(lambda: self.blurb(6), rate=0.5), "<td>".join(columns), self.some(lambda: self.blurb(9)))
+            middle = f"<table><tr><td>{'<tr><td>'.join(rows)}</table>"
         else:
             middle = self.box("content", "".join(columns)) if self.chance(0.12) else self.wrapped("".join(columns))
         middle = f'<div class="{self.choice(_WRAPPER_NAMES)}">{middle}</div>' if self.chance(0.1) else middle

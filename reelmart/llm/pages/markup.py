@@ -35,12 +35,12 @@ KIND_OF_TAG = {tag: KINDS[kind] for kind, tags in BLOCKS_BY_KIND.items() for tag
 # Words in tag names, classes, ids and roles, by the part of a page that they suggest. How far to trust them is learnt.
 WORDS_BY_CUE = {
     "content": "article blog body content entry main post prose story text",
-    "header": "banner brand branding header logo masthead topbar",
+    "header": "brand branding header logo masthead topbar",
     "menu": "breadcrumb breadcrumbs menu nav navigation pager pagination skip tabs toc toolbar",
     "footer": "colophon contentinfo copyright foot footer imprint legal",
     "sidebar": "aside complementary rail side sidebar widget",
     "notice": "alert consent cookie dialog disclaimer gdpr modal notice notification overlay paywall popup",
-    "advert": "ad adbox ads adsbygoogle adslot adunit advert promo promotion sponsor",
+    "advert": "ad adbox ads adsbygoogle adslot adunit advert banner promo promotion sponsor",
     "form": "form login newsletter search signin signup subscribe subscription",
     "comments": "comment comments discussion feedback replies reply respond responses",
     "related": "more popular recommendations recommended related share sharing social tags teaser trending",
