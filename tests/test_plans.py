@@ -178,8 +178,9 @@ def test_rejected_rows_add_up_to_the_accounts_and_keep_their_values(spark, run):
     assert Counter(rows_of(rejected, "table_name", "reason")) == Counter(expected)
     assert accounts["fact_movies"] == [18, 0, 0, 1, 0, 17]
     assert accounts["fact_streaming_movies"] == [13, 1, 4, 0, 0, 8]
-    assert accounts["bridge_movie_cast"] == [46, 1, 1, 0, 1, 43]
+    assert accounts["bridge_movie_cast"] == [47, 2, 1, 0, 1, 43]
     assert rows_of(rejected.where("table_name = 'bridge_movie_cast'").drop("table_name", "record")) == [
+        ("null_key", 1, None, None, None, None),
         ("null_key", 1, None, None, "Lead", 0),
         ("orphan", 82663, None, 24, "Lead", 0),
         ("repeated_key", 1, None, 20, "Lead", 1),
