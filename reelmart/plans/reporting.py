@@ -18,36 +18,36 @@ log = logging.getLogger(__name__)
 
 REPORT_STAGE = "run_business_reports"
 
-# The slower reports come first, so that the quick ones fill the time that those take.
+# The slower reports and those that build a shared join come first, so that no later one has to wait for it.
 BUSINESS_REPORTS = {
     report.__name__: report
     for report in (
         people.actor_rolling_rating,
         franchises.franchise_running_profit,
         franchises.sequel_rating_change,
-        profitability.roi_percentile,
+        platforms.platform_top_genres,
+        platforms.platform_year_trend,
         people.top_directors_by_genre,
+        profitability.roi_percentile,
+        genres.genre_rank_and_share,
         profitability.studio_profit_share,
+        platforms.platform_top_scored,
         people.top_lead_actors,
         people.top_directors,
-        franchises.top_franchises,
-        genres.genre_performance,
-        genres.genre_rank_and_share,
-        platforms.platform_genre_mix,
-        platforms.platform_top_genres,
-        platforms.platform_year_trend,
-        platforms.platform_performance,
-        platforms.platform_profit_share,
-        platforms.platform_top_profit,
-        platforms.platform_top_scored,
-        platforms.platform_avg_score,
-        platforms.platform_age_mix,
         platforms.platform_catalog_size,
         platforms.platform_overlap,
         platforms.exclusive_vs_multi,
         profitability.top_movies_by_decade,
         profitability.yearly_profit_trend,
         profitability.yoy_profit_growth,
+        franchises.top_franchises,
+        platforms.platform_performance,
+        platforms.platform_profit_share,
+        platforms.platform_top_profit,
+        platforms.platform_avg_score,
+        platforms.platform_age_mix,
+        platforms.platform_genre_mix,
+        genres.genre_performance,
         profitability.top_profit_movies,
         profitability.top_roi_movies,
     )
