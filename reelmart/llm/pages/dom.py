@@ -4,6 +4,7 @@ Only what a reader sees as a block becomes a node. Inline markup dissolves into
 and blocks without text vanish. So every leaf is a block of text, and no other node has any.
 """
 
+import re
 from collections.abc import Iterable
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -21,6 +22,9 @@ _IMPLIED_ENDS = {
     "a": (("a",), ()),
 }
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+# Eight digits are beyond any character already, and Python refuses to read thousands of them.
+_ENDLESS_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_START_TAG = re.compile("<[A-Za-z][^>]*>")
 _FRAME = frozenset(("html", "head", "body"))
 _PARENT, _END, _DEPTH, _KIND, _CUES, _LINK_CHARS, _TAGS, _CONTROLS = range(8)
 
@@ -85,8 +89,15 @@ class _BlockParser(HTMLParser):
         self.after_break = False
 
     def parse(self, page: str) -> None:
-        self.feed(page.removeprefix("\N{BYTE ORDER MARK}"))
-        self.close()
+        page = _ENDLESS_REFERENCE.sub(r"&#\1", page.removeprefix("\N{BYTE ORDER MARK}"))
+        # The bracket flushes the last text. A tag or comment that never ends is dropped, as in a browser;
+        # closing the parser would instead rescan it from each further bracket, in quadratic time.
+        self.feed(f"{page}<")
+        # The last quote of either kind may have been left open. Its tag then ends at the next bracket.
+        for _ in range(2):
+            if self.cdata_elem is None and (broken := _START_TAG.match(self.rawdata)):
+                self.reset()
+                self.feed(broken.string[broken.end() :])
         self._close_from(0)
 
     def handle_starttag(self, tag: str, attrs: Attributes) -> None:

@@ -82,6 +82,7 @@ def _extracted(spark, model, rows):
         ("<div>a<p>b</p>c<hr>d</div><ul><li>e<li>f</ul>", ["a", "b", "c", "d", "e", "f"]),
         ("<p>a<span hidden><span>x</span>y</span>b</p><div style='display: none'><p>z</div>", ["ab"]),
         ("a<br/>b<br> <br>c<p><my-name>d</my-name> e", ["a b", "c", "d e"]),
+        ("<p>a <i title='x>b<p>c <i id=\"y>d", ["a b", "c d"]),
         ("<b><p>a</b>b</p></div></p><p> </p>", ["ab"]),
     ],
 )
@@ -89,6 +90,13 @@ def test_blocks(page, blocks):
     assert list(filter(None, parse_pages([page]).texts)) == blocks
 
 
+@pytest.mark.parametrize("opening", ["<a ", "<!--", '<a x="', "</"])
+def test_markup_that_never_ends_is_dropped_at_once(opening):
+    page = f"a &#{'9' * 5_000}; &#{'0' * 5_000}98; R&D"
+    forest = parse_pages([page, page + opening * 100_000])
+    assert list(filter(None, forest.texts)) == ["a \N{REPLACEMENT CHARACTER} b R&D"] * 2
+
+
 _PIECES = "<p> </p> <div> </div> <a> </a> <li> <td> <h1> </h2> <svg> </svg> <x-y> <![ <!-- < &# &#1; &nbsp; x".split()
 
 
