@@ -45,15 +45,23 @@ def links_within_crowds(members: DataFrame, threshold: float, tile_rows: int = T
             linked &= tile[:, None] != tile
         return pa.table({"node": tiles["node"], "links": linked @ tiles["copies"].to_numpy()})
 
+    meetings = tile_meetings(members, "node", "component", "vector", "copies")
+    with_fringe = meetings.groupBy("component", "low", "high").applyInArrow(count_links, "node bigint, links bigint")
+    return members.where("in_core").selectExpr("node", "core_copies - copies AS links").unionByName(with_fringe)
+
+
+def tile_meetings(members: DataFrame, *columns: str) -> DataFrame:
+    """The ``columns`` and ``tile`` of each member, once per pair of tiles (low, high) it is in. Core tiles never pair.
+
+    ``members`` also has the columns node and in_core, and its group's numbers of fringe_tiles and core_tiles.
+    """
     tile = "if(in_core, fringe_tiles + pmod(xxhash64(node), core_tiles), pmod(xxhash64(node), fringe_tiles))"
     partners = "explode(sequence(0L, fringe_tiles + if(in_core, 0, core_tiles) - 1))"
-    meetings = (
+    return (
         members.where("fringe_tiles > 0")
-        .selectExpr("node", "component", "vector", "copies", f"{tile} AS tile", f"{partners} AS partner")
+        .selectExpr(*columns, f"{tile} AS tile", f"{partners} AS partner")
         .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
     )
-    with_fringe = meetings.groupBy("component", "low", "high").applyInArrow(count_links, "node bigint, links bigint")
-    return members.where("in_core").selectExpr("node", "core_copies - copies AS links").unionByName(with_fringe)
 
 
 def _row_cosines(vectors: pa.Array, pivots: pa.Array) -> pa.Array:

@@ -36,8 +36,8 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """(id, n_links, component_id, kept) per row, where links are pairs found with a cosine of at least ``threshold``.
 
-    Cosines are taken in double precision, and no link is false. There are as many passes as this table
-    needs for a pair right at the threshold to be found with the chance ``recall``. ``n_links`` counts the other
+    Cosines are taken in double precision, and no link is false. A pair right at the threshold is found
+    with at least the chance ``recall``, however dense the table is around it. ``n_links`` counts the other
     rows linked directly, ``component_id`` is the least id reachable, and ``kept`` says that it is the row's own.
 
     Vectors that are null, empty or zero, or hold a null or non-finite number, link with nothing, and

@@ -3,9 +3,12 @@
 The more vectors there are, and the more they all lean one way, the more strangers sort between two
 close ones. So some vectors are given twins right at the threshold, and one scan of the whole table
 counts the strangers between each and its twin in some trial orders.
+
+That sample only balances the work. The recall rests on ``passes_and_prefix``, which holds for any pair.
 """
 
 import math
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,16 +16,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.vectors import by_length, cosines, sign_strings, unit_rows
+from reelmart.llm.vectors import SIGN_BITS, by_length, cosines, sign_strings, unit_rows
 
 PROBES = 128
 _TRIALS = 32
+# A prefix that matches the measured passes is shared by about a window of vectors. With these bits, most buckets fit.
+_SPARE_BITS = 2
+
+
+def passes_and_prefix(nodes: DataFrame, threshold: float, misses: float, window: int, seed: int) -> tuple[int, int]:
+    """A number of passes, and of leading bits that a pair at the threshold shares in one of them but for ``misses``.
+
+    That chance depends on the pair's angle alone, however many other vectors lie around it.
+    """
+    agreement = 1 - math.acos(threshold) / math.pi
+    chances = (agreement**bits for bits in range(SIGN_BITS + 1))
+    passes = [math.ceil(math.log(misses) / math.log1p(-chance)) if chance < 1 else 1 for chance in chances]
+    measured = passes_needed(nodes, threshold, misses, window, seed)
+    bits = min(bisect_right(passes, measured) - 1 + _SPARE_BITS, SIGN_BITS)
+    return passes[bits], bits
 
 
 def passes_needed(nodes: DataFrame, threshold: float, misses: float, window: int, seed: int) -> int:
     """After so many passes, a pair at the threshold has never shared a window with the chance ``misses``.
 
-    The chance per pass is taken from the lower quartile of the ``PROBES``, which stands for a dense region.
+    The chance per pass is taken from the lower quartile of the ``PROBES``, so denser regions fare worse.
     """
     sample = nodes.select("vector").orderBy(F.xxhash64("vector")).limit(PROBES).toArrow()["vector"]
     draw, probes = np.random.default_rng(seed + 1), {}

@@ -5,6 +5,9 @@ compares each vector with the next few. Close vectors share long prefixes, so th
 
 Moving every vector once per pass would dwarf all other costs. So the sort carries only a sketch of
 further sign bits, and a vector follows only where some sketch in its window is close to its own.
+
+The vectors that share a prefix in a pass are a bucket, and the recall holds if all pairs of each bucket
+are compared. In a dense region a bucket outgrows the window, so it is compared in tiles as well.
 """
 
 import math
@@ -17,15 +20,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.llm.columns import sliced_udf
-from reelmart.llm.pass_count import passes_needed
+from reelmart.llm.crowds import TILE_ROWS, tile_meetings
+from reelmart.llm.pass_count import passes_and_prefix
 from reelmart.llm.scans import ranked, without_gaps
 from reelmart.llm.vectors import SIGN_BITS, as_matrix, by_length, cosines, sign_strings
+from reelmart.operators.graphs import edge_components
+from reelmart.operators.keys import lookup
 from reelmart.sources.scratch import stage
 
 _SKETCH = ("sketch_0", "sketch_1", "sketch_2")
 # The sketches may use up this share of the misses that the recall allows.
 _SKETCH_MISSES = 0.1
 _WINDOWS_PER_CHUNK = 8
+_BUCKET = ("pass", "length", "prefix")
+_EDGES = "a bigint, b bigint, crowded boolean"
 
 
 def window_links(
@@ -34,9 +42,10 @@ def window_links(
     """The distinct (a, b, crowded) that all passes find among the rows (node, vector).
 
     A row is a verified pair with a < b, unless it is ``crowded``. Then ``a`` had ``crowd_links`` links
-    or more in some window, and ``b`` is a vector that they connect it with. Pairs of such vectors are left out.
+    or more in some window or pair of tiles, and ``b`` is a vector that they connect it with.
+    Pairs of such vectors are left out.
     """
-    passes = passes_needed(nodes, threshold, (1 - recall) * (1 - _SKETCH_MISSES), window, seed)
+    passes, prefix_bits = passes_and_prefix(nodes, threshold, (1 - recall) * (1 - _SKETCH_MISSES), window, seed)
     hashed, _ = stage(_hashed(nodes, passes, seed))
     keys = hashed.selectExpr("node", "length", *_SKETCH, "posexplode(hashes) AS (pass, hash)")
     most_flips = _most_flips(threshold, (1 - recall) * _SKETCH_MISSES)
@@ -56,8 +65,45 @@ def window_links(
         compared &= np.abs(places[first] - places[second]) <= window
         return _as_edges(rows["node"].to_numpy(), first[compared], second[compared], min(crowd_links, window))
 
-    edges = chunks.groupBy("pass", "length", "chunk").applyInArrow(verify, "a bigint, b bigint, crowded boolean")
-    return edges.distinct()
+    edges, _ = stage(chunks.groupBy("pass", "length", "chunk").applyInArrow(verify, _EDGES).distinct())
+
+    buckets = keys.withColumn("prefix", F.shiftright("hash", SIGN_BITS - prefix_bits)).select("node", *_BUCKET)
+    overfull, found = stage(buckets.groupBy(*_BUCKET).count().where(f"count > {window + 1}").drop("count"))
+    if not found["rows"]:
+        return edges
+    crowds = edge_components(edges.where("crowded")).withColumnRenamed("component", "crowd")
+    members, _ = stage(lookup(buckets, overfull, _BUCKET).join(crowds, "node", "left"))
+    return edges.unionByName(_bucket_links(members, nodes, threshold, crowd_links)).distinct()
+
+
+def _bucket_links(members: DataFrame, nodes: DataFrame, threshold: float, crowd_links: int) -> DataFrame:
+    """The edges among all ``members`` (node, crowd) of each bucket, but for pairs within one crowd.
+
+    A bucket's largest crowd is its core and meets only the others, so a group of near copies costs no square.
+    """
+    shares = members.groupBy(*_BUCKET, "crowd").agg(F.expr("count(*) AS size"))
+    largest = F.expr("max(struct(size, crowd)) FILTER (WHERE crowd IS NOT NULL) AS core")
+    totals = shares.groupBy(*_BUCKET).agg(largest, F.expr("sum(size) AS size"))
+    sizes = totals.selectExpr(
+        *_BUCKET,
+        "core.crowd AS core_crowd",
+        f"ceil(coalesce(core.size, 0) / {TILE_ROWS}) AS core_tiles",
+        f"ceil((size - coalesce(core.size, 0)) / {TILE_ROWS}) AS fringe_tiles",
+    )
+    members = lookup(members, sizes, _BUCKET).join(nodes.select("node", "vector"), "node")
+    members = members.withColumns(
+        {"in_core": F.expr("(crowd = core_crowd) IS TRUE"), "crowd": F.coalesce("crowd", "node")}
+    )
+
+    def compare(key: tuple, rows: pa.Table) -> pa.Table:
+        matrix, tile, crowd = as_matrix(rows["vector"]), rows["tile"].to_numpy(), rows["crowd"].to_numpy()
+        low, high = (np.flatnonzero(tile == number.as_py()) for number in key[-2:])
+        linked = (cosines(matrix[low], matrix[high]) >= threshold) & (crowd[low, None] != crowd[high])
+        first, second = np.nonzero(np.triu(linked, 1) if key[-2] == key[-1] else linked)
+        return _as_edges(rows["node"].to_numpy(), low[first], high[second], crowd_links)
+
+    meetings = tile_meetings(members, *_BUCKET, "node", "crowd", "vector")
+    return meetings.groupBy(*_BUCKET, "low", "high").applyInArrow(compare, _EDGES)
 
 
 def _most_flips(threshold: float, misses: float) -> int:

@@ -53,6 +53,26 @@ def test_crowds_far_larger_than_the_window_are_counted_in_full(spark):
     assert rows_of(near_duplicate_vectors(table, window=32, crowd_links=8)) == expected
 
 
+def test_recall_holds_in_a_dense_minority(spark):
+    draw = np.random.default_rng(3)
+    cluster = _turned(draw, np.eye(64)[[0] * 1_000], 0.85**0.5)
+    vectors = np.vstack([cluster, draw.normal(size=(5_000, 64))])
+    result = near_duplicate_vectors(documents(spark, list(enumerate(vectors.tolist())), SCHEMA), window=8)
+    found, true = np.array(rows_of(result, "id", "n_links"))[:, 1], _links(vectors).sum(axis=1)
+    assert (found <= true).all()
+    assert found.sum() / true.sum() >= 0.99
+
+
+def test_rare_links_into_and_between_crowds_are_found(spark):
+    draw = np.random.default_rng(4)
+    centre = np.eye(64)[[0]]
+    crowds = [_turned(draw, middle[[0] * 1_100], 0.999) for middle in (centre, _turned(draw, centre, 0.887))]
+    vectors = np.vstack([*crowds, _turned(draw, centre[[0] * 20], 0.895)])
+    result = near_duplicate_vectors(documents(spark, list(enumerate(vectors.tolist())), SCHEMA), window=8)
+    assert rows_of(result, "id", "n_links") == list(enumerate(_links(vectors).sum(axis=1)))
+    assert rows_of(result.where("id < 2200").select("component_id").distinct()) == [(0,)]
+
+
 def test_tiles_count_each_pair_once(spark):
     draw = np.random.default_rng(2)
     vectors = np.vstack([_turned(draw, np.eye(8)[[0] * 60], cosine) for cosine in (0.9999, 0.93)])
