@@ -1,8 +1,9 @@
 """Mix the sources of a corpus to target weights, in shards that each hold the same blend.
 
 The documents of a source are laid end to end in a seeded order, over and over, and that tape is
-cut into blocks of equally many words. The blocks of the mix are seats, which the sources win by
-the Sainte-Laguë rule: the highest of target / 1, target / 3, target / 5, ... goes first. Cutting
+cut into blocks of equally many words. The tape ends at the source's target, so its last block may
+be shorter. The blocks of the mix are seats, which the sources win by the Sainte-Laguë rule:
+the highest of target / 1, target / 3, target / 5, ... goes first. Cutting
 that order of seats into shards gives each shard whole quotas that are proportional too. A seeded
 draw then decides which block of a source fills which of its seats.
 
@@ -35,7 +36,7 @@ class Mix(NamedTuple):
     documents: DataFrame
     """(document, source_no, size, offset), where ``offset`` counts the words before it on its source's tape."""
     quotas: DataFrame
-    """(shard, source_no, quota): how many blocks a shard takes from a source."""
+    """(shard, source_no, quota): how many blocks a shard takes from a source, a short last one included."""
     pieces: DataFrame
     """(shard, source_no, block, document, size, epoch, first_word, words): what each chosen block is made of."""
     block_words: int
@@ -63,8 +64,8 @@ def plan_mix(
     """Plan a mix of ``scale`` times the corpus's words, shared by the ``weights`` (source, weight).
 
     Words are runs of anything but ASCII white space. No target exceeds ``max_epochs`` times its
-    source; the excess goes to the other sources by weight. A source gets its target to about a
-    block, and repeats no document before it has used all. At most one document per source is cut.
+    source; the excess goes to the other sources by weight. A source gets its target to the word, whatever
+    the size of a block, and repeats no document before it has used all. At most one document per source is cut.
 
     Null is a source like any other. A source without a positive weight gets nothing, and of several
     weights the greatest counts. Null and empty texts have no words and are never taken. Rows equal
@@ -80,13 +81,16 @@ def plan_mix(
     targets = _targets(sizes, weights, scale * corpus["words"], max_epochs)
     sources, mix = stage(targets, words="coalesce(sum(CAST(target AS DECIMAL(28, 6))), 0)")
     block_words = block_words or min(MAX_BLOCK_WORDS, max(1, int(mix["words"] // _MIN_BLOCKS)))
-    parties = sources.selectExpr("source_no", "target", f"floor(source_size * {max_epochs}D / {block_words}) AS seats")
-    quotas, _ = stage(apportion(parties, round(mix["words"] / block_words), blocks_per_shard))
+    whole_words = f"least(bigint(round(target)), floor(source_size * {max_epochs}D))"
+    sources = sources.withColumn("tape_end", F.expr(whole_words))
+    parties = sources.selectExpr("source_no", "target", f"(tape_end + {block_words - 1}) div {block_words} AS seats")
+    house = parties.agg(F.expr("coalesce(sum(seats), 0)")).first()[0]
+    quotas, _ = stage(apportion(parties, house, blocks_per_shard))
 
     documents, _ = stage(_laid_out(sizes, sources, seed))
     pieces = _pieces(documents, _drawn_blocks(quotas, seed), block_words, max_epochs)
     sources = sources.select("source_no", "name.source", "source_size", "target")
-    return Mix(sources, documents.drop("source_size"), quotas, pieces, block_words)
+    return Mix(sources, documents.drop("source_size", "tape_end"), quotas, pieces, block_words)
 
 
 def apportion(parties: DataFrame, house: int, seats_per_shard: int) -> DataFrame:
@@ -153,9 +157,11 @@ def _counted_out(sources: DataFrame, name: str) -> DataFrame:
 
 def _laid_out(sizes: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     """Each document's ``offset`` on its source's tape. One scan runs over all sources, so a large one spans ranges."""
-    documents = lookup(sizes, sources.select("name", "source_no", "source_size", "words_before"), ["name"]).drop("name")
+    tapes = sources.select("name", "source_no", "source_size", "tape_end", "words_before")
+    documents = lookup(sizes, tapes, ["name"]).drop("name")
     placed = running_totals(documents, ["source_no", F.xxhash64("document", F.lit(seed)), "document"], passed="size")
-    return placed.selectExpr("document", "source_no", "source_size", "size", "passed - words_before AS offset")
+    offset = "passed - words_before AS offset"
+    return placed.selectExpr("document", "source_no", "source_size", "tape_end", "size", offset)
 
 
 def _drawn_blocks(quotas: DataFrame, seed: int) -> DataFrame:
@@ -169,9 +175,10 @@ def _drawn_blocks(quotas: DataFrame, seed: int) -> DataFrame:
 
 
 def _pieces(documents: DataFrame, blocks: DataFrame, block_words: int, max_epochs: float) -> DataFrame:
-    """The overlap of each pass over a document with each chosen block."""
+    """The overlap of each pass over a document with each chosen block, up to the end of its source's tape."""
     passes = documents.where("size > 0").withColumn("epoch", F.expr(f"explode(sequence(0L, ceil({max_epochs}D) - 1))"))
-    spans = passes.withColumn("start", F.expr("epoch * source_size + offset")).withColumn(
+    passes = passes.withColumn("start", F.expr("epoch * source_size + offset")).where("start < tape_end")
+    spans = passes.withColumn(
         "block", F.expr(f"explode(sequence(start div {block_words}, (start + size - 1) div {block_words}))")
     )
     return spans.join(blocks, ["source_no", "block"]).selectExpr(
@@ -182,5 +189,5 @@ def _pieces(documents: DataFrame, blocks: DataFrame, block_words: int, max_epoch
         "size",
         "epoch",
         f"greatest(block * {block_words} - start, 0) AS first_word",
-        f"least((block + 1) * {block_words} - start, size) - first_word AS words",
+        f"least((block + 1) * {block_words} - start, tape_end - start, size) - first_word AS words",
     )

@@ -69,9 +69,24 @@ def test_sources_get_their_reshared_targets(mix):
     assert taken == pytest.approx(targets, abs=16, rel=0.01)
 
 
-def test_every_shard_holds_its_quotas_in_full_blocks(mix):
-    words = rows_of(mix.pieces.groupBy("shard", "source_no").sum("words"))
-    assert words == [(shard, source, 16 * quota) for shard, source, quota in rows_of(mix.quotas)]
+@pytest.mark.parametrize("block_words", [8, 2_048])
+def test_tiny_sources_beside_a_huge_one_get_their_targets(spark, block_words):
+    sizes = [("huge", 1_000)] * 100 + [("one", 1), ("small", 1_000), ("medium", 2_000), (None, 7)]
+    docs = documents(spark, [(n, source, "w " * size) for n, (source, size) in enumerate(sizes)], SCHEMA)
+    mix = plan_mix(docs, cycled_weights(docs, (1,)), 1.5, 2, block_words=block_words)
+    taken = dict(rows_of(words_taken(mix).groupBy("source").sum("taken")))
+    assert taken == {"huge": 148_496, "one": 2, "small": 2_000, "medium": 4_000, None: 14}
+    assert rows_of(mixed_documents(docs, mix).where("doc_id >= 100"), "doc_id") == [(100 + n // 2,) for n in range(8)]
+
+
+def test_every_shard_holds_its_quotas_in_blocks_that_are_full_up_to_the_target(mix):
+    blocks = mix.pieces.groupBy("shard", "source_no", "block").sum("words")
+    assert rows_of(blocks.drop("shard")) == [
+        (source, start // 16, min(16, round(target) - start))
+        for source, target in rows_of(mix.sources, "source_no", "target")
+        for start in range(0, round(target), 16)
+    ]
+    assert rows_of(blocks.groupBy("shard", "source_no").count()) == rows_of(mix.quotas)
     assert {total for _, total in rows_of(mix.quotas.groupBy("shard").sum("quota"))[:-1]} == {100}
 
 
