@@ -118,14 +118,23 @@ def mixed_documents(
 ) -> DataFrame:
     """The rows that ``mix`` was planned on, each as often as it is taken, with their columns as they were.
 
-    The text on which a source's last block ends is cut after its last word taken.
+    No text is cut. Where a source's last block ends inside a document, that one is taken whole, gives way
+    to another that the epoch has not used, or is left out: whichever comes nearest the source's target.
     """
-    copies = mix.pieces.groupBy("document", "size", "epoch").agg(F.expr("sum(words) AS words"))
+    copies = _whole_copies(mix)
     rows = docs.select(identity(doc_id, source, text).alias("document"), F.struct("*").alias("fields"))
-    whole = F.col("fields")[text]
-    beginning = F.array_join(F.slice(F.split(whole, r"(?<=\S)(?=\s)"), 1, F.col("words").cast("int")), "")
-    fields = F.col("fields").withField(text, F.when(F.expr("words < size"), beginning).otherwise(whole))
-    return rows.dropDuplicates(["document"]).join(copies, "document").select(fields.alias("fields")).select("fields.*")
+    return rows.dropDuplicates(["document"]).join(copies, "document").select("fields.*")
+
+
+def _whole_copies(mix: Mix) -> DataFrame:
+    """(document), once for each copy. The whole document nearest in size stands in for a part of one."""
+    copies, _ = stage(mix.pieces.groupBy("document", "size", "epoch").agg(F.expr("sum(words) AS words")))
+    parts = copies.where("words < size").select("document", "words").join(mix.documents, "document")
+    gaps, _ = stage(parts.selectExpr("source_no", "offset AS first_unused", "words"))
+    unused = lookup(mix.documents, gaps, ["source_no"]).where("offset >= first_unused AND size BETWEEN 1 AND 2 * words")
+    nearest = F.expr("min_by(document, struct(abs(size - words), offset)) AS document")
+    last = unused.groupBy("source_no").agg(nearest).select("document")
+    return copies.where("words = size").select("document").unionByName(last)
 
 
 def _targets(sizes: DataFrame, weights: DataFrame, budget: float, max_epochs: float) -> DataFrame:

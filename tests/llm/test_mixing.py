@@ -90,17 +90,30 @@ def test_every_shard_holds_its_quotas_in_blocks_that_are_full_up_to_the_target(m
     assert {total for _, total in rows_of(mix.quotas.groupBy("shard").sum("quota"))[:-1]} == {100}
 
 
-def test_the_mixed_texts_hold_the_words_taken(corpus, mix):
-    mixed, words, cut = mixed_documents(corpus, mix), Counter(), Counter()
+def test_the_mixed_texts_are_whole_and_nearest_the_words_taken(corpus, mix):
+    mixed, planned = mixed_documents(corpus, mix), rows_of(words_taken(mix), "id", "source", "size", "taken")
     assert mixed.columns == corpus.columns
-    for number, source, text in rows_of(mixed, "doc_id", "source", "text"):
-        assert ROWS[number][2].startswith(text)
-        words[number] += len(text.split())
-        cut[source] += text != ROWS[number][2]
-    assert words == Counter(dict(rows_of(words_taken(mix), "id", "taken")))
+    offsets = dict(rows_of(mix.documents, "document.id", "offset"))
+    expected, cut = [number for number, _, size, taken in planned for _ in range(taken // size)], Counter()
+    for _, source, size, taken in planned:
+        epoch, gap = divmod(taken, size)
+        if gap:
+            cut[source] += 1
+            unused = [(n, words) for n, own, words, used in planned if own == source and used // words == epoch]
+            miss, _, nearest = min((abs(words - gap), offsets[n], n) for n, words in unused)
+            expected += [nearest] * (miss <= gap)
+    assert rows_of(mixed, "doc_id", "source", "text") == [ROWS[number] for number in sorted(expected)]
     assert max(cut.values()) == 1
 
 
+@pytest.mark.parametrize(("scale", "copies"), [(0.7, 1), (0.3, 0)])
+def test_a_last_document_is_taken_whole_or_left_out(spark, scale, copies):
+    rows = [(1, "a", "w " * 100)]
+    docs = documents(spark, rows, SCHEMA)
+    mixed = mixed_documents(docs, plan_mix(docs, cycled_weights(docs, (1,)), scale))
+    assert rows_of(mixed, "doc_id", "source", "text") == rows * copies
+
+
 def test_only_the_seed_changes_a_mix(spark, spark_settings, corpus, mix):
     columns = ("shard", "block", "document.id", "epoch", "words")
     with spark_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
