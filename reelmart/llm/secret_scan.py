@@ -28,7 +28,8 @@ _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa
 class Rule(NamedTuple):
     """One kind of secret. Every match of ``pattern`` must begin with one of the ASCII keywords, as seen by ``fold``.
 
-    The secret is the pattern's last group, or the whole match if it has none.
+    A span covers the whole match, so that of an assignment includes its name. ``min_length`` and
+    ``checksum`` apply to the secret itself: the pattern's last group, or the whole match if it has none.
     """
 
     kind: str
@@ -92,10 +93,10 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "te
         found, resume = [], [0] * len(rules)
         for position, number in _keyword_hits(automata, document):
             if position >= resume[number] and (match := patterns[number].match(document, position)):
-                rule, (start, end) = rules[number], match.span(match.re.groups)
+                rule, secret = rules[number], match[match.re.groups]
                 resume[number] = match.end()
-                if end - start >= rule.min_length and (not rule.checksum or rule.checksum(document[start:end])):
-                    found.append((start, number, end))
+                if len(secret) >= rule.min_length and (not rule.checksum or rule.checksum(secret)):
+                    found.append((match.start(), number, match.end()))
         return [(rules[number].kind, start, end) for start, number, end in sorted(found)]
 
     def scan(texts: pa.Array) -> pa.Array:

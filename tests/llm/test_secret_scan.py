@@ -22,7 +22,7 @@ def _spans(spark, texts):
 
 def _without_prefilter(text):
     spans = [
-        (match.start(match.re.groups), number, match.end(match.re.groups))
+        (match.start(), number, match.end())
         for number, rule in enumerate(BASE_RULES)
         for match in re.finditer(rule.pattern, text, re.ASCII)
         if len(match[match.re.groups]) >= rule.min_length
@@ -32,8 +32,8 @@ def _without_prefilter(text):
 
 def test_worked_examples(spark):
     texts = {
-        f'\U0001f600 Token = "{"ab" * 12}"': [("assign", 11, 35), ("hex", 11, 35)],
-        f"API_KEY':AKIA{'7' * 16}!": [("assign", 9, 29), ("access", 9, 29)],
+        f'\U0001f600 Token = "{"ab" * 12}"': [("assign", 2, 35), ("hex", 11, 35)],
+        f"API_KEY':AKIA{'7' * 16}!": [("assign", 0, 29), ("access", 9, 29)],
         f"passwd=short AKIA{'X' * 15} {'f' * 23} {'F' * 30}": [],
         "token:token: swallowed": [],
         "to\N{KELVIN SIGN}en=abcdefgh": [],
@@ -41,6 +41,10 @@ def test_worked_examples(spark):
     assert _spans(spark, texts) == list(texts.values())
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_counts_for_length(spark):
+    assert _spans(spark, ["my password: abcdef", "my password: abcde"]) == [[("assign", 3, 19)], []]
+
+
 def test_the_prefilter_loses_nothing(spark):
     draw = random.Random(0)
     pieces = "PassWord passwd secret secretoken token api_key APIKEY AKIA akia é \U0001f600 = : ' \"".split()
@@ -76,5 +80,5 @@ def test_odd_rows(spark):
     docs = documents(spark, [(None, None), (1, ""), (2, long_text), (2, long_text)]).selectExpr("*", "1 AS secrets")
     result = find_secrets(docs)
     assert result.columns == docs.columns
-    assert rows_of(result, "doc_id", "secrets.start") == [(None, []), (1, []), (2, [2_000_007]), (2, [2_000_007])]
+    assert rows_of(result, "doc_id", "secrets.start") == [(None, []), (1, []), (2, [2_000_000]), (2, [2_000_000])]
     assert _spans(spark, []) == []
