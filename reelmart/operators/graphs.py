@@ -11,11 +11,15 @@ from itertools import count, islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.keys import lookup
+from reelmart.operators.keys import enforce_foreign_key, lookup, orphans
 from reelmart.operators.paths import shortest_paths
 from reelmart.sources.scratch import stage
+from reelmart.sources.tables import union_all
 
 _STEPS_PER_PASS = 2
+# The more memberships are left, the more levels it pays to scan them for before they are rewritten as a graph.
+_MEMBERSHIPS_PER_LEVEL = 2_000
+_MOST_LEVELS = 100
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
@@ -57,7 +61,44 @@ def edge_components(edges: DataFrame) -> DataFrame:
 
 
 def distances(memberships: DataFrame, source: int) -> DataFrame:
-    """(member, distance) for every member that ``source`` reaches, one step being one shared group."""
+    """(member, distance) for every member that ``source`` reaches, one step being one shared group.
+
+    The search goes level by level. A small level is broadcast, so it only scans the memberships, and the
+    groups behind it are dropped whenever they make up half of those. What lies very deep is left to
+    ``shortest_paths``, which so contracts only the part of the graph that has not been reached.
+    """
+    frontier, _ = stage(memberships.where(F.col("member") == source).select("member").distinct())
+    found, groups = [frontier.selectExpr("member", "0 AS distance")], memberships.select("grp").limit(0)
+    crossed, crossed_rows, rows_left = [], 0, memberships.count()
+    for level in range(1, _MOST_LEVELS + 1):
+        groups, entries = _next_layer(memberships, frontier, groups)
+        frontier, exits = _next_layer(memberships, groups, frontier)
+        if not exits:
+            return union_all(found)
+        found.append(frontier.selectExpr("member", f"{level} AS distance"))
+        crossed.append(groups)
+        crossed_rows, rows_left = crossed_rows + entries + exits, rows_left - entries - exits
+        if level * _MEMBERSHIPS_PER_LEVEL > rows_left:
+            break
+        if crossed_rows >= rows_left:
+            memberships, _ = stage(orphans(memberships, union_all(crossed), "grp"))
+            crossed, crossed_rows = [], 0
+    unreached = orphans(memberships, union_all(crossed), "grp") if crossed else memberships
+    # The members of the last level are equally far, so they all stand in for the source.
+    marked = lookup(unreached, frontier.withColumn("origin", F.lit(source)), ["member"], "left")
+    beyond = _deep_distances(marked.selectExpr("grp", "coalesce(origin, member) AS member").distinct(), source)
+    return union_all([*found, beyond.where("distance > 0").selectExpr("member", f"distance + {level} AS distance")])
+
+
+def _next_layer(memberships: DataFrame, layer: DataFrame, previous: DataFrame) -> tuple[DataFrame, int]:
+    """The groups or members next to a layer but not in the one before it, and how many memberships lead to them."""
+    (near,), (far,) = layer.columns, previous.columns
+    touched = enforce_foreign_key(memberships, layer, near).groupBy(far).count()
+    following, measured = stage(touched.join(previous, far, "left_anti"), links="coalesce(sum(count), 0)")
+    return following.select(far), measured["links"]
+
+
+def _deep_distances(memberships: DataFrame, source: int) -> DataFrame:
     # Members become the even nodes and groups the odd ones, so that a step is two edges long.
     nodes = (f"CAST({side} AS DECIMAL(19, 0)) * 2 + {parity}" for parity, side in enumerate(("member", "grp")))
     edges = memberships.selectExpr(*nodes, "1L").toDF("a", "b", "length")

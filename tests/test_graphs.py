@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from reelmart.operators import paths
+from reelmart.operators import graphs, paths
 from reelmart.operators.graphs import connected_components, distances, page_rank
 from reelmart.sources.scratch import stage
 from reelmart.sources.tables import literal_table
@@ -61,6 +61,28 @@ def test_distances_along_a_band_of_overlapping_groups_take_few_passes(spark, mon
     assert len(written) < 120
 
 
+def test_a_deep_tail_does_not_rewrite_the_crowd_before_it(spark, monkeypatch):
+    written = []
+
+    def counted_stage(rows, **measures):
+        staged, measured = stage(rows, **measures)
+        written.append(measured["rows"])
+        return staged, measured
+
+    for module in (graphs, paths):
+        monkeypatch.setattr(module, "stage", counted_stage)
+    crowd = [(group, member) for group in range(200) for member in range(200)]
+    apart = [(group, member) for group in range(300, 380) for member in range(300, 380)]
+    network = Network(crowd + apart + _chain([199, *range(1000, 1008)], 1000) + _chain([198, 900, 901, 1003], 900))
+    assert rows_of(distances(_table(spark, network), 0)) == sorted(network.distances(0).items())
+    assert sum(written) < len(crowd)
+
+
+@pytest.mark.parametrize(("source", "expected"), [(1, [(1, 0), (2, 1)]), (3, [(3, 0)]), (4, [])])
+def test_distances_from_a_pair_a_loner_and_a_stranger(spark, source, expected):
+    assert rows_of(distances(_table(spark, Network([(1, 1), (1, 2), (2, 3)])), source)) == expected
+
+
 def test_page_rank_is_within_its_tolerance(spark):
     scores = dict(rows_of(page_rank(_table(spark, NETWORK)), "member", "score"))
     assert scores == pytest.approx(NETWORK.page_rank(), rel=0.01)
