@@ -7,8 +7,8 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.cleaning import catalog, movies, nested
-from reelmart.operators.keys import first_per_key
-from reelmart.session import side_by_side
+from reelmart.operators.keys import collapse_repeats, first_per_key, owners_of_repeats
+from reelmart.session import all_at_once, side_by_side
 from reelmart.sources.raw import RawData
 from reelmart.sources.scratch import stage
 
@@ -19,6 +19,14 @@ _FROM_MOVIES = {
 }
 _FROM_CREDITS = {"cast": nested.cast_mentions, "crew": nested.crew_mentions}
 NESTED_KINDS = (*_FROM_CREDITS, *_FROM_MOVIES)
+# What tells apart the mentions of one movie.
+_MENTIONED = {
+    "cast": ("person_id",),
+    "crew": ("job", "person_id"),
+    "genres": ("genre_id",),
+    "collections": ("collection_id",),
+    "companies": ("company_id",),
+}
 
 
 class CleanData:
@@ -48,13 +56,14 @@ class CleanData:
     @cached_property
     def first_movies(self) -> DataFrame:
         """The first row of each movie id."""
-        rows = self.movie_rows.withColumnRenamed("row_no", nested.SOURCE_ORDER)
-        return first_per_key(rows, ["movie_id"], nested.SOURCE_ORDER)
+        return _first_per_movie(self._placed_movies)
 
     @cached_property
     def capped_movies(self) -> DataFrame:
-        """``first_movies`` with the two columns that depend on the cap."""
-        return movies.with_roi_cap(self.first_movies, self.roi_cap)
+        """``first_movies`` with the two columns that depend on the cap. Only rows of repeated ids are grouped."""
+        rows = self._placed_movies
+        repeated, cap = all_at_once(self.spark, lambda: owners_of_repeats(rows, ["movie_id"]), lambda: self.roi_cap)
+        return movies.with_roi_cap(collapse_repeats(rows, repeated, _first_per_movie), cap)
 
     @cached_property
     def credit_rows(self) -> DataFrame:
@@ -78,6 +87,10 @@ class CleanData:
                 self._mentions[kind], _ = stage(self._decoder(kind))
         return self._mentions[kind]
 
+    def movies_with_repeats(self, kind: str) -> DataFrame:
+        """The ids of the movies that mention one id of a kind twice, in one record or in several."""
+        return owners_of_repeats(self.mentions(kind), ["movie_id", *_MENTIONED[kind]])
+
     def decode(self, kinds: Iterable[str]) -> None:
         """Decode several nested columns side by side."""
         side_by_side(self.spark, self.mentions, (kind for kind in kinds if kind not in self._mentions))
@@ -88,7 +101,15 @@ class CleanData:
         self.decode(_FROM_CREDITS)
         return nested.unify_people(self.mentions("cast"), self.mentions("crew"))
 
+    @cached_property
+    def _placed_movies(self) -> DataFrame:
+        return self.movie_rows.withColumnRenamed("row_no", nested.SOURCE_ORDER)
+
     def _decoder(self, kind: str) -> DataFrame:
         if kind in _FROM_CREDITS:
             return _FROM_CREDITS[kind](self.credit_rows)
         return _FROM_MOVIES[kind](movies.clean_ids(self.raw.movies))
+
+
+def _first_per_movie(rows: DataFrame) -> DataFrame:
+    return first_per_key(rows, ["movie_id"], nested.SOURCE_ORDER)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reelmart.cleaning.catalog import dim_platforms, unpivot_platforms
 from reelmart.cleaning.clean_data import NESTED_KINDS, CleanData
 from reelmart.cleaning.nested import DIRECTOR, PRODUCER, SOURCE_ORDER, named_collections, with_job
+from reelmart.operators.keys import collapse_repeats
 from reelmart.session import all_at_once, side_by_side
 from reelmart.sources.delimited import export_csv, load_typed_csv
 from reelmart.sources.manifest import Manifest
@@ -32,6 +33,16 @@ class Extract:
     def columns(self) -> list[str]:
         return [column.split()[0] for column in self.schema.split(",")]
 
+    def project(self, mentions: DataFrame) -> DataFrame:
+        """The extract's columns of some mentions, with their order if it matters."""
+        return mentions.select(*self.columns, *([SOURCE_ORDER] if self.ordered else []))
+
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """One of each projected row, at the place where it first appears."""
+        if not self.ordered:
+            return rows.distinct()
+        return rows.groupBy(self.columns).agg(F.min(SOURCE_ORDER).alias(SOURCE_ORDER))
+
 
 _PERSON = "person_id bigint, person_name string"
 _CREDIT = "movie_id bigint, person_id bigint"
@@ -78,22 +89,28 @@ EXTRACTS = {
 
 def movie_extracts(clean: CleanData) -> dict[str, DataFrame]:
     """The 20 extracts of movies and credits. Keys are not enforced yet: one id may have two spellings."""
-    movies, _ = all_at_once(clean.spark, lambda: clean.capped_movies, lambda: clean.decode(NESTED_KINDS))
+    movies, repeats = all_at_once(
+        clean.spark,
+        lambda: clean.capped_movies,
+        lambda: side_by_side(clean.spark, clean.movies_with_repeats, NESTED_KINDS),
+    )
     crew, collections = clean.mentions("crew"), clean.mentions("collections")
     projections = (
-        (clean.mentions("cast"), "movie_cast", "dim_actors", "bridge_movie_cast"),
-        (clean.people, "dim_people"),
-        (with_job(crew, DIRECTOR), "movie_directors", "dim_directors", "bridge_movie_directors"),
-        (with_job(crew, PRODUCER), "movie_producers", "dim_producers", "bridge_movie_producers"),
-        (clean.mentions("genres"), "movie_genres", "dim_genres", "bridge_movie_genres"),
-        (clean.mentions("companies"), "movie_companies", "dim_companies", "bridge_movie_companies"),
-        (named_collections(collections), "dim_collections"),
-        (collections.where("collection_id IS NOT NULL"), "bridge_movie_collections"),
+        ("cast", clean.mentions("cast"), "movie_cast", "dim_actors", "bridge_movie_cast"),
+        (None, clean.people, "dim_people"),
+        ("crew", with_job(crew, DIRECTOR), "movie_directors", "dim_directors", "bridge_movie_directors"),
+        ("crew", with_job(crew, PRODUCER), "movie_producers", "dim_producers", "bridge_movie_producers"),
+        ("genres", clean.mentions("genres"), "movie_genres", "dim_genres", "bridge_movie_genres"),
+        ("companies", clean.mentions("companies"), "movie_companies", "dim_companies", "bridge_movie_companies"),
+        (None, named_collections(collections), "dim_collections"),
+        ("collections", collections.where("collection_id IS NOT NULL"), "bridge_movie_collections"),
     )
     extracts = {"movies_clean": movies, "movie_collections": collections}
-    for mentions, *names in projections:
+    for kind, mentions, *names in projections:
         for name in names:
-            extracts[name] = mentions.groupBy(EXTRACTS[name].columns).agg(F.min(SOURCE_ORDER).alias(SOURCE_ORDER))
+            rows, distinct = EXTRACTS[name].project(mentions), EXTRACTS[name].distinct
+            by_movie = "movie_id" in EXTRACTS[name].columns
+            extracts[name] = collapse_repeats(rows, repeats[kind], distinct) if by_movie else distinct(rows)
     return extracts
 
 
@@ -110,12 +127,19 @@ def write_extracts(spark: SparkSession, extracts: Mapping[str, DataFrame], locat
     """Write extracts side by side, in place of earlier ones, and return their row counts."""
 
     def write(name: str) -> int:
-        rows = extracts[name].orderBy(SOURCE_ORDER) if EXTRACTS[name].ordered else extracts[name]
+        rows = _in_source_order(EXTRACTS[name].project(extracts[name])) if EXTRACTS[name].ordered else extracts[name]
         return export_csv(rows.selectExpr(*EXTRACTS[name].columns), location, name)
 
     return side_by_side(spark, write, extracts)
 
 
+def _in_source_order(rows: DataFrame) -> DataFrame:
+    # Plain columns shuffle smaller and sort faster than a struct of them.
+    if not dict(rows.dtypes)[SOURCE_ORDER].startswith("struct"):
+        return rows.orderBy(SOURCE_ORDER)
+    return rows.select("*", f"{SOURCE_ORDER}.*").drop(SOURCE_ORDER).orderBy(rows.schema[SOURCE_ORDER].dataType.names)
+
+
 def read_extract(spark: SparkSession, location: str, name: str, placed: bool = False) -> DataFrame:
     """A written extract with its types and ``source_order``: 0 where order means nothing, unless ``placed``."""
     extract = EXTRACTS[name]

@@ -1,6 +1,6 @@
 """Primary and foreign keys, enforced by transformations because Parquet has no constraints."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,6 +79,20 @@ def orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     return lookup(child, parent.select(key), [key], "left_anti")
 
 
+def owners_of_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The values of a key's first column, which must not be null, under which some key occurs more than once."""
+    return stage(rows.groupBy(*key).count().where("count > 1").select(key[0]).distinct())[0]
+
+
+def collapse_repeats(rows: DataFrame, owners: DataFrame, collapse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``collapse``, which merges only rows of one key, to just the rows of the ``owners_of_repeats``.
+
+    Where repeats are rare the owners are broadcast, so that all other rows pass without a shuffle.
+    """
+    (column,) = owners.columns
+    return orphans(rows, owners, column).unionByName(collapse(enforce_foreign_key(rows, owners, column)))
+
+
 def null_orphan_links(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """Keep every child row, but clear ``key`` where the parent lacks it."""
     found = lookup(child, parent.selectExpr(key, f"{key} AS _found"), [key], "left")

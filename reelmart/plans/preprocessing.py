@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.cleaning.catalog import clean_catalog, link_catalog, match_candidates
+from reelmart.cleaning.catalog import MATCH_KEY, clean_catalog, link_catalog, match_candidates
 from reelmart.cleaning.clean_data import CleanData
 from reelmart.cleaning.extracts import (
     CATALOG_STAGE,
@@ -17,6 +17,7 @@ from reelmart.cleaning.extracts import (
 )
 from reelmart.cleaning.movies import report_id_cleaning
 from reelmart.cleaning.nested import SOURCE_ORDER
+from reelmart.operators.keys import only_keys_of
 from reelmart.quality.linking import unmatched_sample, validation_summary
 from reelmart.session import all_at_once
 from reelmart.sources.manifest import Manifest
@@ -68,7 +69,9 @@ def _export_catalog(raw_catalog: DataFrame, clean_location: str) -> tuple[DataFr
     """Clean, link, validate and export the catalog; return the linked rows and the logged findings."""
     spark = raw_catalog.sparkSession
     catalog = clean_catalog(raw_catalog)
-    candidates = checkpoint(match_candidates(read_extract(spark, clean_location, "movies_clean")))
+    candidates = match_candidates(read_extract(spark, clean_location, "movies_clean"))
+    # Several joins follow, none of which needs a movie that no title matches.
+    candidates = checkpoint(only_keys_of(candidates, catalog, MATCH_KEY))
     columns = ["row_no", *EXTRACTS["fact_streaming_movies"].columns]
     linked = checkpoint(link_catalog(catalog, candidates).selectExpr(*columns, SOURCE_ORDER))
     counts, summary, unmatched = all_at_once(

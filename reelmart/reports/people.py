@@ -10,11 +10,19 @@ from reelmart.operators.keys import lookup
 from reelmart.operators.pairs import recurring_pairs
 from reelmart.operators.ranking import top_per_group
 from reelmart.operators.sequences import in_sequence
-from reelmart.reports.measures import BUDGETED, COSTED, LAST_LEAD_ORDER, RATING, YEAR, performance
+from reelmart.reports.measures import BUDGETED, COSTED, LAST_LEAD_ORDER, MOVIE_FIGURES, RATING, YEAR, performance
 from reelmart.warehouse.schema import CAST, DIM_GENRES, DIM_PEOPLE, DIRECTORS, GENRES, PRODUCERS
 from reelmart.warehouse.star import Warehouse
 
 
+def _principals(warehouse: Warehouse) -> DataFrame:
+    """The named directors and leads of budgeted movies, so that movies and names are joined once for all reports."""
+    directors = warehouse.links(DIRECTORS).selectExpr(*DIRECTORS.key, "true AS directs")
+    leads = warehouse.links(CAST).where(f"cast_order <= {LAST_LEAD_ORDER}").selectExpr(*CAST.key, "false AS directs")
+    movies = warehouse.movies.where(BUDGETED).select(*MOVIE_FIGURES)
+    return warehouse.with_name(lookup(directors.union(leads), movies, ["movie_id"]), CAST).drop("person_id")
+
+
 def _best(credits: DataFrame, role: str, count_as: str, figure: str, min_movies: int, n: int) -> DataFrame:
     people = performance(credits.withColumnRenamed("person_name", role), [role], count_as)
     return people.where(f"{count_as} >= {min_movies}").orderBy(F.desc(figure), role).limit(n)
@@ -22,7 +30,7 @@ def _best(credits: DataFrame, role: str, count_as: str, figure: str, min_movies:
 
 def top_directors(warehouse: Warehouse, min_movies: int = 5, n: int = 20) -> DataFrame:
     """The best-rated directors with at least ``min_movies`` movies of known profit."""
-    credits = warehouse.along(warehouse.movies.where(COSTED), DIRECTORS)
+    credits = warehouse.shared(_principals).where(f"directs AND {COSTED}")
     return _best(credits, "director", "movies_directed", "avg_rating", min_movies, n)
 
 
@@ -36,17 +44,17 @@ def top_lead_actors(
     warehouse: Warehouse, max_order: int = LAST_LEAD_ORDER, min_movies: int = 5, n: int = 20
 ) -> DataFrame:
     """The best-rated actors with a lead in at least ``min_movies`` movies of known profit."""
-    leads = warehouse.along(warehouse.movies.where(COSTED), CAST, f"cast_order <= {max_order}")
+    if max_order == LAST_LEAD_ORDER:
+        leads = warehouse.shared(_principals).where(f"NOT directs AND {COSTED}")
+    else:
+        leads = warehouse.along(warehouse.movies.where(COSTED), CAST, f"cast_order <= {max_order}")
     return _best(leads, "actor", "movies", "avg_rating", min_movies, n)
 
 
 def top_directors_by_genre(warehouse: Warehouse, min_movies: int = 3, k: int = 3) -> DataFrame:
     """The best-rated directors of each genre, ties included."""
     warehouse.prepare(DIM_GENRES, DIM_PEOPLE)
-    # Both bridges meet the movies in one partitioning, and the names come afterwards.
-    directed = lookup(warehouse.links(DIRECTORS), warehouse.movies.where(COSTED), ["movie_id"])
-    tagged = lookup(directed, warehouse.links(GENRES), ["movie_id"])
-    credits = warehouse.with_name(warehouse.with_name(tagged, DIRECTORS), GENRES)
+    credits = warehouse.along(warehouse.shared(_principals).where(f"directs AND {COSTED}"), GENRES)
     groups = performance(credits.withColumnRenamed("person_name", "director"), ["genre_name", "director"], "movies")
     established = groups.where(f"movies >= {min_movies}").drop("avg_roi")
     best = top_per_group(established, ["genre_name"], "avg_rating DESC", k, "rating_rank_in_genre", ranking="rank")
@@ -57,7 +65,7 @@ def actor_rolling_rating(
     warehouse: Warehouse, actors: Sequence[str] | None = None, min_movies: int = 10, window: int = 3
 ) -> DataFrame:
     """The careers of established leads, named ``actors`` or all, as the mean rating of their latest movies."""
-    roles = warehouse.along(warehouse.movies.where(BUDGETED), CAST, f"cast_order <= {LAST_LEAD_ORDER}")
+    roles = warehouse.shared(_principals).where("NOT directs")
     roles = roles.where("person_name IS NOT NULL" if actors is None else F.col("person_name").isin(*actors))
     earlier = {f"rating_{back}_back": ("vote_average", back) for back in range(1, window)}
     careers = in_sequence(

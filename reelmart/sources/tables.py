@@ -24,6 +24,7 @@ def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
 def write_table(rows: DataFrame, location: str, name: str, **options) -> int:
     """Store rows as the table ``name``, in place of an earlier one, and return their number."""
     rows, observation = counted(rows)
+    options = {"compression": "zstd", **options}
     rows.write.options(**options).parquet(output_folder(rows.sparkSession, location, name), mode="overwrite")
     return observation.get["rows"]
 

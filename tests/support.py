@@ -133,6 +133,18 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(spark: SparkSession, work: Callable) -> tuple:
+    """Do some work and return its result with the bytes that its tasks wrote to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before, result = so_far(), work()
+    return result, so_far() - before
+
+
 def scanned_rows(result: DataFrame) -> int:
     """Run a query and return how many rows its scans read from files."""
     result.collect()
