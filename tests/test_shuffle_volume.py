@@ -6,7 +6,10 @@ import pytest
 
 from reelmart.cleaning.clean_data import CleanData
 from reelmart.cleaning.extracts import movie_extracts
-from tests.support import shuffled_bytes, write_raw
+from reelmart.plans import loading, preprocessing
+from reelmart.quality.quarantine import read_quarantine
+from reelmart.warehouse.published import PublishedWarehouse
+from tests.support import rows_of, shuffled_bytes, write_raw
 
 MOVIES, ACTORS, TEXT_BYTES = 100, 10, 1_000
 ALL_ROLE_BYTES = MOVIES * ACTORS * TEXT_BYTES
@@ -29,3 +32,13 @@ def test_an_extract_groups_only_the_movies_with_repeats(spark, raw):
     rows, moved = shuffled_bytes(spark, lambda: movie_extracts(CleanData.at(spark, raw))["movie_cast"].collect())
     assert len(rows) == len(set(rows)) == MOVIES * ACTORS
     assert moved < ALL_ROLE_BYTES / 5
+
+
+def test_a_load_with_a_quarantine_shuffles_no_roles(spark, raw, tmp_path):
+    clean, location = f"{tmp_path}/clean", f"{tmp_path}/warehouse"
+    preprocessing.preprocess_movies(spark, raw, clean)
+    preprocessing.preprocess_catalog(spark, raw, clean)
+    _, moved = shuffled_bytes(spark, lambda: loading.load_warehouse(spark, clean, location, "wide", quarantine=True))
+    rejected = rows_of(read_quarantine(PublishedWarehouse(spark, location)), "reason", "movie_id", "dimension_id")
+    assert rejected == [("orphan", 0, person_id) for person_id in range(ACTORS)]
+    assert moved < ALL_ROLE_BYTES / 5
