@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from reelmart.cleaning.catalog import MATCH_KEY, with_match_key
 from reelmart.cleaning.nested import SOURCE_ORDER
-from reelmart.operators.keys import enforce_primary_key, orphans
+from reelmart.operators.keys import enforce_foreign_key, enforce_primary_key, missing_keys
 from reelmart.session import side_by_side
 from reelmart.sources.tables import read_table, write_table
 from reelmart.warehouse.derived import DerivedWarehouse
@@ -50,9 +50,16 @@ class LoadContext(NamedTuple):
         tables = {
             MOVIE_KEYS: movies.selectExpr("movie_id", *MATCH_KEY, f"{SOURCE_ORDER} AS movie_order"),
             TITLE_KEYS: titles.select("streaming_id", *MATCH_KEY),
-            **{name: orphans(links, loaded.movies, "movie_id") for name, links in self.credit_links.items()},
+            **self.credit_links,
         }
-        side_by_side(loaded.spark, lambda name: write_table(tables[name], f"{loaded.location}/context", name), tables)
+
+        def write(name: str) -> None:
+            rows = tables[name]
+            if name in self.credit_links:
+                rows = enforce_foreign_key(rows, missing_keys(rows, loaded.movies, "movie_id"), "movie_id")
+            write_table(rows, f"{loaded.location}/context", name)
+
+        side_by_side(loaded.spark, write, tables)
         record["roi_cap"] = self.roi_cap
 
 

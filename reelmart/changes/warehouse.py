@@ -12,9 +12,11 @@ from reelmart.changes.movies import fact_records
 from reelmart.changes.table import IS_DELETED, VERSION
 from reelmart.cleaning.catalog import MATCH_KEY, clean_catalog, unpivot_platforms, with_match_key
 from reelmart.operators.keys import enforce_foreign_key, last_per_key, lookup, orphans
+from reelmart.session import side_by_side
 from reelmart.sources import files
 from reelmart.sources.batch_log import BatchLog
 from reelmart.sources.raw import CATALOG_UPDATES, MOVIE_UPDATES, RawSource
+from reelmart.sources.scratch import stage
 from reelmart.sources.tables import literal_table
 from reelmart.warehouse.derived import match_index_of
 from reelmart.warehouse.published import PublishedWarehouse
@@ -72,7 +74,9 @@ class WarehouseChanges:
 
     def applied(self) -> "ChangedWarehouse":
         """The warehouse after all batches merged so far. Reports can read it without its being published."""
-        return ChangedWarehouse(self.base, self.movies.winners(), self.catalog.winners())
+        # Nearly every table reads the winners. Once written, they are picked once and planned by their true size.
+        winners = side_by_side(self.base.spark, lambda log: stage(log.winners())[0], (self.movies, self.catalog))
+        return ChangedWarehouse(self.base, winners[self.movies], winners[self.catalog])
 
     def _movie_records(self, updates: DataFrame) -> DataFrame:
         records = fact_records(updates, self.base.record["roi_cap"], carry=list(LISTING_CELLS.values()))

@@ -79,6 +79,15 @@ def orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     return lookup(child, parent.select(key), [key], "left_anti")
 
 
+def missing_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """The distinct values of ``key``, null aside, that the child uses and the parent lacks.
+
+    They are usually few enough to broadcast when the parent is not, so joining them spares the child a shuffle.
+    """
+    used = child.select(key).where(f"{key} IS NOT NULL").distinct()
+    return stage(used.join(parent.select(key), key, "left_anti"))[0]
+
+
 def owners_of_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The values of a key's first column, which must not be null, under which some key occurs more than once."""
     return stage(rows.groupBy(*key).count().where("count > 1").select(key[0]).distinct())[0]

@@ -1,6 +1,6 @@
 """The warehouse derived straight from raw inputs, without writing extracts first."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from reelmart.cleaning import catalog
 from reelmart.cleaning.clean_data import CleanData
 from reelmart.cleaning.nested import DIRECTOR, PRODUCER, SOURCE_ORDER, named_collections, with_job
-from reelmart.operators.keys import enforce_foreign_key, enforce_primary_key, lookup, only_keys_of
+from reelmart.operators.keys import (
+    collapse_repeats,
+    enforce_foreign_key,
+    enforce_primary_key,
+    lookup,
+    missing_keys,
+    only_keys_of,
+    orphans,
+)
 from reelmart.warehouse import schema
 from reelmart.warehouse.rules import conform_schema, drop_denied_ids, is_denied, to_movie_facts, to_title_facts
 from reelmart.warehouse.schema import Table
@@ -70,6 +78,8 @@ class DerivedWarehouse(Warehouse):
             links = self._linked_titles.select("streaming_id", "movie_id")
             return self.links(table).join(links, "streaming_id").select(*table.columns)
         rows = self._first_per_key(table)
+        if table is schema.CAST:
+            return orphans(rows, missing_keys(self.clean.mentions("cast"), self.movies, "movie_id"), "movie_id")
         # Every other dimension holds all ids that are mentioned, so only franchises need checking.
         if table is schema.COLLECTIONS:
             rows = enforce_foreign_key(rows, self.table(schema.DIM_COLLECTIONS), "collection_id")
@@ -109,5 +119,12 @@ class DerivedWarehouse(Warehouse):
         if table.name not in self._keyed:
             rows = _SOURCES[table.name](self.clean)
             rows = rows.selectExpr(*(column for column in table.columns if column in rows.columns), SOURCE_ORDER)
-            self._keyed[table.name] = conform_schema(enforce_primary_key(rows, table.key, SOURCE_ORDER), table)
+            keep_first = partial(enforce_primary_key, key=table.key, order=SOURCE_ORDER)
+            if table is schema.CAST:
+                # Roles are many and wide, so only those of movies with a repeated actor are grouped.
+                repeats = self.clean.movies_with_repeats("cast")
+                rows = collapse_repeats(rows.where("person_id IS NOT NULL"), repeats, keep_first)
+            else:
+                rows = keep_first(rows)
+            self._keyed[table.name] = conform_schema(rows, table)
         return self._keyed[table.name]

@@ -8,7 +8,9 @@ from reelmart.cleaning.clean_data import CleanData
 from reelmart.cleaning.extracts import movie_extracts
 from reelmart.plans import loading, preprocessing
 from reelmart.quality.quarantine import read_quarantine
+from reelmart.warehouse.derived import DerivedWarehouse
 from reelmart.warehouse.published import PublishedWarehouse
+from reelmart.warehouse.schema import CAST
 from tests.support import rows_of, shuffled_bytes, write_raw
 
 MOVIES, ACTORS, TEXT_BYTES = 100, 10, 1_000
@@ -42,3 +44,9 @@ def test_a_load_with_a_quarantine_shuffles_no_roles(spark, raw, tmp_path):
     rejected = rows_of(read_quarantine(PublishedWarehouse(spark, location)), "reason", "movie_id", "dimension_id")
     assert rejected == [("orphan", 0, person_id) for person_id in range(ACTORS)]
     assert moved < ALL_ROLE_BYTES / 5
+
+
+def test_the_derived_cast_groups_only_the_movies_with_repeats(spark, raw):
+    rows, moved = shuffled_bytes(spark, lambda: rows_of(DerivedWarehouse.at(spark, raw).table(CAST)))
+    assert [row[:2] for row in rows] == [(movie_id, n) for movie_id in range(1, MOVIES) for n in range(ACTORS)]
+    assert moved < ALL_ROLE_BYTES / 5
