@@ -9,7 +9,7 @@ from reelmart.session import all_at_once
 from reelmart.sources.raw import RawData
 from reelmart.sources.tables import union_all
 from reelmart.warehouse.published import DATABASE, PublishedWarehouse, publishing
-from reelmart.warehouse.schema import TABLES
+from reelmart.warehouse.schema import TABLES, Table
 from reelmart.warehouse.star import Warehouse
 
 _MOVEMENTS = {"inserted_rows": "old IS NULL", "deleted_rows": "new IS NULL", "changed_rows": "old != new"}
@@ -56,12 +56,22 @@ def refresh_incremental(
 
 def row_movements(before: Warehouse, after: Warehouse) -> DataFrame:
     """Per table with rows: how many primary keys are new, have vanished, or have other values. Only hashes travel."""
-    entries = []
-    for is_new, warehouse in enumerate((before, after)):
-        for table in TABLES.values():
-            key = f"array({', '.join(f'bigint({column})' for column in table.key)}) AS key"
-            origin = f"'{table.name}' AS table_name", f"{is_new} AS side"
-            entries.append(warehouse.table(table).selectExpr(*origin, key, "xxhash64(to_json(struct(*))) AS content"))
+    entries = (
+        _row_digests(warehouse, table).selectExpr("*", f"{number} AS table_no", f"{is_new} AS side")
+        for is_new, warehouse in enumerate((before, after))
+        for number, table in enumerate(TABLES.values())
+    )
     sides = (F.expr(f"max(content) FILTER (WHERE side = {side}) AS {name}") for side, name in enumerate(("old", "new")))
-    keys = union_all(entries).groupBy("table_name", "key").agg(*sides)
-    return keys.groupBy("table_name").agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in _MOVEMENTS.items()))
+    keys = union_all(entries).groupBy("table_no", "first_id", "second_id").agg(*sides)
+    moved = keys.groupBy("table_no").agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in _MOVEMENTS.items()))
+    return moved.selectExpr(f"array{tuple(TABLES)}[table_no] AS table_name", *_MOVEMENTS)
+
+
+def _row_digests(warehouse: Warehouse, table: Table) -> DataFrame:
+    """Each row's key and a hash of its other columns, all as plain numbers, which group fastest."""
+    first, second, *_ = *table.key, "0"
+    # The hash skips nulls, so it is also told where they stand.
+    values = ", ".join(f"{column} IS NULL, {column}" for column in table.columns if column not in table.key)
+    content = f"xxhash64({values})" if values else "0L"
+    ids = f"bigint({first}) AS first_id", f"bigint({second}) AS second_id"
+    return warehouse.table(table).selectExpr(*ids, f"{content} AS content")

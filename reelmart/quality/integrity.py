@@ -1,7 +1,8 @@
-"""Key checks and control totals of a whole warehouse, from one pass over its key columns.
+"""Key checks and control totals of a whole warehouse, from its key columns alone.
 
 Every row *declares* its own key and *uses* keys of its parents. Grouping both by table and key
-checks all rules of all tables in one aggregation, without a join.
+checks all rules without a join. The keys of bridges, which are the most and which nothing uses,
+are grouped apart, so that they carry one count instead of one per table.
 """
 
 from decimal import Decimal
@@ -65,16 +66,27 @@ def _parents(table: Table) -> dict[str, str]:
 
 def _figures(warehouse: Warehouse) -> DataFrame:
     """(table_name, figure, amount) for every total and every count of violations that is not 0."""
-    entries = []
+    shared, unused = [], []
     for table in TABLES.values():
         first, second, *_ = *table.key, "0"
         declared = f"'{table.name}', bigint({first}), bigint({second}), string(NULL)"
         used = [f"'{parent}', bigint({column}), 0L, '{table.name}'" for column, parent in _parents(table).items()]
-        stacked = f"stack({1 + len(used)}, {', '.join([declared, *used])}) AS (owner, first_id, second_id, used_by)"
-        entries.append(warehouse.table(table).selectExpr(stacked))
-
+        rows = warehouse.table(table)
+        if table.parents:
+            unused.append(_entries(rows, declared))
+            shared.append(_entries(rows, *used))
+        else:
+            shared.append(_entries(rows, declared, *used))
     users = [table.name for table in TABLES.values() if _parents(table)]
-    keys = union_all(entries).groupBy("owner", "first_id", "second_id")
+    return _figures_of(union_all(shared), users).union(_figures_of(union_all(unused), []))
+
+
+def _entries(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.selectExpr(f"stack({len(keys)}, {', '.join(keys)}) AS (owner, first_id, second_id, used_by)")
+
+
+def _figures_of(entries: DataFrame, users: list[str]) -> DataFrame:
+    keys = entries.groupBy("owner", "first_id", "second_id")
     keys = keys.agg(
         F.expr("first_id IS NULL OR second_id IS NULL AS is_null"),
         F.expr("count_if(used_by IS NULL) AS declared"),

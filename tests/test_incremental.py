@@ -12,7 +12,7 @@ from reelmart.sources.raw import RawData
 from reelmart.streaming.yearly_profit import YearlyProfit
 from reelmart.warehouse.published import PublishedWarehouse
 from reelmart.warehouse.schema import CAST, COLLECTIONS, DIM_GENRES, FACT_STREAMING, OFFERS
-from tests.support import assert_matches_sql, at, rows_of, write_raw
+from tests.support import GivenWarehouse, assert_matches_sql, at, plan_of, rows_of, write_raw
 
 
 def _movie(movie_id, title, year, revenue, genre, **cells):
@@ -80,6 +80,19 @@ def test_applying_the_feeds_again_publishes_nothing_new(spark, run):
     assert rows_of(spark.table("again.fact_movies"), "movie_id") == [(1,), (6,), (7,), (8,)]
 
 
+def test_movements_are_counted_without_printing_rows_and_see_a_value_change_columns(spark):
+    same, role = {"movie_id": 2, "title": "Same"}, {"movie_id": 1, "person_id": 2}
+    before = GivenWarehouse(spark, fact_movies=[{"movie_id": 1, "title": "x"}, same], bridge_movie_cast=[role])
+    after = GivenWarehouse(spark, fact_movies=[{"movie_id": 1, "overview": "x"}, same], bridge_movie_directors=[role])
+    moved = incremental.row_movements(before, after)
+    assert "json" not in plan_of(moved).lower() + moved._jdf.queryExecution().analyzed().toString().lower()
+    assert rows_of(moved) == [
+        ("bridge_movie_cast", 0, 1, 0),
+        ("bridge_movie_directors", 1, 0, 0),
+        ("fact_movies", 0, 0, 1),
+    ]
+
+
 def test_a_failed_batch_leaves_the_published_warehouse(spark, run):
     feeds, state = RawData(spark, run.raw), WarehouseChanges(run.warehouse).state()
     broken = feeds.movie_updates.selectExpr(
