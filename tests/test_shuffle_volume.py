@@ -6,6 +6,7 @@ import pytest
 
 from reelmart.cleaning.clean_data import CleanData
 from reelmart.cleaning.extracts import movie_extracts
+from reelmart.operators.keys import audit_keys
 from reelmart.plans import loading, preprocessing
 from reelmart.quality.quarantine import read_quarantine
 from reelmart.warehouse.derived import DerivedWarehouse
@@ -50,3 +51,14 @@ def test_the_derived_cast_groups_only_the_movies_with_repeats(spark, raw):
     rows, moved = shuffled_bytes(spark, lambda: rows_of(DerivedWarehouse.at(spark, raw).table(CAST)))
     assert [row[:2] for row in rows] == [(movie_id, n) for movie_id in range(1, MOVIES) for n in range(ACTORS)]
     assert moved < ALL_ROLE_BYTES / 5
+
+
+def test_an_audit_shuffles_its_rows_once_however_large_the_parents(spark, spark_settings):
+    text = "concat(" + ", ".join(f"sha2(string(id * 8 + {n}), 512)" for n in range(8)) + ") AS text"
+    rows, parent = spark.range(1_000).selectExpr("id AS a", "id + 1 AS b", "id AS n", text), spark.range(1, 5_000)
+    with spark_settings({"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        audited, moved = shuffled_bytes(
+            spark, lambda: rows_of(audit_keys(rows, ["a", "b"], "n", {end: parent.toDF(end) for end in "ab"}))
+        )
+    assert [row[-1] for row in audited] == ["orphan"] + ["loaded"] * 999
+    assert moved < 1.5 * sum(len(row[3]) for row in audited)
