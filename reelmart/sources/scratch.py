@@ -1,8 +1,11 @@
-"""Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
+"""Intermediate results. Most lie in the cluster's shared checkpoint folder, so that they outlive any executor."""
 
 import tempfile
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +39,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def kept_on_disk(tables: Iterable[DataFrame]) -> Iterator[None]:
+    """Within the block, each table is computed by the first job that reads it, and later jobs read it by column.
+
+    The columns lie on the executors' disks rather than in their memory, and a lost part is computed again.
+    """
+    with ExitStack() as kept:
+        for rows in tables:
+            kept.callback(rows.persist(StorageLevel.DISK_ONLY).unpersist)
+        yield
+
+
 def stage(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
     """Write rows as a scratch table; return it with the SQL aggregates ``measures`` taken on the way.
 

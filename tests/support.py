@@ -1,6 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime
@@ -145,6 +146,20 @@ def shuffled_bytes(spark: SparkSession, work: Callable) -> tuple:
     return result, so_far() - before
 
 
+def records_read(spark: SparkSession, work: Callable) -> tuple:
+    """Do some work and return its result with the number of input records of all its jobs."""
+    context, tracker, group = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker(), uuid.uuid4().hex
+    spark.sparkContext.setJobGroup(group, "counted work")
+    try:
+        result = work()
+    finally:
+        context.clearJobGroup()
+    context.listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    attempts = map(context.statusStore().lastStageAttempt, filter(tracker.getStageInfo, stages))
+    return result, sum(attempt.inputRecords() for attempt in attempts)
+
+
 def scanned_rows(result: DataFrame) -> int:
     """Run a query and return how many rows its scans read from files."""
     result.collect()
