report_restatement: reuse what a load has already derived

Symptom: Loading and updating the warehouse derived the same rows again: the cast bridge for the credits that wait for their movie, the movie ids for each bridge, and the title links for the platform bridge.
Evidence: Spark's event log on 200,000 movies shows nine scans of the 1.3 million decoded roles, four searches for unknown movies, and titles linked to movies twice in each of the two versions.
Fix: Unknown movies are found once, from the credit records, and the waiting credits are picked by them before grouping; parent tables are written first, and bridges read them as written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2605 -> 2820 s, shuffle 6.92 -> 6.32 GB, spill 0.00 -> 0.00 GB, read 6.45 -> 5.89 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 9495 -> 6267 s, shuffle 44.67 -> 41.10 GB, spill 2.20 -> 2.13 GB, read 36.49 -> 33.29 GB, longest task 32 -> 19 s, peak JVM execution memory of a task 849 -> 919 MB; with hot keys, at 1 GB of input CPU 2871 -> 1684 s, shuffle 6.90 -> 6.31 GB, spill 0.00 -> 0.00 GB, read 6.45 -> 5.90 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -12,7 +12,7 @@ from reelmart.session import side_by_side
 from reelmart.sources.tables import read_table, write_table
 from reelmart.warehouse.derived import DerivedWarehouse
 from reelmart.warehouse.rules import conform_schema
-from reelmart.warehouse.schema import CAST, DIRECTORS, FACT_MOVIES, FACT_STREAMING, PRODUCERS
+from reelmart.warehouse.schema import CAST, DIRECTORS, FACT_MOVIES, FACT_STREAMING, PRODUCERS, TABLES
 from reelmart.warehouse.star import StoredWarehouse
 
 CREDIT_BRIDGES = (CAST, DIRECTORS, PRODUCERS)
@@ -20,27 +20,28 @@ MOVIE_KEYS, TITLE_KEYS = "movie_keys", "title_keys"
 
 
 class LoadContext(NamedTuple):
-    """The clean rows of a load, before denied movies and orphans are removed."""
+    """The clean rows of a load, before denied movies, orphans and repeated credits are removed.
+
+    ``unknown_movies`` are the ids that have credits but no movie, if the load has found them already.
+    """
 
     first_movies: DataFrame
     catalog_rows: DataFrame
     credit_links: Mapping[str, DataFrame]
     roi_cap: float | None
+    unknown_movies: DataFrame | None = None
 
     @classmethod
     def of_raw_inputs(cls, warehouse: DerivedWarehouse) -> "LoadContext":
         """The context of a direct load."""
-        clean, links = warehouse.clean, {bridge.name: warehouse.links(bridge) for bridge in CREDIT_BRIDGES}
+        clean, links = warehouse.clean, {bridge.name: warehouse.offered(bridge) for bridge in CREDIT_BRIDGES}
         catalog_rows = clean.catalog_rows.withColumnRenamed("row_no", SOURCE_ORDER)
-        return cls(clean.first_movies, catalog_rows, links, clean.roi_cap)
+        return cls(clean.first_movies, catalog_rows, links, clean.roi_cap, warehouse.unknown_movies)
 
     @classmethod
     def of_extracts(cls, offered: Mapping[str, DataFrame], roi_cap: float | None) -> "LoadContext":
         """The context of a load from the rows offered for each table."""
-        links = {
-            bridge.name: conform_schema(enforce_primary_key(offered[bridge.name], bridge.key, SOURCE_ORDER), bridge)
-            for bridge in CREDIT_BRIDGES
-        }
+        links = {bridge.name: offered[bridge.name] for bridge in CREDIT_BRIDGES}
         return cls(offered[FACT_MOVIES.name], offered[FACT_STREAMING.name], links, roi_cap)
 
     def save(self, loaded: StoredWarehouse, record: dict) -> None:
@@ -56,7 +57,10 @@ class LoadContext(NamedTuple):
         def write(name: str) -> None:
             rows = tables[name]
             if name in self.credit_links:
-                rows = enforce_foreign_key(rows, missing_keys(rows, loaded.movies, "movie_id"), "movie_id")
+                # The waiting credits are picked out first, so that only they are grouped by key.
+                unknown = self.unknown_movies or missing_keys(rows, loaded.movies, "movie_id")
+                waiting = enforce_foreign_key(rows, unknown, "movie_id")
+                rows = conform_schema(enforce_primary_key(waiting, TABLES[name].key, SOURCE_ORDER), TABLES[name])
             write_table(rows, f"{loaded.location}/context", name)
 
         side_by_side(loaded.spark, write, tables)

@@ -106,8 +106,7 @@ class ChangedWarehouse(Warehouse):
         if table is FACT_STREAMING:
             return self._linked_titles
         if table is OFFERS:
-            links = self._linked_titles.select("streaming_id", "movie_id")
-            return self.links(table).join(links, "streaming_id").select(*table.columns)
+            return self._bridge(table, self)
         if table in CREDIT_BRIDGES:
             arrived = enforce_foreign_key(context_table(self.base, table.name), self._new_movies, "movie_id")
             return _replaced(initial, self._movie_changes.where(IS_DELETED), arrived, "movie_id")
@@ -126,6 +125,12 @@ class ChangedWarehouse(Warehouse):
         offered = unpivot_platforms(self._new_titles, "streaming_id")
         return _replaced(self.base.links(bridge), self._title_changes, offered, "streaming_id")
 
+    def _bridge(self, bridge: Table, parents: Warehouse) -> DataFrame:
+        if bridge is not OFFERS:
+            return self.table(bridge)
+        links = parents.table(FACT_STREAMING).select("streaming_id", "movie_id")
+        return self.links(bridge).join(links, "streaming_id").select(*bridge.columns)
+
     def _listed(self, bridge: Table) -> DataFrame:
         return self._new_movies.selectExpr("movie_id", f"inline({bridge.name})", "version")
 

@@ -74,16 +74,17 @@ class DerivedWarehouse(Warehouse):
             return self._linked_titles
         if table is schema.DIM_PLATFORMS:
             return catalog.dim_platforms(self.spark)
-        if table is schema.OFFERS:
-            links = self._linked_titles.select("streaming_id", "movie_id")
-            return self.links(table).join(links, "streaming_id").select(*table.columns)
-        rows = self._first_per_key(table)
-        if table is schema.CAST:
-            return orphans(rows, missing_keys(self.clean.mentions("cast"), self.movies, "movie_id"), "movie_id")
-        # Every other dimension holds all ids that are mentioned, so only franchises need checking.
-        if table is schema.COLLECTIONS:
-            rows = enforce_foreign_key(rows, self.table(schema.DIM_COLLECTIONS), "collection_id")
-        return enforce_foreign_key(rows, self.movies, "movie_id") if table.parents else rows
+        return self._bridge(table, self) if table.parents else self._first_per_key(table)
+
+    def offered(self, table: Table) -> DataFrame:
+        """The rows for a dimension or bridge with their ``source_order``, before any key is enforced."""
+        rows = _SOURCES[table.name](self.clean)
+        return rows.selectExpr(*(column for column in table.columns if column in rows.columns), SOURCE_ORDER)
+
+    @cached_property
+    def unknown_movies(self) -> DataFrame:
+        """The ids that have credits but no movie, found from one row per credit record rather than per role."""
+        return missing_keys(self.clean.credit_rows, self.movies, "movie_id")
 
     @cached_property
     def movies(self) -> DataFrame:
@@ -115,10 +116,21 @@ class DerivedWarehouse(Warehouse):
     def _linked_titles(self) -> DataFrame:
         return to_title_facts(lookup(self._first_titles, self.match_index, catalog.MATCH_KEY, "left"))
 
+    def _bridge(self, bridge: Table, parents: Warehouse) -> DataFrame:
+        rows = self.links(bridge)
+        if bridge is schema.OFFERS:
+            links = parents.table(schema.FACT_STREAMING).select("streaming_id", "movie_id")
+            return rows.join(links, "streaming_id").select(*bridge.columns)
+        if bridge is schema.CAST:
+            return orphans(rows, self.unknown_movies, "movie_id")
+        # Every other dimension holds all ids that are mentioned, so only franchises need checking.
+        if bridge is schema.COLLECTIONS:
+            rows = enforce_foreign_key(rows, parents.table(schema.DIM_COLLECTIONS), "collection_id")
+        return enforce_foreign_key(rows, parents.movies, "movie_id")
+
     def _first_per_key(self, table: Table) -> DataFrame:
         if table.name not in self._keyed:
-            rows = _SOURCES[table.name](self.clean)
-            rows = rows.selectExpr(*(column for column in table.columns if column in rows.columns), SOURCE_ORDER)
+            rows = self.offered(table)
             keep_first = partial(enforce_primary_key, key=table.key, order=SOURCE_ORDER)
             if table is schema.CAST:
                 # Roles are many and wide, so only those of movies with a repeated actor are grouped.

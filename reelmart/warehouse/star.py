@@ -15,6 +15,7 @@ from reelmart.warehouse.schema import (
     DIRECTORS,
     FACT_MOVIES,
     FACT_STREAMING,
+    LOAD_WAVES,
     OFFERS,
     PRODUCERS,
     TABLES,
@@ -90,15 +91,30 @@ class Warehouse(ABC):
         return lookup(rows, names, bridge.key[1:])
 
     def store(self, location: str, tables: Iterable[Table]) -> dict[str, int]:
-        """Write the given tables below a location, in place of earlier ones, and return their row counts."""
-        wanted = {table.name: table for table in tables}
-        return side_by_side(self.spark, lambda name: write_table(self.table(wanted[name]), location, name), wanted)
+        """Write the given tables below a location, in place of earlier ones, and return their row counts.
+
+        Parents go first, so that their bridges read them as written instead of deriving them again.
+        """
+        wanted, written, counts = {table.name for table in tables}, StoredWarehouse(self.spark, location), {}
+
+        def write(name: str) -> int:
+            table = TABLES[name]
+            has_parents = table.parents and wanted.issuperset(table.parents.values())
+            return write_table(self._bridge(table, written) if has_parents else self.table(table), location, name)
+
+        for wave in LOAD_WAVES:
+            counts |= side_by_side(self.spark, write, (table.name for table in wave if table.name in wanted))
+        return counts
 
     def register_views(self) -> None:
         """Make all tables available to ``spark.sql`` as temporary views under their own names."""
         for table in TABLES.values():
             self.table(table).createOrReplaceTempView(table.name)
 
+    def _bridge(self, bridge: Table, parents: "Warehouse") -> DataFrame:
+        """A bridge. If it takes its parent tables to derive it, they come from ``parents``, which holds the same."""
+        return self.table(bridge)
+
     def _names(self, bridge: Table) -> DataFrame:
         return self.table(dimension_of(bridge))
 

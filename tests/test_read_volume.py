@@ -3,11 +3,15 @@
 import pytest
 from pyspark import StorageLevel
 
+from reelmart.changes.context import LoadContext, context_table
 from reelmart.plans import loading, preprocessing
 from reelmart.quality.quarantine import read_quarantine
 from reelmart.sources.scratch import kept_on_disk
+from reelmart.sources.tables import write_table
+from reelmart.warehouse import star
+from reelmart.warehouse.derived import DerivedWarehouse
 from reelmart.warehouse.published import PublishedWarehouse
-from reelmart.warehouse.schema import DENIED_MOVIE_IDS
+from reelmart.warehouse.schema import CAST, DENIED_MOVIE_IDS, DIRECTORS, FACT_MOVIES, PRODUCERS, TABLES
 from tests.support import records_read, rows_of, write_raw
 
 MOVIES, ACTORS = 50, 200
@@ -52,6 +56,31 @@ def test_a_load_with_a_quarantine_parses_each_extract_once(spark, raw, tmp_path)
     assert ROLES < read < 3.5 * ROLES
 
 
+def test_waiting_credits_are_found_in_one_pass_over_the_roles(spark, raw, tmp_path):
+    warehouse, loaded = DerivedWarehouse.at(spark, raw), star.StoredWarehouse(spark, str(tmp_path))
+    assert warehouse.store(loaded.location, [FACT_MOVIES, CAST]) == {FACT_MOVIES.name: MOVIES, CAST.name: ROLES}
+    _, read = records_read(spark, lambda: LoadContext.of_raw_inputs(warehouse).save(loaded, {}))
+    assert rows_of(context_table(loaded, CAST.name)) == [(UNKNOWN, 1, "First", None), (DENIED, 0, None, None)]
+    assert rows_of(context_table(loaded, DIRECTORS.name)) == [(ONLY_DIRECTED, 2)]
+    assert rows_of(context_table(loaded, PRODUCERS.name)) == []
+    assert ROLES < read < 1.5 * ROLES
+
+
+def test_stored_bridges_read_their_parents_as_written(spark, odd_data, tmp_path, monkeypatch):
+    sources = {}
+
+    def write(rows, location, name):
+        sources[name] = " ".join(rows.inputFiles())
+        return write_table(rows, location, name)
+
+    monkeypatch.setattr(star, "write_table", write)
+    warehouse, stored = DerivedWarehouse.at(spark, odd_data), star.StoredWarehouse(spark, str(tmp_path))
+    warehouse.store(stored.location, TABLES.values())
+    for bridge in (table for table in TABLES.values() if table.parents):
+        assert rows_of(stored.table(bridge)) == rows_of(warehouse.table(bridge))
+        assert "movies_metadata" not in sources[bridge.name]
+
+
 def test_kept_rows_take_no_memory_and_are_released_after_a_failure(spark):
     rows = spark.range(17)
     with pytest.raises(OSError, match="made-up"), kept_on_disk([rows]):
