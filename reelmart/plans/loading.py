load_external_extracts: parse and type the large extracts once

Symptom: A load from another tool's files split, checked and typed the cast four times, the other movie bridges three times and the movies twice.
Evidence: Spark's event log on 200,000 movies shows four text scans of the 1.3 million roles: for repeated keys, for each of the two parents and for the table.
Fix: These extracts stay by column on the executors' disks until the tables are written; the platform bridge is read as before, so that the movie ids it replaces still need not be readable.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2255 -> 2269 s, shuffle 3.82 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 8.01 -> 7.19 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 10592 -> 7758 s, shuffle 25.82 -> 25.26 GB, spill 1.57 -> 0.82 GB, read 48.69 -> 43.03 GB, longest task 49 -> 31 s, peak JVM execution memory of a task 790 -> 805 MB; with hot keys, at 1 GB of input CPU 3245 -> 1918 s, shuffle 3.83 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 8.04 -> 7.22 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -113,7 +113,11 @@ def load_external_extracts(
         return load_foreign_files(spark, clean_location, extract, EXTRACTS[extract].schema, SOURCE_ORDER)
 
     offered = side_by_side(spark, read, TABLES)
-    with publishing(spark, warehouse_location, [clean_location], database) as (draft, record):
+    # Movies and bridges take several passes, and with a quarantine all tables do. The platform bridge is
+    # not kept, since that would type its movie ids, which the load replaces and so need not be able to read.
+    tables = (table for table in TABLES.values() if quarantine or table.parents or table is FACT_MOVIES)
+    reread = [offered[table.name] for table in tables if table is not OFFERS]
+    with publishing(spark, warehouse_location, [clean_location], database) as (draft, record), kept_on_disk(reread):
         record["accounts"] = accounts = _load_tables(offered, draft, cluster, quarantine)
     return _accounts_table(spark, accounts)
 

@@ -7,7 +7,7 @@ import pytest
 from reelmart.cleaning.extracts import EXTRACTS
 from reelmart.plans.loading import EXTRACT_OF, load_external_extracts
 from reelmart.sources.delimited import load_foreign_files
-from tests.support import rows_of
+from tests.support import records_read, rows_of
 
 BIG_ID = 2**53 + 1
 RECORDS = {
@@ -45,6 +45,38 @@ def test_decimal_integers_and_tab_separated_people_are_loaded(spark, tmp_path):
     assert rows_of(spark.table("external.fact_streaming_movies"), "match_status") == [("matched",), ("unmatched",)]
 
 
+def _write_extracts(folder, roles):
+    """Movie 1, person 7 and the given lines of the cast; every other extract is empty."""
+    for name in set(EXTRACT_OF.values()) - {"bridge_movie_cast"}:
+        line = {"movies_clean": "1.0" + "," * 18 + "\n", "dim_people": "7.0,Ann\n"}.get(name, "")
+        (folder / f"{name}.csv").write_text(",".join(EXTRACTS[name].columns) + "\n" + line)
+    header = "\t".join(EXTRACTS["bridge_movie_cast"].columns)
+    (folder / "bridge_movie_cast.tsv").write_text("\n".join([header, *roles, ""]))
+
+
+def test_each_load_parses_the_cast_once_and_afresh(spark, tmp_path):
+    def load():
+        return load_external_extracts(spark, str(tmp_path), str(tmp_path / "warehouse"), "parsed_once")
+
+    roles = ["1.0\t7.0\tFirst\t0.0", "1\t\t\t", "2\t7\t\t", "1\t8\t\t", *["1\t7\tLater\t1"] * 5_000]
+    _write_extracts(tmp_path, roles)
+    accounts, read = records_read(spark, load)
+    assert ("bridge_movie_cast", 5_004, 1, 5_000, 0, 2, 1) in rows_of(accounts)
+    assert len(roles) < read < 1.5 * len(roles)
+
+    _write_extracts(tmp_path, ["1\t7\tBroken\t0.5"])
+    with pytest.raises(Exception, match="cast_order cannot be read as int"):
+        load()
+    assert rows_of(spark.table("parsed_once.bridge_movie_cast")) == [(1, 7, "First", 0)]
+
+
+def test_a_value_that_the_load_replaces_need_not_be_readable(spark, tmp_path):
+    _write_extracts(tmp_path, [])
+    (tmp_path / "bridge_movie_platforms.csv").write_text("streaming_id,movie_id,platform_id\n5,nan,1\n")
+    accounts = load_external_extracts(spark, str(tmp_path), str(tmp_path / "warehouse"), "replaced")
+    assert ("bridge_movie_platforms", 1, 0, 0, 0, 1, 0) in rows_of(accounts)
+
+
 @pytest.mark.parametrize(
     ("name", "content", "error"),
     [
